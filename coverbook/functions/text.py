@@ -4,10 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The code points with the Unicode White_Space property. Spark's own trim removes only the plain space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0 "
-    "           "
-    "    　"
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
+    map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 
 # A word begins after white space or any ASCII punctuation but the apostrophe, backtick and equals sign.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coverbook.functions.columns import named
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **summaries: Column) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **summaries: Column) -> DataFrame:
     """Keep the greatest row of each key by the `order` columns, in which null ranks lowest.
 
     The result has the keys, the order columns and any further aggregates named in `summaries`. As an aggregate it is

@@ -83,7 +83,7 @@ def daily_totals(
     )
 
 
-def starts_with_reach(periods: DataFrame, keys: Sequence[str], **summaries: Column) -> DataFrame:
+def starts_with_reach(periods: DataFrame, keys: Sequence[str], /, **summaries: Column) -> DataFrame:
     """One period per key and `first_day`, with `covered_until`: the last day that the key's earlier starts reach.
 
     Periods are grouped before the window, so it sees one row per day however many periods a key has.

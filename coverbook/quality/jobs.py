@@ -1,6 +1,7 @@
 """Jobs that test the warehouse models and report faults in the sources."""
 
 import logging
+from collections.abc import Iterable
 from datetime import date
 from decimal import Decimal
 
@@ -120,3 +121,9 @@ def dq_proration_drift(spark: SparkSession, input_dir: str, today: date = REPORT
 def dq_contract_issues(spark: SparkSession, input_dir: str, min_premium: Decimal = Decimal("1.00")) -> DataFrame:
     """Contracts with a spreadsheet-damaged id, an impossible timeline or an implausibly low premium."""
     return published(contracts.contract_issues(read_contracts(spark, input_dir), min_premium))
+
+
+def _checked(checks: Iterable[Check], scope: Scope) -> DataFrame:
+    results = checkpointed(run_checks(checks, unstored_models(scope)))
+    report_failures(results)
+    return results

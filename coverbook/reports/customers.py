@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions.columns import sums
-from coverbook.functions.dates import days_through, months_from
+from coverbook.functions.dates import days_through, month_label, months_from
 from coverbook.functions.money import total, total_if
 from coverbook.operators.joins import lookup, union_all
 from coverbook.operators.periods import clip, merge_touching, starts_with_reach
