@@ -14,6 +14,7 @@ AREAS = (
     "quality",
     "reconciliation",
     "reports",
+    "incremental",
 )
 
 Job = Callable[..., DataFrame]

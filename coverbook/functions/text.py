@@ -18,12 +18,14 @@ def trimmed(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def lower_key(text: Column | str) -> Column:
-    return F.lower(trimmed(text))
+def lower_key(name: str, *usual: str) -> Column:
+    """A column trimmed and lower-cased. Its `usual` values, which must be clean already, skip the work."""
+    return _unless_usual(name, usual, F.lower(trimmed(name)))
 
 
-def upper_key(text: Column | str) -> Column:
-    return F.upper(trimmed(text))
+def upper_key(name: str, *usual: str) -> Column:
+    """A column trimmed and upper-cased. Its `usual` values, which must be clean already, skip the work."""
+    return _unless_usual(name, usual, F.upper(trimmed(name)))
 
 
 def spaced(key: Column | str) -> Column:
@@ -45,3 +47,7 @@ def surrogate_key(key: Column | str) -> Column:
     engine can work out the same value.
     """
     return F.conv(F.substring(F.md5(key), 1, 16), 16, -10).cast("bigint").bitwiseAND(F.lit(_LARGEST_BIGINT))
+
+
+def _unless_usual(name: str, usual: tuple[str, ...], cleaned: Column) -> Column:
+    return F.when(F.col(name).isin(*usual), F.col(name)).otherwise(cleaned) if usual else cleaned

@@ -4,9 +4,12 @@ import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# This many 8-byte ids make a broadcast of about 100 MB.
+_MOST_BROADCAST_IDS = 2_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `table` with one or a few rows per key. Null equals null.
@@ -30,6 +33,20 @@ def full_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     return paired.unionByName(unpaired, allowMissingColumns=True)
 
 
+def recall(stored: DataFrame, batch: DataFrame, row_id: Column) -> DataFrame:
+    """The rows of a large `stored` table whose bigint `row_id` occurs in `batch`.
+
+    Only the batch's range of ids is read. A batch that is counted as small is broadcast, so that the table is not
+    shuffled; a larger one is joined by a shuffle.
+    """
+    least, greatest, count = batch.agg(F.min(row_id), F.max(row_id), F.count(row_id)).first()
+    in_range = stored.where(row_id.between(least, greatest)).withColumn("_id", row_id)
+    ids = batch.select(row_id.alias("_id"))
+    if count <= _MOST_BROADCAST_IDS:
+        return in_range.join(F.broadcast(ids), "_id", "left_semi").drop("_id")
+    return lookup(in_range, ids.distinct().hint("merge"), ["_id"], "left_semi").drop("_id")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -1,10 +1,11 @@
-"""Running totals, running maxima and ranks over groups of any size.
+"""Window functions over groups of any size: running totals and maxima, neighbours and ranks.
 
 A plain window sorts each group in one task. These operators cut a group into blocks that follow its order, run the
 window inside each block, and carry one summary row per block across the group.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,20 +26,70 @@ def before_row(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def running_total(
-    rows: DataFrame, name: str, value: Column, within: Sequence[str], block: Column, order: Sequence[Column | str]
-) -> DataFrame:
-    """Add the sum of `value` up to and including each row of its group, ordered by `block` and then `order`."""
-    parts = _blockwise(rows, F.sum, value, within, block, order)
-    return parts.withColumn(name, or_zero("_carried") + or_zero("_local")).drop("_carried", "_local")
+@dataclass(frozen=True)
+class Running:
+    """A window function in three steps.
+
+    `summary` aggregates a block. `carry` gives a block what it needs from the other blocks' summaries. `finish` gives
+    a row its value from what was carried and the window over its own block.
+    """
+
+    summary: Column
+    carry: Callable[[Column, WindowSpec], Column]
+    finish: Callable[[Column, WindowSpec], Column]
+
+
+def total_so_far(value: Column) -> Running:
+    """The sum of `value` up to and including the row."""
+    return Running(
+        F.sum(value),
+        lambda summary, blocks: F.sum(summary).over(before_row(blocks)),
+        lambda carried, block: or_zero(carried) + or_zero(F.sum(value).over(through_row(block))),
+    )
+
 
+def greatest_so_far(value: Column) -> Running:
+    """The greatest `value` up to and including the row."""
+    return Running(
+        F.max(value),
+        lambda summary, blocks: F.max(summary).over(before_row(blocks)),
+        lambda carried, block: F.greatest(carried, F.max(value).over(through_row(block))),
+    )
+
+
+def previous(value: Column) -> Running:
+    """The `value` of the row before. It must rise with the order and be null at most in the first row."""
+    return Running(
+        F.max(value),
+        lambda summary, blocks: F.lag(summary).over(blocks),
+        lambda carried, block: F.coalesce(F.lag(value).over(block), carried),
+    )
+
+
+def following(value: Column) -> Running:
+    """The `value` of the row after. It must rise with the order and be null at most in the first row."""
+    return Running(
+        F.min(value),
+        lambda summary, blocks: F.lead(summary).over(blocks),
+        lambda carried, block: F.coalesce(F.lead(value).over(block), carried),
+    )
 
-def running_max(
-    rows: DataFrame, name: str, value: Column, within: Sequence[str], block: Column, order: Sequence[Column | str]
+
+def with_running(
+    rows: DataFrame, /, within: Sequence[str], block: Column, order: Sequence[Column | str], **columns: Running
 ) -> DataFrame:
-    """Add the greatest `value` up to and including each row of its group, ordered by `block` and then `order`."""
-    parts = _blockwise(rows, F.max, value, within, block, order)
-    return parts.withColumn(name, F.greatest("_carried", "_local")).drop("_carried", "_local")
+    """Add `columns` over the groups given by `within`, each ordered by `block` and then by `order`."""
+    # One struct as the key makes nulls equal and lets the join and the window share a shuffle.
+    blocked = rows.withColumn("_block", F.struct(*within, block.alias("_position")))
+    blocks = Window.partitionBy(*(f"_block.{key}" for key in within)).orderBy("_block._position")
+    carried = (
+        blocked.groupBy("_block")
+        .agg(*(column.summary.alias(name) for name, column in columns.items()))
+        .withColumns({name: column.carry(F.col(name), blocks) for name, column in columns.items()})
+    )
+    own_block = Window.partitionBy("_block").orderBy(*order)
+    finished = {name: column.finish(F.col(name), own_block) for name, column in columns.items()}
+    return blocked.join(carried.hint("merge"), "_block", "left").withColumns(finished).drop("_block")
 
 
 def rank_descending(rows: DataFrame, name: str, value: Column, within: Sequence[str] = ()) -> DataFrame:
@@ -50,27 +101,6 @@ def rank_descending(rows: DataFrame, name: str, value: Column, within: Sequence[
     counts = keyed.where(F.col("_value").isNotNull()).groupBy(*within, "_value").agg(F.count("*").alias("_ties"))
     number = F.col("_value").cast("double")
     block = -F.signum(number).cast("int") * F.floor(F.log1p(F.abs(number) / _SMALLEST_STEP) * _BLOCKS_PER_E_FOLD)
-    counted = running_total(counts, "_at_least", F.col("_ties"), within, block, [F.desc("_value")])
+    counted = with_running(counts, within, block, [F.desc("_value")], _at_least=total_so_far(F.col("_ties")))
     ranks = counted.select(*within, "_value", (F.col("_at_least") - F.col("_ties") + 1).alias(name))
     return lookup(keyed, ranks, [*within, "_value"]).drop("_value")
-
-
-def _blockwise(
-    rows: DataFrame,
-    aggregate: Callable[[Column | str], Column],
-    value: Column,
-    within: Sequence[str],
-    block: Column,
-    order: Sequence[Column | str],
-) -> DataFrame:
-    """Add the aggregate over the group's earlier blocks, `_carried`, and over the row's own block so far, `_local`."""
-    # One struct as the key makes nulls equal and lets the join and the window share a shuffle.
-    blocked = rows.withColumn("_block", F.struct(*within, block.alias("_position")))
-    group = Window.partitionBy(*(f"_block.{key}" for key in within)).orderBy("_block._position")
-    carried = (
-        blocked.groupBy("_block")
-        .agg(aggregate(value).alias("_summary"))
-        .select("_block", aggregate("_summary").over(before_row(group)).alias("_carried"))
-    )
-    local = aggregate(value).over(through_row(Window.partitionBy("_block").orderBy(*order)))
-    return blocked.join(carried.hint("merge"), "_block", "left").withColumn("_local", local).drop("_block")

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverbook.operators.costly import spread
 from coverbook.plans.cover import cover_months, cover_periods
 from coverbook.plans.marts import monthly_premiums, reconcile
 from coverbook.plans.premiums import premium_rules, transaction_fact
@@ -25,7 +26,7 @@ def read_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def read_contracts(spark: SparkSession, input_dir: str, today: date = REPORTING_DAY) -> DataFrame:
-    return staged_contracts(CONTRACTS.read(spark, input_dir), today)
+    return staged_contracts(spread(CONTRACTS.read(spark, input_dir)), today)
 
 
 def read_cover_periods(spark: SparkSession, input_dir: str, today: date) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.dates import export_time, local_date, utc_date
 from coverbook.functions.text import lower_key, trimmed, upper_key
+from coverbook.operators.costly import computed_once
 from coverbook.operators.latest import latest_per_key
 from coverbook.settings import BERLIN, HOME_CURRENCY
 
@@ -40,8 +41,8 @@ def cleaned_feed(feed: DataFrame) -> DataFrame:
     cleaned = feed.withColumns(
         {
             "charged_party": lower_key("charged_party"),
-            "premium_currency": upper_key("premium_currency"),
-            "raw_status": lower_key("status"),
+            "premium_currency": upper_key("premium_currency", HOME_CURRENCY),
+            "raw_status": lower_key("status", PROCESSED, PROCESSED_TYPO, REFUNDED, FAILED),
         }
     )
     return cleaned.withColumn("status", mapped_status())
@@ -75,13 +76,14 @@ def cleaned_contracts(export: DataFrame) -> DataFrame:
     """
     types = dict(export.dtypes)
     text_times = [name for name in ("acquisition_date", "started_at", "churned_at") if types[name] == "string"]
-    return export.withColumns(
+    cleaned = export.withColumns(
         {
             "user_id": trimmed("user_id"),
             "product_group": lower_key("product_group"),
             **{name: export_time(name) for name in text_times},
         }
     )
+    return cleaned.withColumn("started_at", computed_once(F.col("started_at")))
 
 
 def is_valid_contract() -> Column:

@@ -21,22 +21,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coverbook.session import configured
 from coverbook.sources.files import Files
 from coverbook.sources.workspace import new_run_folder
 
 LOAD_TIME = "loaded_at"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# With one open file per task, Spark sorts all rows by partition before it writes them, even if they are in order.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 Notes = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
 class Table:
-    """Name and layout of a stored table. Files are sorted by `cluster_by`; a stamped table gets a load time."""
+    """Name and layout of a stored table.
+
+    Rows are gathered by `partition_by` and sorted by `cluster_by`, unless they are `laid_out` that way by the plan
+    that makes them. The rows of a `stamped` table get a load time when they are first written.
+    """
 
     name: str
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    laid_out: bool = False
     stamped: bool = False
 
 
@@ -55,6 +64,10 @@ class TableStore:
         """What the last write recorded; empty for a table that does not exist."""
         return self._manifest(table).get("notes", {})
 
+    def partitions(self, table: Table) -> set[str | None]:
+        """The values, as text, that a partitioned table has rows for."""
+        return set(map(_partition_value, self._manifest(table).get("folders", [])))
+
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """The table as it is now, or only the partitions with the given values. Later writes do not change it."""
         manifest = self._manifest(table)
@@ -74,8 +87,18 @@ class TableStore:
         return self._write(table, rows, notes, keep=lambda folder: not _holds(folder, partitions))
 
     def append(self, table: Table, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
+        """Add `rows` and leave all stored files as they are."""
         return self._write(table, rows, notes, keep=lambda folder: True)
 
+    def create(self, table: Table, schema: StructType) -> None:
+        """Make an empty table, unless it exists."""
+        if not self.exists(table):
+            self._publish(table, {}, schema, [], {})
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that has grown by many appends into one folder, with the same rows and notes."""
+        self.replace(table, self.read(table), self.notes(table))
+
     def tables(self) -> list[Table]:
         return [table for table in map(Table, self._files.names(".")) if self.exists(table)]
 
@@ -92,26 +115,21 @@ class TableStore:
 
     def _write(self, table: Table, rows: DataFrame, notes: Notes | None, keep: Callable[[str], bool]) -> DataFrame:
         previous = self._manifest(table)
-        partition_columns = [table.partition_by] if table.partition_by else []
-        if table.stamped:
-            rows = rows.withColumn(LOAD_TIME, F.current_timestamp())
-        if table.cluster_by:
-            rows = rows.sortWithinPartitions(*partition_columns, *table.cluster_by)
-
+        rows = _as_stored(table, rows)
         write = f"write={uuid4()}"
         folder = f"{table.name}/_data/{write}"
-        rows.write.partitionBy(*partition_columns).parquet(f"{self.root}/{folder}")
+        with configured(rows.sparkSession, _WITHOUT_SORTING if table.laid_out else {}):
+            rows.write.parquet(f"{self.root}/{folder}", partitionBy=table.partition_by)
         written = [f"{write}/{name}" for name in self._files.names(folder)] if table.partition_by else [write]
-
-        manifest = {
-            "number": previous.get("number", 0) + 1,
-            "schema": rows.schema.jsonValue(),
-            "folders": [*filter(keep, previous.get("folders", [])), *written],
-            "notes": dict(notes or {}),
-        }
-        self._files.create_text(f"{table.name}/_manifests/{manifest['number']:010d}.json", json.dumps(manifest))
+        kept = filter(keep, previous.get("folders", []))
+        self._publish(table, previous, rows.schema, [*kept, *written], notes or {})
         return self._scan(table, rows.schema, written)
 
+    def _publish(self, table: Table, previous: dict, schema: StructType, folders: list[str], notes: Notes) -> None:
+        number = previous.get("number", 0) + 1
+        manifest = {"number": number, "schema": schema.jsonValue(), "folders": folders, "notes": dict(notes)}
+        self._files.create_text(f"{table.name}/_manifests/{number:010d}.json", json.dumps(manifest))
+
     def _manifest(self, table: Table) -> dict:
         names = self._files.names(f"{table.name}/_manifests")
         return json.loads(self._files.read_text(f"{table.name}/_manifests/{names[-1]}")) if names else {}
@@ -124,9 +142,26 @@ class TableStore:
         return reader.parquet(*(f"{data}/{folder}" for folder in folders)).select(*schema.names)
 
 
-def _holds(folder: str, partitions: Collection) -> bool:
+def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
+    if table.stamped:
+        earlier_stamp = [LOAD_TIME] if LOAD_TIME in rows.columns else []
+        rows = rows.withColumn(LOAD_TIME, F.coalesce(*earlier_stamp, F.current_timestamp()))
+    if table.laid_out:
+        return rows
+    partition = [table.partition_by] if table.partition_by else []
+    if partition:
+        # Unlike a repartition, a rebalance splits a large partition over many tasks.
+        rows = rows.hint("rebalance", *partition)
+    return rows.sortWithinPartitions(*partition, *table.cluster_by) if table.cluster_by else rows
+
+
+def _partition_value(folder: str) -> str | None:
     value = unquote(folder.rpartition("=")[2])
-    return any(value == (_NULL_PARTITION if wanted is None else str(wanted)) for wanted in partitions)
+    return None if value == _NULL_PARTITION else value
+
+
+def _holds(folder: str, partitions: Collection) -> bool:
+    return _partition_value(folder) in {None if wanted is None else str(wanted) for wanted in partitions}
 
 
 def partitions_of(table: Table, rows: DataFrame) -> list:
