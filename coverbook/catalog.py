@@ -15,6 +15,7 @@ AREAS = (
     "reconciliation",
     "reports",
     "incremental",
+    "streaming",
 )
 
 Job = Callable[..., DataFrame]

@@ -63,8 +63,9 @@ def month_label(day: Column | str) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
-def is_month_label(text: Column | str) -> Column:
-    return F.regexp_like(text, F.lit(_MONTH_LABEL))
+def labelled_month(name: str) -> Column:
+    """The first day of the month that a column writes exactly as 'YYYY-MM'; null for any other text."""
+    return F.when(F.col(name).rlike(_MONTH_LABEL), F.col(name).try_cast("date"))
 
 
 def period_start(day: Column, grain: str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverbook.functions.dates import is_month_label, month_label, month_start
+from coverbook.functions.dates import labelled_month, month_label, month_start
 from coverbook.functions.money import or_zero, ratio, total
 from coverbook.operators.joins import union_all
 from coverbook.operators.running import rank_descending, through_row
@@ -50,9 +50,7 @@ def running_gaps(fact: DataFrame, closing: DataFrame) -> DataFrame:
         "party_key", month_start("transaction_date").alias("month"), F.col("gross_premium_amount").alias("gross")
     )
     accounting = staged_closing(closing).select(
-        F.col("party").alias("party_key"),
-        F.when(is_month_label("month"), F.col("month").try_cast("date")).alias("month"),
-        "premium",
+        F.col("party").alias("party_key"), labelled_month("month").alias("month"), "premium"
     )
     cells = (
         union_all([finance, accounting])

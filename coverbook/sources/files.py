@@ -22,6 +22,9 @@ class Files:
         names = (status.getPath().getName() for status in self._system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def make_folder(self, folder: str) -> None:
+        self._system.mkdirs(self._path(folder))
+
     def read_text(self, file: str) -> str:
         stream = self._system.open(self._path(file))
         try:

@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Source:
+    """A raw table. `arrival` names the column that tells in which order its rows came in, if any does."""
+
     name: str
     schema: str
+    arrival: str | None = None
 
     def read(self, spark: SparkSession, input_dir: str) -> DataFrame:
         """Read `<input_dir>/<name>.parquet`, which can be a file or a folder of files."""
@@ -35,14 +38,18 @@ TRANSACTIONS = Source(
     "premium_transactions",
     "transaction_id bigint, created_at timestamp, charged_party string, premium_amount decimal(18,2), "
     "premium_currency string, status string, received_at timestamp",
+    arrival="received_at",
 )
 CONTRACTS = Source("customer_contracts", _CONTRACT_COLUMNS)
-CONTRACT_CHANGES = Source("contract_changes", f"change_id bigint, changed_at timestamp, {_CONTRACT_COLUMNS}")
+CONTRACT_CHANGES = Source(
+    "contract_changes", f"change_id bigint, changed_at timestamp, {_CONTRACT_COLUMNS}", arrival="change_id"
+)
 CLOSING = Source("accounting_closing", "party string, month string, premium decimal(18,2)")
 LEDGER = Source(
     "ledger_lines",
     "line_id bigint, transaction_id bigint, party string, month string, premium decimal(18,2), "
     "booked_at timestamp, memo string",
+    arrival="booked_at",
 )
 CONTRACT_CSV_LINES = Source("contract_csv_lines", _LINE_COLUMNS)
 CLOSING_CSV_LINES = Source("closing_csv_lines", _LINE_COLUMNS)

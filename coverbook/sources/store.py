@@ -90,10 +90,10 @@ class TableStore:
         """Add `rows` and leave all stored files as they are."""
         return self._write(table, rows, notes, keep=lambda folder: True)
 
-    def create(self, table: Table, schema: StructType) -> None:
+    def create(self, table: Table, schema: StructType | str) -> None:
         """Make an empty table, unless it exists."""
         if not self.exists(table):
-            self._publish(table, {}, schema, [], {})
+            self._publish(table, {}, StructType.fromDDL(schema) if isinstance(schema, str) else schema, [], {})
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that has grown by many appends into one folder, with the same rows and notes."""
