@@ -16,6 +16,9 @@ AREAS = (
     "reports",
     "incremental",
     "streaming",
+    "sketches",
+    "linkage",
+    "learning",
 )
 
 Job = Callable[..., DataFrame]
