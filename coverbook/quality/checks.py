@@ -30,6 +30,11 @@ class Check(ABC):
     def column_name(self) -> str | None:
         return None
 
+    @property
+    def reads(self) -> tuple[str, ...]:
+        """The models that the check needs."""
+        return (self.model,)
+
     @property
     def check_name(self) -> str:
         return self.name or ".".join(filter(None, (self.model, self.column_name, self.test)))
@@ -100,6 +105,10 @@ class Relationship(ColumnCheck):
     parent_column: str | None = None
     test = "relationships"
 
+    @property
+    def reads(self) -> tuple[str, ...]:
+        return (self.model, self.parent)
+
     def offenders(self, models: Models) -> DataFrame:
         parents = models[self.parent].select(F.col(self.parent_column or self.column).alias(self.column))
         return lookup(self._present(models), parents, [self.column], "left_anti")

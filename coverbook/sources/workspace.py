@@ -3,25 +3,32 @@
 import atexit
 import shutil
 import tempfile
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FIRST_USE = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names. Only a local session without one gets a temporary folder."""
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
+    with _FIRST_USE:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir() or _own_folder(context.master)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
+    return folder
+
+
+def _own_folder(master: str) -> str:
+    if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    own_folder = tempfile.mkdtemp(prefix="coverbook-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    folder = tempfile.mkdtemp(prefix="coverbook-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def new_run_folder(spark: SparkSession) -> str:
@@ -30,10 +37,7 @@ def new_run_folder(spark: SparkSession) -> str:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverbook.operators.costly import spread
 from coverbook.plans import tables
 from coverbook.plans.customer_fact import customer_fact, customer_fact_without_totals
 from coverbook.plans.dimensions import date_dimension, party_dimension, product_dimension, time_spine
@@ -75,7 +76,7 @@ NODES = (
         ("mart_monthly_premiums", "accounting_closing"),
         lambda scope, monthly, closing: reconcile(monthly, closing),
     ),
-    Node("stg_contracts", (CONTRACTS.name,), lambda scope, export: staged_contracts(export, scope.today)),
+    Node("stg_contracts", (CONTRACTS.name,), lambda scope, export: staged_contracts(spread(export), scope.today)),
     _stored(tables.DIM_PRODUCT_GROUP, ("stg_contracts",), lambda scope, staged: product_dimension(staged)),
     _stored(
         tables.FACT_CUSTOMERS_DAILY,
