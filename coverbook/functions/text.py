@@ -8,8 +8,8 @@ WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
     map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 
-# A word begins after white space or any ASCII punctuation but the apostrophe, backtick and equals sign.
-_WORD_START = r"(?<=[\p{IsWhite_Space}\p{Punct}&&[^'`=]])"
+# Words end at white space and at any ASCII punctuation but the apostrophe, backtick and equals sign.
+_WORD = r"(?s)(?=.)[[^\p{IsWhite_Space}\p{Punct}]'`=]*+.?"
 
 _LARGEST_BIGINT = 2**63 - 1
 
@@ -35,7 +35,7 @@ def spaced(key: Column | str) -> Column:
 
 def title_case(text: Column | str) -> Column:
     """Upper-case the first character of each word. Unlike `initcap`, punctuation also ends a word."""
-    words = F.split(text, _WORD_START)
+    words = F.regexp_extract_all(text, F.lit(_WORD), 0)
     capitalised = F.transform(words, lambda word: F.concat(F.upper(F.substring(word, 1, 1)), F.substr(word, F.lit(2))))
     return F.array_join(capitalised, "")
 

@@ -45,10 +45,11 @@ def _counted_versions(feed: DataFrame, grace_days: int) -> DataFrame:
     id_months = (
         cleaned_feed(feed.where(F.col("transaction_id").isNotNull() & F.col("created_at").isNotNull()))
         .withColumn("month_start", utc_month("created_at"))
+        .withColumn("is_late", F.col("received_at") >= closes_at)
         .groupBy("transaction_id", "month_start")
         .agg(
-            F.max(F.when(F.col("received_at") < closes_at, version)).alias("in_time"),
-            F.max(F.when(F.col("received_at") >= closes_at, version)).alias("late"),
+            F.max(F.when(~F.col("is_late"), version)).alias("in_time"),
+            F.max(F.when(F.col("is_late"), version)).alias("late"),
             F.min("received_at").alias("first_received_at"),
         )
     )

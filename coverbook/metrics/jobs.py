@@ -1,6 +1,6 @@
 """Standing metric reports and free requests. All are answered from the shared definitions."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +44,7 @@ def metric_query_adhoc(
     output_dir: str | None = None,
     metrics: Sequence[str] = tuple(metric.name for metric in METRICS),
     group_by: Sequence[str] = ("metric_time__month",),
+    where: Mapping[str, Collection] | None = None,
     start: date | None = None,
     end: date | None = None,
     today: date = REPORTING_DAY,
@@ -52,11 +53,11 @@ def metric_query_adhoc(
 
     A fact that `output_dir` does not hold yet is built there first, with its dimensions.
     """
-    request = Request.of(metrics, [group_by], start=start, end=end)
+    request = Request.of(metrics, [group_by], where, start, end)
     store = TableStore(spark, output_dir)
     if missing := {metric.fact.name for metric in request.metrics if not store.exists(Table(metric.fact.name))}:
         build_warehouse(Scope(spark, input_dir, today), store, "run", missing)
-    return StoredMetrics(store).query(metrics, group_by, start=start, end=end)
+    return StoredMetrics(store).query(metrics, group_by, where, start, end)
 
 
 def metric_layer_export(

@@ -26,11 +26,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def full_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A full outer join of skewed `rows` with `table`, in which a null key pairs with nothing.
 
-    Spark cannot split a hot key of a full outer join, but it can for the left join and the anti join that make one up.
+    Spark cannot split a hot key of a full outer join, but it can for the two left joins that make one up. Neither
+    filters `table`, so both read the same shuffle and it is computed once.
     """
-    paired = lookup(rows, table.dropna(subset=list(keys)), keys)
-    unpaired = table.join(rows.select(*keys).distinct(), list(keys), "left_anti")
-    return paired.unionByName(unpaired, allowMissingColumns=True)
+    lacks_key = reduce(operator.or_, (F.col(key).isNull() for key in keys))
+    rows, table = (side.withColumn("_alone", F.when(lacks_key, number)) for number, side in enumerate((rows, table)))
+    on = [*keys, "_alone"]
+    wanted = rows.select(*on).distinct().withColumn("_paired", F.lit(True))
+    unpaired = lookup(table, wanted, on).where(F.col("_paired").isNull())
+    return union_all([lookup(rows, table, on), unpaired]).drop("_alone", "_paired")
 
 
 def recall(stored: DataFrame, batch: DataFrame, row_id: Column) -> DataFrame:

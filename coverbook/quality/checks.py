@@ -1,5 +1,6 @@
 """Kinds of data checks. Each can run on any table, returns what offends it, and passes when nothing does."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
@@ -12,10 +13,14 @@ from pyspark.sql import functions as F
 from coverbook.functions.dates import month_start
 from coverbook.operators.joins import lookup, union_all
 
+log = logging.getLogger(__name__)
+
 PASS, WARN, ERROR = "PASS", "WARN", "ERROR"
 
 Models = Mapping[str, DataFrame]
 
+_OUTCOME = "struct<check_name string, model string, column_name string, test string, severity string, failures bigint>"
+
 
 @dataclass(frozen=True)
 class Check(ABC):
@@ -164,7 +169,7 @@ class DailyGrain(Grain):
         days = models[self.model].select(
             *self.columns, month_start(self.day).alias("_month"), F.coalesce(F.day(self.day), F.lit(1)).alias("_day")
         )
-        counts = F.array(*(F.count_if(F.col("_day") == number) for number in range(1, 32)))
+        counts = F.expr(f"array({', '.join(f'count(if(_day = {number}, 1, NULL))' for number in range(1, 32))})")
         months = days.groupBy(*self.columns, "_month").agg(counts.alias("_counts"))
         return (
             months.select(*self.columns, "_month", F.posexplode("_counts").alias("_offset", "row_count"))
@@ -191,7 +196,15 @@ def run_checks(checks: Iterable[Check], models: Models) -> DataFrame:
     return results.withColumn("status", F.when(F.col("failures") == 0, PASS).otherwise(F.upper("severity")))
 
 
+def report_failures(results: DataFrame) -> bool:
+    """Log the checks that did not pass, and tell whether any is an error. Warnings never fail a run."""
+    failed = results.where(F.col("status") != PASS).collect()
+    for result in failed:
+        level = logging.ERROR if result.status == ERROR else logging.WARNING
+        log.log(level, "check %s on %s: %d failures", result.check_name, result.model, result.failures)
+    return any(result.status == ERROR for result in failed)
+
+
 def _outcome(check: Check, failures: Column) -> Column:
-    labels = ("check_name", "model", "column_name", "test", "severity")
-    described = [F.lit(getattr(check, label)).cast("string").alias(label) for label in labels]
-    return F.struct(*described, failures.alias("failures"))
+    labels = (check.check_name, check.model, check.column_name, check.test, check.severity)
+    return F.struct(*map(F.lit, labels), failures).cast(_OUTCOME)

@@ -1,7 +1,7 @@
 """Jobs that test the warehouse models and report faults in the sources."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -19,13 +19,14 @@ from coverbook.plans.inputs import (
 )
 from coverbook.plans.staging import staged_closing
 from coverbook.quality import contracts, feed, orphans
-from coverbook.quality.checks import Check, run_checks
-from coverbook.quality.suite import BUSINESS_RULES, COLUMN_CONSTRAINTS, NO_NEGATIVE_PROCESSED, report_failures
+from coverbook.quality.checks import Check
+from coverbook.quality.suite import BUSINESS_RULES, COLUMN_CONSTRAINTS, NO_NEGATIVE_PROCESSED
 from coverbook.settings import REPORTING_DAY
 from coverbook.sources.raw import CLOSING, LEDGER, TRANSACTIONS
 from coverbook.sources.store import Table, TableStore
 from coverbook.sources.workspace import checkpointed
-from coverbook.warehouse.nodes import Scope, unstored_models
+from coverbook.warehouse.build import check_raw_tables
+from coverbook.warehouse.nodes import Scope
 
 log = logging.getLogger(__name__)
 
@@ -33,15 +34,17 @@ CLEAN_TRANSACTIONS = Table("transactions_clean")
 QUARANTINED_TRANSACTIONS = Table("transactions_quarantined")
 
 
-def column_constraints(spark: SparkSession, input_dir: str, today: date = REPORTING_DAY) -> DataFrame:
-    """The outcome of every declared key, null, domain and relationship check."""
-    results = _checked(COLUMN_CONSTRAINTS, Scope(spark, input_dir, today))
+def column_constraints(
+    spark: SparkSession, input_dir: str, today: date = REPORTING_DAY, strict: bool = False
+) -> DataFrame:
+    """The outcome of every declared key, null, domain and relationship check; a strict run fails on an error."""
+    results = _outcomes(COLUMN_CONSTRAINTS, Scope(spark, input_dir, today), strict)
     return results.select("model", "column_name", "test", "failures", "status")
 
 
-def business_rules(spark: SparkSession, input_dir: str, today: date = REPORTING_DAY) -> DataFrame:
-    """The outcome and severity of the rules on premiums, currency and table grain."""
-    results = _checked(BUSINESS_RULES, Scope(spark, input_dir, today))
+def business_rules(spark: SparkSession, input_dir: str, today: date = REPORTING_DAY, strict: bool = False) -> DataFrame:
+    """The outcome of the rules on premiums, currency and table grain; a strict run fails on an error, not a warning."""
+    results = _outcomes(BUSINESS_RULES, Scope(spark, input_dir, today), strict)
     return results.select("check_name", "model", "severity", "failures", "status")
 
 
@@ -123,7 +126,8 @@ def dq_contract_issues(spark: SparkSession, input_dir: str, min_premium: Decimal
     return published(contracts.contract_issues(read_contracts(spark, input_dir), min_premium))
 
 
-def _checked(checks: Iterable[Check], scope: Scope) -> DataFrame:
-    results = checkpointed(run_checks(checks, unstored_models(scope)))
-    report_failures(results)
-    return results
+def _outcomes(checks: Sequence[Check], scope: Scope, strict: bool) -> DataFrame:
+    run = check_raw_tables(scope, checks)
+    if strict:
+        run.fail_on_errors()
+    return run.check_results

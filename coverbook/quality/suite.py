@@ -1,15 +1,10 @@
-"""The checks declared for the warehouse, and how their outcome is reported."""
+"""The checks declared for the warehouse."""
 
-import logging
-
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.plans.marts import CELL, MATCH_STATUSES
 from coverbook.plans.staging import STATUSES, is_sign_error
 from coverbook.quality.checks import (
-    ERROR,
-    PASS,
     AcceptedValues,
     Check,
     DailyGrain,
@@ -21,8 +16,6 @@ from coverbook.quality.checks import (
     Unique,
 )
 
-log = logging.getLogger(__name__)
-
 
 def _required(model: str, *columns: str) -> list[Check]:
     return [NotNull(model, column) for column in columns]
@@ -84,12 +77,3 @@ def find_check(name: str) -> Check:
         if check.check_name == name:
             return check
     raise ValueError(f"unknown check {name!r}; names look like 'single_currency' or 'dim_party.party_key.unique'")
-
-
-def report_failures(results: DataFrame) -> bool:
-    """Log the checks that did not pass, and tell whether any is an error. Warnings never fail a run."""
-    failed = results.where(F.col("status") != PASS).collect()
-    for result in failed:
-        level = logging.ERROR if result.status == ERROR else logging.WARNING
-        log.log(level, "check %s on %s: %d failures", result.check_name, result.model, result.failures)
-    return any(result.status == ERROR for result in failed)

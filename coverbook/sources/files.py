@@ -14,6 +14,9 @@ class Files:
         self._root = root
         self._system = self._hadoop_path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """Sorted names in a folder, without hidden ones; empty if the folder is missing."""
         path = self._path(folder)

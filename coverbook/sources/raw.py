@@ -7,6 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverbook.settings import UTC
+from coverbook.sources.files import Files
+
 
 @dataclass(frozen=True)
 class Source:
@@ -17,8 +20,16 @@ class Source:
     arrival: str | None = None
 
     def read(self, spark: SparkSession, input_dir: str) -> DataFrame:
-        """Read `<input_dir>/<name>.parquet`, which can be a file or a folder of files."""
-        return spark.read.schema(self.schema).parquet(f"{input_dir}/{self.name}.parquet")
+        """Read `<input_dir>/<name>.parquet`, or else `<name>.csv`; either can be a file or a folder of files.
+
+        CSV needs its header, has its times in UTC, and fails on a bad line. Files that may hold such lines go through
+        the loads in `csv_files` instead.
+        """
+        reader, files = spark.read.schema(self.schema), Files(spark, input_dir)
+        if files.exists(f"{self.name}.csv") and not files.exists(f"{self.name}.parquet"):
+            strictly = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"', "timeZone": UTC}
+            return reader.options(**strictly).csv(f"{input_dir}/{self.name}.csv")
+        return reader.parquet(f"{input_dir}/{self.name}.parquet")
 
     def stream(self, spark: SparkSession, landing_dir: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """Follow the Parquet files that arrive anywhere below `landing_dir`."""

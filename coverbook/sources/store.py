@@ -28,8 +28,12 @@ from coverbook.sources.workspace import new_run_folder
 LOAD_TIME = "loaded_at"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# With one open file per task, Spark sorts all rows by partition before it writes them, even if they are in order.
-_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+_FOR_LAID_OUT_ROWS = {
+    # With one open file per task, Spark sorts all rows by partition before it writes them, even if they are in order.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Such rows compress so well that the default of 4 MB per file would outweigh them and leave the tasks uneven.
+    "spark.sql.files.openCostInBytes": "64k",
+}
 
 Notes = Mapping[str, Any]
 
@@ -118,7 +122,7 @@ class TableStore:
         rows = _as_stored(table, rows)
         write = f"write={uuid4()}"
         folder = f"{table.name}/_data/{write}"
-        with configured(rows.sparkSession, _WITHOUT_SORTING if table.laid_out else {}):
+        with configured(rows.sparkSession, _FOR_LAID_OUT_ROWS if table.laid_out else {}):
             rows.write.parquet(f"{self.root}/{folder}", partitionBy=table.partition_by)
         written = [f"{write}/{name}" for name in self._files.names(folder)] if table.partition_by else [write]
         kept = filter(keep, previous.get("folders", []))

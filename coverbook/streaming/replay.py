@@ -21,7 +21,7 @@ def replay(live: LiveTable, input_dir: str, batches: int) -> None:
     files = Files(spark, root)
     for source in live.sources:
         files.make_folder(f"landed/{source.name}")
-        if source.name not in files.names("waiting"):
+        if not files.exists(f"waiting/{source.name}"):
             rows, draft = source.read(spark, input_dir), f"draft-{uuid4().hex}"
             numbered = rows.withColumn("delivery", _delivery(rows, source.arrival, batches))
             numbered.write.parquet(f"{root}/{draft}", partitionBy="delivery")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.operators.costly import spread
 from coverbook.plans import tables
-from coverbook.plans.customer_fact import customer_fact, customer_fact_without_totals
+from coverbook.plans.customer_fact import customer_fact
 from coverbook.plans.dimensions import date_dimension, party_dimension, product_dimension, time_spine
 from coverbook.plans.marts import customer_kpis, monthly_premiums, reconcile
 from coverbook.plans.premiums import premium_rules, transaction_fact
@@ -16,7 +16,6 @@ from coverbook.plans.staging import staged_contracts, staged_transactions
 from coverbook.settings import REPORTING_DAY, UTC
 from coverbook.sources.raw import CLOSING, CONTRACTS, TRANSACTIONS
 from coverbook.sources.store import Table
-from coverbook.sources.workspace import checkpointed
 
 
 @dataclass(frozen=True)
@@ -94,8 +93,12 @@ NODES = (
 
 
 def nodes_for(targets: Iterable[str] = ()) -> list[Node]:
-    """The named nodes and everything upstream of them, in build order; all nodes without targets."""
-    needed = set(targets) or {node.name for node in NODES}
+    """The named nodes and everything upstream of them, in build order; all nodes without targets.
+
+    A raw table stands for the node that reads it.
+    """
+    readers = {TRANSACTIONS.name: "stg_transactions", CONTRACTS.name: "stg_contracts"}
+    needed = {readers.get(name, name) for name in targets} or {node.name for node in NODES}
     if unknown := needed - {node.name for node in NODES}:
         raise ValueError(f"unknown nodes: {', '.join(sorted(unknown))}")
     for node in reversed(NODES):
@@ -109,21 +112,3 @@ def raw_inputs(scope: Scope, nodes: Iterable[Node]) -> dict[str, DataFrame]:
     inputs = {name for node in nodes for name in node.inputs}
     sources = [source for source in (TRANSACTIONS, CONTRACTS) if source.name in inputs]
     return {source.name: source.read(scope.spark, scope.input_dir) for source in sources}
-
-
-def unstored_models(scope: Scope) -> dict[str, DataFrame]:
-    """The rows of all nodes, for checking the raw tables without building a warehouse.
-
-    Models that many checks read are computed once. The running total of the daily fact, which no check reads, is
-    left null, so that its rows stream straight from the contracts.
-    """
-    read_often = {"stg_transactions", "stg_contracts", "dim_party", "mart_monthly_premiums"}
-    models = raw_inputs(scope, NODES)
-    for node in NODES:
-        inputs = [models[name] for name in node.inputs]
-        if node.table == tables.FACT_CUSTOMERS_DAILY:
-            rows = customer_fact_without_totals(*inputs, scope.today)
-        else:
-            rows = node.plan(scope, *inputs)
-        models[node.name] = checkpointed(rows) if node.name in read_often else rows
-    return models

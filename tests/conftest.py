@@ -4,18 +4,24 @@ import pytest
 
 from coverbook.session import build_session
 from coverbook.sources.store import TableStore
+from tests import awkward
+from tests.tables import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "3",
+        # Far from UTC and with summer time, so that a result which depends on the session's zone fails.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.driver.memory": "6g",
+        # The tables are too small for the optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session = build_session("local[4]", settings)
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -29,6 +35,22 @@ def medium_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=1))
+
+
+@pytest.fixture
+def raw_tables(tmp_path_factory):
+    """Writes the given rows to a new input folder, in which all other raw tables are empty."""
+    return lambda **rows: write_tables(tmp_path_factory.mktemp("raw"), **rows)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "tables"))
