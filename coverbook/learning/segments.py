@@ -24,7 +24,7 @@ def with_segments(customers: DataFrame, segments: int, seed: int) -> DataFrame:
     grid = customers.groupBy(*(F.floor(feature / _CELL_WIDTH) for feature in features))
     points = grid.agg(array_to_vector(F.array(*map(F.avg, features))).alias("features"), F.count("*").alias("customers"))
     points = checkpointed(points.select("features", "customers"))
-    if points.isEmpty():
+    if points.count() < 2:
         return customers.withColumn("segment", F.lit(0).cast("bigint"))
 
     k_means = KMeans(k=segments, weightCol="customers", seed=seed, maxIter=100, tol=0.01)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # This many 8-byte ids make a broadcast of about 100 MB.
-_MOST_BROADCAST_IDS = 2_000_000
+MOST_BROADCAST_IDS = 2_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -46,7 +46,7 @@ def recall(stored: DataFrame, batch: DataFrame, row_id: Column) -> DataFrame:
     least, greatest, count = batch.agg(F.min(row_id), F.max(row_id), F.count(row_id)).first()
     in_range = stored.where(row_id.between(least, greatest)).withColumn("_id", row_id)
     ids = batch.select(row_id.alias("_id"))
-    if count <= _MOST_BROADCAST_IDS:
+    if count <= MOST_BROADCAST_IDS:
         return in_range.join(F.broadcast(ids), "_id", "left_semi").drop("_id")
     return lookup(in_range, ids.distinct().hint("merge"), ["_id"], "left_semi").drop("_id")
 

@@ -26,6 +26,10 @@ def bag(result: DataFrame | pa.Table) -> Counter:
     return Counter(rows_of(result))
 
 
+def as_dict(result: DataFrame, key: str, value: str) -> dict:
+    return dict(rows_of(result.select(key, value)))
+
+
 def run_sql(query: str, input_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for file in Path(input_dir).glob("*.parquet"):
@@ -49,11 +53,11 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     found, wanted = rows_of(actual), rows_of(expected)
     found_bag, wanted_bag = Counter(map(exact_part, found)), Counter(map(exact_part, wanted))
     extra, missing = list(found_bag - wanted_bag), list(wanted_bag - found_bag)
-    assert (extra[:3], missing[:3]) == ([], []), f"{len(extra)} extra: {extra[:3]}, {len(missing)} missing: {missing[:3]}"
+    assert not extra and not missing, f"{len(extra)} extra: {extra[:3]}, {len(missing)} missing: {missing[:3]}"
     if any(doubles):
         for left, right in zip(*(sorted(side, key=lambda row: repr(exact_part(row))) for side in (found, wanted))):
             assert all(a == b or math.isclose(a, b, rel_tol=1e-9) for a, b in zip(left, right)), (left, right)
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(field.name, "time" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]

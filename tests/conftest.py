@@ -1,8 +1,10 @@
 import os
+from itertools import count
 
 import pytest
 
 from coverbook.session import build_session
+from coverbook.sources.files import Files
 from coverbook.sources.store import TableStore
 from tests import awkward
 from tests.tables import write_tables
@@ -54,3 +56,20 @@ def raw_tables(tmp_path_factory):
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "tables"))
+
+
+@pytest.fixture
+def stop_before_write(monkeypatch):
+    """Makes the nth write of a table fail once, after its files are written and before they take effect."""
+
+    def arrange(table_name: str, nth: int = 1) -> None:
+        create_text, writes = Files.create_text, count(1)
+
+        def failing(files, file, text):
+            if file.startswith(f"{table_name}/") and next(writes) == nth:
+                raise OSError("stopped for the test")
+            create_text(files, file, text)
+
+        monkeypatch.setattr(Files, "create_text", failing)
+
+    return arrange

@@ -1,11 +1,15 @@
 """Small raw tables built from rows that a test writes down."""
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _ID, _TEXT, _TIME, _AMOUNT = pa.int64(), pa.string(), pa.timestamp("us", "UTC"), pa.decimal128(18, 2)
 _CONTRACT = {
@@ -64,6 +68,13 @@ def export_text(time: str | datetime | None) -> str | None:
     return time and f"{time.month}/{time.day}/{time.year} {time.hour}:{time.minute:02d}"
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame that needs no Python worker. Times are taken as UTC."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [{field.name: _typed(value, field.type) for field, value in zip(arrow_schema, row)} for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+
+
 def write_table(file: Path, name: str, rows: list[tuple]) -> None:
     types = SCHEMAS[name]
     records = [{column: _typed(value, types[column]) for column, value in zip(types, row, strict=True)} for row in rows]
@@ -78,6 +89,5 @@ def write_tables(folder: Path, **rows: list[tuple]) -> str:
 
 
 def _typed(value, arrow_type):
-    if isinstance(value, str) and arrow_type == _TIME:
-        return datetime.fromisoformat(value)
-    return Decimal(value) if isinstance(value, str) and arrow_type == _AMOUNT else value
+    read = {_TIME: datetime.fromisoformat, pa.date32(): date.fromisoformat, _AMOUNT: Decimal}.get(arrow_type)
+    return read(value) if read and isinstance(value, str) else value
