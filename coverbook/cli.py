@@ -34,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, master, rows, save_to = (options.pop(name) for name in ("job", "master", "rows", "save_to"))
     try:
         result = job(SparkSession.getActiveSession() or build_session(master), **options)
-    except (ChecksFailed, ValueError) as error:
+    except (ChecksFailed, FileNotFoundError, ValueError) as error:
         print(f"coverbook: {error}", file=sys.stderr)
         return 1 if isinstance(error, ChecksFailed) else 2
     if save_to:

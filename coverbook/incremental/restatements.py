@@ -1,4 +1,6 @@
-"""How late and restated transactions changed a month after it was closed."""
+"""How figures moved after they were reported: through late transactions, and through backdated contract changes."""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +8,11 @@ from pyspark.sql import functions as F
 from coverbook.functions.columns import named, record
 from coverbook.functions.dates import month_label, utc_midnight, utc_month
 from coverbook.functions.money import total_if
+from coverbook.incremental.contracts import apply_changes
+from coverbook.operators.joins import union_all
+from coverbook.operators.periods import clip
 from coverbook.operators.running import before_row
+from coverbook.plans.cover import cover_months, cover_periods, earned_premium
 from coverbook.plans.premiums import gross_premium, net_premium
 from coverbook.plans.staging import VERSION_ORDER, cleaned_feed, mapped_status
 
@@ -34,6 +40,20 @@ def restated_months(feed: DataFrame, grace_days: int) -> DataFrame:
     )
 
 
+def restated_earnings(contracts: DataFrame, changes: DataFrame, today: date) -> DataFrame:
+    """The premium earned through today per product and month, as exported and after the usable `changes`."""
+    sides = {"exported": contracts, "current": apply_changes(contracts, changes)}
+    periods = union_all(cover_periods(rows, today).withColumn("side", F.lit(side)) for side, rows in sides.items())
+    earned = {f"{side}_earned": total_if(F.col("side") == side, earned_premium()) for side in sides}
+    months = cover_months(clip(periods, end=today)).groupBy("product_group_key", "month_start").agg(*named(earned))
+    return months.select(
+        F.col("product_group_key").alias("product_group"),
+        month_label("month_start").alias("month"),
+        *earned,
+        (F.col("current_earned") - F.col("exported_earned")).alias("earned_change"),
+    )
+
+
 def _counted_versions(feed: DataFrame, grace_days: int) -> DataFrame:
     """The versions that count now, `is_current`, or counted when their month was closed, `is_closed`.
 

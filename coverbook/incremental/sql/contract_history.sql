@@ -2,7 +2,8 @@ WITH states AS (
     SELECT *, {'premium': premium, 'churned_at': churned_at} AS terms
     FROM (FROM stg_contracts UNION ALL BY NAME FROM usable_changes)
     QUALIFY row_number() OVER (
-        PARTITION BY user_id, product_group, started_at, changed_at ORDER BY change_id DESC, premium DESC, churned_at DESC
+        PARTITION BY user_id, product_group, started_at, changed_at
+        ORDER BY change_id DESC, premium DESC, churned_at DESC
     ) = 1
 ), opening AS (
     SELECT *

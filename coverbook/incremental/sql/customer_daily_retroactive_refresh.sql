@@ -1,17 +1,4 @@
-WITH days AS (
-    SELECT user_id, product_group AS product_group_key, premium AS monthly_premium, is_active,
-           acquisition_date::DATE AS acquisition_date, started_at::DATE AS contract_start_date,
-           churned_at::DATE AS contract_end_date,
-           unnest(generate_series(
-               started_at::DATE, greatest(started_at::DATE, coalesce(churned_at::DATE, DATE '2025-12-31')), INTERVAL 1 DAY
-           ))::DATE AS calendar_date
-    FROM contract_changes_merge
-    SEMI JOIN usable_changes USING (user_id)
-)
-SELECT calendar_date, user_id, product_group_key, monthly_premium,
-       ((2 * (monthly_premium * 1000000)::HUGEINT + day(last_day(calendar_date))) // (2 * day(last_day(calendar_date))))
-           ::DECIMAL(29, 0) * 0.000001000 AS daily_premium,
-       if(calendar_date = contract_start_date, monthly_premium, 0) AS acquired_premium,
+SELECT calendar_date, user_id, product_group_key, monthly_premium, daily_premium, acquired_premium,
        sum(acquired_premium) OVER (
            PARTITION BY user_id
            ORDER BY calendar_date, contract_start_date, product_group_key NULLS FIRST, monthly_premium,
@@ -19,4 +6,5 @@ SELECT calendar_date, user_id, product_group_key, monthly_premium,
            ROWS UNBOUNDED PRECEDING
        ) AS accumulated_acquired_premium,
        contract_start_date, contract_end_date, is_active
-FROM days
+FROM changed_contract_days
+SEMI JOIN usable_changes USING (user_id)

@@ -17,7 +17,8 @@ WITH id_months AS (
     )
 )
 SELECT charged_party AS party_key, strftime(created_at, '%Y-%m') AS month,
-       ifnull(sum(gross) FILTER (closed), 0) AS closed_gross, ifnull(sum(gross) FILTER (NOT closed), 0) AS current_gross,
+       ifnull(sum(gross) FILTER (closed), 0) AS closed_gross,
+       ifnull(sum(gross) FILTER (NOT closed), 0) AS current_gross,
        current_gross - closed_gross AS gross_change,
        ifnull(sum(net) FILTER (closed), 0) AS closed_net, ifnull(sum(net) FILTER (NOT closed), 0) AS current_net,
        count(*) FILTER (closed) AS closed_count, count(*) FILTER (NOT closed) AS current_count

@@ -73,7 +73,8 @@ class ChurnModel:
         features = {"product_risk": F.coalesce("product_risk", F.lit(0.0)), **_traits()}
         log_odds = sum((weight * features[name] for name, weight in self.weights.items()), F.lit(self.intercept))
         described = lookup(self.tariffs.with_expected_premium(contracts), self.product_risks, ["product_group"])
-        return described.select(*contracts.columns, (1 / (1 + F.exp(-log_odds))).alias("churn_probability"))
+        # Further digits would only show the order in which tasks added their sums.
+        return described.select(*contracts.columns, F.round(1 / (1 + F.exp(-log_odds)), 6).alias("churn_probability"))
 
     def errors(self, scored: DataFrame) -> DataFrame:
         """The error against `churned_early`, beside that of always predicting the rate that was learnt from."""

@@ -19,6 +19,9 @@ from coverbook.sources.workspace import checkpointed
 # The last days of the history that set the level, the typical charge and the baseline.
 RECENT_DAYS = 92
 
+# A day with more than this many times the median day's charges is taken for a one-off, such as a migration.
+_HIGHEST_PEAK = 8
+
 # A factor is pulled towards 1 as if by this many charges.
 _PRIOR_CHARGES = 100
 _FITTING_PASSES = 2
@@ -43,9 +46,9 @@ def forecast(series: DataFrame, learn_through: date) -> DataFrame:
     day = F.col("day")
     is_past = day <= learn_through
     is_recent = is_past & (day > learn_through - timedelta(days=RECENT_DAYS))
-    rhythmic = _with_rhythm(series.withColumn("past_charges", F.when(is_past, F.col("charges"))))
-
     party_type = Window.partitionBy("party_type")
+    ceiling = _HIGHEST_PEAK * (F.median(F.when(is_past, F.col("charges"))).over(party_type) + 1)
+    rhythmic = _with_rhythm(series.withColumn("past_charges", F.when(is_past, F.least("charges", ceiling))))
     steady, number, gross = F.col("past_charges") / F.col("rhythm"), F.unix_date(day), F.col("gross").cast("double")
 
     def recent_mean(value: Column) -> Column:
@@ -54,10 +57,14 @@ def forecast(series: DataFrame, learn_through: date) -> DataFrame:
     growth = or_zero(F.regr_slope(steady, number).over(party_type))
     level = F.greatest(recent_mean(steady) + growth * (number - recent_mean(number)), F.lit(0.0))
     typical_charge = or_zero(F.median(F.when(is_recent, F.try_divide(gross, "charges"))).over(party_type))
-    predicted = {"forecast_gross": level * F.col("rhythm") * typical_charge, "baseline_gross": recent_mean(gross)}
-    return rhythmic.withColumns(predicted).where(~is_past).select(
-        "party_type", day.alias("forecast_date"), "forecast_gross", F.col("gross").alias("actual_gross"), "baseline_gross"
+    days = rhythmic.select(
+        "party_type",
+        day.alias("forecast_date"),
+        F.round(level * F.col("rhythm") * typical_charge, 2).alias("forecast_gross"),
+        F.col("gross").alias("actual_gross"),
+        recent_mean(gross).alias("baseline_gross"),
     )
+    return days.where(F.col("forecast_date") > learn_through)
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:

@@ -23,4 +23,4 @@ def held_out_errors(rows: DataFrame, measure: str, model_error: Column, baseline
 def report_errors(store: TableStore, table: Table, errors: DataFrame) -> None:
     """Store and log the row of `held_out_errors`."""
     measure, outcomes, model, baseline = store.replace(table, errors).first()
-    log.info("%s: %s over %d outcomes is %s for the model and %s for the baseline", table.name, measure, outcomes, model, baseline)
+    log.info("%s over %d outcomes: %s for the model, %s for the baseline", measure, outcomes, model, baseline)

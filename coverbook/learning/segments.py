@@ -22,7 +22,8 @@ def with_segments(customers: DataFrame, segments: int, seed: int) -> DataFrame:
         raise ValueError("there must be at least two segments")
     features = _standardised(customers)
     grid = customers.groupBy(*(F.floor(feature / _CELL_WIDTH) for feature in features))
-    points = grid.agg(array_to_vector(F.array(*map(F.avg, features))).alias("features"), F.count("*").alias("customers"))
+    mean = array_to_vector(F.array(*map(F.avg, features)))
+    points = grid.agg(mean.alias("features"), F.count("*").alias("customers"))
     points = checkpointed(points.select("features", "customers"))
     if points.count() < 2:
         return customers.withColumn("segment", F.lit(0).cast("bigint"))

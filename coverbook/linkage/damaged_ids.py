@@ -61,7 +61,8 @@ def _real_ids(separated: DataFrame, intact: DataFrame, changes: DataFrame) -> Da
 
     A change is a witness if the export lacks the contract that it names, and it fits the sale of just one customer.
     """
-    witnesses = lookup(changes.where(~has_damaged_id()), intact.select(*CONTRACT_KEY).distinct(), CONTRACT_KEY, "left_anti")
+    exported = intact.select(*CONTRACT_KEY).distinct()
+    witnesses = lookup(changes.where(~has_damaged_id()), exported, CONTRACT_KEY, "left_anti")
     named = witnesses.groupBy(*_SALE).agg(F.min("user_id").alias("least"), F.max("user_id").alias("greatest"))
     sales = separated.groupBy(*_SALE).agg(F.min("stand_in").alias("stand_in"), F.max("stand_in").alias("rival"))
     fitting = named.join(sales.where(F.col("stand_in") == F.col("rival")), list(_SALE))

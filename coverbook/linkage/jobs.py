@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.functions.money import published
+from coverbook.functions.text import spaced
 from coverbook.incremental.contracts import usable_changes
 from coverbook.linkage.damaged_ids import repair_ids
-from coverbook.linkage.renewals import LONGEST_RENEWAL_GAP_DAYS, renewal_chains
-from coverbook.linkage.spelling import spelling_clusters
+from coverbook.linkage.renewals import LONGEST_RENEWAL_GAP_DAYS, new_and_renewed, renewal_chains
+from coverbook.linkage.spelling import respelled, spelling_clusters
 from coverbook.plans.inputs import read_contracts, read_transactions
-from coverbook.sources.raw import CONTRACT_CHANGES
+from coverbook.plans.marts import monthly_premiums, reconcile
+from coverbook.plans.premiums import premium_rules, transaction_fact
+from coverbook.plans.staging import staged_closing
+from coverbook.sources.raw import CLOSING, CONTRACT_CHANGES
+from coverbook.sources.workspace import written
 
 
 def party_spelling_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -16,6 +21,15 @@ def party_spelling_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     return spelling_clusters(read_transactions(spark, input_dir))
 
 
+def reconciliation_by_proper_spelling(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The reconciliation once misspelt partners are merged and underscores ignored: the gaps that are not clerical."""
+    transactions = read_transactions(spark, input_dir)
+    clusters = written(spelling_clusters(transactions))
+    fact = transaction_fact(premium_rules(respelled(transactions, "charged_party", clusters)))
+    closing = respelled(staged_closing(CLOSING.read(spark, input_dir)), "party", clusters)
+    return published(reconcile(monthly_premiums(fact), closing.withColumn("party", spaced("party"))))
+
+
 def contract_renewal_chains(
     spark: SparkSession, input_dir: str, longest_gap_days: int = LONGEST_RENEWAL_GAP_DAYS
 ) -> DataFrame:
@@ -23,6 +37,13 @@ def contract_renewal_chains(
     return renewal_chains(read_contracts(spark, input_dir), longest_gap_days)
 
 
+def new_and_renewed_business(
+    spark: SparkSession, input_dir: str, longest_gap_days: int = LONGEST_RENEWAL_GAP_DAYS
+) -> DataFrame:
+    """How much of the premium acquired per product and month is new, and how much only renews earlier cover."""
+    return published(new_and_renewed(read_contracts(spark, input_dir), longest_gap_days))
+
+
 def damaged_user_id_repair(spark: SparkSession, input_dir: str) -> DataFrame:
     """All valid contracts, with the customers behind each spreadsheet-damaged id told apart."""
     changes = usable_changes(CONTRACT_CHANGES.read(spark, input_dir))

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions.columns import record
-from coverbook.functions.dates import utc_date
+from coverbook.functions.dates import month_label, month_start, utc_date
+from coverbook.functions.money import total_if
+from coverbook.operators.joins import lookup
 from coverbook.operators.running import through_row
 
 LONGEST_RENEWAL_GAP_DAYS = 30
@@ -35,6 +37,20 @@ def renewal_chains(contracts: DataFrame, longest_gap_days: int = LONGEST_RENEWAL
     return holdings.select(*_HOLDING, F.inline(F.zip_with(terms, _origins(terms), traced)))
 
 
+def new_and_renewed(contracts: DataFrame, longest_gap_days: int) -> DataFrame:
+    """The contracts and monthly premium that start per product and month, split by whether they renew a term."""
+    terms = _with_predecessors(_terms(contracts), longest_gap_days)
+    started = lookup(contracts.withColumn("start_date", utc_date("started_at")), terms, [*_HOLDING, "start_date"])
+    renews, premium = F.col("predecessor").isNotNull(), F.col("premium")
+    months = started.groupBy("product_group", month_start("start_date").alias("month")).agg(
+        F.count_if(~renews).alias("new_contracts"),
+        F.count_if(renews).alias("renewed_contracts"),
+        total_if(~renews, premium).alias("new_premium"),
+        total_if(renews, premium).alias("renewed_premium"),
+    )
+    return months.withColumn("month", month_label("month"))
+
+
 def _terms(contracts: DataFrame) -> DataFrame:
     """Terms with their `position` in time, from 0. A term has no end while any of its contracts is open."""
     start = utc_date("started_at")

@@ -1,5 +1,6 @@
 """Standing metric reports and free requests. All are answered from the shared definitions."""
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
@@ -10,13 +11,13 @@ from coverbook.functions.dates import TIME_GRAINS
 from coverbook.functions.money import MONEY
 from coverbook.metrics.definitions import (
     CUSTOMER_DAYS,
-    FACTS,
     METRIC_TIME,
     METRICS,
     PERIOD_VALUES,
     TRANSACTIONS,
     Cumulative,
     Fact,
+    find_dimension,
 )
 from coverbook.metrics.layer import MetricLayer, RawMetrics, StoredMetrics
 from coverbook.metrics.request import BREAKDOWN, Request
@@ -61,11 +62,20 @@ def metric_query_adhoc(
 
 
 def metric_layer_export(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, today: date = REPORTING_DAY
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    metrics: Sequence[str] = (*FINANCE_METRICS, *CUSTOMER_METRICS),
+    group_by: Sequence[str] = (),
+    today: date = REPORTING_DAY,
 ) -> DataFrame:
-    """Every metric but the cumulative one by each categorical dimension, as one long table for BI tools."""
+    """Metrics by one dimension at a time, as a long table for BI tools; by default by all categories they reach."""
     layer = RawMetrics(spark, input_dir, today)
-    return TableStore(spark, output_dir).replace(METRIC_EXPORT, union_all(_long_form(layer, fact) for fact in FACTS))
+    by_fact = defaultdict(list)
+    for metric in Request.of(metrics, [group_by]).metrics:
+        by_fact[metric.fact].append(metric.name)
+    parts = [_long_form(layer, own, group_by or _categories(fact)) for fact, own in by_fact.items()]
+    return TableStore(spark, output_dir).replace(METRIC_EXPORT, union_all(parts))
 
 
 def metric_premium_by_party_type(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -141,9 +151,12 @@ def _at_every_grain(layer: MetricLayer, metrics: Sequence[str]) -> DataFrame:
     return answer.select(grain.alias("grain"), F.coalesce(*TIME_GRAINS).alias("period_start"), *metrics)
 
 
-def _long_form(layer: MetricLayer, fact: Fact) -> DataFrame:
-    metrics = _period_metrics(fact)
-    dimensions = [dimension.name for dimension in fact.dimensions if dimension.entity != METRIC_TIME]
+def _categories(fact: Fact) -> list[str]:
+    return [dimension.name for dimension in fact.dimensions if dimension.entity != METRIC_TIME]
+
+
+def _long_form(layer: MetricLayer, metrics: list[str], group_by: Sequence[str]) -> DataFrame:
+    dimensions = [find_dimension(name).name for name in group_by]
     members = layer.breakdowns(metrics, [[name] for name in dimensions]).select(
         F.lit(dimensions)[F.col(BREAKDOWN)].alias("dimension"),
         F.coalesce(*(F.col(name).cast("string") for name in dimensions)).alias("member"),

@@ -87,7 +87,8 @@ def dq_premium_invariants(spark: SparkSession, input_dir: str) -> DataFrame:
 def dq_negative_processed(spark: SparkSession, input_dir: str) -> DataFrame:
     """Processed charges that arrived with a negative amount. Any row is logged as a warning, never a failure."""
     offenders = NO_NEGATIVE_PROCESSED.offenders({"stg_transactions": read_transactions(spark, input_dir)})
-    charges = checkpointed(offenders.select("transaction_id", "created_at", "premium_amount", "charged_party", "status"))
+    details = ("transaction_id", "created_at", "premium_amount", "charged_party", "status")
+    charges = checkpointed(offenders.select(*details))
     if found := charges.count():
         log.warning("%d processed charges arrived with a negative amount", found)
     return published(charges)

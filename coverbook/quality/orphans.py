@@ -23,8 +23,8 @@ def dates_outside_calendar(dates: DataFrame, today: date) -> DataFrame:
 def days_outside_calendar(periods: DataFrame, today: date) -> DataFrame:
     """The covered days that the calendar lacks."""
     one_day = timedelta(days=1)
-    outside = clip(periods, end=CALENDAR_START - one_day).unionByName(clip(periods, start=calendar_end(today) + one_day))
-    return daily_totals(split_by_month(outside), []).withColumnRenamed("calendar_date", "key_value")
+    before, after = clip(periods, end=CALENDAR_START - one_day), clip(periods, start=calendar_end(today) + one_day)
+    return daily_totals(split_by_month(before.unionByName(after)), []).withColumnRenamed("calendar_date", "key_value")
 
 
 def _counted(values: DataFrame) -> DataFrame:

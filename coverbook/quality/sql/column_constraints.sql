@@ -19,7 +19,8 @@ WITH checked(model, tests, cells) AS (
     UNION ALL SELECT 'fact_transactions', ['not_null', 'unique'], MAP {'transaction_id': transaction_id::TEXT}
     FROM fact_transactions
     UNION ALL SELECT 'fact_customers_daily', ['not_null'],
-                     MAP {'calendar_date': calendar_date::TEXT, 'user_id': user_id, 'product_group_key': product_group_key}
+                     MAP {'calendar_date': calendar_date::TEXT, 'user_id': user_id,
+                          'product_group_key': product_group_key}
     FROM fact_customers_daily
     UNION ALL SELECT 'mart_monthly_premiums', ['not_null'], MAP {'party_name': party_name, 'month': month}
     FROM mart_monthly_premiums
@@ -33,7 +34,8 @@ WITH checked(model, tests, cells) AS (
     GROUP BY ALL
 ), counted AS (
     SELECT model, column_name, test,
-           sum(if(test = 'not_null', if(value IS NULL, n, 0), (value IS NOT NULL AND n > 1)::INTEGER))::BIGINT AS failures
+           sum(if(test = 'not_null', if(value IS NULL, n, 0), (value IS NOT NULL AND n > 1)::INTEGER))::BIGINT
+               AS failures
     FROM (SELECT *, unnest(tests) AS test FROM frequencies)
     GROUP BY ALL
     UNION ALL SELECT 'stg_transactions', 'status', 'accepted_values', count(DISTINCT status)

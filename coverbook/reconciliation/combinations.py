@@ -18,7 +18,7 @@ or of all within some hours of the month's edge. A *pair* is any two doubts, fou
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverbook.functions.columns import record
+from coverbook.functions.columns import record, sums
 from coverbook.functions.dates import epoch_hour, month_label
 from coverbook.operators.joins import lookup
 from coverbook.operators.running import through_row
@@ -74,9 +74,9 @@ def _doubts(transactions: DataFrame, edge_hours: int) -> DataFrame:
 def _habits(doubts: DataFrame, gaps: DataFrame) -> DataFrame:
     habit = [*DATED_CELL, "cause"]
     outward = through_row(Window.partitionBy(*habit).orderBy("reach"))
-    hourly = doubts.groupBy(*habit, F.col("hours").alias("reach")).agg(F.sum("effect").alias(GAP), F.count("*").alias("n"))
-    sums = hourly.select(*habit, "reach", F.sum(GAP).over(outward).alias(GAP), F.sum("n").over(outward).alias("set_size"))
-    fitting = sums.where(F.col("set_size") > 1).join(gaps, [*DATED_CELL, GAP], "left_semi")
+    hourly = doubts.groupBy(*habit, F.col("hours").alias("reach")).agg(*sums("effect"), F.count("*").alias("n"))
+    reached = hourly.withColumns({GAP: F.sum("effect").over(outward), "set_size": F.sum("n").over(outward)})
+    fitting = reached.drop("effect", "n").where(F.col("set_size") > 1).join(gaps, [*DATED_CELL, GAP], "left_semi")
     members = lookup(doubts, fitting, habit, "inner").where(F.col("hours") <= F.col("reach"))
     within = F.when(F.col("reach") > 0, F.format_string("within %d h", "reach"))
     suggestion = F.concat_ws(" ", F.lit("all"), "cause", within).alias("suggestion")
@@ -89,7 +89,7 @@ def _pairs(doubts: DataFrame, gaps: DataFrame) -> DataFrame:
     )
     kind = F.struct("effect", "cause", "least_id", "greatest_id", "n")
     first, second = F.col("first"), F.col("second")
-    wanting = lookup(kinds.select(*DATED_CELL, kind.alias("first")), gaps, DATED_CELL, "inner")
+    wanting = lookup(kinds.select(*DATED_CELL, kind.alias("first")), _within_reach(gaps, kinds), DATED_CELL, "inner")
     wanting = wanting.withColumn("rest", F.col(GAP) - first["effect"]).where(F.col("rest") >= first["effect"])
     offered = kinds.select(*DATED_CELL, F.col("effect").alias("rest"), kind.alias("second"))
     same_kind = first == second
@@ -104,3 +104,10 @@ def _pairs(doubts: DataFrame, gaps: DataFrame) -> DataFrame:
     suggestion = F.format_string("%s %d + %s %d", first["cause"], first_id, second["cause"], second_id)
     members = F.inline(F.array(member(first, first_id), member(second, second_id)))
     return pairs.select(*DATED_CELL, GAP, suggestion.alias("suggestion"), F.lit(2).alias("set_size"), members)
+
+
+def _within_reach(gaps: DataFrame, doubts: DataFrame) -> DataFrame:
+    """The gaps that two doubts of their cell could add up to. A cell closed with many figures has as many gaps."""
+    reach = doubts.groupBy(*DATED_CELL).agg(F.min("effect").alias("least"), F.max("effect").alias("greatest"))
+    is_reached = F.col(GAP).between(2 * F.col("least"), 2 * F.col("greatest"))
+    return lookup(gaps, reach, DATED_CELL, "inner").where(is_reached).select(*gaps.columns)

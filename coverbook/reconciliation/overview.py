@@ -28,7 +28,8 @@ def summary(reconciliation: DataFrame) -> DataFrame:
         "abs_gross_gap": F.abs(GAP),
         "abs_net_gap": F.abs(or_zero("finance_net_premium") - or_zero("accounting_premium")),
     }
-    by_status = reconciliation.groupBy("match_status").agg(*(total(value).alias(name) for name, value in figures.items()))
+    totals = [total(value).alias(name) for name, value in figures.items()]
+    by_status = reconciliation.groupBy("match_status").agg(*totals)
     overall = by_status.agg(F.lit("Total").alias("match_status"), *(total(name).alias(name) for name in figures))
     share = ratio(F.col("abs_gross_gap"), F.col("finance_gross_premium"))
     return by_status.unionByName(overall).withColumn("gap_share", share)

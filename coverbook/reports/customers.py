@@ -77,7 +77,8 @@ def retention(periods: DataFrame, today: date) -> DataFrame:
         .agg(F.sum(earned_premium()).alias("earned"))
         .withColumn("cohort", F.min("month_start").over(Window.partitionBy("user_id")))
     )
-    active = checkpointed(customer_months.groupBy("cohort", "month_start").agg(F.count("*").alias("n"), *sums("earned")))
+    cohort_months = customer_months.groupBy("cohort", "month_start")
+    active = checkpointed(cohort_months.agg(F.count("*").alias("n"), *sums("earned")))
     cohorts = active.where(F.col("cohort") == F.col("month_start"))
     every_month = cohorts.select(
         "cohort", F.col("n").alias("size"), F.explode(months_from("cohort", F.lit(today))).alias("month_start")

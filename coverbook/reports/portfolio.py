@@ -59,7 +59,8 @@ def monthly_movement(contracts: DataFrame, start: date, end: date) -> DataFrame:
         for flow in ("new", "churned")
     }
     moved = contracts.select("*", F.inline(moves)).groupBy("product_group", month.alias("month")).agg(*named(flows))
-    every_month = moved.select("product_group").distinct().withColumn("month", F.explode(months_from(first, F.lit(end))))
+    products = moved.select("product_group").distinct()
+    every_month = products.withColumn("month", F.explode(months_from(first, F.lit(end))))
     months = union_all([moved.dropna(subset="month"), every_month]).groupBy("product_group", "month")
 
     so_far = through_row(Window.partitionBy("product_group").orderBy("month"))

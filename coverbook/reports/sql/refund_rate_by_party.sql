@@ -6,7 +6,8 @@ WITH parties AS (
     GROUP BY party_key
 ), rated AS (
     SELECT * EXCLUDE (refunded, billed),
-           (sign(refunded) * ((2000000 * abs(refunded) + billed) // (2 * billed)))::DECIMAL(31, 0) * 0.000001 AS refund_rate
+           (sign(refunded) * ((2000000 * abs(refunded) + billed) // (2 * billed)))::DECIMAL(31, 0) * 0.000001
+               AS refund_rate
     FROM (
         SELECT *, (refund_impact * 100)::HUGEINT AS refunded, nullif(gross_premium * 100, 0)::HUGEINT AS billed
         FROM parties

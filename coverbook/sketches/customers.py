@@ -19,7 +19,8 @@ def monthly_sketches(periods: DataFrame) -> DataFrame:
     # Ids are hashed first because the sketch would skip an empty id, which is a customer like any other.
     customers = with_product(periods).withColumn("customer", F.xxhash64("user_id"))
     months = customers.withColumn("month_start", F.explode(months_from("first_day", "last_day")))
-    return months.groupBy("month_start", "product_category").agg(F.hll_sketch_agg("customer", LG_BUCKETS).alias("sketch"))
+    sketch = F.hll_sketch_agg("customer", LG_BUCKETS)
+    return months.groupBy("month_start", "product_category").agg(sketch.alias("sketch"))
 
 
 def estimated_customers(sketches: DataFrame) -> DataFrame:

@@ -21,19 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coverbook.session import configured
+from coverbook.session import UNSORTED_WRITES, configured
 from coverbook.sources.files import Files
 from coverbook.sources.workspace import new_run_folder
 
 LOAD_TIME = "loaded_at"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_FOR_LAID_OUT_ROWS = {
-    # With one open file per task, Spark sorts all rows by partition before it writes them, even if they are in order.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # Such rows compress so well that the default of 4 MB per file would outweigh them and leave the tasks uneven.
-    "spark.sql.files.openCostInBytes": "64k",
-}
+# Rows in order compress so well that the default cost of 4 MB per file would outweigh them and leave tasks uneven.
+_FOR_LAID_OUT_ROWS = {**UNSORTED_WRITES, "spark.sql.files.openCostInBytes": "64k"}
 
 Notes = Mapping[str, Any]
 

@@ -37,6 +37,7 @@ class FeedMonitor(LiveTable):
 
     name = "live_feed_faults"
     sources = (TRANSACTIONS,)
+    state_partitions = 1
     days = Table(name)
 
     def read(self) -> DataFrame:

@@ -2,8 +2,6 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -25,6 +23,8 @@ class LiveTable(ABC):
 
     name: ClassVar[str]
     sources: ClassVar[tuple[Source, ...]]
+    # Adaptive execution does not size the partitions of state. By default there are as many as for any shuffle.
+    state_partitions: ClassVar[int | None] = None
 
     def __init__(self, store: TableStore):
         self.store = store
@@ -42,8 +42,7 @@ class LiveTable(ABC):
         spark = self.store.spark
         writers = self._writers(*streams)
         settings = {
-            # Adaptive execution does not size the partitions of state.
-            SHUFFLE_PARTITIONS: str(task_count(spark)),
+            SHUFFLE_PARTITIONS: str(self.state_partitions or task_count(spark)),
             # No result waits for the watermark, so old state can be dropped with the next rows.
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         }
@@ -59,19 +58,17 @@ class LiveTable(ABC):
         """Process the files below `<landing_dir>/<source name>` that are new, then stop."""
         spark = self.store.spark
         streams = [source.stream(spark, f"{landing_dir}/{source.name}", max_bytes_per_batch) for source in self.sources]
-        with stopping(self.start(*streams, availableNow=True)) as queries:
+        queries = self.start(*streams, availableNow=True)
+        try:
             for query in queries:
                 query.awaitTermination()
+                _report_dropped_rows(query)
+        finally:
+            for query in queries:
+                query.stop()
 
 
-@contextmanager
-def stopping(queries: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
-    """Stop all queries at the end of a block, also if one failed, and report rows that a watermark turned away."""
-    try:
-        yield queries
-    finally:
-        for query in queries:
-            query.stop()
-            operators = [operator for progress in query.recentProgress for operator in progress.stateOperators]
-            if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
-                log.error("%d events were not counted: their files landed out of the order of arrival", dropped)
+def _report_dropped_rows(query: StreamingQuery) -> None:
+    operators = [operator for progress in query.recentProgress for operator in progress.stateOperators]
+    if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
+        log.error("%d events were not counted: their files landed out of the order of arrival", dropped)

@@ -5,6 +5,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverbook.session import UNSORTED_WRITES, configured
 from coverbook.sources.files import Files
 from coverbook.streaming.live_table import LiveTable
 
@@ -24,7 +25,8 @@ def replay(live: LiveTable, input_dir: str, batches: int) -> None:
         if not files.exists(f"waiting/{source.name}"):
             rows, draft = source.read(spark, input_dir), f"draft-{uuid4().hex}"
             numbered = rows.withColumn("delivery", _delivery(rows, source.arrival, batches))
-            numbered.write.parquet(f"{root}/{draft}", partitionBy="delivery")
+            with configured(spark, UNSORTED_WRITES):
+                numbered.write.parquet(f"{root}/{draft}", partitionBy="delivery")
             files.rename(draft, f"waiting/{source.name}")
 
     waiting = {source.name: files.names(f"waiting/{source.name}") for source in live.sources}

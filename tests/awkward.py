@@ -19,13 +19,14 @@ _PARTIES = [
 _STATUSES = [*["processed"] * 5, "process", " Processed\n", "refunded", "REFUNDED ", "failed", "pending", "", None]
 _CURRENCIES = [*["EUR"] * 6, " eur", "USD", "", None]
 _AMOUNTS = [*["10.00"] * 3, "-10.00", "2.50", "7.50", "0.01", "0.00", "123456789012.34", None]
-_TIMES = [
-    *["2023-12-31T22:59:59", "2023-12-31T23:00", "2024-01-01", "2024-02-29T23:30", "2024-03-31T01:00", "2024-03-31T22:00"],
-    *["2024-12-31T23:59:59.999999", "2025-01-01", "2025-03-09T10:30", "2025-05-31T21:59", "2025-06-01", "2025-06-15"],
-    *["2025-06-30T22:30", "2025-07-01T23:00", "2025-08-31T23:59", "2025-11-02T09:00", "2036-01-01", "1969-12-31T23:30"],
-]
+_TIMES = """
+    2023-12-31T22:59:59 2023-12-31T23:00 2024-01-01 2024-02-29T23:30 2024-03-31T01:00 2024-03-31T22:00
+    2024-12-31T23:59:59.999999 2025-01-01 2025-03-09T10:30 2025-05-31T21:59 2025-06-01 2025-06-15
+    2025-06-30T22:30 2025-07-01T23:00 2025-08-31T23:59 2025-11-02T09:00 2036-01-01 1969-12-31T23:30
+""".split()
 _DELAY_HOURS = [0, 0, 0, 1, 24, 25, 72, 168, 169, 1500, -2]
-_MONTHS = ["2024-01", "2024-02", "2024-03", "2025-01", "2025-05", "2025-06", "2025-07", " 2025-06", "2025-13", "6/25", None]
+_MONTHS = ["2024-01", "2024-02", "2024-03", "2025-01", "2025-05", "2025-06", "2025-07"]
+_MONTHS += [" 2025-06", "2025-13", "6/25", None]
 
 _USERS = [*["fleet"] * 6, "ann", " ann\t", "Ann", "bo", "cy", "di", "Mar-57", "Mar-57", "mar-57", "", None]
 _PRODUCTS = [*["dog"] * 4, " DOG ", "cat", "car", "dental", "legal", "home_office", "e-bike", "", None]

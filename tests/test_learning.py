@@ -61,7 +61,8 @@ def test_the_forecast_beats_the_recent_mean(spark, request, store, tables, most_
     days = as_pandas(jobs.premium_forecast(spark, raw, store.root))
     assert len(days) == 4 * 92
     actual = days.actual_gross.astype(float)
-    error, baseline = (days.forecast_gross - actual).abs().mean(), (days.party_type.map(recent_mean) - actual).abs().mean()
+    error = (days.forecast_gross - actual).abs().mean()
+    baseline = (days.party_type.map(recent_mean) - actual).abs().mean()
     assert error < most_of_baseline * baseline
     (reported,) = rows_of(store.read(jobs.FORECAST_ERRORS).select("model", "baseline"))
     assert reported == pytest.approx((error, baseline))

@@ -40,7 +40,8 @@ def test_a_chain_of_any_length_leads_back_to_its_first_term(spark, raw_tables):
 
 def test_a_renewal_must_come_within_thirty_days(spark, raw_tables):
     terms = [("2025-01-01", "2025-01-01"), ("2025-01-31", "2025-03-01"), ("2025-04-01", None), ("2025-04-02", None)]
-    chains = jobs.contract_renewal_chains(spark, raw_tables(customer_contracts=[contract("ann", *term) for term in terms]))
+    raw = raw_tables(customer_contracts=[contract("ann", *term) for term in terms])
+    chains = jobs.contract_renewal_chains(spark, raw)
     assert [number for _, number in sorted(rows_of(chains.select("start_date", "renewal_number")))] == [0, 1, 0, 0]
 
 

@@ -71,14 +71,16 @@ def test_only_an_error_fails_a_strict_run(spark, raw_tables):
 
 
 def test_findings_are_logged_with_their_severity(spark, raw_tables, caplog):
-    raw = raw_tables(premium_transactions=[charge(1, "2025-06-01", "-5"), charge(2, "2025-06-01", "-5", status="refunded")])
+    feed = [charge(1, "2025-06-01", "-5"), charge(2, "2025-06-01", "-5", status="refunded")]
+    raw = raw_tables(premium_transactions=feed)
     jobs.dq_negative_processed(spark, raw)
     jobs.dq_premium_invariants(spark, raw)
     assert [record.levelno for record in caplog.records] == [logging.WARNING, logging.ERROR]
 
 
 def test_one_of_many_copies_is_clean_and_the_rest_are_quarantined(spark, raw_tables, store):
-    raw = raw_tables(premium_transactions=[charge(1, "2025-06-01", party=" Acme")] * 4 + [charge(None, "2025-06-01")] * 2)
+    feed = [charge(1, "2025-06-01", party=" Acme")] * 4 + [charge(None, "2025-06-01")] * 2
+    raw = raw_tables(premium_transactions=feed)
     quarantined = jobs.dq_transaction_quarantine(spark, raw, store.root)
     assert bag(quarantined.select("reason")) == {("superseded",): 3, ("null_id",): 2}
     assert rows_of(store.read(jobs.CLEAN_TRANSACTIONS).select("charged_party")) == [(" Acme",)]

@@ -39,7 +39,8 @@ def test_habits_of_accounting_are_recognised(spark, raw_tables):
     ]
     misses_one = [charge(21, "2025-06-10", "100", "misses"), charge(22, "2025-06-10", "7", "misses")]
     closing = [(party, "2025-06", premium) for party, premium in [("nets", "93"), ("early", "100"), ("misses", "100")]]
-    sets = suggested_sets(spark, raw_tables(premium_transactions=nets_refunds + closes_early + misses_one, accounting_closing=closing))
+    raw = raw_tables(premium_transactions=nets_refunds + closes_early + misses_one, accounting_closing=closing)
+    sets = suggested_sets(spark, raw)
     assert {(party, suggestion): ids_of(members) for (party, _, _, suggestion), members in sets.items()} == {
         ("nets", "all refund_netted"): {2, 3, 4},
         ("early", "all moved_to_next within 2 h"): {12, 13, 14},

@@ -111,7 +111,12 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
 
 def test_closing_files_are_loaded_and_bad_lines_kept_as_they_came(spark, store, tmp_path):
     # The broken lines are made up for the test.
-    bad = {'"acme,2025-06,1': "malformed", ",2025-06,1": "bad_party", "a,Jun-25,1": "bad_month", "a,2025-06,": "bad_premium"}
+    bad = {
+        '"acme,2025-06,1': "malformed",
+        ",2025-06,1": "bad_party",
+        "acme,Jun-25,1": "bad_month",
+        "acme,2025-06,": "bad_premium",
+    }
     uploads = tmp_path / "uploads"
     uploads.mkdir()
     text = "\n".join(["party,month,premium\r", '" Acme, KG ",2025-06,-1.2345\r', "", *bad])

@@ -54,10 +54,11 @@ def test_an_item_closes_when_it_matches_and_reopens_when_restated(deliver, raw_t
 
 def test_windows_count_copies_once_and_survive_a_charge_dated_far_ahead(deliver, store):
     monday, far_ahead = charge(1, "2025-06-02", "10"), charge(2, "2031-01-06", received="2025-06-02")
+    monday_again = charge(1, "2025-06-02", "10", received="2025-06-09")
     refund = charge(3, "2025-06-03", "4", status="refunded", received="2025-06-10")
     too_late = charge(4, "2025-06-03", received="2025-06-10T00:00:01")
     deliver(jobs.stream_refund_rate_sliding, premium_transactions=[monday, monday, far_ahead])
-    deliver(jobs.stream_refund_rate_sliding, premium_transactions=[charge(1, "2025-06-02", "10", received="2025-06-09")])
+    deliver(jobs.stream_refund_rate_sliding, premium_transactions=[monday_again])
     windows = deliver(jobs.stream_refund_rate_sliding, premium_transactions=[refund, too_late])
 
     starts = [date(2025, 5, 12), date(2025, 5, 19), date(2025, 5, 26), date(2025, 6, 2)]
@@ -73,11 +74,13 @@ def test_a_late_charge_corrects_the_outcome_of_its_booking(deliver):
     first = outcomes_after(ledger_lines=lines, premium_transactions=[charge(8, "2025-06-07")])
     assert first == {1: "unmatched", 2: "unmatched", 3: "agreed"}
     late = [charge(7, "2025-06-01", "-10"), charge(8, "2025-06-08", "11"), charge(8, "2025-06-09")]
-    assert outcomes_after(ledger_lines=lines[:1], premium_transactions=late) == {1: "agreed", 2: "unmatched", 3: "differs"}
+    corrected = outcomes_after(ledger_lines=lines[:1], premium_transactions=late)
+    assert corrected == {1: "agreed", 2: "unmatched", 3: "differs"}
 
 
 def test_an_older_change_cannot_revive_a_voided_contract(deliver, raw_tables):
-    raw = raw_tables(customer_contracts=[contract("ann", "2025-01-01")] * 2 + [contract("bo", "2025-01-01", product="cat")])
+    dog, cat = contract("ann", "2025-01-01"), contract("bo", "2025-01-01", product="cat")
+    raw = raw_tables(customer_contracts=[dog, dog, cat])
 
     def contracts_after(*changes):
         return as_dict(deliver(jobs.stream_open_portfolio, raw, contract_changes=changes), "product_group", "contracts")

@@ -47,15 +47,17 @@ def test_load_run_and_test_add_up_to_a_build_and_warnings_never_block(spark, raw
     assert spark.table("int_premium_rules").count() == 2
 
     stamped = {table.name for table in store.tables() if LOAD_TIME in store.read(table).columns}
-    assert stamped == {"dim_party", "dim_product_group", "fact_transactions", "fact_customers_daily", "mart_customer_kpis"}
+    facts = {"fact_transactions", "fact_customers_daily"}
+    assert stamped == {*facts, "dim_party", "dim_product_group", "mart_customer_kpis"}
     fact, mart = (store.read(table) for table in (tables.FACT_CUSTOMERS_DAILY, tables.MART_CUSTOMER_KPIS))
     assert rows_of(mart.select(LOAD_TIME)) == rows_of(fact.select(LOAD_TIME))
 
 
 def test_a_strict_build_skips_only_what_is_downstream_of_an_error(spark, raw_tables, store):
     negative_refund = charge(3, "2025-06-03", "-1", status="refunded")
+    raw = raw_tables(**SOUND | {"premium_transactions": [negative_refund]})
     with pytest.raises(ChecksFailed, match="skipped: mart_monthly_premiums, mart_finance_vs_accounting$"):
-        jobs.warehouse_build(spark, raw_tables(**SOUND | {"premium_transactions": [negative_refund]}), store.root, strict=True)
+        jobs.warehouse_build(spark, raw, store.root, strict=True)
     assert store.exists(tables.MART_CUSTOMER_KPIS)
     assert not store.exists(tables.MART_MONTHLY_PREMIUMS)
 
