@@ -10,6 +10,7 @@ WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
 
 # Words end at white space and at any ASCII punctuation but the apostrophe, backtick and equals sign.
 _WORD = r"(?s)(?=.)[[^\p{IsWhite_Space}\p{Punct}]'`=]*+.?"
+_ONE_PLAIN_WORD = r"^[a-z]*+\z"
 
 _LARGEST_BIGINT = 2**63 - 1
 
@@ -35,9 +36,8 @@ def spaced(key: Column | str) -> Column:
 
 def title_case(text: Column | str) -> Column:
     """Upper-case the first character of each word. Unlike `initcap`, punctuation also ends a word."""
-    words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-    capitalised = F.transform(words, lambda word: F.concat(F.upper(F.substring(word, 1, 1)), F.substr(word, F.lit(2))))
-    return F.array_join(capitalised, "")
+    word_by_word = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), _capitalised), "")
+    return F.when(F.regexp_like(text, F.lit(_ONE_PLAIN_WORD)), _capitalised(text)).otherwise(word_by_word)
 
 
 def surrogate_key(key: Column | str) -> Column:
@@ -49,5 +49,9 @@ def surrogate_key(key: Column | str) -> Column:
     return F.conv(F.substring(F.md5(key), 1, 16), 16, -10).cast("bigint").bitwiseAND(F.lit(_LARGEST_BIGINT))
 
 
+def _capitalised(word: Column | str) -> Column:
+    return F.concat(F.upper(F.substring(word, 1, 1)), F.substr(word, F.lit(2)))
+
+
 def _unless_usual(name: str, usual: tuple[str, ...], cleaned: Column) -> Column:
     return F.when(F.col(name).isin(*usual), F.col(name)).otherwise(cleaned) if usual else cleaned

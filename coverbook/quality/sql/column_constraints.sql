@@ -1,43 +1,58 @@
-WITH checked(model, tests, cells) AS (
-    SELECT 'premium_transactions', ['not_null'], MAP {'transaction_id': transaction_id::TEXT} FROM premium_transactions
-    UNION ALL SELECT 'accounting_closing', ['not_null'], MAP {'party': party, 'month': month, 'premium': premium::TEXT}
-    FROM accounting_closing
-    UNION ALL SELECT 'stg_transactions', ['not_null', 'unique'], MAP {'transaction_id': transaction_id::TEXT}
-    FROM stg_transactions
-    UNION ALL SELECT 'stg_transactions', ['not_null'], MAP {'status': status} FROM stg_transactions
-    UNION ALL SELECT 'int_premium_rules', ['not_null'], MAP {'transaction_id': transaction_id::TEXT}
-    FROM int_premium_rules
-    UNION ALL SELECT 'stg_contracts', ['not_null'], MAP {'user_id': user_id} FROM stg_contracts
-    UNION ALL SELECT 'dim_date', ['not_null', 'unique'],
-                     MAP {'date_key': date_key::TEXT, 'calendar_date': calendar_date::TEXT}
-    FROM dim_date
-    UNION ALL SELECT 'dim_party', ['not_null', 'unique'], MAP {'party_id': party_id::TEXT, 'party_key': party_key}
-    FROM dim_party
-    UNION ALL SELECT 'dim_product_group', ['not_null', 'unique'],
-                     MAP {'product_group_id': product_group_id::TEXT, 'product_group_key': product_group_key}
-    FROM dim_product_group
-    UNION ALL SELECT 'fact_transactions', ['not_null', 'unique'], MAP {'transaction_id': transaction_id::TEXT}
-    FROM fact_transactions
-    UNION ALL SELECT 'fact_customers_daily', ['not_null'],
-                     MAP {'calendar_date': calendar_date::TEXT, 'user_id': user_id,
-                          'product_group_key': product_group_key}
-    FROM fact_customers_daily
-    UNION ALL SELECT 'mart_monthly_premiums', ['not_null'], MAP {'party_name': party_name, 'month': month}
-    FROM mart_monthly_premiums
-    UNION ALL SELECT 'mart_finance_vs_accounting', ['not_null'], MAP {'party_name': party_name, 'month': month}
-    FROM finance_reconciliation_build
-    UNION ALL SELECT 'mart_customer_kpis', ['not_null'], MAP {'calendar_date': calendar_date::TEXT, 'user_id': user_id}
-    FROM customer_kpi_build
-), frequencies AS (
-    SELECT model, tests, key AS column_name, value, count(*) AS n
-    FROM (SELECT model, tests, unnest(map_entries(cells), recursive := true) FROM checked)
-    GROUP BY ALL
-), counted AS (
-    SELECT model, column_name, test,
-           sum(if(test = 'not_null', if(value IS NULL, n, 0), (value IS NOT NULL AND n > 1)::INTEGER))::BIGINT
-               AS failures
-    FROM (SELECT *, unnest(tests) AS test FROM frequencies)
-    GROUP BY ALL
+WITH nulls(model, failures_by_column) AS (
+    SELECT 'premium_transactions', MAP {'transaction_id': count(*) - count(transaction_id)} FROM premium_transactions
+    UNION ALL SELECT 'accounting_closing', MAP {
+        'party': count(*) - count(party), 'month': count(*) - count(month), 'premium': count(*) - count(premium)
+    } FROM accounting_closing
+    UNION ALL SELECT 'stg_transactions', MAP {
+        'transaction_id': count(*) - count(transaction_id), 'status': count(*) - count(status)
+    } FROM stg_transactions
+    UNION ALL SELECT 'int_premium_rules', MAP {
+        'transaction_id': count(*) - count(transaction_id)
+    } FROM int_premium_rules
+    UNION ALL SELECT 'stg_contracts', MAP {'user_id': count(*) - count(user_id)} FROM stg_contracts
+    UNION ALL SELECT 'dim_date', MAP {
+        'date_key': count(*) - count(date_key), 'calendar_date': count(*) - count(calendar_date)
+    } FROM dim_date
+    UNION ALL SELECT 'dim_party', MAP {
+        'party_id': count(*) - count(party_id), 'party_key': count(*) - count(party_key)
+    } FROM dim_party
+    UNION ALL SELECT 'dim_product_group', MAP {
+        'product_group_id': count(*) - count(product_group_id), 'product_group_key': count(*) - count(product_group_key)
+    } FROM dim_product_group
+    UNION ALL SELECT 'fact_transactions', MAP {
+        'transaction_id': count(*) - count(transaction_id)
+    } FROM fact_transactions
+    UNION ALL SELECT 'fact_customers_daily', MAP {
+        'calendar_date': count(*) - count(calendar_date), 'user_id': count(*) - count(user_id),
+        'product_group_key': count(*) - count(product_group_key)
+    } FROM fact_customers_daily
+    UNION ALL SELECT 'mart_monthly_premiums', MAP {
+        'party_name': count(*) - count(party_name), 'month': count(*) - count(month)
+    } FROM mart_monthly_premiums
+    UNION ALL SELECT 'mart_finance_vs_accounting', MAP {
+        'party_name': count(*) - count(party_name), 'month': count(*) - count(month)
+    } FROM finance_reconciliation_build
+    UNION ALL SELECT 'mart_customer_kpis', MAP {
+        'calendar_date': count(*) - count(calendar_date), 'user_id': count(*) - count(user_id)
+    } FROM customer_kpi_build
+), counted(model, column_name, test, failures) AS (
+    SELECT model, unnest(map_keys(failures_by_column)), 'not_null', unnest(map_values(failures_by_column)) FROM nulls
+    UNION ALL SELECT 'stg_transactions', 'transaction_id', 'unique', count(*)
+    FROM (SELECT 1 FROM stg_transactions GROUP BY transaction_id HAVING count(transaction_id) > 1)
+    UNION ALL SELECT 'dim_date', 'date_key', 'unique', count(*)
+    FROM (SELECT 1 FROM dim_date GROUP BY date_key HAVING count(date_key) > 1)
+    UNION ALL SELECT 'dim_date', 'calendar_date', 'unique', count(*)
+    FROM (SELECT 1 FROM dim_date GROUP BY calendar_date HAVING count(calendar_date) > 1)
+    UNION ALL SELECT 'dim_party', 'party_id', 'unique', count(*)
+    FROM (SELECT 1 FROM dim_party GROUP BY party_id HAVING count(party_id) > 1)
+    UNION ALL SELECT 'dim_party', 'party_key', 'unique', count(*)
+    FROM (SELECT 1 FROM dim_party GROUP BY party_key HAVING count(party_key) > 1)
+    UNION ALL SELECT 'dim_product_group', 'product_group_id', 'unique', count(*)
+    FROM (SELECT 1 FROM dim_product_group GROUP BY product_group_id HAVING count(product_group_id) > 1)
+    UNION ALL SELECT 'dim_product_group', 'product_group_key', 'unique', count(*)
+    FROM (SELECT 1 FROM dim_product_group GROUP BY product_group_key HAVING count(product_group_key) > 1)
+    UNION ALL SELECT 'fact_transactions', 'transaction_id', 'unique', count(*)
+    FROM (SELECT 1 FROM fact_transactions GROUP BY transaction_id HAVING count(transaction_id) > 1)
     UNION ALL SELECT 'stg_transactions', 'status', 'accepted_values', count(DISTINCT status)
     FROM stg_transactions WHERE status NOT IN ('processed', 'refunded', 'failed', 'unknown')
     UNION ALL SELECT 'fact_customers_daily', 'active_contract_count', 'accepted_values',
