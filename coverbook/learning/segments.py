@@ -28,8 +28,11 @@ def with_segments(customers: DataFrame, segments: int, seed: int) -> DataFrame:
     if points.count() < 2:
         return customers.withColumn("segment", F.lit(0).cast("bigint"))
 
+    # Spark's own seeding ignores weights and so favours lone outliers; a random start is tried beside it.
     k_means = KMeans(k=segments, weightCol="customers", seed=seed, maxIter=100, tol=0.01)
-    centres = sorted((centre.tolist() for centre in k_means.fit(points).clusterCenters()), key=lambda c: c[::-1])
+    fits = [k_means.fit(points, {k_means.initMode: start}) for start in ("k-means||", "random")]
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[::-1])
     distances = F.array(*(sum((f - c) ** 2 for f, c in zip(features, centre)) for centre in centres))
     return customers.withColumn("segment", F.array_position(distances, F.array_min(distances)) - 1)
 

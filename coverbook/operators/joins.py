@@ -7,8 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# This many 8-byte ids make a broadcast of about 100 MB.
-MOST_BROADCAST_IDS = 2_000_000
+MOST_BROADCAST_BYTES = 128 * 2**20
+
+# What a short row takes in a hash table, apart from its text.
+_BYTES_PER_ROW = 64
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -37,6 +39,13 @@ def full_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     return union_all([lookup(rows, table, on), unpaired]).drop("_alone", "_paired")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a narrow table, and tell whether it can be sent to every executor."""
+    text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
+    (size,) = table.agg(F.sum(sum(text, F.lit(_BYTES_PER_ROW)))).first()
+    return (size or 0) <= MOST_BROADCAST_BYTES
+
+
 def recall(stored: DataFrame, batch: DataFrame, row_id: Column) -> DataFrame:
     """The rows of a large `stored` table whose bigint `row_id` occurs in `batch`.
 
@@ -46,7 +55,7 @@ def recall(stored: DataFrame, batch: DataFrame, row_id: Column) -> DataFrame:
     least, greatest, count = batch.agg(F.min(row_id), F.max(row_id), F.count(row_id)).first()
     in_range = stored.where(row_id.between(least, greatest)).withColumn("_id", row_id)
     ids = batch.select(row_id.alias("_id"))
-    if count <= MOST_BROADCAST_IDS:
+    if count * _BYTES_PER_ROW <= MOST_BROADCAST_BYTES:
         return in_range.join(F.broadcast(ids), "_id", "left_semi").drop("_id")
     return lookup(in_range, ids.distinct().hint("merge"), ["_id"], "left_semi").drop("_id")
 

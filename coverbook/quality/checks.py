@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.dates import month_start
+from coverbook.functions.money import total
 from coverbook.operators.joins import lookup, union_all
 
 log = logging.getLogger(__name__)
@@ -48,6 +49,10 @@ class Check(ABC):
     def offenders(self, models: Models) -> DataFrame:
         """One row per failure."""
 
+    def failures(self, models: Models) -> DataFrame:
+        """One row with the number of `failures`."""
+        return self.offenders(models).agg(F.count("*").alias("failures"))
+
     def row_fault(self) -> Column | None:
         """For a check that judges each row alone, the condition under which a row fails."""
         return None
@@ -115,8 +120,15 @@ class Relationship(ColumnCheck):
         return (self.model, self.parent)
 
     def offenders(self, models: Models) -> DataFrame:
+        return self._without_parent(self._present(models), models)
+
+    def failures(self, models: Models) -> DataFrame:
+        # Counting per value first keeps the model's rows out of the join.
+        return self._without_parent(self._value_counts(models), models).agg(total("row_count").alias("failures"))
+
+    def _without_parent(self, rows: DataFrame, models: Models) -> DataFrame:
         parents = models[self.parent].select(F.col(self.parent_column or self.column).alias(self.column))
-        return lookup(self._present(models), parents, [self.column], "left_anti")
+        return lookup(rows, parents, [self.column], "left_anti")
 
 
 @dataclass(frozen=True)
@@ -188,7 +200,7 @@ def run_checks(checks: Iterable[Check], models: Models) -> DataFrame:
     for check in checks:
         fault = check.row_fault()
         if fault is None:
-            counts.append(check.offenders(models).agg(F.array(_outcome(check, F.count("*"))).alias("outcomes")))
+            counts.append(check.failures(models).select(F.array(_outcome(check, F.col("failures"))).alias("outcomes")))
         else:
             faults_by_model[check.model].append(_outcome(check, F.count_if(fault)))
     counts += [models[model].agg(F.array(*outcomes).alias("outcomes")) for model, outcomes in faults_by_model.items()]

@@ -2,7 +2,9 @@
 
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -30,6 +32,13 @@ def as_dict(result: DataFrame, key: str, value: str) -> dict:
     return dict(rows_of(result.select(key, value)))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, from the last step down to the scans."""
+    with redirect_stdout(StringIO()) as output:
+        result.explain()
+    return output.getvalue()
+
+
 def run_sql(query: str, input_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for file in Path(input_dir).glob("*.parquet"):

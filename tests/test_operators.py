@@ -70,9 +70,9 @@ def test_lookup_pairs_nulls_and_full_lookup_does_not(spark, versions):
     assert_same(joins.full_lookup(rows, table, ["key", "time"]), rows.join(table, ["key", "time"], "full"))
 
 
-@pytest.mark.parametrize("most_broadcast", [0, 100])
+@pytest.mark.parametrize("most_broadcast", [0, 1000])
 def test_recall_is_the_same_on_both_sides_of_the_broadcast_limit(spark, monkeypatch, most_broadcast):
-    monkeypatch.setattr(joins, "MOST_BROADCAST_IDS", most_broadcast)
+    monkeypatch.setattr(joins, "MOST_BROADCAST_BYTES", most_broadcast)
     stored = frame(spark, "id bigint", [(number,) for number in (1, 2, 2, 3, 4, 9, None)])
     batch = frame(spark, "id bigint", [(number,) for number in (2, 2, 4, 5, None)])
     assert bag(joins.recall(stored, batch, F.col("id"))) == Counter({(2,): 2, (4,): 1})
