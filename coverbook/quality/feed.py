@@ -26,18 +26,18 @@ _RAW_VERSION = ("transaction_id", "created_at", "charged_party", "premium_amount
 
 def triage(feed: DataFrame) -> DataFrame:
     """Every raw row, unchanged, with the first `reason` to review it; null for a row that can be trusted."""
-    cleaned = cleaned_feed(feed.select(*_RAW_VERSION, F.struct(*_RAW_TEXT).alias("raw")))
-    flagged = flag_latest(cleaned, ["transaction_id"], [*VERSION_ORDER, "raw"], "is_current")
+    cleaned = cleaned_feed(feed.withColumn("raw", F.struct(*_RAW_TEXT)))
+    flagged = flag_latest(cleaned, ["transaction_id"], [*VERSION_ORDER, "raw", "received_at"], "is_current")
     reason = (
         F.when(F.col("transaction_id").isNull(), "null_id")
         .when(~F.col("is_current"), "superseded")
         .when(F.col("created_at").isNull(), "null_time")
         .when(F.coalesce("charged_party", F.lit("")) == "", "no_party")
         .when(F.col("premium_amount").isNull(), "null_amount")
-        .when(mapped_status() == UNKNOWN, "unknown_status")
+        .when(F.col("status") == UNKNOWN, "unknown_status")
         .when(is_foreign_currency(), "foreign_currency")
     )
-    as_delivered = [f"raw.{name}" if name in _RAW_TEXT else name for name in _RAW_VERSION]
+    as_delivered = [f"raw.{name}" if name in _RAW_TEXT else name for name in feed.columns]
     return flagged.select(*as_delivered, reason.alias("reason"))
 
 

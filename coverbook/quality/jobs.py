@@ -58,7 +58,7 @@ def dq_transaction_quarantine(spark: SparkSession, input_dir: str, output_dir: s
     delivered, stored = raw.count(), union_all([clean, quarantined]).count()
     if stored != delivered:
         raise RuntimeError(f"the clean and quarantined tables hold {stored} rows, but the feed has {delivered}")
-    return quarantined
+    return quarantined.drop("received_at")
 
 
 def dq_duplicate_transaction_ids(spark: SparkSession, input_dir: str) -> DataFrame:

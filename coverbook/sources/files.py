@@ -12,7 +12,7 @@ class Files:
     def __init__(self, spark: SparkSession, root: str):
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = root
-        self._system = self._hadoop_path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = self._path(".").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
