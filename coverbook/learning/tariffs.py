@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.columns import sums
 from coverbook.functions.dates import SECONDS_PER_DAY, utc_midnight
-from coverbook.operators.joins import lookup
+from coverbook.operators.joins import broadcast_if_small, lookup
 from coverbook.operators.running import through_row
 from coverbook.settings import CALENDAR_START
 from coverbook.sources.workspace import checkpointed
@@ -59,7 +59,7 @@ class Tariffs:
         common_slope = totals.agg(F.sum(covariation) / (F.sum(variation) + _COMMON_SLOPE_WEIGHT)).first()[0] or 0.0
         slope = (covariation + _COMMON_SLOPE_WEIGHT * common_slope) / (variation + _COMMON_SLOPE_WEIGHT)
         line = [(y / n).alias("mean"), (x / n).alias("mean_year"), slope.alias("slope")]
-        return cls(totals.select("product_group", "median", *line))
+        return cls(broadcast_if_small(totals.select("product_group", "median", *line)))
 
     def with_expected_premium(self, contracts: DataFrame) -> DataFrame:
         """Add `expected_premium`; it is null only for a product group that was not learnt from."""

@@ -9,9 +9,8 @@ from coverbook.linkage.damaged_ids import repair_ids
 from coverbook.linkage.renewals import LONGEST_RENEWAL_GAP_DAYS, new_and_renewed, renewal_chains
 from coverbook.linkage.spelling import respelled, spelling_clusters
 from coverbook.plans.inputs import read_contracts, read_transactions
-from coverbook.plans.marts import monthly_premiums, reconcile
+from coverbook.plans.marts import accounting_cells, compare_cells, monthly_premiums
 from coverbook.plans.premiums import premium_rules, transaction_fact
-from coverbook.plans.staging import staged_closing
 from coverbook.sources.raw import CLOSING, CONTRACT_CHANGES
 from coverbook.sources.workspace import written
 
@@ -26,8 +25,8 @@ def reconciliation_by_proper_spelling(spark: SparkSession, input_dir: str) -> Da
     transactions = read_transactions(spark, input_dir)
     clusters = written(spelling_clusters(transactions))
     fact = transaction_fact(premium_rules(respelled(transactions, "charged_party", clusters)))
-    closing = respelled(staged_closing(CLOSING.read(spark, input_dir)), "party", clusters)
-    return published(reconcile(monthly_premiums(fact), closing.withColumn("party", spaced("party"))))
+    accounting = respelled(accounting_cells(CLOSING.read(spark, input_dir)), "party_name", clusters)
+    return published(compare_cells(monthly_premiums(fact), accounting.withColumn("party_name", spaced("party_name"))))
 
 
 def contract_renewal_chains(

@@ -25,7 +25,7 @@ from coverbook.operators.joins import union_all
 from coverbook.settings import REPORTING_DAY
 from coverbook.sources.store import Table, TableStore
 from coverbook.warehouse.build import build_warehouse
-from coverbook.warehouse.nodes import Scope
+from coverbook.warehouse.nodes import Scope, nodes_for
 
 METRIC_EXPORT = Table("metric_export")
 
@@ -52,11 +52,12 @@ def metric_query_adhoc(
 ) -> DataFrame:
     """Any metrics by any dimensions that they reach, from the stored warehouse; by default all nine per month.
 
-    A fact that `output_dir` does not hold yet is built there first, with its dimensions.
+    Facts and dimensions that `output_dir` does not hold yet are built there first, as of `today`.
     """
     request = Request.of(metrics, [group_by], where, start, end)
     store = TableStore(spark, output_dir)
-    if missing := {metric.fact.name for metric in request.metrics if not store.exists(Table(metric.fact.name))}:
+    needed = nodes_for(metric.fact.name for metric in request.metrics)
+    if missing := [node.name for node in needed if node.table and not store.exists(node.table)]:
         build_warehouse(Scope(spark, input_dir, today), store, "run", missing)
     return StoredMetrics(store).query(metrics, group_by, where, start, end)
 

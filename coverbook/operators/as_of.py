@@ -16,7 +16,7 @@ def as_of_join(
     """Add the struct `name`: the `order` columns of the key's greatest version that is no later than the row's `at`.
 
     The first order column is a version's time. Rows and versions are sorted into one timeline per key and are never
-    paired, so a key with many of both costs their sum and not their product.
+    paired, so a key with many of both costs their sum and not their product. A key's hours are worked on in parallel.
     """
     time = F.col(order[0])
     instants = versions.where(time.isNotNull()).groupBy(*keys, time.alias("_at"))

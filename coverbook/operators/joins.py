@@ -46,6 +46,10 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= MOST_BROADCAST_BYTES
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def recall(stored: DataFrame, batch: DataFrame, row_id: Column) -> DataFrame:
     """The rows of a large `stored` table whose bigint `row_id` occurs in `batch`.
 

@@ -72,7 +72,12 @@ def is_match(gap: Column) -> Column:
 
 
 def reconcile(monthly: DataFrame, closing: DataFrame) -> DataFrame:
-    """Compare monthly premium with the raw close, cell by cell, keeping the cells that only one side has.
+    """Compare monthly premium with the raw close."""
+    return compare_cells(monthly, accounting_cells(closing))
+
+
+def compare_cells(monthly: DataFrame, accounting: DataFrame) -> DataFrame:
+    """Pair monthly premium with `accounting_cells`, keeping the cells that only one side has.
 
     Accounting closes before refunds, so gross is compared; net and the refunds between them stand beside it.
     """
@@ -90,7 +95,7 @@ def reconcile(monthly: DataFrame, closing: DataFrame) -> DataFrame:
         .when(is_match(gap), MATCH)
         .otherwise(DIFFERENCE)
     )
-    return full_lookup(accounting_cells(closing), finance, CELL).select(
+    return full_lookup(accounting, finance, CELL).select(
         *CELL,
         gross,
         "finance_net_premium",

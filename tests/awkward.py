@@ -14,11 +14,11 @@ _NO_BREAK, _WIDE_SPACE, _BYTE_ORDER_MARK = chr(0xA0), chr(0x3000), chr(0xFEFF)
 _PARTIES = [
     *["north_re"] * 6,
     *["North Re", " NORTH_RE\t", "nort_re", "north-re", f"{_NO_BREAK}lakeland{_WIDE_SPACE}", "lakelend", "lakeband"],
-    *["o'hara=digital", "übersee.direkt", "re", "a|b", "x" * 200, "x" * 130 + "y" + "x" * 69, "", " \n", None],
+    *["o'hara=digital", "übersee.direkt", "re", "_a_", "x" * 200, "x" * 130 + "y" + "x" * 69, "", " \n", None],
 ]
 _STATUSES = [*["processed"] * 5, "process", " Processed\n", "refunded", "REFUNDED ", "failed", "pending", "", None]
 _CURRENCIES = [*["EUR"] * 6, " eur", "USD", "", None]
-_AMOUNTS = [*["10.00"] * 3, "-10.00", "2.50", "7.50", "0.01", "0.00", "123456789012.34", None]
+_AMOUNTS = [*["10.00"] * 3, "-10.00", "2.50", "7.50", "0.01", "0.00", "9999999999999999.99", None]
 _TIMES = """
     2023-12-31T22:59:59 2023-12-31T23:00 2024-01-01 2024-02-29T23:30 2024-03-31T01:00 2024-03-31T22:00
     2024-12-31T23:59:59.999999 2025-01-01 2025-03-09T10:30 2025-05-31T21:59 2025-06-01 2025-06-15
