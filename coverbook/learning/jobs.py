@@ -15,7 +15,7 @@ from coverbook.plans.inputs import read_contracts, read_cover_periods, read_tran
 from coverbook.reports.customers import lifetimes
 from coverbook.settings import CALENDAR_START, REPORTING_DAY
 from coverbook.sources.store import Table, TableStore
-from coverbook.sources.workspace import checkpointed
+from coverbook.sources.workspace import checkpointed, written
 
 CHURN_ERRORS = Table("churn_model_errors")
 FORECAST_ERRORS = Table("premium_forecast_errors")
@@ -27,11 +27,11 @@ def churn_risk_model(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, today: date = REPORTING_DAY
 ) -> DataFrame:
     """Learn from earlier years which contracts churn early, and score every contract since the start of this year."""
-    contracts = checkpointed(read_contracts(spark, input_dir, today))
+    contracts = written(read_contracts(spark, input_dir, today))
     is_past = utc_date("started_at") < today.replace(month=1, day=1)
     model = ChurnModel.fit(contracts.where(is_past & known_outcome(today).isNotNull()))
     scored = model.score(contracts.where(~is_past)).withColumn("churned_early", known_outcome(today))
-    scored = checkpointed(scored.select(*_CONTRACT, "churn_probability", "churned_early"))
+    scored = written(scored.select(*_CONTRACT, "churn_probability", "churned_early"))
     report_errors(TableStore(spark, output_dir), CHURN_ERRORS, model.errors(scored))
     return published(scored)
 
@@ -63,4 +63,4 @@ def customer_segments(
 ) -> DataFrame:
     """Group customers by number of contracts, length of cover and premium earned."""
     histories = lifetimes(read_cover_periods(spark, input_dir, today), today)
-    return published(with_segments(checkpointed(histories.select("user_id", *TRAITS)), segments, seed))
+    return published(with_segments(written(histories.select("user_id", *TRAITS)), segments, seed))

@@ -25,7 +25,7 @@ from coverbook.operators.running import through_row
 from coverbook.plans.staging import FAILED, PROCESSED, REFUNDED
 from coverbook.reconciliation.evidence import DATED_CELL, single_candidates, with_cell
 from coverbook.reconciliation.overview import GAP
-from coverbook.sources.workspace import checkpointed
+from coverbook.sources.workspace import written
 
 _MEMBER = ("transaction_id", "cause", "effect")
 
@@ -38,9 +38,9 @@ def gap_combinations(transactions: DataFrame, gaps: DataFrame, edge_hours: int)
     """
     explained = single_candidates(transactions, gaps).withColumn("month_start", F.col("month").cast("date"))
     gap_key = [*DATED_CELL, GAP]
-    unexplained = checkpointed(gaps.join(explained.select(*gap_key).distinct(), gap_key, "left_anti"))
+    unexplained = written(gaps.join(explained.select(*gap_key).distinct(), gap_key, "left_anti"))
     cells = unexplained.select(*DATED_CELL).distinct()
-    doubts = checkpointed(lookup(_doubts(transactions, edge_hours), cells, DATED_CELL, "left_semi"))
+    doubts = written(lookup(_doubts(transactions, edge_hours), cells, DATED_CELL, "left_semi"))
     sets = _habits(doubts, unexplained).unionByName(_pairs(doubts, unexplained))
     month = month_label("month_start").alias("month")
     return sets.select("party_name", month, GAP, "suggestion", "set_size", *_MEMBER, "alternatives")

@@ -11,7 +11,7 @@ from coverbook.reconciliation.evidence import draw_sample, open_gaps, single_can
 from coverbook.reconciliation.line_items import line_item_exceptions
 from coverbook.sources.raw import CLOSING, LEDGER, TRANSACTIONS
 from coverbook.sources.store import Table, TableStore
-from coverbook.sources.workspace import checkpointed
+from coverbook.sources.workspace import written
 
 ALERTS = Table("reconciliation_alerts")
 
@@ -56,7 +56,7 @@ def reconciliation_gap_candidates(spark: SparkSession, input_dir: str) -> DataFr
 
 def reconciliation_gap_combinations(spark: SparkSession, input_dir: str, edge_hours: int = 24) -> DataFrame:
     """Sets of refunded, failed or month-edge transactions that add up to a gap which no single one explains."""
-    transactions = checkpointed(read_transactions(spark, input_dir).drop("created_date_utc", "created_date_berlin"))
+    transactions = written(read_transactions(spark, input_dir).drop("created_date_utc", "created_date_berlin"))
     gaps = open_gaps(transactions, CLOSING.read(spark, input_dir))
     return published(gap_combinations(transactions, gaps, edge_hours))
 

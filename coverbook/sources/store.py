@@ -13,6 +13,7 @@ progress cannot drift apart. Nothing is deleted. A table takes one writer at a t
 import json
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from itertools import filterfalse
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -73,22 +74,22 @@ class TableStore:
         manifest = self._manifest(table)
         if not manifest:
             raise FileNotFoundError(f"table {table.name} has not been written to {self.root}")
-        folders = [folder for folder in manifest["folders"] if partitions is None or _holds(folder, partitions)]
+        folders = manifest["folders"] if partitions is None else list(filter(_holding(partitions), manifest["folders"]))
         return self._scan(table, StructType.fromJson(manifest["schema"]), folders)
 
     def replace(self, table: Table, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Make `rows` the whole table. Like every write, this returns the written rows as stored."""
-        return self._write(table, rows, notes, keep=lambda folder: False)
+        return self._write(table, rows, notes, replaces=lambda folder: True)
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, partitions: Collection, notes: Notes | None = None
     ) -> DataFrame:
-        """Swap the partitions with the given values for `rows`; one that gets no rows disappears."""
-        return self._write(table, rows, notes, keep=lambda folder: not _holds(folder, partitions))
+        """Drop the stored partitions with the given values and add `rows`, in one step."""
+        return self._write(table, rows, notes, replaces=_holding(partitions))
 
     def append(self, table: Table, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add `rows` and leave all stored files as they are."""
-        return self._write(table, rows, notes, keep=lambda folder: True)
+        return self._write(table, rows, notes, replaces=lambda folder: False)
 
     def create(self, table: Table, schema: StructType | str) -> None:
         """Make an empty table, unless it exists."""
@@ -113,7 +114,7 @@ class TableStore:
         data = f"{table.name}/_data"
         return [f"{self.root}/{data}/{write}" for write in self._files.names(data) if write not in used]
 
-    def _write(self, table: Table, rows: DataFrame, notes: Notes | None, keep: Callable[[str], bool]) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, notes: Notes | None, replaces: Callable[[str], bool]) -> DataFrame:
         previous = self._manifest(table)
         rows = _as_stored(table, rows)
         write = f"write={uuid4()}"
@@ -121,7 +122,7 @@ class TableStore:
         with configured(rows.sparkSession, _FOR_LAID_OUT_ROWS if table.laid_out else {}):
             rows.write.parquet(f"{self.root}/{folder}", partitionBy=table.partition_by)
         written = [f"{write}/{name}" for name in self._files.names(folder)] if table.partition_by else [write]
-        kept = filter(keep, previous.get("folders", []))
+        kept = filterfalse(replaces, previous.get("folders", []))
         self._publish(table, previous, rows.schema, [*kept, *written], notes or {})
         return self._scan(table, rows.schema, written)
 
@@ -160,8 +161,9 @@ def _partition_value(folder: str) -> str | None:
     return None if value == _NULL_PARTITION else value
 
 
-def _holds(folder: str, partitions: Collection) -> bool:
-    return _partition_value(folder) in {None if wanted is None else str(wanted) for wanted in partitions}
+def _holding(partitions: Collection) -> Callable[[str], bool]:
+    values = {None if value is None else str(value) for value in partitions}
+    return lambda folder: _partition_value(folder) in values
 
 
 def partitions_of(table: Table, rows: DataFrame) -> list:

@@ -36,13 +36,13 @@ def new_run_folder(spark: SparkSession) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
+    """Compute a summary once into the shared folder, where it outlives any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Like `checkpointed`, but as Parquet: readers can skip columns, and Spark plans with the rows' true size."""
+    """Like `checkpointed`, for rows that grow with the data: Parquet is smaller, and Spark learns its true size."""
     folder = new_run_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
