@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.dates import epoch_hour
-from coverbook.operators.joins import union_all
+from coverbook.operators.joins import lookup, union_all
 from coverbook.operators.running import greatest_so_far, with_running
 
 
@@ -15,17 +15,16 @@ def as_of_join(
 ) -> DataFrame:
     """Add the struct `name`: the `order` columns of the key's greatest version that is no later than the row's `at`.
 
-    The first order column is a version's time. Rows and versions are sorted into one timeline per key and are never
-    paired, so a key with many of both costs their sum and not their product. A key's hours are worked on in parallel.
+    The first order column is a version's time. Rows and versions are never paired: they are reduced to one timeline of
+    distinct instants per key, whose hours are worked on in parallel. `rows` is read twice.
     """
-    time = F.col(order[0])
-    instants = versions.where(time.isNotNull()).groupBy(*keys, time.alias("_at"))
-    timeline = union_all(
-        [
-            rows.withColumns({"_at": F.col(at), "_is_row": F.lit(True)}),
-            instants.agg(F.max(F.struct(*order)).alias("_version"), F.lit(False).alias("_is_row")),
-        ]
+    instant = [*keys, at]
+    dated = versions.where(F.col(order[0]).isNotNull())
+    events = dated.select(*keys, F.col(order[0]).alias(at), F.struct(*order).alias("_version"))
+    timeline = (
+        union_all([rows.select(*instant), events])
+        .groupBy(*instant)
+        .agg(F.max("_version").alias("_greatest"), F.bool_or(F.col("_version").isNull()).alias("_has_rows"))
     )
-    latest = {name: greatest_so_far(F.col("_version"))}
-    joined = with_running(timeline, keys, epoch_hour("_at"), ["_at", "_is_row"], **latest)
-    return joined.where("_is_row").select(*rows.columns, name)
+    latest = with_running(timeline, keys, epoch_hour(at), [at], **{name: greatest_so_far(F.col("_greatest"))})
+    return lookup(rows, latest.where("_has_rows").select(*instant, name), instant)

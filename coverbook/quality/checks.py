@@ -54,7 +54,7 @@ class Check(ABC):
         return self.offenders(models).agg(F.count("*").alias("failures"))
 
     def row_fault(self) -> Column | None:
-        """For a check that judges each row alone, the condition under which a row fails."""
+        """For a check that tests each row alone, the condition under which a row fails."""
         return None
 
 
@@ -193,7 +193,7 @@ class DailyGrain(Grain):
 def run_checks(checks: Iterable[Check], models: Models) -> DataFrame:
     """One row per check with its `failures` and `status`. A failing check never keeps another from running.
 
-    All checks of a model that judge single rows share one pass over it.
+    All checks of a model that test single rows share one pass over it.
     """
     faults_by_model = defaultdict(list)
     counts = []

@@ -6,8 +6,10 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from coverbook.sources.raw import TRANSACTIONS
 from coverbook.sources.store import Table
 from coverbook.streaming import jobs
+from coverbook.streaming.feed_monitor import FeedMonitor
 from coverbook.streaming.refund_windows import RefundWindows
 from coverbook.streaming.state import has_batch
 from tests.compare import as_dict, assert_same, rows_of, stated
@@ -66,6 +68,27 @@ def test_windows_count_copies_once_and_survive_a_charge_dated_far_ahead(deliver,
     assert rows_of(store.read(RefundWindows.late_rows).select("transaction_id")) == [(4,)]
 
 
+def test_old_events_are_forgotten_and_a_file_far_out_of_order_is_reported(deliver, caplog):
+    for number, day in enumerate(["2025-06-02", "2025-06-03", "2025-01-06"]):
+        windows = deliver(jobs.stream_refund_rate_sliding, premium_transactions=[charge(number, day)])
+    assert windows.where("window_start < '2025-05-01'").isEmpty()
+    assert "1 events were not counted" in caplog.text
+
+
+def test_a_started_table_follows_its_stream_through_a_warning(spark, store, tmp_path):
+    monitor, landing = FeedMonitor(store), tmp_path / "landing"
+    write_table(landing / "first.parquet", TRANSACTIONS.name, [charge(1, "2025-06-01", "-10")])
+    write_table(landing / "second.parquet", TRANSACTIONS.name, [charge(2, "2025-06-02")])
+    file_by_file = TRANSACTIONS.stream(spark, str(landing), max_bytes_per_batch=1)
+    (query,) = monitor.start(file_by_file, processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert [progress.numInputRows for progress in query.recentProgress][:2] == [1, 1]
+    finally:
+        query.stop()
+    assert as_dict(monitor.read(), "received_date", "warn") == {date(2025, 6, 1): True, date(2025, 6, 2): False}
+
+
 def test_a_late_charge_corrects_the_outcome_of_its_booking(deliver):
     def outcomes_after(**tables):
         return as_dict(deliver(jobs.stream_ledger_match, **tables), "line_id", "outcome")

@@ -82,3 +82,9 @@ def test_a_rerun_takes_a_backdated_cancellation_into_account(spark, raw_tables,
     cancelled = raw_tables(customer_contracts=[contract("ann", "2025-12-29", "2025-12-30")])
     jobs.customer_kpi_build(spark, cancelled, store.root, today)
     assert store.read(tables.MART_CUSTOMER_KPIS).count() == 2
+
+
+def test_the_finance_build_cuts_months_in_the_reporting_zone(spark, raw_tables):
+    raw = raw_tables(premium_transactions=[charge(1, "2025-06-30T22:30")], accounting_closing=[("acme", "2025-07", 10)])
+    cells = jobs.finance_reconciliation_build(spark, raw, zone="Europe/Berlin")
+    assert rows_of(cells.select("month", "match_status")) == [("2025-07", "Match")]
