@@ -29,9 +29,6 @@ from coverbook.sources.workspace import new_run_folder
 LOAD_TIME = "loaded_at"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Rows in order compress so well that the default cost of 4 MB per file would outweigh them and leave tasks uneven.
-_FOR_LAID_OUT_ROWS = {**UNSORTED_WRITES, "spark.sql.files.openCostInBytes": "64k"}
-
 Notes = Mapping[str, Any]
 
 
@@ -119,7 +116,7 @@ class TableStore:
         rows = _as_stored(table, rows)
         write = f"write={uuid4()}"
         folder = f"{table.name}/_data/{write}"
-        with configured(rows.sparkSession, _FOR_LAID_OUT_ROWS if table.laid_out else {}):
+        with configured(rows.sparkSession, _for_laid_out_rows(self.spark) if table.laid_out else {}):
             rows.write.parquet(f"{self.root}/{folder}", partitionBy=table.partition_by)
         written = [f"{write}/{name}" for name in self._files.names(folder)] if table.partition_by else [write]
         kept = filterfalse(replaces, previous.get("folders", []))
@@ -156,6 +153,12 @@ def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions(*partition, *table.cluster_by) if table.cluster_by else rows
 
 
+def _for_laid_out_rows(spark: SparkSession) -> dict[str, str]:
+    """Rows in order compress to a few bytes each, so files of them must be read in small splits to keep tasks even."""
+    splits = str(4 * spark.sparkContext.defaultParallelism)
+    return {**UNSORTED_WRITES, "spark.sql.files.openCostInBytes": "64k", "spark.sql.files.minPartitionNum": splits}
+
+
 def _partition_value(folder: str) -> str | None:
     value = unquote(folder.rpartition("=")[2])
     return None if value == _NULL_PARTITION else value
