@@ -4,5 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task functions travel with their code, so executors need NumPy and Arrow but not this package.
+# Task functions travel with their code, so executors need NumPy, Arrow and xxhash but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

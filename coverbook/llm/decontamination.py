@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.llm.expressions import ascii_lower, bare_words
-from coverbook.llm.tables import document_key, set_aside, stored
+from coverbook.llm.tables import document_key, stored
 from coverbook.operators.joins import broadcast_if_small, fits_broadcast, lookup
 
 WINDOW_WORDS = 10
@@ -80,13 +80,6 @@ def contamination(documents: DataFrame, index: DataFrame, matches: DataFrame) ->
     return rows.select("doc_id", *counts, F.coalesce("item_ids", F.array()).alias("item_ids"))
 
 
-def without_matches(documents: DataFrame, matches: DataFrame) -> DataFrame:
-    """The documents in which nothing was found, with all their columns."""
-    rows, restore = set_aside(documents, "doc_id", "text")
-    matched = broadcast_if_small(stored(matches.select(*_DOCUMENT).distinct()))
-    return restore(lookup(rows.withColumn("doc_key", document_key()), matched, _DOCUMENT, "left_anti"))
-
-
 def _term(word: Column) -> Column:
     return F.xxhash64(ascii_lower(word))
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverbook.operators.joins import broadcast_if_small, lookup
 from coverbook.session import configured
 from coverbook.sources.workspace import new_run_folder
 
@@ -15,6 +16,14 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+# Parquet options for rows of up to megabytes: small row groups bound a reader's memory and let files be split.
+WIDE_ROWS = {
+    "parquet.block.size": str(4 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "100",
+    "parquet.enable.dictionary": "false",
+}
+
 # Shuffle files otherwise stay on the executors' disks until the session happens to collect its garbage.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -53,3 +62,11 @@ def set_aside(rows: DataFrame, *needed: str) -> tuple[DataFrame, Callable[..., D
         return result.select(*originals, *added)
 
     return rows.toDF(*names), restore
+
+
+def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` and `doc_key` are not among the `rejected`, with all their columns."""
+    keys = ["doc_id", "doc_key"]
+    rows, restore = set_aside(documents, "doc_id", "text")
+    gone = broadcast_if_small(stored(rejected.select(*keys).distinct()))
+    return restore(lookup(rows.withColumn("doc_key", document_key()), gone, keys, "left_anti"))
