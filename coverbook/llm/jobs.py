@@ -5,14 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverbook.llm import decontamination, mixing, sharding
+from coverbook.llm import backoff, decontamination, jaccard, language, mixing, quality, sharding
 from coverbook.llm.expressions import listed
 from coverbook.llm.license_signatures import BASE_SIGNATURES
 from coverbook.llm.licenses import scan_licenses
 from coverbook.llm.tables import read_table, stored
+from coverbook.llm.text_model import SAMPLE_PER_LANGUAGE, fit_text_model
+from coverbook.operators.joins import union_all
 from coverbook.sources.workspace import new_run_folder
 
 
+def language_model_scores(spark: SparkSession, input_dir: str, order: int = backoff.ORDER) -> DataFrame:
+    """Score each document by stupid backoff over the n-gram counts of all the other documents."""
+    return backoff.score_against_rest(read_table(spark, input_dir, "documents"), order)
+
+
 def document_shards(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, shard_count: int = sharding.SHARD_COUNT
 ) -> DataFrame:
@@ -38,6 +45,27 @@ def document_shards(
     )
 
 
+def document_quality(
+    spark: SparkSession, input_dir: str, ledger_dir: str | None = None, policy: int = quality.LATEST_POLICY
+) -> DataFrame:
+    """Measure each document, store the ledger of failed rules in `ledger_dir`, and apply a version of the policy."""
+    ledger = quality.write_ledger(read_table(spark, input_dir, "documents"), ledger_dir)
+    base_failed = ~quality.POLICIES[quality.BASE_POLICY].keeps(F.col("failed"))
+    return quality.apply_policy(ledger, policy).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        base_failed.alias("base_failed"),
+        "kept",
+        F.col("failed").alias("failure_bits"),
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+        "policy_version",
+    )
+
+
 def source_mix(
     spark: SparkSession,
     input_dir: str,
@@ -71,6 +99,22 @@ def benchmark_contamination(
     )
 
 
+def languages(
+    spark: SparkSession,
+    input_dir: str,
+    sample_per_language: int = SAMPLE_PER_LANGUAGE,
+    least_confidence: float = language.LEAST_CONFIDENCE,
+) -> DataFrame:
+    """Identify the language of every document and every web page; a row has either a `doc_id` or a `page_id`.
+
+    The text model is fitted on a sample of the labelled documents. A document's own label is no evidence for it.
+    """
+    documents, pages = (read_table(spark, input_dir, name) for name in ("documents", "pages"))
+    evidence = union_all([language.document_evidence(documents), language.page_evidence(pages)])
+    model = fit_text_model(documents, sample_per_language)
+    return language.identify_languages(evidence, model, ["doc_id", "page_id"], least_confidence)
+
+
 def document_licenses(spark: SparkSession, input_dir: str) -> DataFrame:
     """Label each document with the licenses that it names. The three base phrases count even where suppressed."""
     base = F.filter("detections", lambda detection: detection["signature"] < len(BASE_SIGNATURES))
@@ -85,3 +129,13 @@ def document_licenses(spark: SparkSession, input_dir: str) -> DataFrame:
         listed(F.concat("base.label", "labels")).alias("labels"),
         "score",
     )
+
+
+def near_duplicates(
+    spark: SparkSession,
+    input_dir: str,
+    threshold: float = jaccard.THRESHOLD,
+    shingle_words: int = jaccard.SHINGLE_WORDS,
+) -> DataFrame:
+    """Group the documents that are linked, directly or through others, by the Jaccard similarity of their shingles."""
+    return jaccard.JaccardJoin(read_table(spark, input_dir, "documents"), threshold, shingle_words).components()

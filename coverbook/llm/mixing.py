@@ -62,10 +62,10 @@ def draw_copies(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
 
 
 def mix(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
-    """The mixed corpus: each document once per drawn copy, numbered from 0 in `copy`. No text is shuffled."""
+    """The mixed corpus: each document once per drawn copy, with its own columns. No text is shuffled."""
     rows, restore = set_aside(documents, "doc_id", "text", "source")
-    copies = F.posexplode(F.array_repeat(F.lit(True), F.col("copies"))).alias("copy", "_drawn")
-    return restore(draw_copies(rows, rates, seed).select("*", copies), "copy")
+    copies = F.explode(F.array_repeat(F.lit(True), F.col("copies")))
+    return restore(draw_copies(rows, rates, seed).withColumn("copy", copies))
 
 
 def _words_per_weight(sources: DataFrame, budget: float, most_repeats: float) -> float:

@@ -106,6 +106,12 @@ def assign_shards(records: DataFrame, slot_map: SlotMap) -> DataFrame:
     return restore(counted.withColumns(added), "size", "virtual_slot", "shard", "position")
 
 
+def write_shards(assigned: DataFrame, folder: str) -> None:
+    """Write a new folder with one folder per shard, whose files hold consecutive positions in order."""
+    ordered = assigned.repartitionByRange("shard", "position").sortWithinPartitions("shard", "position")
+    ordered.write.partitionBy("shard").parquet(folder)
+
+
 def _size() -> Column:
     return F.octet_length(or_empty("text")).cast("bigint") + 1
 
