@@ -3,13 +3,21 @@
 Nothing is inferred: inference reads a month such as 2025-06 as a timestamp and an all-digit customer id as a number.
 """
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coverbook.settings import UTC
 from coverbook.sources.files import Files
 
+# Parquet sources hold cents. Text can hold any number of decimals, and a narrower type would round them silently.
+_CENTS, _TEXT_AMOUNT = "decimal(18,2)", "decimal(25,9)"
+
+_GLOB_SIGN = re.compile(r"[\\{}\[\]*?]")
+
 
 @dataclass(frozen=True)
 class Source:
@@ -19,17 +27,36 @@ class Source:
     schema: str
     arrival: str | None = None
 
-    def read(self, spark: SparkSession, input_dir: str) -> DataFrame:
+    def read(self, spark: SparkSession, input_dir: str, files: Sequence[str] = ()) -> DataFrame:
         """Read `<input_dir>/<name>.parquet`, or else `<name>.csv`; either can be a file or a folder of files.
 
         CSV needs its header, has its times in UTC, and fails on a bad line. Files that may hold such lines go through
-        the loads in `csv_files` instead.
+        the loads in `csv_files` instead. With `files`, only those of the table's files are read.
         """
-        reader, files = spark.read.schema(self.schema), Files(spark, input_dir)
-        if files.exists(f"{self.name}.csv") and not files.exists(f"{self.name}.parquet"):
+        location = self.location(spark, input_dir)
+        if location.endswith(".csv"):
             strictly = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"', "timeZone": UTC}
-            return reader.options(**strictly).csv(f"{input_dir}/{self.name}.csv")
-        return reader.parquet(f"{input_dir}/{self.name}.parquet")
+            reader = spark.read.format("csv").schema(self.schema.replace(_CENTS, _TEXT_AMOUNT)).options(**strictly)
+        else:
+            reader = spark.read.format("parquet").schema(self.schema)
+        return reader.load([_GLOB_SIGN.sub(r"\\\g<0>", file) for file in files] or location)
+
+    def exists(self, spark: SparkSession, input_dir: str) -> bool:
+        return any(Files(spark, input_dir).exists(f"{self.name}.{kind}") for kind in ("parquet", "csv"))
+
+    def location(self, spark: SparkSession, input_dir: str) -> str:
+        files = Files(spark, input_dir)
+        is_csv = files.exists(f"{self.name}.csv") and not files.exists(f"{self.name}.parquet")
+        return f"{input_dir}/{self.name}.{'csv' if is_csv else 'parquet'}"
+
+    def as_declared(self, rows: DataFrame) -> DataFrame:
+        """Rows read from CSV, in the types that `stream` expects. An amount finer than a cent fails."""
+
+        def in_cents(name: str) -> Column:
+            amount, complaint = F.col(name), f"{self.name}.{name} has amounts finer than a cent, which streams cannot take"
+            return F.when(amount != amount.cast(_CENTS), F.raise_error(complaint)).otherwise(amount.cast(_CENTS))
+
+        return rows.withColumns({name: in_cents(name) for name, kind in rows.dtypes if kind == _TEXT_AMOUNT})
 
     def stream(self, spark: SparkSession, landing_dir: str, max_bytes_per_batch: int | None = None) -> DataFrame:
         """Follow the Parquet files that arrive anywhere below `landing_dir`."""

@@ -101,6 +101,11 @@ def test_raw_tables_can_be_csv_files(spark, tmp_path):
     assert rows_of(TRANSACTIONS.read(spark, str(tmp_path)).select("created_at")) == [(datetime(2025, 6, 30, 23, 30),)]
 
 
+def test_amounts_in_csv_files_are_not_rounded(spark, tmp_path):
+    (tmp_path / "accounting_closing.csv").write_text("party,month,premium\nacme,2025-06,10.005100009\n")
+    assert rows_of(CLOSING.read(spark, str(tmp_path)).select("premium")) == [(Decimal("10.005100009"),)]
+
+
 def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     lines = [f"line {number}" for number in range(300)]
     (tmp_path / "a.csv").write_text("\n".join(lines[:40]))
