@@ -20,7 +20,7 @@ from coverbook.sources.workspace import checkpointed
 RECENT_DAYS = 92
 
 # A day with more than this many times the median day's charges is taken for a one-off, such as a migration.
-_HIGHEST_PEAK = 8
+HIGHEST_PEAK = 8.0
 
 # A factor is pulled towards 1 as if by this many charges.
 _PRIOR_CHARGES = 100
@@ -41,13 +41,16 @@ def daily_series(fact: DataFrame, first_day: date, learn_through: date, last_day
     return filled.withColumns({name: or_zero(name) for name in ("gross", "charges")})
 
 
-def forecast(series: DataFrame, learn_through: date) -> DataFrame:
-    """The days of a `daily_series` after `learn_through`, with `forecast_gross` and `baseline_gross`."""
+def forecast(series: DataFrame, learn_through: date, highest_peak: float = HIGHEST_PEAK) -> DataFrame:
+    """The days of a `daily_series` after `learn_through`, with `forecast_gross` and `baseline_gross`.
+
+    A past day counts as at most `highest_peak` times the median day; infinity lets every day count in full.
+    """
     day = F.col("day")
     is_past = day <= learn_through
     is_recent = is_past & (day > learn_through - timedelta(days=RECENT_DAYS))
     party_type = Window.partitionBy("party_type")
-    ceiling = _HIGHEST_PEAK * (F.median(F.when(is_past, F.col("charges"))).over(party_type) + 1)
+    ceiling = highest_peak * (F.median(F.when(is_past, F.col("charges"))).over(party_type) + 1)
     rhythmic = _with_rhythm(series.withColumn("past_charges", F.when(is_past, F.least("charges", ceiling))))
     steady, number, gross = F.col("past_charges") / F.col("rhythm"), F.unix_date(day), F.col("gross").cast("double")
 

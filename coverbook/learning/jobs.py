@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from coverbook.functions.dates import utc_date
 from coverbook.functions.money import published
 from coverbook.learning.churn import ChurnModel, known_outcome
-from coverbook.learning.forecast import daily_series, forecast, forecast_errors
+from coverbook.learning.forecast import HIGHEST_PEAK, daily_series, forecast, forecast_errors
 from coverbook.learning.scores import report_errors
 from coverbook.learning.segments import TRAITS, with_segments
-from coverbook.learning.tariffs import Tariffs, verdict
+from coverbook.learning.tariffs import PLAUSIBLE_FACTOR, WIDEST_TREND_FACTOR, Tariffs, verdict
 from coverbook.plans.inputs import read_contracts, read_cover_periods, read_transaction_fact
 from coverbook.reports.customers import lifetimes
 from coverbook.settings import CALENDAR_START, REPORTING_DAY
@@ -42,20 +42,30 @@ def premium_forecast(
     output_dir: str | None = None,
     learn_through: date = date(2025, 9, 30),
     last_day: date = REPORTING_DAY,
+    highest_peak: float = HIGHEST_PEAK,
 ) -> DataFrame:
     """Forecast daily gross premium per partner type through `last_day`, beside what has been billed."""
     if not CALENDAR_START <= learn_through < last_day:
         raise ValueError(f"learn_through must lie between {CALENDAR_START} and the day before last_day")
     series = daily_series(read_transaction_fact(spark, input_dir), CALENDAR_START, learn_through, last_day)
-    forecasts = checkpointed(forecast(series, learn_through))
+    forecasts = checkpointed(forecast(series, learn_through, highest_peak))
     report_errors(TableStore(spark, output_dir), FORECAST_ERRORS, forecast_errors(forecasts))
     return published(forecasts.drop("baseline_gross"))
 
 
-def premium_plausibility_model(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Learn each contract's usual premium, and flag likely entry errors in either direction."""
+def premium_plausibility_model(
+    spark: SparkSession,
+    input_dir: str,
+    outlier_factor: float = PLAUSIBLE_FACTOR,
+    widest_trend: float = WIDEST_TREND_FACTOR,
+) -> DataFrame:
+    """Learn each contract's usual premium, and flag likely entry errors in either direction.
+
+    The two factors keep entry errors out of the fit and far starts near the median; `inf` switches either off.
+    """
     contracts = read_contracts(spark, input_dir).select(*_CONTRACT)
-    return published(Tariffs.fit(contracts).with_expected_premium(contracts).withColumn("verdict", verdict()))
+    priced = Tariffs.fit(contracts, outlier_factor).with_expected_premium(contracts, widest_trend)
+    return published(priced.withColumn("verdict", verdict()))
 
 
 def customer_segments(

@@ -9,29 +9,24 @@ from coverbook.sources.workspace import checkpointed
 
 TRAITS = ("contracts", "active_days", "earned_premium")
 
-# Customers within this many standard deviations of each other in every trait are clustered as one weighted point.
-_CELL_WIDTH = 0.05
-
 
 def with_segments(customers: DataFrame, segments: int, seed: int) -> DataFrame:
     """Add `segment`, numbered from 0 by rising premium. `customers` is read three times and should be stored.
 
-    Customers are counted on a fine grid first, so the iterations cost the same for any number of them.
+    Customers with equal traits are one weighted point, and every distinct point takes part in the fit.
     """
     if segments < 2:
         raise ValueError("there must be at least two segments")
     features = _standardised(customers)
-    grid = customers.groupBy(*(F.floor(feature / _CELL_WIDTH) for feature in features))
-    mean = array_to_vector(F.array(*map(F.avg, features)))
-    points = grid.agg(mean.alias("features"), F.count("*").alias("customers"))
-    points = checkpointed(points.select("features", "customers"))
-    if points.count() < 2:
-        return customers.withColumn("segment", F.lit(0).cast("bigint"))
+    distinct = customers.groupBy(*TRAITS).agg(F.count("*").alias("customers"))
+    points = checkpointed(distinct.select(array_to_vector(F.array(*features)).alias("features"), "customers"))
+    if points.isEmpty():
+        return customers.withColumn("segment", F.lit(None).cast("bigint"))
 
     # Spark's own seeding ignores weights and so favours lone outliers; a random start is tried beside it.
     k_means = KMeans(k=segments, weightCol="customers", seed=seed, maxIter=100, tol=0.01)
     fits = [k_means.fit(points, {k_means.initMode: start}) for start in ("k-means||", "random")]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    best = min(fits, key=lambda fit: (-sum(map(bool, fit.summary.clusterSizes)), fit.summary.trainingCost))
     centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[::-1])
     distances = F.array(*(sum((f - c) ** 2 for f, c in zip(features, centre)) for centre in centres))
     return customers.withColumn("segment", F.array_position(distances, F.array_min(distances)) - 1)

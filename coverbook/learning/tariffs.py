@@ -19,10 +19,10 @@ from coverbook.settings import CALENDAR_START
 from coverbook.sources.workspace import checkpointed
 
 # A premium is implausible beyond this factor from the usual one.
-PLAUSIBLE_FACTOR = 5
+PLAUSIBLE_FACTOR = 5.0
 
 # However far a start lies from the others, its usual premium stays within this factor of the product's median.
-_WIDEST_TREND_FACTOR = 2.5
+WIDEST_TREND_FACTOR = 2.5
 
 # The common slope counts as much as this many squared years of a product's own evidence: about 15 contracts.
 _COMMON_SLOPE_WEIGHT = 5.0
@@ -38,8 +38,11 @@ class Tariffs:
     products: DataFrame
 
     @classmethod
-    def fit(cls, contracts: DataFrame) -> "Tariffs":
-        """Learn from staged contracts in one pass, which sums the moments of each band of premium."""
+    def fit(cls, contracts: DataFrame, outlier_factor: float = PLAUSIBLE_FACTOR) -> "Tariffs":
+        """Learn from staged contracts in one pass, which sums the moments of each band of premium.
+
+        Premiums beyond `outlier_factor` from their product's median do not bend the line.
+        """
         x, y = _start_year(), F.log("premium")
         moments = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y}
         bands = contracts.groupBy("product_group", (F.rint(y / _BAND) * _BAND).alias("band")).agg(
@@ -50,7 +53,7 @@ class Tariffs:
         usual = (
             bands.withColumn("upper_band", F.when(reaches_half, F.col("band")))
             .withColumn("median", F.min("upper_band").over(product))
-            .where(F.abs(F.col("band") - F.col("median")) <= math.log(PLAUSIBLE_FACTOR))
+            .where(F.abs(F.col("band") - F.col("median")) <= math.log(outlier_factor))
         )
         totals = checkpointed(usual.groupBy("product_group", "median").agg(*sums(*moments)))
 
@@ -61,10 +64,10 @@ class Tariffs:
         line = [(y / n).alias("mean"), (x / n).alias("mean_year"), slope.alias("slope")]
         return cls(broadcast_if_small(totals.select("product_group", "median", *line)))
 
-    def with_expected_premium(self, contracts: DataFrame) -> DataFrame:
+    def with_expected_premium(self, contracts: DataFrame, widest_trend: float = WIDEST_TREND_FACTOR) -> DataFrame:
         """Add `expected_premium`; it is null only for a product group that was not learnt from."""
         on_line = F.col("mean") + F.col("slope") * (_start_year() - F.col("mean_year"))
-        reach = math.log(_WIDEST_TREND_FACTOR)
+        reach = math.log(widest_trend)
         expected = F.exp(F.least(F.greatest(on_line, F.col("median") - reach), F.col("median") + reach))
         priced = lookup(contracts, self.products, ["product_group"])
         return priced.select(*contracts.columns, expected.alias("expected_premium"))

@@ -113,3 +113,9 @@ def test_segments_are_tight_and_customers_lie_nearest_their_own(spark, request,
 def test_equal_customers_share_one_segment(spark, raw_tables):
     raw = raw_tables(customer_contracts=[contract(user, "2025-01-01") for user in ("ann", "bo", "cy")])
     assert rows_of(jobs.customer_segments(spark, raw).select("segment")) == [(0,)] * 3
+
+
+def test_one_fleet_does_not_squeeze_the_other_customers_into_fewer_segments(spark, raw_tables):
+    alike = [contract(f"user{cents}", "2025-01-01", premium=f"{30 + cents / 100:.2f}") for cents in range(120)]
+    raw = raw_tables(customer_contracts=alike + [contract("fleet", "2024-01-01")] * 3000)
+    assert set(rows_of(jobs.customer_segments(spark, raw).select("segment"))) == {(number,) for number in range(5)}
