@@ -1,11 +1,13 @@
 """Telling apart the customers whose ids a spreadsheet turned into the same date.
 
-The lost id cannot be computed back, so contracts are grouped by what customers are known to do: they buy several
-products on one day, and they renew. Contracts under one damaged id that are tied in neither way are taken to be
-different customers. A group gets its real id back if a later change names one of its contracts under an intact id.
+The lost id cannot be computed back, so contracts are grouped by what customers are known to do: they renew, and
+they come back to buy more. How long a pause still speaks for the same customer is learnt from the intact ids and from
+how crowded the damaged ones are. A group gets its real id back if a change names one of its contracts by an intact id.
 """
 
-from pyspark.sql import DataFrame
+from itertools import takewhile
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions.dates import utc_date
@@ -26,38 +28,77 @@ def repair_ids(contracts: DataFrame, changes: DataFrame) -> DataFrame:
     `exported_user_id` keeps the id as it came, and `repair` tells what was done:
 
         intact     the id was not damaged
-        recovered  a usable change gave the customer's real id
+        recovered  a usable change names the contract under the customer's real id
+        inferred   the real id was recovered for another contract that seems to be the same customer's
         separated  the customer got a stand-in id: the damaged one, '#', and the day of their first purchase
     """
     contracts = written(contracts.withColumn("exported_user_id", F.col("user_id")))
     intact = contracts.where(~has_damaged_id())
-    separated = _with_stand_in(contracts.where(has_damaged_id()))
-    real_id = F.col("real_id")
-    repaired = lookup(separated, _real_ids(separated, intact, changes), ["stand_in"]).withColumns(
-        {
-            "user_id": F.coalesce(real_id, "stand_in"),
-            "repair": F.when(real_id.isNull(), "separated").otherwise("recovered"),
-        }
+    separated = _with_stand_in(contracts.where(has_damaged_id()), _longest_pause(contracts))
+    witnessed = written(lookup(separated, _real_ids(separated, intact, changes), _SALE))
+    only_id = F.when(F.min("real_id") == F.max("real_id"), F.min("real_id")).alias("group_id")
+    repair = F.when(F.col("real_id").isNotNull(), "recovered").when(F.col("group_id").isNotNull(), "inferred")
+    repaired = lookup(witnessed, witnessed.groupBy("stand_in").agg(only_id), ["stand_in"]).withColumns(
+        {"user_id": F.coalesce("real_id", "group_id", "stand_in"), "repair": repair.otherwise("separated")}
     )
-    return intact.withColumn("repair", F.lit("intact")).unionByName(repaired.drop("stand_in", "real_id"))
+    return intact.withColumn("repair", F.lit("intact")).unionByName(repaired.drop("stand_in", "real_id", "group_id"))
+
+
+def _purchase_day() -> Column:
+    return utc_date(F.coalesce("acquisition_date", "started_at"))
+
 
+def _purchases(contracts: DataFrame) -> DataFrame:
+    """Each `day` on which an id bought something, with the `day_before` on which it last did."""
+    days = contracts.select("user_id", _purchase_day().alias("day")).distinct()
+    return days.withColumn("day_before", F.lag("day").over(Window.partitionBy("user_id").orderBy("day")))
+
+
+def _longest_pause(contracts: DataFrame) -> int:
+    """Up to how many days after a purchase the next one under a damaged id is likelier the same customer's.
+
+    Pauses are counted in bands that double in length. Damaged ids have more purchases than intact ones, and the surplus
+    is what strangers add, evenly over the time in which customers first buy.
+    """
+    band = F.floor(F.log2(F.datediff("day", "day_before"))).alias("band")
+    # A customer counts once per band, so that a fleet does not set the habits of everyone.
+    habits = _purchases(contracts).groupBy("user_id", band).agg(F.min(F.unix_date("day")).alias("day"))
+    bands = habits.groupBy(has_damaged_id().alias("is_damaged"), "band").agg(F.count("*"), F.stddev_pop("day"))
+    intact, damaged, span = {}, {}, 1.0
+    for is_damaged, number, ids, deviation in bands.collect():
+        (damaged if is_damaged else intact)[number] = ids
+        if number is None and not is_damaged:
+            span = max(deviation * 12**0.5, 1.0)
+    if not intact or not damaged:
+        return 0
+    purchases, crowded_purchases = (sum(ids.values()) / ids[None] for ids in (intact, damaged))
+    strangers = max(crowded_purchases / purchases - 1, 0)
+
+    def is_own(number: int) -> bool:
+        return intact[number] / sum(intact.values()) > strangers * 2**number / span
+
+    return max((2 ** (number + 1) - 1 for number in takewhile(is_own, sorted(intact.keys() - {None}))), default=0)
+
+
+def _with_stand_in(damaged: DataFrame, longest_pause: int) -> DataFrame:
+    """Days of purchase hang together through short pauses and chains of renewals. What does is one customer."""
+
+    # '#' sorts before '~', so the least node of a customer is their first purchase.
+    def node(day: Column | str) -> Column:
+        return F.concat_ws("#", "user_id", day)
 
-def _with_stand_in(damaged: DataFrame) -> DataFrame:
-    """Each contract links its day of purchase with its chain of renewals; what hangs together is one customer."""
     terms = damaged.withColumn("start_date", utc_date("started_at"))
     chained = lookup(terms, renewal_chains(damaged), ["user_id", "product_group", "start_date"])
-    # '#' sorts before '~', so the least node of a customer is their first purchase.
-    nodes = {
-        "node": F.concat_ws("#", "user_id", F.coalesce(utc_date("acquisition_date"), "start_date")),
-        "chain": F.concat_ws("~", "user_id", "chain_start_date", "product_group"),
-    }
-    linked = written(chained.withColumns(nodes))
-    grouped = lookup(linked, connected_components(linked.select(*nodes)), ["node"])
+    chain = F.concat_ws("~", "user_id", "chain_start_date", "product_group")
+    linked = written(chained.withColumns({"node": node(_purchase_day()), "chain": chain}))
+    returns = _purchases(damaged).where(F.datediff("day", "day_before") <= longest_pause)
+    links = linked.select("node", "chain").union(returns.select(node("day"), node("day_before")))
+    grouped = lookup(linked, connected_components(links), ["node"])
     return grouped.select(*damaged.columns, F.coalesce("component", "node").alias("stand_in"))
 
 
 def _real_ids(separated: DataFrame, intact: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stand-ins for which the changes name exactly one intact id.
+    """The sales for which the changes name exactly one intact id.
 
     A change is a witness if the export lacks the contract that it names, and it fits the sale of just one customer.
     """
@@ -66,5 +107,4 @@ def _real_ids(separated: DataFrame, intact: DataFrame, changes: DataFrame) -> Da
     named = witnesses.groupBy(*_SALE).agg(F.min("user_id").alias("least"), F.max("user_id").alias("greatest"))
     sales = separated.groupBy(*_SALE).agg(F.min("stand_in").alias("stand_in"), F.max("stand_in").alias("rival"))
     fitting = named.join(sales.where(F.col("stand_in") == F.col("rival")), list(_SALE))
-    only_id = F.when(F.min("least") == F.max("greatest"), F.min("least"))
-    return fitting.groupBy("stand_in").agg(only_id.alias("real_id"))
+    return fitting.where(F.col("least") == F.col("greatest")).select(*_SALE, F.col("least").alias("real_id"))

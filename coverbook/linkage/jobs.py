@@ -3,30 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.functions.money import published
-from coverbook.functions.text import spaced
 from coverbook.incremental.contracts import usable_changes
 from coverbook.linkage.damaged_ids import repair_ids
 from coverbook.linkage.renewals import LONGEST_RENEWAL_GAP_DAYS, new_and_renewed, renewal_chains
-from coverbook.linkage.spelling import respelled, spelling_clusters
-from coverbook.plans.inputs import read_contracts, read_transactions
-from coverbook.plans.marts import accounting_cells, compare_cells, monthly_premiums
-from coverbook.plans.premiums import premium_rules, transaction_fact
+from coverbook.linkage.respelled import reconcile_respelled
+from coverbook.linkage.spelling import spelling_clusters
+from coverbook.plans.inputs import read_contracts, read_transaction_fact, read_transactions
 from coverbook.sources.raw import CLOSING, CONTRACT_CHANGES
-from coverbook.sources.workspace import written
 
 
 def party_spelling_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every partner key with its proper spelling, so that one partner's premium stops splitting across keys."""
-    return spelling_clusters(read_transactions(spark, input_dir))
+    uses = read_transactions(spark, input_dir).selectExpr("charged_party AS party_key", "1 AS transaction_count")
+    return spelling_clusters(uses)
 
 
 def reconciliation_by_proper_spelling(spark: SparkSession, input_dir: str) -> DataFrame:
     """The reconciliation once misspelt partners are merged and underscores ignored: the gaps that are not clerical."""
-    transactions = read_transactions(spark, input_dir)
-    clusters = written(spelling_clusters(transactions))
-    fact = transaction_fact(premium_rules(respelled(transactions, "charged_party", clusters)))
-    accounting = respelled(accounting_cells(CLOSING.read(spark, input_dir)), "party_name", clusters)
-    return published(compare_cells(monthly_premiums(fact), accounting.withColumn("party_name", spaced("party_name"))))
+    return published(reconcile_respelled(read_transaction_fact(spark, input_dir), CLOSING.read(spark, input_dir)))
 
 
 def contract_renewal_chains(

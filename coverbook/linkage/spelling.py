@@ -22,10 +22,12 @@ SHORTEST_LINKED_KEY = 6
 _PIECE = 64
 
 
-def spelling_clusters(transactions: DataFrame) -> DataFrame:
-    """Each partner key with the size of its cluster and the cluster's most used key, the least of equals."""
-    by_key = transactions.groupBy(F.col("charged_party").alias("party_key"))
-    counted = by_key.agg(F.count("*").alias("transaction_count"))
+def spelling_clusters(uses: DataFrame) -> DataFrame:
+    """Each `party_key` with the size of its cluster and the cluster's most used key, the least of equals.
+
+    A row of `uses` stands for `transaction_count` transactions of its key.
+    """
+    counted = uses.groupBy("party_key").agg(F.sum("transaction_count").alias("transaction_count"))
     keys = written(counted.where(F.col("party_key") != "").withColumn("node", surrogate_key("party_key")))
     linked = keys.join(connected_components(_links(keys)), "node", "left")
     members = linked.withColumn("component", F.coalesce("component", "node"))
@@ -37,13 +39,6 @@ def spelling_clusters(transactions: DataFrame) -> DataFrame:
     return clustered.select("party_key", "transaction_count", "canonical_key", "cluster_size")
 
 
-def respelled(rows: DataFrame, key: str, clusters: DataFrame) -> DataFrame:
-    """`rows` with the cleaned partner keys in the column `key` replaced by their proper spelling."""
-    slips = clusters.where(F.col("party_key") != F.col("canonical_key"))
-    corrected = lookup(rows, slips.select(F.col("party_key").alias(key), "canonical_key"), [key])
-    return corrected.withColumn(key, F.coalesce("canonical_key", key)).drop("canonical_key")
-
-
 def _links(keys: DataFrame) -> DataFrame:
     """Tie each key to the least one of every pattern it has. A pattern has at most one key per character."""
     patterns = _patterns(spread(keys.where(F.length("party_key") >= SHORTEST_LINKED_KEY)))

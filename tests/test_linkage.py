@@ -1,8 +1,13 @@
 """Linking misspelt partners, renewals and damaged ids. All names and ids are made up and corrupted for the tests."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
+from math import comb
 from random import Random
 
+import pyarrow.parquet as pq
+import pytest
+
 from coverbook.linkage import jobs
 from tests.compare import as_dict, assert_same, bag, rows_of, stated
 from tests.tables import change, charge, contract
@@ -68,7 +73,7 @@ def test_customers_who_share_a_damaged_id_are_told_apart(spark, raw_tables):
         7: "Jun-42#2024-02-01",
         8: "ann",
     }
-    assert bag(repaired.select("repair")) == {("separated",): 5, ("recovered",): 2, ("intact",): 1}
+    assert bag(repaired.select("repair")) == {("separated",): 5, ("recovered",): 1, ("inferred",): 1, ("intact",): 1}
 
 
 def test_the_repair_keeps_every_contract(spark, awkward_tables):
@@ -76,3 +81,45 @@ def test_the_repair_keeps_every_contract(spark, awkward_tables):
     repaired = jobs.damaged_user_id_repair(spark, awkward_tables)
     assert_same(repaired.withColumn("user_id", repaired["exported_user_id"]).select(*staged.column_names), staged)
     assert repaired.where("(user_id = exported_user_id) != (repair = 'intact')").isEmpty()
+
+
+@pytest.mark.parametrize("customers_per_id", [1.25, 2])
+def test_the_repair_beats_both_trivial_answers_on_ids_damaged_on_purpose(spark, raw_tables, medium_tables, customers_per_id):
+    tables = {name: pq.read_table(f"{medium_tables}/{name}.parquet") for name in ("customer_contracts", "contract_changes")}
+    staged = stated("stg_contracts", medium_tables).to_pylist()
+    held = Counter(row["user_id"] for row in staged)
+    chosen = Random(3).sample(sorted(user for user in held if held[user] < 10 and len(user) > 6), 600)
+    labels = [f"{month}-{year:02d}" for month in ("Jan", "Feb", "Mar", "Apr", "May") for year in range(100)]
+    damaged = {user: labels[int(number / customers_per_id)] for number, user in enumerate(chosen)}
+    export = [(*row[:3], damaged.get(row[3], row[3]), *row[4:]) for row in rows_of(tables["customer_contracts"])]
+    raw = raw_tables(customer_contracts=export, contract_changes=rows_of(tables["contract_changes"]))
+
+    sale = ["acquisition_date", "started_at", "premium"]
+    owners = {tuple(row[name] for name in sale): row["user_id"] for row in staged if row["user_id"] in damaged}
+    repaired = jobs.damaged_user_id_repair(spark, raw).select(*sale, "user_id", "exported_user_id", "repair")
+    rows = [(owners[row[:3]], *row[3:]) for row in rows_of(repaired) if row[:3] in owners and row[-1] != "intact"]
+    truth, guessed, merged, repairs = zip(*rows)
+
+    def pairwise_f1(guess) -> float:
+        found, true, both = (sum(comb(n, 2) for n in Counter(ids).values()) for ids in (guess, truth, zip(guess, truth)))
+        return 2 * both / (found + true)
+
+    assert pairwise_f1(guessed) > max(pairwise_f1(merged), pairwise_f1(range(len(rows))))
+    right = Counter((repair, guess == owner) for owner, guess, repair in zip(truth, guessed, repairs))
+    assert right["recovered", True] > 100 and not right["recovered", False]
+    assert right["inferred", False] < 0.15 * (len(rows) - right["separated", False])
+
+
+def test_spellings_that_match_apart_still_match_together(spark, raw_tables):
+    amounts = {"north_cover": "10", "nort_cover": "3", "alpha mutual": "20", "alpha_mutuel": "4"}
+    feed = [charge(number, "2025-06-01", amount, party) for number, (party, amount) in enumerate(amounts.items())]
+    feed += [charge(8, "2025-06-02", "0", "north_cover"), charge(9, "2025-07-01", "6", "alpha mutual")]
+    closing = [(party.replace("_", " "), "2025-06", amount) for party, amount in amounts.items()]
+    closing += [("nort cover", "2025-06", "30"), ("alfha mutual", "2025-07", "5")]
+    raw = raw_tables(premium_transactions=feed, accounting_closing=closing)
+    cells = jobs.reconciliation_by_proper_spelling(spark, raw)
+    assert sorted(rows_of(cells.select("party_name", "month", "accounting_premium", "match_status"))) == [
+        ("alpha mutual", "2025-06", 24, "Match"),
+        ("alpha mutual", "2025-07", 5, "Difference"),
+        ("north cover", "2025-06", 13, "Match"),
+    ]
