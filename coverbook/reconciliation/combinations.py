@@ -11,8 +11,8 @@ what it would add to the gap, finance minus accounting:
     from_previous      - amount   a charge at the end of the month before was booked in this one
     from_next          - amount   a charge at the start of the next month was booked in this one
 
-Two searches are exact and need no pairs of rows. A *habit* is the same treatment of all such transactions of a cell,
-or of all within some hours of the month's edge. A *pair* is any two doubts, found by a join on the missing amount.
+A *habit* is the same treatment of all such transactions of a cell, or of all within some hours of the month's edge.
+Beside habits, an exact search finds the smallest sets of doubts of any causes that add up to a gap.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.columns import record, sums
 from coverbook.functions.dates import epoch_hour, month_label
-from coverbook.operators.joins import lookup
+from coverbook.operators.joins import broadcast_if_small, lookup, union_all
 from coverbook.operators.running import through_row
+from coverbook.operators.subset_sums import subsets_with_sum
 from coverbook.plans.staging import FAILED, PROCESSED, REFUNDED
 from coverbook.reconciliation.evidence import DATED_CELL, single_candidates, with_cell
 from coverbook.reconciliation.overview import GAP
@@ -30,20 +31,32 @@ from coverbook.sources.workspace import written
 _MEMBER = ("transaction_id", "cause", "effect")
 
 
-def gap_combinations(transactions: DataFrame, gaps: DataFrame, edge_hours: int) -> DataFrame:
+def gap_combinations(transactions: DataFrame, gaps: DataFrame, edge_hours: int, most_members: int) -> DataFrame:
     """One row per gap, suggested set and member. The effects of a set add up to its gap exactly.
 
-    Where several transactions have the same cause and effect, a pair names the one with the least id and counts the
-    others in `alternatives`.
+    Pairs are suggested beside habits. Larger sets, of up to `most_members`, are sought for the gaps that nothing
+    simpler explains. Where several transactions have the same cause and effect, a set names those with the least ids
+    and counts the others in `alternatives`.
     """
+    if most_members < 2:
+        raise ValueError("a set has at least two members")
     explained = single_candidates(transactions, gaps).withColumn("month_start", F.col("month").cast("date"))
-    gap_key = [*DATED_CELL, GAP]
-    unexplained = written(gaps.join(explained.select(*gap_key).distinct(), gap_key, "left_anti"))
-    cells = unexplained.select(*DATED_CELL).distinct()
+    unexplained = written(_without(gaps, explained))
+    cells = broadcast_if_small(unexplained.select(*DATED_CELL).distinct())
     doubts = written(lookup(_doubts(transactions, edge_hours), cells, DATED_CELL, "left_semi"))
-    sets = _habits(doubts, unexplained).unionByName(_pairs(doubts, unexplained))
+    choices = written(_choices(doubts, most_members))
+    found = [written(_habits(doubts, unexplained).unionByName(_mixed_sets(choices, unexplained, 2)))]
+    unexplained = _without(unexplained, choices.withColumn(GAP, F.col("value")))
+    for size in range(3, most_members + 1):
+        unexplained = written(_without(unexplained, found[-1]))
+        found.append(written(_mixed_sets(choices, unexplained, size)))
     month = month_label("month_start").alias("month")
-    return sets.select("party_name", month, GAP, "suggestion", "set_size", *_MEMBER, "alternatives")
+    return union_all(found).select("party_name", month, GAP, "suggestion", "set_size", *_MEMBER, "alternatives")
+
+
+def _without(gaps: DataFrame, explained: DataFrame) -> DataFrame:
+    gap_key = [*DATED_CELL, GAP]
+    return gaps.join(explained.select(*gap_key).distinct(), gap_key, "left_anti")
 
 
 def _doubts(transactions: DataFrame, edge_hours: int) -> DataFrame:
@@ -83,31 +96,32 @@ def _habits(doubts: DataFrame, gaps: DataFrame) -> DataFrame:
     return members.select(*DATED_CELL, GAP, suggestion, "set_size", *_MEMBER, F.lit(0).alias("alternatives"))
 
 
-def _pairs(doubts: DataFrame, gaps: DataFrame) -> DataFrame:
-    kinds = doubts.groupBy(*DATED_CELL, "effect", "cause").agg(
-        F.min("transaction_id").alias("least_id"), F.max("transaction_id").alias("greatest_id"), F.count("*").alias("n")
+def _choices(doubts: DataFrame, most_members: int) -> DataFrame:
+    """Doubts as the search takes them. Of those with one cause and effect, no set needs more than it has members."""
+    kind = [*DATED_CELL, "effect", "cause"]
+    # Two causes can give one transaction the same effect, which must not let it join a set twice.
+    once = doubts.groupBy(*DATED_CELL, "effect", "transaction_id").agg(F.min("cause").alias("cause"))
+    copy = F.row_number().over(Window.partitionBy(*kind).orderBy("transaction_id"))
+    first_copies = once.withColumn("copy", copy).where(F.col("copy") <= most_members)
+    return first_copies.join(once.groupBy(*kind).count(), kind).select(
+        *DATED_CELL,
+        F.col("effect").alias("value"),
+        F.col("cause").alias("kind"),
+        "copy",
+        F.struct(*_MEMBER, "count").alias("member"),
+    )
+
+
+def _mixed_sets(choices: DataFrame, gaps: DataFrame, size: int) -> DataFrame:
+    def described(member: Column) -> Column:
+        alike = F.filter("members", lambda one: (one["cause"] == member["cause"]) & (one["effect"] == member["effect"]))
+        return member.withField("alternatives", member["count"] - F.size(alike)).dropFields("count")
+
+    names = F.transform("members", lambda member: F.concat_ws(" ", member["cause"], member["transaction_id"]))
+    return subsets_with_sum(gaps, GAP, choices, DATED_CELL, size).select(
+        *DATED_CELL,
+        GAP,
+        F.array_join(names, " + ").alias("suggestion"),
+        F.lit(size).cast("bigint").alias("set_size"),
+        F.inline(F.transform("members", described)),
     )
-    kind = F.struct("effect", "cause", "least_id", "greatest_id", "n")
-    first, second = F.col("first"), F.col("second")
-    wanting = lookup(kinds.select(*DATED_CELL, kind.alias("first")), _within_reach(gaps, kinds), DATED_CELL, "inner")
-    wanting = wanting.withColumn("rest", F.col(GAP) - first["effect"]).where(F.col("rest") >= first["effect"])
-    offered = kinds.select(*DATED_CELL, F.col("effect").alias("rest"), kind.alias("second"))
-    same_kind = first == second
-    first_id = first["least_id"]
-    second_id = F.when(second["least_id"] == first_id, second["greatest_id"]).otherwise(second["least_id"])
-    pairs = wanting.join(offered, [*DATED_CELL, "rest"]).where((first <= second) & (first_id != second_id))
-
-    def member(of: Column, transaction_id: Column) -> Column:
-        others = of["n"] - F.when(same_kind, 2).otherwise(1)
-        return record(transaction_id=transaction_id, cause=of["cause"], effect=of["effect"], alternatives=others)
-
-    suggestion = F.format_string("%s %d + %s %d", first["cause"], first_id, second["cause"], second_id)
-    members = F.inline(F.array(member(first, first_id), member(second, second_id)))
-    return pairs.select(*DATED_CELL, GAP, suggestion.alias("suggestion"), F.lit(2).alias("set_size"), members)
-
-
-def _within_reach(gaps: DataFrame, doubts: DataFrame) -> DataFrame:
-    """The gaps that two doubts of their cell could add up to. A cell closed with many figures has as many gaps."""
-    reach = doubts.groupBy(*DATED_CELL).agg(F.min("effect").alias("least"), F.max("effect").alias("greatest"))
-    is_reached = F.col(GAP).between(2 * F.col("least"), 2 * F.col("greatest"))
-    return lookup(gaps, reach, DATED_CELL, "inner").where(is_reached).select(*gaps.columns)

@@ -6,6 +6,7 @@ from coverbook.functions.money import published
 from coverbook.plans.inputs import read_reconciliation, read_transaction_fact, read_transactions
 from coverbook.reconciliation import overview
 from coverbook.reconciliation.bases import compare_bases, scan_cutoffs
+from coverbook.reconciliation.bridge import gap_bridge
 from coverbook.reconciliation.combinations import gap_combinations
 from coverbook.reconciliation.evidence import draw_sample, open_gaps, single_candidates
 from coverbook.reconciliation.line_items import line_item_exceptions
@@ -54,11 +55,22 @@ def reconciliation_gap_candidates(spark: SparkSession, input_dir: str) -> DataFr
     return published(single_candidates(transactions, open_gaps(transactions, CLOSING.read(spark, input_dir))))
 
 
-def reconciliation_gap_combinations(spark: SparkSession, input_dir: str, edge_hours: int = 24) -> DataFrame:
-    """Sets of refunded, failed or month-edge transactions that add up to a gap which no single one explains."""
+def reconciliation_gap_bridge(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each itemised partner month's whole gap between finance and the close, split into amounts by cause."""
+    fact, closing = read_transaction_fact(spark, input_dir), CLOSING.read(spark, input_dir)
+    return published(gap_bridge(fact, LEDGER.read(spark, input_dir), closing))
+
+
+def reconciliation_gap_combinations(
+    spark: SparkSession, input_dir: str, edge_hours: int = 24, most_members: int = 4
+) -> DataFrame:
+    """Sets of refunded, failed or month-edge transactions that add up to a gap which no single one explains.
+
+    `most_members` says how large a set of mixed causes may be. The larger it is, the likelier it fits by chance.
+    """
     transactions = written(read_transactions(spark, input_dir).drop("created_date_utc", "created_date_berlin"))
     gaps = open_gaps(transactions, CLOSING.read(spark, input_dir))
-    return published(gap_combinations(transactions, gaps, edge_hours))
+    return published(gap_combinations(transactions, gaps, edge_hours, most_members))
 
 
 def audit_sample(spark: SparkSession, input_dir: str, size: int = 5, seed: int = 42) -> DataFrame:

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from coverbook.functions.dates import month_label
 from coverbook.functions.money import or_zero
 from coverbook.functions.text import lower_key
-from coverbook.operators.joins import lookup, union_all
+from coverbook.operators.joins import broadcast_if_small, lookup, union_all
+from coverbook.sources.workspace import written
+
+_NOT_BOOKED = "not_booked"
 
 
 def line_item_exceptions(fact: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -34,20 +37,17 @@ def line_item_exceptions(fact: DataFrame, ledger: DataFrame) -> DataFrame:
         F.col("gross_premium_amount").alias("finance_gross"),
         F.lit(True).alias("in_finance"),
     )
-    named_parties = lines.select(F.col("party").alias("party_key")).dropna().distinct()
-    paired = lookup(
-        transactions.join(bookings, "transaction_id", "full"),
-        named_parties.withColumn("party_in_ledger", F.lit(True)),
-        ["party_key"],
-    )
     finding = (
         F.when(F.col("in_finance").isNull(), "not_in_finance")
-        .when(F.col("party").isNull(), F.when(F.col("party_in_ledger") & (F.col("finance_gross") > 0), "not_booked"))
+        .when(F.col("party").isNull(), F.when(F.col("finance_gross") > 0, _NOT_BOOKED))
         .when(_any_differs("party", F.col("party_key")), "other_party")
         .when(_any_differs("month", month_label("transaction_date")), "other_month")
         .when(or_zero("ledger_premium") != or_zero("finance_gross"), "amount_differs")
     )
-    exceptions = paired.withColumn("finding", finding).dropna(subset="finding")
+    found = transactions.join(bookings, "transaction_id", "full").withColumn("finding", finding).dropna(subset="finding")
+    named_parties = written(lines.select(F.col("party").alias("party_key"), F.lit(True).alias("is_named")).distinct())
+    marked = lookup(found, broadcast_if_small(named_parties.dropna()), ["party_key"])
+    exceptions = marked.where((F.col("finding") != _NOT_BOOKED) | F.col("is_named"))
     return union_all([exceptions, manual_entries]).select(
         "transaction_id", "line_id", "finding", "ledger_premium", "finance_gross"
     )

@@ -58,6 +58,35 @@ def test_every_pair_that_a_full_search_finds_is_suggested(spark, raw_tables):
     assert {(gap, ids_of(members)) for (_, _, gap, _), members in sets.items()} == expected
 
 
+def test_the_smallest_mixed_sets_equal_a_full_search(spark, raw_tables):
+    rng, feed, closing, expected = Random(8), [], [], set()
+    for cell in range(30):
+        ids = range(100 * cell, 100 * cell + 9)
+        amounts = dict(zip(ids, rng.sample(range(1, 2000), 9)))
+        refunded, failed, at_edge = ids[:3], ids[3:6], ids[6:]
+        for kind, status, day in ((refunded, "refunded", 15), (failed, "failed", 15), (at_edge, "processed", 30)):
+            feed += [charge(number, f"2025-06-{day}T12:00", str(amounts[number]), f"p{cell}", status) for number in kind]
+        doubts = [(n, amounts[n]) for n in (*refunded, *at_edge)] + [(n, -amounts[n]) for n in (*refunded, *failed)]
+        gap = sum(effect for _, effect in rng.sample(doubts, 2 + cell % 4))
+        closing.append((f"p{cell}", "2025-06", str(sum(amounts[number] for number in at_edge) - gap)))
+        for size in range(5):
+            if fitting := [chosen for chosen in combinations(doubts, size) if sum(one[1] for one in chosen) == gap]:
+                expected |= {frozenset(chosen) for chosen in fitting if size > 1}
+                break
+    sets = suggested_sets(spark, raw_tables(premium_transactions=feed, accounting_closing=closing))
+    assert {len(chosen) for chosen in expected} == {2, 3, 4}
+    assert {frozenset((one["transaction_id"], one["effect"]) for one in members) for members in sets.values()} == expected
+
+
+def test_three_of_four_refunds_and_equal_amounts(spark, raw_tables):
+    feed = [charge(number, "2025-06-11", amount, "a", "refunded") for number, amount in enumerate(["1", "2", "4", "50"])]
+    feed += [charge(number, "2025-06-11", "5", "b", "failed") for number in range(10, 17)]
+    closing = [("a", "2025-06", "-7"), ("b", "2025-06", "15")]
+    sets = suggested_sets(spark, raw_tables(premium_transactions=feed, accounting_closing=closing))
+    found = {party: (ids_of(members), members[0]["alternatives"]) for (party, *_), members in sets.items()}
+    assert len(sets) == 2 and found == {"a": ({0, 1, 2}, 0), "b": ({10, 11, 12}, 4)}
+
+
 def test_every_set_adds_up_to_a_gap_that_no_single_transaction_explains(spark, large_tables):
     def gaps(name: str) -> set[tuple]:
         return set(rows_of(stated(name, large_tables).select(["party_name", "month", "gross_vs_accounting_diff"])))
