@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.dates import utc_month
 from coverbook.functions.money import total, total_if
-from coverbook.operators.joins import lookup
+from coverbook.operators.joins import broadcast_if_small, lookup
 from coverbook.operators.latest import flag_latest, latest_per_key
 from coverbook.plans.staging import (
     FAILED,
@@ -19,15 +19,22 @@ from coverbook.plans.staging import (
     mapped_status,
 )
 from coverbook.quality.suite import GROSS_NON_NEGATIVE, NET_NOT_EXCEEDING_GROSS
+from coverbook.sources.workspace import written
 
 _RAW_TEXT = ("status", "charged_party", "premium_currency")
 _RAW_VERSION = ("transaction_id", "created_at", "charged_party", "premium_amount", "premium_currency", "status")
 
 
 def triage(feed: DataFrame) -> DataFrame:
-    """Every raw row, unchanged, with the first `reason` to review it; null for a row that can be trusted."""
+    """Every raw row, unchanged, with the first `reason` to review it; null for a row that can be trusted.
+
+    Only the rows of repeated ids are ranked, and only they are stored on the way.
+    """
     cleaned = cleaned_feed(feed.withColumn("raw", F.struct(*_RAW_TEXT)))
-    flagged = flag_latest(cleaned, ["transaction_id"], [*VERSION_ORDER, "raw", "received_at"], "is_current")
+    repeated = broadcast_if_small(written(_repeated_ids(feed)))
+    rivals = lookup(cleaned, repeated, ["transaction_id"], "left_semi")
+    ranked = written(flag_latest(rivals, ["transaction_id"], [*VERSION_ORDER, "raw", "received_at"], "is_current"))
+    alone = lookup(cleaned, repeated, ["transaction_id"], "left_anti").withColumn("is_current", F.lit(True))
     reason = (
         F.when(F.col("transaction_id").isNull(), "null_id")
         .when(~F.col("is_current"), "superseded")
@@ -38,7 +45,12 @@ def triage(feed: DataFrame) -> DataFrame:
         .when(is_foreign_currency(), "foreign_currency")
     )
     as_delivered = [f"raw.{name}" if name in _RAW_TEXT else name for name in feed.columns]
-    return flagged.select(*as_delivered, reason.alias("reason"))
+    return alone.unionByName(ranked).select(*as_delivered, reason.alias("reason"))
+
+
+def _repeated_ids(feed: DataFrame) -> DataFrame:
+    counts = feed.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").count()
+    return counts.where(F.col("count") > 1).drop("count")
 
 
 def duplicate_ids(feed: DataFrame) -> DataFrame:
@@ -47,7 +59,7 @@ def duplicate_ids(feed: DataFrame) -> DataFrame:
     Few ids repeat, so they are found from the id column alone before any version is compared.
     """
     identified = feed.where(F.col("transaction_id").isNotNull())
-    repeated = identified.groupBy("transaction_id").count().where(F.col("count") > 1).drop("count")
+    repeated = _repeated_ids(feed)
     versions = lookup(identified, repeated, ["transaction_id"], "left_semi").groupBy(*_RAW_VERSION).count()
     instants = versions.groupBy("transaction_id", "created_at").agg(
         F.sum("count").alias("rows"), F.count("*").alias("versions")

@@ -24,7 +24,7 @@ from coverbook.quality.suite import BUSINESS_RULES, COLUMN_CONSTRAINTS, NO_NEGAT
 from coverbook.settings import REPORTING_DAY
 from coverbook.sources.raw import CLOSING, LEDGER, TRANSACTIONS
 from coverbook.sources.store import Table, TableStore
-from coverbook.sources.workspace import checkpointed, written
+from coverbook.sources.workspace import checkpointed
 from coverbook.warehouse.build import check_raw_tables
 from coverbook.warehouse.nodes import Scope
 
@@ -52,7 +52,7 @@ def dq_transaction_quarantine(spark: SparkSession, input_dir: str, output_dir: s
     """Split the raw feed into a clean table and one for review, and return the latter with its reasons."""
     store = TableStore(spark, output_dir)
     raw = TRANSACTIONS.read(spark, input_dir)
-    rows = published(written(feed.triage(raw)))
+    rows = published(feed.triage(raw))
     clean = store.replace(CLEAN_TRANSACTIONS, rows.where(F.col("reason").isNull()).drop("reason"))
     quarantined = store.replace(QUARANTINED_TRANSACTIONS, rows.where(F.col("reason").isNotNull()))
     delivered, stored = raw.count(), union_all([clean, quarantined]).count()
