@@ -10,6 +10,7 @@ class Files:
     """The file system that holds `root`. Paths are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._java = spark._jvm
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = root
         self._system = self._path(".").getFileSystem(spark._jsc.hadoopConfiguration())
@@ -22,8 +23,11 @@ class Files:
         path = self._path(folder)
         if not self._system.exists(path):
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        # As one text, a listing of any length crosses from the JVM in one call.
+        paths = self._java.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(path))
+        listing = self._java.scala.Predef.genericWrapArray(paths).mkString("\0")
+        names = map(posixpath.basename, listing.split("\0"))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))

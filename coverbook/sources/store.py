@@ -7,11 +7,15 @@ small manifest that lists the table's folders is published afterwards:
     <root>/<table>/_manifests/<number>.json
 
 A write that fails is never listed. Notes, such as the deliveries merged so far, are part of the manifest, so data and
-progress cannot drift apart. Nothing is deleted. A table takes one writer at a time.
+progress cannot drift apart. Nothing is deleted. A table takes one writer at a time. Tables that jobs keep for
+themselves lie below `_state`.
 """
 
 import json
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from itertools import filterfalse
 from typing import Any
@@ -56,7 +60,7 @@ class TableStore:
         self._files = Files(spark, self.root)
 
     def exists(self, table: Table) -> bool:
-        return bool(self._files.names(f"{table.name}/_manifests"))
+        return self._files.exists(_manifest_file(table, 1))
 
     def notes(self, table: Table) -> Notes:
         """What the last write recorded; empty for a table that does not exist."""
@@ -72,7 +76,7 @@ class TableStore:
         if not manifest:
             raise FileNotFoundError(f"table {table.name} has not been written to {self.root}")
         folders = manifest["folders"] if partitions is None else list(filter(_holding(partitions), manifest["folders"]))
-        return self._scan(table, StructType.fromJson(manifest["schema"]), folders)
+        return self._scan(table, manifest, folders)
 
     def replace(self, table: Table, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Make `rows` the whole table. Like every write, this returns the written rows as stored."""
@@ -93,9 +97,17 @@ class TableStore:
         if not self.exists(table):
             self._publish(table, {}, StructType.fromDDL(schema) if isinstance(schema, str) else schema, [], {})
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that has grown by many appends into one folder, with the same rows and notes."""
-        self.replace(table, self.read(table), self.notes(table))
+    def annotate(self, table: Table, notes: Notes) -> None:
+        """Replace the notes of a table and leave its rows."""
+        manifest = self._manifest(table)
+        self._publish(table, manifest, StructType.fromJson(manifest["schema"]), manifest["folders"], notes)
+
+    def compact(self, table: Table, keep: int = 0, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Merge all but the oldest `keep` writes of a table into one, after passing their rows through `combine`."""
+        manifest = self._manifest(table)
+        merged = set(list(dict.fromkeys(map(_write_of, manifest["folders"])))[keep:])
+        rows = self._scan(table, manifest, [folder for folder in manifest["folders"] if _write_of(folder) in merged])
+        self._write(table, combine(rows) if combine else rows, manifest["notes"], lambda one: _write_of(one) in merged)
 
     def tables(self) -> list[Table]:
         return [table for table in map(Table, self._files.names(".")) if self.exists(table)]
@@ -107,7 +119,7 @@ class TableStore:
 
     def unused_folders(self, table: Table) -> list[str]:
         """Folders of replaced and failed writes, for a retention job to clear once no reader needs them."""
-        used = {folder.split("/")[0] for folder in self._manifest(table).get("folders", [])}
+        used = set(map(_write_of, self._manifest(table).get("folders", [])))
         data = f"{table.name}/_data"
         return [f"{self.root}/{data}/{write}" for write in self._files.names(data) if write not in used]
 
@@ -116,28 +128,51 @@ class TableStore:
         rows = _as_stored(table, rows)
         write = f"write={uuid4()}"
         folder = f"{table.name}/_data/{write}"
-        with configured(rows.sparkSession, _for_laid_out_rows(self.spark) if table.laid_out else {}):
+        with tuned_for_layouts(rows.sparkSession) if table.laid_out else nullcontext():
             rows.write.parquet(f"{self.root}/{folder}", partitionBy=table.partition_by)
         written = [f"{write}/{name}" for name in self._files.names(folder)] if table.partition_by else [write]
         kept = filterfalse(replaces, previous.get("folders", []))
-        self._publish(table, previous, rows.schema, [*kept, *written], notes or {})
-        return self._scan(table, rows.schema, written)
+        return self._scan(table, self._publish(table, previous, rows.schema, [*kept, *written], notes or {}), written)
 
-    def _publish(self, table: Table, previous: dict, schema: StructType, folders: list[str], notes: Notes) -> None:
-        number = previous.get("number", 0) + 1
-        manifest = {"number": number, "schema": schema.jsonValue(), "folders": folders, "notes": dict(notes)}
-        self._files.create_text(f"{table.name}/_manifests/{number:010d}.json", json.dumps(manifest))
+    def _publish(self, table: Table, previous: dict, schema: StructType, folders: list[str], notes: Notes) -> dict:
+        number, counted = previous.get("number", 0) + 1, previous.get("folders_written", {})
+        earlier, writes = set(map(_write_of, previous.get("folders", []))), Counter(map(_write_of, folders))
+        sizes = {write: counted.get(write) if write in earlier else count for write, count in writes.items()}
+        manifest = {"number": number, "schema": schema.jsonValue(), "folders": folders, "folders_written": sizes}
+        self._files.create_text(_manifest_file(table, number), json.dumps({**manifest, "notes": dict(notes)}))
+        return manifest
 
     def _manifest(self, table: Table) -> dict:
-        names = self._files.names(f"{table.name}/_manifests")
-        return json.loads(self._files.read_text(f"{table.name}/_manifests/{names[-1]}")) if names else {}
+        """The latest manifest. They are numbered without gaps, so bisection finds it without listing them."""
 
-    def _scan(self, table: Table, schema: StructType, folders: list[str]) -> DataFrame:
+        def is_unused(number: int) -> bool:
+            return not self._files.exists(_manifest_file(table, number))
+
+        unused = 1
+        while not is_unused(unused):
+            unused *= 2
+        latest = bisect_left(range(unused), True, lo=unused // 2 + 1, key=is_unused) - 1
+        return json.loads(self._files.read_text(_manifest_file(table, latest))) if latest else {}
+
+    def _scan(self, table: Table, manifest: dict, folders: list[str]) -> DataFrame:
+        """A write of which all folders are wanted is read by its root."""
+        schema = StructType.fromJson(manifest["schema"])
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
+        wanted = Counter(map(_write_of, folders))
+        whole = {write for write, count in wanted.items() if manifest.get("folders_written", {}).get(write) == count}
+        paths = [*sorted(whole), *(folder for folder in folders if _write_of(folder) not in whole)]
         data = f"{self.root}/{table.name}/_data"
         reader = self.spark.read.schema(schema).option("basePath", data)
-        return reader.parquet(*(f"{data}/{folder}" for folder in folders)).select(*schema.names)
+        return reader.parquet(*(f"{data}/{path}" for path in paths)).select(*schema.names)
+
+
+def _manifest_file(table: Table, number: int) -> str:
+    return f"{table.name}/_manifests/{number:010d}.json"
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
 
 
 def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
@@ -153,10 +188,14 @@ def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions(*partition, *table.cluster_by) if table.cluster_by else rows
 
 
-def _for_laid_out_rows(spark: SparkSession) -> dict[str, str]:
-    """Rows in order compress to a few bytes each, so files of them must be read in small splits to keep tasks even."""
+def tuned_for_layouts(spark: SparkSession) -> AbstractContextManager:
+    """Rows in order compress to a few bytes each, so files of them must be read in small splits to keep tasks even.
+
+    These are settings of the whole session. Whoever writes from several threads enters this once around all of them.
+    """
     splits = str(4 * spark.sparkContext.defaultParallelism)
-    return {**UNSORTED_WRITES, "spark.sql.files.openCostInBytes": "64k", "spark.sql.files.minPartitionNum": splits}
+    small_splits = {"spark.sql.files.openCostInBytes": "64k", "spark.sql.files.minPartitionNum": splits}
+    return configured(spark, UNSORTED_WRITES | small_splits)
 
 
 def _partition_value(folder: str) -> str | None:
