@@ -1,8 +1,10 @@
 """Joins that stay balanced when one key holds most of the rows."""
 
+import heapq
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,9 @@ MOST_BROADCAST_BYTES = 128 * 2**20
 # What a short row takes in a hash table, apart from its text.
 _BYTES_PER_ROW = 64
 
+_MOST_RANGES = 32
+_BANDS_PER_E_FOLD = 64
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `table` with one or a few rows per key. Null equals null.
@@ -53,17 +58,36 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def recall(stored: DataFrame, batch: DataFrame, row_id: Column) -> DataFrame:
     """The rows of a large `stored` table whose bigint `row_id` occurs in `batch`.
 
-    Only the batch's range of ids is read. A batch that is counted as small is broadcast, so that the table is not
-    shuffled; a larger one is joined by a shuffle.
+    Only the ranges in which the batch has ids are read, so a table that is sorted by id skips all other pages. A batch
+    that is counted as small is broadcast, so that the table is not shuffled; a larger one is joined by a shuffle.
     """
-    least, greatest, count = batch.agg(F.min(row_id), F.max(row_id), F.count(row_id)).first()
-    in_range = stored.where(row_id.between(least, greatest)).withColumn("_id", row_id)
+    median, count = batch.agg(F.approx_percentile(row_id, 0.5, 100), F.count(row_id)).first()
+    in_range = stored.where(_in_any(row_id, _id_ranges(batch, row_id, median))).withColumn("_id", row_id)
     ids = batch.select(row_id.alias("_id"))
     if count * _BYTES_PER_ROW <= MOST_BROADCAST_BYTES:
         return in_range.join(F.broadcast(ids), "_id", "left_semi").drop("_id")
     return lookup(in_range, ids.distinct().hint("merge"), ["_id"], "left_semi").drop("_id")
 
 
+def _id_ranges(batch: DataFrame, row_id: Column, median: int | None) -> list[tuple[int, int]]:
+    """A few ranges that hold all ids of a batch, cut at its widest gaps.
+
+    Ids are first gathered in bands of their distance from the median, of which there are under 6,000.
+    """
+    distance = row_id.cast("double") - median
+    band = F.signum(distance) * F.ceil(F.log1p(F.abs(distance)) * _BANDS_PER_E_FOLD)
+    bands = batch.where(row_id.isNotNull()).groupBy(band).agg(F.min(row_id), F.max(row_id))
+    spans = sorted(row[1:] for row in bands.collect())
+    cuts = sorted(heapq.nlargest(_MOST_RANGES - 1, range(1, len(spans)), key=lambda at: spans[at][0] - spans[at - 1][1]))
+    return [(spans[first][0], spans[end - 1][1]) for first, end in pairwise([0, *cuts, len(spans)]) if spans]
+
+
+def _in_any(value: Column, ranges: Sequence[tuple[int, int]]) -> Column:
+    if len(ranges) <= 1:
+        return value.between(*ranges[0]) if ranges else F.lit(False)
+    return _in_any(value, ranges[: len(ranges) // 2]) | _in_any(value, ranges[len(ranges) // 2 :])
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

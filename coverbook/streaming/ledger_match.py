@@ -37,7 +37,7 @@ class LedgerMatch(LiveTable):
 
     name = "live_ledger_match"
     sources = (TRANSACTIONS, LEDGER)
-    arrivals = Table("live_ledger_match_arrivals")
+    arrivals = Table("live_ledger_match_arrivals", cluster_by=("transaction_id",))
     outcomes = Table(name, "month_booked")
 
     def read(self) -> DataFrame:

@@ -1,6 +1,5 @@
 """What all live tables share: how their queries are started, and how they catch up with landed files."""
 
-import logging
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -11,8 +10,6 @@ from coverbook.session import SHUFFLE_PARTITIONS, configured, task_count
 from coverbook.sources.raw import Source
 from coverbook.sources.store import TableStore
 
-log = logging.getLogger(__name__)
-
 
 class LiveTable(ABC):
     """A stored table that is brought up to date after every batch of its streams.
@@ -41,12 +38,7 @@ class LiveTable(ABC):
         """Start or resume on one stream per source, from files or elsewhere, with a `trigger` as Spark takes it."""
         spark = self.store.spark
         writers = self._writers(*streams)
-        settings = {
-            SHUFFLE_PARTITIONS: str(self.state_partitions or task_count(spark)),
-            # No result waits for the watermark, so old state can be dropped with the next rows.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        }
-        with configured(spark, settings):
+        with configured(spark, {SHUFFLE_PARTITIONS: str(self.state_partitions or task_count(spark))}):
             return [
                 (writer.trigger(**trigger) if trigger else writer)
                 .option("checkpointLocation", f"{self.store.root}/_streams/{self.name}/{query}")
@@ -62,13 +54,6 @@ class LiveTable(ABC):
         try:
             for query in queries:
                 query.awaitTermination()
-                _report_dropped_rows(query)
         finally:
             for query in queries:
                 query.stop()
-
-
-def _report_dropped_rows(query: StreamingQuery) -> None:
-    operators = [operator for progress in query.recentProgress for operator in progress.stateOperators]
-    if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
-        log.error("%d events were not counted: their files landed out of the order of arrival", dropped)

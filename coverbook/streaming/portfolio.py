@@ -14,6 +14,7 @@ from coverbook.streaming.live_table import LiveTable
 from coverbook.streaming.state import BATCH, append_once, has_batch, log_versions
 
 _FIGURES = ("contracts", "active", "churned", "active_monthly_premium")
+_KEY = ("key_hash", *CONTRACT_KEY)
 _BEFORE_FIRST_BATCH = -1
 
 
@@ -26,7 +27,7 @@ class OpenPortfolio(LiveTable):
 
     name = "live_open_portfolio"
     sources = (CONTRACT_CHANGES,)
-    versions = Table("live_open_portfolio_log")
+    versions = Table("live_open_portfolio_log", cluster_by=("key_hash",))
     products = Table(name)
 
     def __init__(self, store: TableStore, contracts: DataFrame):
@@ -40,14 +41,13 @@ class OpenPortfolio(LiveTable):
         if not self.store.exists(self.products):
             # Exported contracts have no change time, so every change supersedes them.
             never_changed = {name: F.lit(None).cast(changes.schema[name].dataType) for name in CHANGE_ORDER}
-            exported = _figures(self.contracts.withColumns(never_changed)).groupBy(*CONTRACT_KEY, *CHANGE_ORDER)
+            exported = _figures(self.contracts.withColumns(never_changed)).groupBy(*_KEY, *CHANGE_ORDER)
             first_versions = exported.agg(*sums(*_FIGURES), F.lit(1).alias("sign"))
             self._add(append_once(self.store, self.versions, first_versions, _BEFORE_FIRST_BATCH), _BEFORE_FIRST_BATCH)
         return {"products": changes.writeStream.foreachBatch(self.take)}
 
     def take(self, changes: DataFrame, batch: int) -> None:
-        versions, row_id = _figures(usable_changes(changes)), F.xxhash64(*CONTRACT_KEY)
-        self._add(log_versions(self.store, self.versions, versions, batch, CONTRACT_KEY, row_id), batch)
+        self._add(log_versions(self.store, self.versions, _figures(usable_changes(changes)), batch, _KEY), batch)
 
     def _add(self, signed: DataFrame, batch: int) -> None:
         if has_batch(self.store, self.products, batch):
@@ -67,4 +67,5 @@ def _figures(contracts: DataFrame) -> DataFrame:
         "churned": (exists & ~is_active).cast("bigint"),
         "active_monthly_premium": F.when(is_active, F.col("premium")).otherwise(0),
     }
-    return published(contracts.select(*CONTRACT_KEY, *CHANGE_ORDER, *named(figures)))
+    keyed = contracts.withColumn("key_hash", F.xxhash64(*CONTRACT_KEY))
+    return published(keyed.select(*_KEY, *CHANGE_ORDER, *named(figures)))

@@ -30,7 +30,7 @@ class MonthlyPremiums(LiveTable):
 
     name = "live_monthly_premiums"
     sources = (TRANSACTIONS,)
-    versions = Table("live_monthly_premiums_log")
+    versions = Table("live_monthly_premiums_log", cluster_by=("transaction_id",))
     cells = Table(name, "month_start")
 
     def read(self) -> DataFrame:
@@ -42,7 +42,7 @@ class MonthlyPremiums(LiveTable):
 
     def take(self, feed: DataFrame, batch: int) -> None:
         versions = cleaned_feed(feed.dropna(subset="transaction_id")).select("transaction_id", *VERSION_ORDER)
-        changes = log_versions(self.store, self.versions, versions, batch, ["transaction_id"], F.col("transaction_id"))
+        changes = log_versions(self.store, self.versions, versions, batch, ["transaction_id"])
         changes = changes.withColumns({"month_start": utc_month("created_at"), "status": mapped_status()})
         self._update_months(changes, partitions_of(self.cells, changes), batch)
 
@@ -56,7 +56,7 @@ class OpenItems(MonthlyPremiums):
     """The cells in which monthly premium does not match the raw `closing`, which must stay the same."""
 
     name = "live_open_items"
-    versions = Table("live_open_items_log")
+    versions = Table("live_open_items_log", cluster_by=("transaction_id",))
     cells = Table("live_open_items_premiums", "month_start")
     items = Table(name, "month_start")
 

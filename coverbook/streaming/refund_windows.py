@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from coverbook.functions.columns import sums
 from coverbook.functions.dates import plus_hours, utc_date
 from coverbook.functions.money import published, ratio, total_if
-from coverbook.operators.joins import union_all
+from coverbook.operators.joins import lookup, recall, union_all
 from coverbook.plans.staging import PROCESSED, REFUNDED, cleaned_feed
 from coverbook.sources.raw import TRANSACTIONS
 from coverbook.sources.store import Table
@@ -25,51 +25,40 @@ _WINDOW = ("party_key", "window_start")
 class RefundWindows(LiveTable):
     """Four-week windows that start every Monday. Copies of a row count once, and a restated version counts again.
 
-    Rows received over a week after they were made go to `late_rows`. So an event is remembered for about a week, and
-    files must land in the order of `received_at`, give or take a day.
+    Rows received over a week after they were made go to `late_rows`. All other events are remembered in
+    `events`, so files may land in any order.
     """
 
     name = "live_refund_windows"
     sources = (TRANSACTIONS,)
     windows = Table(name, "quarter_start")
-    late_rows = Table("live_refund_windows_late_rows")
+    events = Table("live_refund_windows_events", cluster_by=("transaction_id",))
+    late_rows = Table("live_refund_windows_late_rows", cluster_by=("received_at",))
 
     def read(self) -> DataFrame:
         return self.store.read(self.windows).drop("quarter_start")
 
     def _writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        events = _new_events(feed)
-        self.store.create(self.windows, _summed(_windows(_weeks(events))).schema)
-        return {
-            "windows": events.writeStream.outputMode("update").foreachBatch(self.take),
-            "late_rows": feed.where(_is_too_late()).writeStream.foreachBatch(self.set_aside),
-        }
-
-    def take(self, events: DataFrame, batch: int) -> None:
-        added = _windows(checkpointed(_weeks(events)))
+        self.store.create(self.windows, _summed(_windows(_weeks(_events(feed)))).schema)
+        return {"windows": feed.writeStream.foreachBatch(self.take)}
+
+    def take(self, feed: DataFrame, batch: int) -> None:
+        append_once(self.store, self.late_rows, feed.where(_is_too_late()), batch)
+        events = _events(feed)
+        unseen = events.distinct()
+        if self.store.exists(self.events):
+            seen = recall(self.store.read(self.events), events, F.col("transaction_id"))
+            unseen = lookup(unseen, seen, _EVENT, "left_anti")
+        added = _windows(checkpointed(_weeks(append_once(self.store, self.events, unseen, batch))))
         update_once(self.store, self.windows, added, batch, lambda stored: _summed(union_all([stored, added])))
 
-    def set_aside(self, rows: DataFrame, batch: int) -> None:
-        append_once(self.store, self.late_rows, rows, batch)
-
 
 def _is_too_late() -> Column:
     return F.col("received_at") > plus_hours("created_at", TOO_LATE_AFTER_DAYS * 24)
 
 
-def _new_events(feed: DataFrame) -> DataFrame:
-    """Each event in the batch that first brings it.
-
-    This is `dropDuplicates` as an aggregate, which merges copies before they are shuffled. A stream's watermark is the
-    least of its inputs', so a second input without rows ties it to the time of arrival. Otherwise one charge dated far
-    ahead would make all later ones late.
-    """
-    memory = f"{TOO_LATE_AFTER_DAYS + 1} days"
-    counted = cleaned_feed(feed.where(F.col("transaction_id").isNotNull() & ~_is_too_late())).select(*_EVENT)
-    arrivals = feed.select(F.col("received_at").alias("created_at")).withWatermark("created_at", memory)
-    events = union_all([counted.withWatermark("created_at", memory), arrivals.where(F.col("created_at").isNull())])
-    sightings = events.withColumn("batch_time", F.current_timestamp()).groupBy(*_EVENT)
-    return sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new")
+def _events(feed: DataFrame) -> DataFrame:
+    return cleaned_feed(feed.where(F.col("transaction_id").isNotNull() & ~_is_too_late())).select(*_EVENT)
 
 
 def _weeks(events: DataFrame) -> DataFrame:

@@ -7,29 +7,22 @@ from pyspark.sql import functions as F
 
 from coverbook.session import UNSORTED_WRITES, configured
 from coverbook.sources.files import Files
+from coverbook.sources.raw import Source
 from coverbook.streaming.live_table import LiveTable
 
 
 def replay(live: LiveTable, input_dir: str, batches: int) -> None:
     """Land the raw tables in `batches` deliveries, and let the table catch up after each.
 
-    The rows are cut once. A replay that was stopped goes on with the deliveries that have not landed yet.
+    A replay that was stopped goes on with the deliveries that have not landed yet. A later one plays the rows that the
+    raw tables have gained since, however old they are.
     """
     if batches < 1:
         raise ValueError("there must be at least one batch")
     spark = live.store.spark
     root = f"{live.store.root}/_replays/{live.name}"
     files = Files(spark, root)
-    for source in live.sources:
-        files.make_folder(f"landed/{source.name}")
-        if not files.exists(f"waiting/{source.name}"):
-            rows, draft = source.read(spark, input_dir), f"draft-{uuid4().hex}"
-            numbered = rows.withColumn("delivery", _delivery(rows, source.arrival, batches))
-            with configured(spark, UNSORTED_WRITES):
-                numbered.write.parquet(f"{root}/{draft}", partitionBy="delivery")
-            files.rename(draft, f"waiting/{source.name}")
-
-    waiting = {source.name: files.names(f"waiting/{source.name}") for source in live.sources}
+    waiting = {source.name: _cut(source, source.read(spark, input_dir), root, batches) for source in live.sources}
     for step in range(max(1, *map(len, waiting.values()))):
         for name, deliveries in waiting.items():
             if step < len(deliveries):
@@ -37,6 +30,22 @@ def replay(live: LiveTable, input_dir: str, batches: int) -> None:
         live.catch_up(f"{root}/landed")
 
 
+def _cut(source: Source, rows: DataFrame, root: str, batches: int) -> list[str]:
+    """Cut the rows that no earlier cut holds into deliveries, and name all deliveries that wait, in their order."""
+    spark, files = rows.sparkSession, Files(rows.sparkSession, root)
+    waiting, landed, draft = f"waiting/{source.name}", f"landed/{source.name}", f"draft-{uuid4().hex}"
+    files.make_folder(landed)
+    rows = source.as_declared(rows)
+    if cuts := files.names(waiting):
+        reader = spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+        rows = rows.exceptAll(reader.parquet(f"{root}/{waiting}", f"{root}/{landed}"))
+    numbered = rows.withColumn("delivery", _delivery(rows, source.arrival, batches))
+    with configured(spark, UNSORTED_WRITES):
+        numbered.write.parquet(f"{root}/{draft}", partitionBy="delivery")
+    files.rename(draft, f"{waiting}/{len(cuts):08d}")
+    return [f"{cut}/{delivery}" for cut in files.names(waiting) for delivery in files.names(f"{waiting}/{cut}")]
+
+
 def _delivery(rows: DataFrame, arrival: str, count: int) -> Column:
     """Cut the range of `arrival` into equal parts, with numbers that sort as text. Rows without a value come first."""
     position = F.col(arrival).cast("double")

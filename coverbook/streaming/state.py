@@ -2,11 +2,14 @@
 
 A *version log* holds every version that was once the current one of its key, with `sign` 1, and again with `sign` -1
 once it was superseded. A batch only appends to it. Totals follow by adding each batch's signed rows.
+
+Logs are sorted by id, so a batch reads only the pages around its own ids. Every four batches their writes are merged,
+and four merged writes again, which drops superseded versions and keeps the number of folders logarithmic.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.columns import record
@@ -15,6 +18,10 @@ from coverbook.sources.store import Table, TableStore, partitions_of
 
 BATCH = "batch"
 
+_MERGE_EVERY = 4
+
+Combine = Callable[[DataFrame], DataFrame]
+
 
 def has_batch(store: TableStore, table: Table, batch: int) -> bool:
     """Whether the table has taken this batch already, in a run that stopped before Spark could note it."""
@@ -24,21 +31,32 @@ def has_batch(store: TableStore, table: Table, batch: int) -> bool:
     return last == batch
 
 
-def append_once(store: TableStore, table: Table, rows: DataFrame, batch: int) -> DataFrame:
-    """Append a batch's rows unless they are there, and return them as stored."""
+def append_once(
+    store: TableStore, table: Table, rows: DataFrame, batch: int, combine: Combine = lambda rows: rows
+) -> DataFrame:
+    """Append a batch's rows unless they are there, and return them as stored. `combine` thins out merged writes."""
     if has_batch(store, table, batch):
         return store.read(table).where(F.col(BATCH) == batch)
+    if batch > 0 and batch % _MERGE_EVERY == 0:
+        store.compact(table, _writes_for(batch) - 1, lambda rows: combine(rows).repartitionByRange(*table.cluster_by))
     return store.append(table, rows.withColumn(BATCH, F.lit(batch).cast("bigint")), {BATCH: batch})
 
 
-def log_versions(
-    store: TableStore, log: Table, rows: DataFrame, batch: int, keys: Sequence[str], row_id: Column
-) -> DataFrame:
+def _writes_for(batches: int) -> int:
+    return batches % _MERGE_EVERY + _writes_for(batches // _MERGE_EVERY) if batches else 0
+
+
+def _without_superseded(log: DataFrame) -> DataFrame:
+    versions = log.groupBy(*log.drop("sign", BATCH).columns)
+    return versions.agg(F.sum("sign").cast("int").alias("sign"), F.max(BATCH).alias(BATCH)).where(F.col("sign") != 0)
+
+
+def log_versions(store: TableStore, log: Table, rows: DataFrame, batch: int, keys: Sequence[str]) -> DataFrame:
     """Log and return what `rows` change. Versions of a key compare by the other columns, in their order.
 
-    `row_id` is a bigint that depends on the keys alone. It finds the logged versions that the batch may supersede.
+    The first of the `keys` is the bigint that the log is sorted by.
     """
-    logged = [recall(store.read(log), rows, row_id)] if store.exists(log) else []
+    logged = [recall(store.read(log), rows, F.col(keys[0]))] if store.exists(log) else []
     version = F.struct(*(name for name in rows.columns if name not in keys))
     compared = (
         union_all([*logged, rows.withColumn("sign", F.lit(0))])
@@ -48,12 +66,10 @@ def log_versions(
     )
     signed = F.array(record(sign=F.lit(-1), version=F.col("before")), record(sign=F.lit(1), version=F.col("after")))
     changes = compared.select(*keys, F.inline(signed)).where(F.col("version").isNotNull())
-    return append_once(store, log, changes.select(*keys, "version.*", "sign"), batch)
+    return append_once(store, log, changes.select(*keys, "version.*", "sign"), batch, _without_superseded)
 
 
-def update_once(
-    store: TableStore, table: Table, touched: DataFrame, batch: int, update: Callable[[DataFrame], DataFrame]
-) -> None:
+def update_once(store: TableStore, table: Table, touched: DataFrame, batch: int, update: Combine) -> None:
     """Rewrite the partitions that the rows of `touched` belong to as `update` of their stored rows."""
     if not has_batch(store, table, batch):
         partitions = partitions_of(table, touched)

@@ -2,16 +2,20 @@
 
 from datetime import date
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from coverbook.operators.joins import recall
+from coverbook.session import configured
 from coverbook.sources.raw import TRANSACTIONS
 from coverbook.sources.store import Table
 from coverbook.streaming import jobs
 from coverbook.streaming.feed_monitor import FeedMonitor
 from coverbook.streaming.refund_windows import RefundWindows
-from coverbook.streaming.state import has_batch
+from coverbook.streaming.state import has_batch, log_versions
 from tests.compare import as_dict, assert_same, rows_of, stated
 from tests.tables import SCHEMAS, booking, change, charge, contract, write_table
 
@@ -68,11 +72,35 @@ def test_windows_count_copies_once_and_survive_a_charge_dated_far_ahead(deliver,
     assert rows_of(store.read(RefundWindows.late_rows).select("transaction_id")) == [(4,)]
 
 
-def test_old_events_are_forgotten_and_a_file_far_out_of_order_is_reported(deliver, caplog):
-    for number, day in enumerate(["2025-06-02", "2025-06-03", "2025-01-06"]):
-        windows = deliver(jobs.stream_refund_rate_sliding, premium_transactions=[charge(number, day)])
-    assert windows.where("window_start < '2025-05-01'").isEmpty()
-    assert "1 events were not counted" in caplog.text
+def test_a_file_far_out_of_order_is_counted_once(deliver):
+    january = charge(9, "2025-01-06")
+    for feed in ([charge(1, "2025-06-02")], [charge(2, "2025-06-03")], [january], [january]):
+        windows = deliver(jobs.stream_refund_rate_sliding, premium_transactions=feed)
+    assert rows_of(windows.where("window_start < '2025-05-01'").select("events")) == [(1,)] * 4
+
+
+def test_a_later_replay_plays_only_the_rows_that_were_added(spark, raw_tables, store):
+    june = charge(1, "2025-06-01")
+    for feed in ([june], [june, june, charge(2, "2025-01-01")]):
+        days = jobs.stream_feed_monitor(spark, raw_tables(premium_transactions=feed), store.root)
+    assert as_dict(days, "received_date", "row_count") == {date(2025, 6, 1): 2, date(2025, 1, 1): 1}
+
+
+def test_a_long_log_has_few_folders_and_a_small_batch_reads_little_of_it(spark, store):
+    log, size = Table("log", cluster_by=("id",)), 20_000
+    for batch in range(21):
+        # Every batch also restates the last hundred ids of the one before.
+        rows = spark.range(max(batch * size - 100, 0), (batch + 1) * size).withColumn("version", F.lit(batch))
+        log_versions(store, log, rows, batch, ["id"])
+    assert len({Path(file).parent for file in store.read(log).inputFiles()}) == 3
+    assert store.read(log).count() == 21 * size + 2 * 2 * 100
+
+    small = spark.range(21 * size - 5, 21 * size + 5).union(spark.range(7, 8))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        recalled = recall(store.read(log), small, F.col("id"))
+        assert len(recalled.collect()) == 6
+    scan = recalled._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 2 * size
 
 
 def test_a_started_table_follows_its_stream_through_a_warning(spark, store, tmp_path):
