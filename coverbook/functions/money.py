@@ -21,6 +21,16 @@ def or_zero(amount: Column | str) -> Column:
     return F.coalesce(amount, F.lit(0))
 
 
+def addable(amount: Column | str) -> Column:
+    """An amount with room for carries. At full width, Spark makes that room by rounding decimals away."""
+    return or_zero(amount).cast(DecimalType(MONEY.precision - 3, MONEY.scale))
+
+
+def times(amount: Column | str, count: Column) -> Column:
+    """A single amount times a count, without losing decimals."""
+    return or_zero(amount).cast(DecimalType(25, MONEY.scale)) * count.cast(DecimalType(12, 0))
+
+
 def total(amount: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return or_zero(F.sum(amount))

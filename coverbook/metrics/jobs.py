@@ -1,6 +1,5 @@
 """Standing metric reports and free requests. All are answered from the shared definitions."""
 
-from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
@@ -8,34 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.functions.dates import TIME_GRAINS
-from coverbook.functions.money import MONEY
-from coverbook.metrics.definitions import (
-    CUSTOMER_DAYS,
-    METRIC_TIME,
-    METRICS,
-    PERIOD_VALUES,
-    TRANSACTIONS,
-    Cumulative,
-    Fact,
-    find_dimension,
-)
-from coverbook.metrics.layer import MetricLayer, RawMetrics, StoredMetrics
+from coverbook.metrics.definitions import METRICS, PERIOD_VALUES
+from coverbook.metrics.export import CUSTOMER_METRICS, EXPORTED_METRICS, FINANCE_METRICS, metric_export
+from coverbook.metrics.layer import MetricLayer, StoredMetrics, metrics_of
 from coverbook.metrics.request import BREAKDOWN, Request
-from coverbook.operators.joins import union_all
 from coverbook.settings import REPORTING_DAY
 from coverbook.sources.store import Table, TableStore
-from coverbook.warehouse.build import build_warehouse
-from coverbook.warehouse.nodes import Scope, nodes_for
+from coverbook.warehouse.build import built_warehouse
+from coverbook.warehouse.nodes import Scope
 
 METRIC_EXPORT = Table("metric_export")
-
-
-def _period_metrics(fact: Fact) -> list[str]:
-    return [metric.name for metric in METRICS if metric.fact == fact and not isinstance(metric, Cumulative)]
-
-
-FINANCE_METRICS = _period_metrics(TRANSACTIONS)
-CUSTOMER_METRICS = _period_metrics(CUSTOMER_DAYS)
 CUMULATIVE = "cumulative_acquired_premium"
 
 
@@ -55,10 +36,7 @@ def metric_query_adhoc(
     Facts and dimensions that `output_dir` does not hold yet are built there first, as of `today`.
     """
     request = Request.of(metrics, [group_by], where, start, end)
-    store = TableStore(spark, output_dir)
-    needed = nodes_for(metric.fact.name for metric in request.metrics)
-    if missing := [node.name for node in needed if node.table and not store.exists(node.table)]:
-        build_warehouse(Scope(spark, input_dir, today), store, "run", missing)
+    store = built_warehouse(Scope(spark, input_dir, today), output_dir, [metric.fact.name for metric in request.metrics])
     return StoredMetrics(store).query(metrics, group_by, where, start, end)
 
 
@@ -66,47 +44,43 @@ def metric_layer_export(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    metrics: Sequence[str] = (*FINANCE_METRICS, *CUSTOMER_METRICS),
+    metrics: Sequence[str] = EXPORTED_METRICS,
     group_by: Sequence[str] = (),
     today: date = REPORTING_DAY,
 ) -> DataFrame:
     """Metrics by one dimension at a time, as a long table for BI tools; by default by all categories they reach."""
-    layer = RawMetrics(spark, input_dir, today)
-    by_fact = defaultdict(list)
-    for metric in Request.of(metrics, [group_by]).metrics:
-        by_fact[metric.fact].append(metric.name)
-    parts = [_long_form(layer, own, group_by or _categories(fact)) for fact, own in by_fact.items()]
-    return TableStore(spark, output_dir).replace(METRIC_EXPORT, union_all(parts))
+    export = metric_export(metrics_of(spark, input_dir, today), metrics, group_by)
+    return TableStore(spark, output_dir).replace(METRIC_EXPORT, export)
 
 
 def metric_premium_by_party_type(spark: SparkSession, input_dir: str) -> DataFrame:
     """The finance metrics by partner type."""
-    return RawMetrics(spark, input_dir).query(FINANCE_METRICS, ["party_type"])
+    return metrics_of(spark, input_dir).query(FINANCE_METRICS, ["party_type"])
 
 
 def metric_premium_by_status_currency(spark: SparkSession, input_dir: str) -> DataFrame:
     """The finance metrics by status and currency, which shows whether totals mix currencies."""
-    return RawMetrics(spark, input_dir).query(FINANCE_METRICS, ["status", "premium_currency"])
+    return metrics_of(spark, input_dir).query(FINANCE_METRICS, ["status", "premium_currency"])
 
 
 def metric_finance_time_grains(spark: SparkSession, input_dir: str) -> DataFrame:
     """The finance metrics per day, week, month, quarter and year."""
-    return _at_every_grain(RawMetrics(spark, input_dir), FINANCE_METRICS)
+    return _at_every_grain(metrics_of(spark, input_dir), FINANCE_METRICS)
 
 
 def metric_customers_by_category(spark: SparkSession, input_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """The customer metrics by product category over all time."""
-    return RawMetrics(spark, input_dir, today).query(CUSTOMER_METRICS, ["product_category"])
+    return metrics_of(spark, input_dir, today).query(CUSTOMER_METRICS, ["product_category"])
 
 
 def metric_customer_time_grains(spark: SparkSession, input_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """The customer metrics per day, week, month, quarter and year; a customer counts once per period."""
-    return _at_every_grain(RawMetrics(spark, input_dir, today), CUSTOMER_METRICS)
+    return _at_every_grain(metrics_of(spark, input_dir, today), CUSTOMER_METRICS)
 
 
 def metric_daily_portfolio(spark: SparkSession, input_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """The customer metrics per day, product and active flag: the series behind the portfolio dashboard."""
-    series = RawMetrics(spark, input_dir, today).query(CUSTOMER_METRICS, ["day", "product_group_name", "is_active"])
+    series = metrics_of(spark, input_dir, today).query(CUSTOMER_METRICS, ["day", "product_group_name", "is_active"])
     return series.withColumnRenamed("day", "calendar_date")
 
 
@@ -118,50 +92,35 @@ def metric_earned_premium_in_range(
     today: date = REPORTING_DAY,
 ) -> DataFrame:
     """The customer metrics by product for any range of days; a month that is cut earns only its days in range."""
-    return RawMetrics(spark, input_dir, today).query(CUSTOMER_METRICS, ["product_group_name"], start=start, end=end)
+    return metrics_of(spark, input_dir, today).query(CUSTOMER_METRICS, ["product_group_name"], start=start, end=end)
 
 
 def metric_cumulative_acquired_daily(spark: SparkSession, input_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """The premium acquired so far, per product category and day, without gaps."""
-    series = RawMetrics(spark, input_dir, today).query([CUMULATIVE], ["product_category", "day"])
+    series = metrics_of(spark, input_dir, today).query([CUMULATIVE], ["product_category", "day"])
     return series.withColumnRenamed("day", "date_day")
 
 
 def metric_cumulative_acquired_monthly(spark: SparkSession, input_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """The premium acquired so far, as each month's first, last and average daily value."""
     columns = {f"{CUMULATIVE}__{value}": f"cumulative_{value}" for value in PERIOD_VALUES}
-    months = RawMetrics(spark, input_dir, today).query(list(columns), ["month"])
+    months = metrics_of(spark, input_dir, today).query(list(columns), ["month"])
     return months.withColumnsRenamed({"month": "month_start", **columns})
 
 
 def metric_billed_and_earned_by_month(spark: SparkSession, input_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """Billed, earned and cumulative acquired premium side by side per month."""
     metrics = ["total_gross_premium", "total_net_premium", "total_daily_premium", "active_customers", CUMULATIVE]
-    return RawMetrics(spark, input_dir, today).query(metrics, ["month"]).withColumnRenamed("month", "month_start")
+    return metrics_of(spark, input_dir, today).query(metrics, ["month"]).withColumnRenamed("month", "month_start")
 
 
 def metric_both_facts_by_calendar(spark: SparkSession, input_dir: str, today: date = REPORTING_DAY) -> DataFrame:
     """Finance and customer metrics together by month, week number and weekend flag of the shared calendar."""
     metrics = ["total_gross_premium", "transaction_count", "active_customers", "total_daily_premium"]
-    return RawMetrics(spark, input_dir, today).query(metrics, ["year_month", "week_number", "is_weekend"])
+    return metrics_of(spark, input_dir, today).query(metrics, ["year_month", "week_number", "is_weekend"])
 
 
 def _at_every_grain(layer: MetricLayer, metrics: Sequence[str]) -> DataFrame:
     answer = layer.breakdowns(metrics, [[grain] for grain in TIME_GRAINS])
     grain = F.lit(list(TIME_GRAINS))[F.col(BREAKDOWN)]
     return answer.select(grain.alias("grain"), F.coalesce(*TIME_GRAINS).alias("period_start"), *metrics)
-
-
-def _categories(fact: Fact) -> list[str]:
-    return [dimension.name for dimension in fact.dimensions if dimension.entity != METRIC_TIME]
-
-
-def _long_form(layer: MetricLayer, metrics: list[str], group_by: Sequence[str]) -> DataFrame:
-    dimensions = [find_dimension(name).name for name in group_by]
-    members = layer.breakdowns(metrics, [[name] for name in dimensions]).select(
-        F.lit(dimensions)[F.col(BREAKDOWN)].alias("dimension"),
-        F.coalesce(*(F.col(name).cast("string") for name in dimensions)).alias("member"),
-        *(F.col(name).cast(MONEY) for name in metrics),
-    )
-    values = members.unpivot(["dimension", "member"], metrics, "metric", "metric_value")
-    return values.select("metric", "dimension", "member", "metric_value")

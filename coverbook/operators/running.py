@@ -39,12 +39,12 @@ class Running:
     finish: Callable[[Column, WindowSpec], Column]
 
 
-def total_so_far(value: Column) -> Running:
-    """The sum of `value` up to and including the row."""
+def total_so_far(value: Column, as_term: Callable[[Column], Column] = or_zero) -> Running:
+    """The sum of `value` up to and including the row. `as_term` prepares the two partial sums that make it up."""
     return Running(
         F.sum(value),
         lambda summary, blocks: F.sum(summary).over(before_row(blocks)),
-        lambda carried, block: or_zero(carried) + or_zero(F.sum(value).over(through_row(block))),
+        lambda carried, block: as_term(carried) + as_term(F.sum(value).over(through_row(block))),
     )
 
 

@@ -1,4 +1,7 @@
-"""The models that most jobs start from, as lazy plans over the raw tables in a folder."""
+"""The models that most jobs start from, as lazy plans over the raw tables in a folder.
+
+Given a built warehouse instead, the transaction fact and the reconciliation are read from it, in its time zone.
+"""
 
 from datetime import date
 
@@ -7,10 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from coverbook.operators.costly import spread
 from coverbook.plans.cover import cover_months, cover_periods
 from coverbook.plans.marts import monthly_premiums, reconcile
-from coverbook.plans.premiums import premium_rules, transaction_fact
+from coverbook.plans.premiums import STORAGE_COLUMNS, premium_rules, transaction_fact
 from coverbook.plans.staging import staged_contracts, staged_transactions
+from coverbook.plans.tables import DIM_DATE, FACT_TRANSACTIONS, MART_FINANCE_VS_ACCOUNTING
 from coverbook.settings import REPORTING_DAY
 from coverbook.sources.raw import CLOSING, CONTRACTS, TRANSACTIONS
+from coverbook.sources.store import LOAD_TIME, TableStore
+
+
+def is_warehouse(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds built tables and no raw ones."""
+    has_calendar = TableStore(spark, str(folder)).exists(DIM_DATE)
+    return has_calendar and not any(source.exists(spark, folder) for source in (TRANSACTIONS, CONTRACTS))
 
 
 def read_transactions(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -18,10 +29,14 @@ def read_transactions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def read_transaction_fact(spark: SparkSession, input_dir: str, today: date = REPORTING_DAY) -> DataFrame:
+    if is_warehouse(spark, input_dir):
+        return TableStore(spark, input_dir).read(FACT_TRANSACTIONS).drop(*STORAGE_COLUMNS, LOAD_TIME)
     return transaction_fact(premium_rules(read_transactions(spark, input_dir)), today)
 
 
 def read_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+    if is_warehouse(spark, input_dir):
+        return TableStore(spark, input_dir).read(MART_FINANCE_VS_ACCOUNTING)
     return reconcile(monthly_premiums(read_transaction_fact(spark, input_dir)), CLOSING.read(spark, input_dir))
 
 

@@ -4,6 +4,7 @@ Views are registered in the session. Tables are replaced below `output_dir` and
 """
 
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from coverbook.plans.customer_fact import customer_fact
 from coverbook.plans.dimensions import party_dimension, product_dimension
 from coverbook.plans.inputs import read_contracts, read_transaction_fact, read_transactions
 from coverbook.plans.marts import monthly_premiums
-from coverbook.plans.premiums import premium_rules
+from coverbook.plans.premiums import STORAGE_COLUMNS, premium_rules, stored_transaction_fact
 from coverbook.settings import REPORTING_DAY, UTC
 from coverbook.sources.store import LOAD_TIME, TableStore
 
@@ -46,19 +47,21 @@ def dim_product_group(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 
 def fact_transactions(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, today: date = REPORTING_DAY
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, today: date = REPORTING_DAY, zone: str = UTC
 ) -> DataFrame:
-    """One row per transaction with gross and net premium, keyed to the calendar and the partners."""
-    fact = published(read_transaction_fact(spark, input_dir, today))
-    return TableStore(spark, output_dir).replace(tables.FACT_TRANSACTIONS, fact).drop(LOAD_TIME)
+    """One row per transaction with gross and net premium, keyed to the calendar and the partners, stored by month."""
+    fact = stored_transaction_fact(read_transactions(spark, input_dir), today, zone)
+    notes = {"run": uuid4().hex, "today": today.isoformat(), "zone": zone}
+    return TableStore(spark, output_dir).replace(tables.FACT_TRANSACTIONS, fact, notes).drop(*STORAGE_COLUMNS, LOAD_TIME)
 
 
 def fact_customers_daily(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, today: date = REPORTING_DAY
 ) -> DataFrame:
     """One row per contract and covered day, stored by month and clustered by product and customer."""
-    fact = customer_fact(read_contracts(spark, input_dir, today), today)
-    stored = TableStore(spark, output_dir).replace(tables.FACT_CUSTOMERS_DAILY, fact, {"today": today.isoformat()})
+    store = TableStore(spark, output_dir)
+    fact = customer_fact(store.replace(tables.EXPORTED_CONTRACTS, read_contracts(spark, input_dir, today)), today)
+    stored = store.replace(tables.FACT_CUSTOMERS_DAILY, fact, {"today": today.isoformat()})
     return stored.drop("year_month", LOAD_TIME)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.dates import month_label, month_start
 from coverbook.functions.money import or_zero
-from coverbook.operators.joins import fits_broadcast, full_lookup
-from coverbook.plans.dimensions import with_party, with_product
+from coverbook.operators.joins import broadcast_if_small, full_lookup, lookup
+from coverbook.plans.dimensions import with_party
 from coverbook.plans.staging import staged_closing
 from coverbook.sources.store import LOAD_TIME
 
@@ -115,12 +115,8 @@ def customer_kpis(fact: DataFrame, dates: DataFrame, products: DataFrame) -> Dat
     # The calendar has one row per day for a few decades, whatever the size of the data.
     calendar = F.broadcast(dates.select("date_key", *_KPI_CALENDAR))
     dated = fact.drop(*_KPI_CALENDAR).join(calendar, "date_key", "left")
-    products = products.select(*_KPI_PRODUCT)
-    if fits_broadcast(products):
-        described = dated.join(F.broadcast(products), "product_group_key", "left")
-    else:
-        # Naming the product of every row is slow, but still cheaper than shuffling the rows.
-        described = with_product(dated)
+    products = products.select(*_KPI_PRODUCT).dropna(subset="product_group_key")
+    described = lookup(dated, broadcast_if_small(products), ["product_group_key"])
     load_time = [LOAD_TIME] if LOAD_TIME in fact.columns else []
     return described.select(
         "contract_start_date", "contract_end_date", *_KPI_CALENDAR, *_KPI_PRODUCT, "user_id", *_KPI_MEASURES, *load_time

@@ -1,16 +1,22 @@
 """The gross and net premium rules, and the transaction fact built on them."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.functions.dates import local_date, month_label
+from coverbook.functions.dates import local_date, month_label, month_start
+from coverbook.functions.money import published
 from coverbook.functions.text import surrogate_key
 from coverbook.plans.dimensions import date_key
 from coverbook.plans.staging import PROCESSED, REFUNDED, is_sign_error
 from coverbook.settings import REPORTING_DAY, UTC
 
+# The stored fact also keeps its month, and what a later version of a transaction has to be compared with.
+_VERSION_COLUMNS = ("created_at", "premium_amount", "raw_status")
+STORAGE_COLUMNS = (*_VERSION_COLUMNS, "month_start")
+
 
 def gross_premium() -> Column:
     """What was billed: processed charges, with sign errors corrected."""
@@ -22,7 +28,7 @@ def net_premium() -> Column:
     return F.when(F.col("status") == REFUNDED, -F.col("premium_amount")).otherwise(gross_premium())
 
 
-def premium_rules(transactions: DataFrame, zone: str = UTC) -> DataFrame:
+def premium_rules(transactions: DataFrame, zone: str = UTC, carried: Sequence[str] = ()) -> DataFrame:
     """Staged transactions with their gross and net premium and their reporting period in `zone`."""
     day = local_date("created_at", zone)
     amount = F.col("premium_amount")
@@ -40,10 +46,11 @@ def premium_rules(transactions: DataFrame, zone: str = UTC) -> DataFrame:
         F.when(is_sign_error(), -amount).otherwise(amount).alias("corrected_premium_amount"),
         net_premium().alias("net_premium_amount"),
         gross_premium().alias("gross_premium_amount"),
+        *carried,
     )
 
 
-def transaction_fact(premiums: DataFrame, today: date = REPORTING_DAY) -> DataFrame:
+def transaction_fact(premiums: DataFrame, today: date = REPORTING_DAY, carried: Sequence[str] = ()) -> DataFrame:
     """One row per transaction, keyed to the calendar and the partner dimension."""
     return premiums.select(
         "transaction_id",
@@ -55,4 +62,12 @@ def transaction_fact(premiums: DataFrame, today: date = REPORTING_DAY) -> DataFr
         "premium_currency",
         "gross_premium_amount",
         "net_premium_amount",
+        *carried,
     )
+
+
+def stored_transaction_fact(transactions: DataFrame, today: date, zone: str) -> DataFrame:
+    """The fact of staged transactions with its `STORAGE_COLUMNS`, in stored order within each task."""
+    fact = transaction_fact(premium_rules(transactions, zone, ["premium_amount"]), today, _VERSION_COLUMNS)
+    dated = fact.withColumn("month_start", month_start("transaction_date"))
+    return published(dated.sortWithinPartitions("month_start", "transaction_id"))

@@ -7,8 +7,21 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.money import published
 from coverbook.plans.inputs import read_contracts, read_cover_periods, read_transaction_fact, read_transactions
-from coverbook.reports import customers, partners, portfolio
-from coverbook.settings import CALENDAR_START, REPORTING_DAY
+from coverbook.reports import customers, insights, partners, portfolio
+from coverbook.settings import BERLIN, CALENDAR_START, REPORTING_DAY
+from coverbook.sources.store import TableStore
+from coverbook.warehouse.build import built_warehouse
+from coverbook.warehouse.nodes import Scope
+
+
+def business_insights_report(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, zone: str = BERLIN
+) -> DataFrame:
+    """The monthly executive summary of premium, refunds, reconciliation and portfolio, with the reports behind it.
+
+    `input_dir` is a built warehouse, whose own day and time zone apply. Given raw tables, the job builds one in `zone`.
+    """
+    return insights.write_reports(built_warehouse(Scope(spark, input_dir, zone=zone)), TableStore(spark, output_dir))
 
 
 def premium_by_party_report(

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.columns import record
@@ -33,6 +33,11 @@ def premium_by_party(fact: DataFrame, start: date, end: date) -> DataFrame:
     return parties.unionByName(overall, allowMissingColumns=True).withColumn("gross_share", share)
 
 
+def refund_rate(refunds: Column, gross: Column) -> Column:
+    """At full width a decimal quotient has six decimals, so it is rounded once and not twice."""
+    return F.try_divide(refunds.cast(RATE), gross).cast(RATE)
+
+
 def refund_rates(fact: DataFrame) -> DataFrame:
     """Each partner's refunds as a share of its gross premium, a ratio of sums, ranked from the highest."""
     gross, net = total("gross_premium_amount"), total("net_premium_amount")
@@ -41,8 +46,7 @@ def refund_rates(fact: DataFrame) -> DataFrame:
         (gross - net).alias("refund_impact"),
         F.count_if(F.col("status_key") == REFUNDED).alias("refund_count"),
     )
-    # At full width a decimal quotient has six decimals, so it is rounded once and not twice.
-    rate = F.try_divide(F.col("refund_impact").cast("decimal(38,2)"), "gross_premium").cast(RATE)
+    rate = refund_rate(F.col("refund_impact"), F.col("gross_premium"))
     return rank_descending(checkpointed(parties.withColumn("refund_rate", rate)), "refund_rank", F.col("refund_rate"))
 
 

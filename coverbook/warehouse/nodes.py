@@ -5,13 +5,15 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from coverbook.functions.dates import utc_midnight
 from coverbook.operators.costly import spread
 from coverbook.plans import tables
 from coverbook.plans.customer_fact import customer_fact
 from coverbook.plans.dimensions import date_dimension, party_dimension, product_dimension, time_spine
 from coverbook.plans.marts import customer_kpis, monthly_premiums, reconcile
-from coverbook.plans.premiums import premium_rules, transaction_fact
+from coverbook.plans.premiums import premium_rules, stored_transaction_fact
 from coverbook.plans.staging import staged_contracts, staged_transactions
 from coverbook.settings import REPORTING_DAY, UTC
 from coverbook.sources.raw import CLOSING, CONTRACTS, TRANSACTIONS
@@ -20,26 +22,30 @@ from coverbook.sources.store import Table
 
 @dataclass(frozen=True)
 class Scope:
-    """What a build is about: its raw tables, its reporting day and the time zone in which months are cut."""
+    """What a build is about: its raw tables, its reporting day and the time zone in which months are cut.
+
+    With `received_before`, the billing feed is taken as it stood at the start of that day.
+    """
 
     spark: SparkSession
     input_dir: str
     today: date = REPORTING_DAY
     zone: str = UTC
+    received_before: date | None = None
 
 
 @dataclass(frozen=True)
 class Node:
     """A model. `plan` takes the scope and the rows of `inputs`; a node without a table is a view.
 
-    `dimensions` are those that a fact is keyed to. It computes their keys itself, but is only as sound as they are.
+    `follows` are the models whose rules and keys a fact applies itself. It is only as sound as they are.
     """
 
     name: str
     inputs: tuple[str, ...]
     plan: Callable[..., DataFrame]
     table: Table | None = None
-    dimensions: tuple[str, ...] = ()
+    follows: tuple[str, ...] = ()
 
     @property
     def kind(self) -> str:
@@ -47,11 +53,11 @@ class Node:
 
     @property
     def parents(self) -> set[str]:
-        return {*self.inputs, *self.dimensions}
+        return {*self.inputs, *self.follows}
 
 
-def _stored(table: Table, inputs: tuple[str, ...], plan: Callable[..., DataFrame], *dimensions: str) -> Node:
-    return Node(table.name, inputs, plan, table, dimensions)
+def _stored(table: Table, inputs: tuple[str, ...], plan: Callable[..., DataFrame], *follows: str) -> Node:
+    return Node(table.name, inputs, plan, table, follows)
 
 
 # Every node stands after its parents.
@@ -64,8 +70,9 @@ NODES = (
     _stored(tables.DIM_PARTY, ("stg_transactions",), lambda scope, staged: party_dimension(staged)),
     _stored(
         tables.FACT_TRANSACTIONS,
-        ("int_premium_rules",),
-        lambda scope, premiums: transaction_fact(premiums, scope.today),
+        ("stg_transactions",),
+        lambda scope, staged: stored_transaction_fact(staged, scope.today, scope.zone),
+        "int_premium_rules",
         "dim_date",
         "dim_party",
     ),
@@ -111,4 +118,8 @@ def raw_inputs(scope: Scope, nodes: Iterable[Node]) -> dict[str, DataFrame]:
     """The raw tables that the nodes read; others need not exist."""
     inputs = {name for node in nodes for name in node.inputs}
     sources = [source for source in (TRANSACTIONS, CONTRACTS) if source.name in inputs]
-    return {source.name: source.read(scope.spark, scope.input_dir) for source in sources}
+    raw = {source.name: source.read(scope.spark, scope.input_dir) for source in sources}
+    if scope.received_before and TRANSACTIONS.name in raw:
+        is_known = F.col("received_at") < utc_midnight(F.lit(scope.received_before))
+        raw[TRANSACTIONS.name] = raw[TRANSACTIONS.name].where(is_known)
+    return raw

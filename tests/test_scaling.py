@@ -1,6 +1,8 @@
 """Properties of the physical plans on which the jobs' scaling rests."""
 
+import re
 from datetime import date
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,14 +10,17 @@ from pyspark.sql import functions as F
 from coverbook.metrics.layer import StoredMetrics
 from coverbook.operators import joins
 from coverbook.operators.costly import spread
+from coverbook.operators.subset_sums import subsets_with_sum
 from coverbook.plans.customer_fact import customer_fact
 from coverbook.plans.dimensions import date_dimension, product_dimension
 from coverbook.plans.inputs import read_contracts, read_reconciliation, read_transactions
 from coverbook.plans.jobs import fact_customers_daily
 from coverbook.plans.marts import customer_kpis
-from coverbook.reconciliation.jobs import audit_sample
+from coverbook.quality.feed import triage
+from coverbook.reconciliation.jobs import audit_sample, reconciliation_line_items
 from coverbook.session import configured
 from coverbook.settings import REPORTING_DAY
+from coverbook.sources.raw import TRANSACTIONS
 from tests.compare import assert_same, plan_of, rows_of, stated
 from tests.tables import contract
 
@@ -71,17 +76,45 @@ def test_copies_of_one_contract_spread_over_tasks_and_their_days_are_not_shuffle
 
 
 @pytest.mark.parametrize("most_broadcast", [0, 2**20])
-def test_the_dashboard_table_never_shuffles_the_fact(spark, raw_tables, monkeypatch, most_broadcast):
+def test_the_dashboard_table_joins_the_dimension_it_is_given(spark, raw_tables, monkeypatch, most_broadcast):
     monkeypatch.setattr(joins, "MOST_BROADCAST_BYTES", most_broadcast)
     raw = raw_tables(customer_contracts=[contract("ann", "2025-12-29", product=name) for name in ("e-bike", "", None)])
     fact, products = fact_customers_daily(spark, raw), product_dimension(read_contracts(spark, raw)).checkpoint()
+    dates = date_dimension(spark, REPORTING_DAY)
     with configured(spark, NO_AUTOMATIC_BROADCAST):
-        kpis = customer_kpis(fact, date_dimension(spark, REPORTING_DAY), products)
-        assert "- Exchange" not in plan_of(kpis)
+        kpis = customer_kpis(fact, dates, products)
+        assert ("- Exchange" in plan_of(kpis)) == (most_broadcast == 0)
     assert_same(kpis, stated("customer_kpi_build", raw))
+    renamed = customer_kpis(fact, dates, products.withColumn("product_category", F.lit("edited")))
+    assert set(rows_of(renamed.select("product_category"))) == {("edited",), (None,)}
 
 
 def test_a_range_of_days_reads_only_its_months(spark, raw_tables, store):
     fact_customers_daily(spark, raw_tables(customer_contracts=[contract("ann", "2025-10-01")]), store.root)
     december = StoredMetrics(store).query(["active_contracts"], start=date(2025, 12, 5))
     assert ">= 2025-12)]" in plan_of(december).partition("PartitionFilters")[2]
+
+
+def test_the_tasks_of_the_daily_fact_follow_its_days(spark, raw_tables, monkeypatch):
+    monkeypatch.setattr("coverbook.plans.customer_fact.DAYS_PER_TASK", 500)
+    raw = raw_tables(customer_contracts=[contract(f"user{number}", "2025-06-01", "2025-06-30") for number in range(200)])
+    assert customer_fact(read_contracts(spark, raw), REPORTING_DAY).select(F.spark_partition_id()).distinct().count() == 12
+
+
+def test_line_items_never_shuffle_transactions_by_partner(spark, small_tables):
+    with configured(spark, NO_AUTOMATIC_BROADCAST):
+        shuffles = re.findall(r"Exchange hashpartitioning.*", plan_of(reconciliation_line_items(spark, small_tables)))
+    assert shuffles and not any("party_key" in shuffle for shuffle in shuffles)
+
+
+def test_rows_of_single_ids_reach_the_quarantine_without_a_shuffle(spark, small_tables):
+    with configured(spark, NO_AUTOMATIC_BROADCAST):
+        assert "- Exchange" not in plan_of(triage(TRANSACTIONS.read(spark, small_tables)))
+
+
+def test_the_search_in_one_large_group_spreads_over_all_tasks(spark):
+    choices = spark.range(1000, 1300).selectExpr("0 AS cell", "id AS value", "0 AS kind", "1 AS copy", "id AS member")
+    sets = subsets_with_sum(spark.range(1).selectExpr("0 AS cell", "3450 AS gap"), "gap", choices, ["cell"], 3)
+    sizes = [size for _, size in rows_of(sets.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == sum(b < 3450 - a - b < 1300 for a, b in combinations(range(1000, 1300), 2))
+    assert len(sizes) > 1 and max(sizes) < 0.75 * sum(sizes)
