@@ -157,7 +157,8 @@ def _distinct_sets(sets: DataFrame) -> DataFrame:
     """One row for each set that may link, with the least `doc_id` and one `row` that has it."""
     eligible = sets.where((F.col("n_entries") > 0) & F.col("doc_id").isNotNull())
     weight = (F.col("n_entries") + _ROW_WEIGHT).alias("weight")
-    return eligible.groupBy(*_FINGERPRINT, "family", weight).agg(*(F.min(name).alias(name) for name in ("doc_id", "row")))
+    least = (F.min(name).alias(name) for name in ("doc_id", "row"))
+    return eligible.groupBy(*_FINGERPRINT, "family", weight).agg(*least)
 
 
 def _in_blocks(classes: DataFrame) -> DataFrame:

@@ -116,11 +116,9 @@ def identify_languages(
         return F.when(F.col("n_trigrams") > 0, language).otherwise(UNDETERMINED)
 
     confidence = F.when(F.col("n_trigrams") > 0, F.array_max("posterior")).otherwise(0.0)
-    named = judged.select(
-        "ids", best("posterior").alias("language"), confidence.alias("confidence"), best("by_text").alias("text_language")
-    )
+    verdicts = {"language": best("posterior"), "confidence": confidence, "text_language": best("by_text")}
     kept = (F.col("language") != UNDETERMINED) & (F.col("confidence") >= least_confidence)
-    return named.select("ids.*", "language", "confidence", "text_language", kept.alias("kept"))
+    return judged.withColumns(verdicts).select("ids.*", *verdicts, kept.alias("kept"))
 
 
 def _normalised(rows: DataFrame, logarithms: str, name: str) -> DataFrame:
@@ -135,7 +133,7 @@ def _hint_likelihoods(hint: Column, reliability: float, languages: list[str]) ->
     """The log likelihood of a hint under each language. A language unknown to the model speaks for "undetermined"."""
     named = F.when(hint.isin(languages), hint).when(hint.isNotNull(), UNDETERMINED)
     mistaken = (1 - reliability) / max(len(languages) - 1, 1)
-    return F.transform(F.lit(languages), lambda language: F.log(F.when(named == language, reliability).otherwise(mistaken)))
+    return F.transform(F.lit(languages), lambda true: F.log(F.when(named == true, reliability).otherwise(mistaken)))
 
 
 def _with_priors(rows: DataFrame, count: int, smoothing: float) -> DataFrame:

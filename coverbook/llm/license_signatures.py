@@ -58,7 +58,7 @@ _WORDINGS = _signatures(
     ("mit", "portions", "this permission notice shall be included in all copies or substantial portions"),
     ("bsl-1.0", "hereby", "permission is hereby granted free of charge to any person or organization obtaining"),
     ("ofl-1.1", "hereby", "hereby granted free of charge to any person obtaining a copy of the font software"),
-    ("unicode", "hereby", "hereby granted free of charge to any person obtaining a copy of (?:the unicode )?data files"),
+    ("unicode", "obtaining", "free of charge to any person obtaining a copy of (?:the unicode )?data files"),
     ("ncsa", "restriction", "to deal with the software without restriction"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
     ("json", "evil", "the software shall be used for good not evil"),
@@ -66,7 +66,7 @@ _WORDINGS = _signatures(
     ("0bsd", "hereby", "for any purpose with or without fee is hereby granted the software is provided"),
     ("hpnd", "hereby", "its documentation for any purpose and without fee is hereby granted"),
     ("postgresql", "hereby", "without fee and without a written agreement is hereby granted"),
-    ("bsd-4-clause", "redistribution", "redistribution and use in source and binary .{0,700} all advertising materials"),
+    ("bsd-4-clause", "redistribution", "redistribution and use in source .{0,700} all advertising materials"),
     ("bsd-3-clause", "redistribution", "redistribution and use in source (?:(?!advertising).){0,700} neither the name"),
     ("bsd-2-clause", "redistribution", "redistribution and use in source and binary .{0,400} in binary form must"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms"),
@@ -89,7 +89,7 @@ _WORDINGS = _signatures(
     ("openssl", "openssl", "this product includes software developed by the openssl project"),
     ("libpng", "png", "the png reference library is supplied as is"),
     ("ijg", "jpeg", "based in part on the work of the independent jpeg group"),
-    ("artistic-1.0-perl", "perl", "under the same terms as (?:the )?perl(?: 5)?(?: programming language system)? itself"),
+    ("artistic-1.0-perl", "perl", "under the same terms as (?:the )?perl(?: 5 programming language system)? itself"),
     ("tcl", "hereby", "the authors hereby grant permission to use copy modify distribute and license this software"),
     ("fair", "instrument", "usage of the works is permitted provided that this instrument is retained"),
     ("us-government-work", "government", "work of the (?:u s|us|united states) (?:federal )?government"),
@@ -141,11 +141,11 @@ _NOTICES = _signatures(
     ("gpl-1.0-or-later", "license licence", f"{_GPL} {_FSF}{_VERSION}1(?: 0)? {_LATER}"),
     ("public-domain", "domain", "(?:released|placed|dedicated|put) (?:in|into|to) the public domain"),
     ("public-domain", "domain", "this (?:work|file|code|software|image|text|document) is in the public domain"),
-    ("non-commercial", "commercial noncommercial", "for (?:personal (?:and |or )?)?non ?commercial (?:use|purposes) only"),
+    ("non-commercial", "commercial noncommercial", "for (?:personal )?non ?commercial (?:use|purposes) only"),
     ("non-commercial", "commercial", "(?:not for|may not be used for) commercial (?:use|purposes)"),
     ("research-only", "purposes", "for (?:research|academic|educational) purposes only"),
     ("no-redistribution", "redistribute", "(?:do|may|must|shall) not (?:copy or )?redistribute"),
-    ("no-ai-training", "train", "(?:may|must|shall) not be used to train (?:ai|artificial intelligence|machine learning)"),
+    ("no-ai-training", "train", "not (?:to )?be used to train (?:ai|artificial intelligence|machine learning)"),
     ("no-ai-training", "mining", "rights (?:are )?reserved including (?:those )?for text and data mining"),
     ("proprietary", "confidential", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "prior", "(?:reproduced|copied|distributed) without (?:the )?prior written (?:permission|consent)"),
@@ -343,8 +343,9 @@ def _creative_commons(code: str, version: str) -> tuple[Signature, ...]:
     number = version.replace(".", " ")
     name = " ".join(["creative commons attribution", *(_CC_CONDITIONS[part] for part in code.split()[1:])])
     ending = f" (?:{_LICENSE} )?{_VERSION}{number}" if version else ""
+    address = f"creativecommons org licenses {code} {number}".strip()
     return (
-        Signature(label, Evidence.NOTICE, ("creativecommons",), f"creativecommons org licenses {code} {number}".strip()),
+        Signature(label, Evidence.NOTICE, ("creativecommons",), address),
         Signature(label, Evidence.NAME, ("attribution",), name + ending),
         Signature(label, Evidence.NAME, ("cc", "commons"), f"(?:cc|creative commons) {code}{ending}"),
     )

@@ -50,8 +50,8 @@ class TextModel:
                 others = batch.drop_columns("text").append_column("n_trigrams", pa.array(words.totals(counts)))
                 yield others.append_column("likelihoods", likelihoods)
 
-        schema = StructType(list(records.drop("text").schema))
-        return records.mapInArrow(scored, schema.add("n_trigrams", LongType()).add("likelihoods", ArrayType(DoubleType())))
+        schema = StructType(list(records.drop("text").schema)).add("n_trigrams", LongType())
+        return records.mapInArrow(scored, schema.add("likelihoods", ArrayType(DoubleType())))
 
 
 def language_code(tag: Column | str) -> Column:
@@ -61,7 +61,7 @@ def language_code(tag: Column | str) -> Column:
 
 
 def fit_text_model(documents: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> TextModel:
-    """Fit on about `sample_per_language` whole documents of each `lang`, drawn by hash. Unlabelled rows are left out."""
+    """Fit on about `sample_per_language` whole documents of each `lang`, drawn by hash from the labelled rows."""
     labelled = documents.select("doc_id", "text", language_code("lang").alias("lang")).where(F.col("lang").isNotNull())
     sizes = dict(labelled.groupBy("lang").count().take(MOST_LANGUAGES + 1))
     if len(sizes) > MOST_LANGUAGES:

@@ -43,7 +43,8 @@ def count_tokens(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch.to_pylist()):
             start, stop = block["start"], min(block["start"] + block_tokens, block["file_tokens"])
-            tokens = np.frombuffer(_read_range(block["file"], start * width, (stop - start) * width), dtype, stop - start)
+            data = _read_range(block["file"], start * width, (stop - start) * width)
+            tokens = np.frombuffer(data, dtype, stop - start)
             ends = start + np.flatnonzero(tokens == separator)
             if stop == block["file_tokens"] and tokens[-1] != separator:
                 ends = np.append(ends, stop)

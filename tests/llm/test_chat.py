@@ -18,12 +18,12 @@ def formatted(spark, rows):
 
 def test_any_text_makes_a_round_trip_and_cannot_forge_a_marker(spark):
     rng = random.Random(0)
-    bits = [*chat.CONTROL_STRINGS, chat.CONTENT_START, "<", "[", "\\", "\\\\", "/s>", "s>", "INST]", "|", "\n", "é😀", "$1"]
+    bits = [*chat.CONTROL_STRINGS, chat.CONTENT_START, "\n", *r"< [ \ \\ /s> s> INST] | é😀 $1".split()]
 
     def noise():
         return "".join(rng.choices(bits, k=rng.randrange(8)))
 
-    talks = [[(rng.choice(["user", "assistant", noise()]), noise()) for _ in range(rng.randint(1, 5))] for _ in range(200)]
+    talks = [[(rng.choice(["user", "assistant", noise()]), noise()) for _ in range(1 + n % 5)] for n in range(200)]
     rows = [(number, place, *turn) for number, talk in enumerate(talks) for place, turn in enumerate(talk)]
     examples = chat.read_back(formatted(spark, rng.sample(rows, len(rows)))).collect()
     assert len(examples) == len(talks)
@@ -43,7 +43,8 @@ def test_attachments_become_ordered_placeholders_with_their_token_counts(spark):
     ]
     answered = [{"type": "pdf", "uri": "c.pdf", "pages": 2}, {"type": "text", "text": "ok"}, {"type": "image"}, None]
     rows = [(1, 1, "assistant", answered), (1, 0, "user", asked), (1, 2, "user", None)]
-    examples = chat.format_conversations(spark.createDataFrame(rows, f"conv_id int, turn int, role string, parts {PARTS}"))
+    turns = spark.createDataFrame(rows, f"conv_id int, turn int, role string, parts {PARTS}")
+    examples = chat.format_conversations(turns)
     assert not re.search("Python|Pandas|Arrow", plan_of(examples))
     (example,) = chat.read_back(examples).collect()
     assert example.formatted == (
@@ -52,7 +53,7 @@ def test_attachments_become_ordered_placeholders_with_their_token_counts(spark):
         "<s>user<|content|></s>"
     )
     encoded = example.formatted.encode()
-    assert [(encoded[part.start : part.start + part.length], part.uri, part.n_tokens) for part in example.attachments] == [
+    assert [(encoded[part.start :][: part.length], part.uri, part.n_tokens) for part in example.attachments] == [
         (b"<|image|>", "a.png", 3),
         (b"<|audio|>", "b.wav", 38),
         (b"<|document|>", "c.pdf", 2048),

@@ -11,7 +11,9 @@ def occurrences(text, items, width):
     for item_id, item in ((item_id, bare_words(text)) for item_id, text in items):
         length = min(width, len(item))
         windows = {tuple(item[at : at + length]) for at in range(len(item) - length + 1) if item}
-        yield from ((item_id, at, at + length - 1) for at in range(len(words)) if tuple(words[at : at + length]) in windows)
+        for at in range(len(words)):
+            if tuple(words[at : at + length]) in windows:
+                yield item_id, at, at + length - 1
 
 
 def test_matches_equal_brute_force_when_no_word_is_rare(spark):

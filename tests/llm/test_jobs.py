@@ -21,9 +21,10 @@ WITHOUT_PYTHON = {"document_shards", "source_mix", "benchmark_contamination", "d
 
 @pytest.fixture(scope="module")
 def odd_tables(tmp_path_factory):
-    licensed = (11, "CC-BY-NC; under\nthe MIT License. Under the MİT license, (cc by nc sa) Apache License, Version 2.0")
-    items = [(10, prose(1, 25)), (9, prose(1, 12)), (9, prose(1, 12)), (3, "One!"), (4, None), (5, "..."), (None, "a a")]
-    return write_corpus(tmp_path_factory.mktemp("odd"), [*odd_rows(), licensed], [*items, (6, "éa éa"), (7, "Éa ÉA")])
+    notices = "CC-BY-NC; under\nthe MIT License. Under the MİT license, (cc by nc sa) Apache License, Version 2.0"
+    items = [(10, prose(1, 25)), (9, prose(1, 12)), (9, prose(1, 12)), (3, "One!"), (4, None), (5, "...")]
+    items += [(None, "a a"), (6, "éa éa"), (7, "Éa ÉA")]
+    return write_corpus(tmp_path_factory.mktemp("odd"), [*odd_rows(), (11, notices)], items)
 
 
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])

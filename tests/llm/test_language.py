@@ -14,7 +14,8 @@ FIRST, SECOND = "tata kata taka mimi", "soso roso soro mimi"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_text_model(frame(spark, [(1, f"{FIRST} " * 500, "de"), (2, f"{SECOND} " * 500, "FR-ca"), (3, "xy", None)]))
+    rows = [(1, f"{FIRST} " * 500, "de"), (2, f"{SECOND} " * 500, "FR-ca"), (3, "xy", None)]
+    return fit_text_model(frame(spark, rows))
 
 
 def test_held_out_documents_get_their_language(spark, medium_tables):

@@ -10,7 +10,8 @@ from tests.llm.corpora import frame, odd_rows, spaced_words, with_clashing_colum
 
 def test_the_excess_is_shared_again_and_each_source_comes_near_its_target(spark, tmp_path):
     sources = ["a"] * 500 + ["b"] * 2000 + ["c"] * 7000 + [None] * 500
-    rows = source_mix(spark, write_corpus(tmp_path, [(n, "two words", "en", s) for n, s in enumerate(sources)])).collect()
+    documents = [(number, "two words", "en", source) for number, source in enumerate(sources)]
+    rows = source_mix(spark, write_corpus(tmp_path, documents)).collect()
     # 30,000 words by 5:2:1:5 overfill "a" and null at once, and "b" in the second round.
     targets = {"a": 2000, "b": 8000, "c": 18_000, None: 2000}
     assert {row.source: row.target for row in rows} == pytest.approx(targets)

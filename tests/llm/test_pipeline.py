@@ -12,7 +12,7 @@ def test_each_stage_acts_on_what_is_planted_and_leaves_the_rest(spark, small_tab
     item = pq.read_table(f"{small_tables}/benchmark.parquet")["text"][0].as_py()
     # Read backwards, a sample text is in the same language but like no other.
     original, other = (" ".join(row[1].split()[::-1]) for row in sample[:2])
-    planted = [(500, original), (501, original), (502, f"{original} the end"), (503, f"{other} {item}"), (504, "ёж " * 60)]
+    planted = list(enumerate([original, original, f"{original} the end", f"{other} {item}", "ёж " * 60], start=500))
     odd = [(row[0] and row[0] + 1000, *row[1:]) for row in odd_rows()]
     docs = with_clashing_columns(frame(spark, sample + planted + odd))
     columns, left = docs.columns, {}

@@ -59,7 +59,7 @@ def test_each_rule_sets_its_own_bit(ledger):
 
 def test_versions_of_the_policy_judge_the_same_ledger(ledger):
     def rejected(version):
-        return {key for key, kept in as_dict(quality.apply_policy(ledger, version), "doc_id", "kept").items() if not kept}
+        return {row.doc_id for row in quality.apply_policy(ledger, version).collect() if not row.kept}
 
     assert rejected(1) == {0, 1, 102}
     assert rejected(2) == {*range(8), 101, 102}
@@ -75,5 +75,6 @@ def test_ablations_tell_what_dropping_a_rule_lets_through(ledger):
 
 def test_verdicts_agree_with_the_labels(spark, medium_tables):
     labels = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{medium_tables}/labels.parquet").to_pylist()}
-    rows = [row for row in document_quality(spark, medium_tables).collect() if row.doc_id in labels and row.n_words >= 50]
+    judged = document_quality(spark, medium_tables).collect()
+    rows = [row for row in judged if row.doc_id in labels and row.n_words >= 50]
     assert sum(row.kept == labels[row.doc_id] for row in rows) >= 0.99 * len(rows)

@@ -26,7 +26,8 @@ def assert_gapless(rows, column):
 
 def test_shards_are_even_and_gapless_and_hold_equal_texts_together(spark, medium_tables):
     rows = document_shards(spark, medium_tables).collect()
-    texts = {row["doc_id"]: row["text"].encode() for row in pq.read_table(f"{medium_tables}/documents.parquet").to_pylist()}
+    documents = pq.read_table(f"{medium_tables}/documents.parquet").to_pylist()
+    texts = {row["doc_id"]: row["text"].encode() for row in documents}
     assert sorted(row[:3] for row in rows) == [(key, len(text) + 1, zlib.crc32(text)) for key, text in texts.items()]
     assert loads(rows).keys() == set(range(16))
     assert max(loads(rows).values()) < 1.01 * min(loads(rows).values())

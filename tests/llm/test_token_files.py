@@ -13,7 +13,9 @@ def documents_in(tokens, separator):
         start = end + 1
 
 
-@pytest.mark.parametrize(("dtype", "separator", "block_tokens"), [("<u2", 0x0100, 7), (">u4", 70_000, 1), ("<i4", 0, 999)])
+@pytest.mark.parametrize(
+    ("dtype", "separator", "block_tokens"), [("<u2", 0x0100, 7), (">u4", 70_000, 1), ("<i4", 0, 999)]
+)
 def test_documents_are_stitched_across_blocks(spark, tmp_path, dtype, separator, block_tokens):
     # In the first case two neighbouring tokens 1 hold the separator's bytes, one byte off.
     files = {
