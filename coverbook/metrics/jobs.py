@@ -36,7 +36,8 @@ def metric_query_adhoc(
     Facts and dimensions that `output_dir` does not hold yet are built there first, as of `today`.
     """
     request = Request.of(metrics, [group_by], where, start, end)
-    store = built_warehouse(Scope(spark, input_dir, today), output_dir, [metric.fact.name for metric in request.metrics])
+    facts = [metric.fact.name for metric in request.metrics]
+    store = built_warehouse(Scope(spark, input_dir, today), output_dir, facts)
     return StoredMetrics(store).query(metrics, group_by, where, start, end)
 
 

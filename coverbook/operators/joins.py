@@ -78,8 +78,8 @@ def _id_ranges(batch: DataFrame, row_id: Column, median: int | None) -> list[tup
     band = F.signum(distance) * F.ceil(F.log1p(F.abs(distance)) * _BANDS_PER_E_FOLD)
     bands = batch.where(row_id.isNotNull()).groupBy(band).agg(F.min(row_id), F.max(row_id))
     spans = sorted(row[1:] for row in bands.collect())
-    cuts = sorted(heapq.nlargest(_MOST_RANGES - 1, range(1, len(spans)), key=lambda at: spans[at][0] - spans[at - 1][1]))
-    return [(spans[first][0], spans[end - 1][1]) for first, end in pairwise([0, *cuts, len(spans)]) if spans]
+    cuts = heapq.nlargest(_MOST_RANGES - 1, range(1, len(spans)), key=lambda at: spans[at][0] - spans[at - 1][1])
+    return [(spans[first][0], spans[end - 1][1]) for first, end in pairwise([0, *sorted(cuts), len(spans)]) if spans]
 
 
 def _in_any(value: Column, ranges: Sequence[tuple[int, int]]) -> Column:

@@ -72,9 +72,10 @@ def _follows() -> Column:
 
 
 def _grown(partial: DataFrame, offered: DataFrame, group: Sequence[str], missing: int) -> DataFrame:
-    """Add the largest of the `missing` members. Its tasks are fixed in number, because they put out more than they read."""
+    """Add the largest of the `missing` members. The tasks are fixed in number, as they put out more than they read."""
     keys, size = [*group, "band", "salt"], F.abs("value")
-    bands = F.sequence(_band(F.col("rest").cast("double") / missing) - 1, _band(F.greatest(-F.col("least"), "greatest")))
+    smallest, largest = F.col("rest").cast("double") / missing, F.greatest(-F.col("least"), "greatest")
+    bands = F.sequence(_band(smallest) - 1, _band(largest))
     salt = F.pmod(F.xxhash64("rest", "last"), "salts") + 1
     asking = partial.withColumn("salt", salt).withColumn("band", F.explode(bands))
     tasks = task_count(partial.sparkSession)

@@ -52,7 +52,8 @@ def fact_transactions(
     """One row per transaction with gross and net premium, keyed to the calendar and the partners, stored by month."""
     fact = stored_transaction_fact(read_transactions(spark, input_dir), today, zone)
     notes = {"run": uuid4().hex, "today": today.isoformat(), "zone": zone}
-    return TableStore(spark, output_dir).replace(tables.FACT_TRANSACTIONS, fact, notes).drop(*STORAGE_COLUMNS, LOAD_TIME)
+    stored = TableStore(spark, output_dir).replace(tables.FACT_TRANSACTIONS, fact, notes)
+    return stored.drop(*STORAGE_COLUMNS, LOAD_TIME)
 
 
 def fact_customers_daily(

@@ -44,7 +44,8 @@ def line_item_exceptions(fact: DataFrame, ledger: DataFrame) -> DataFrame:
         .when(_any_differs("month", month_label("transaction_date")), "other_month")
         .when(or_zero("ledger_premium") != or_zero("finance_gross"), "amount_differs")
     )
-    found = transactions.join(bookings, "transaction_id", "full").withColumn("finding", finding).dropna(subset="finding")
+    paired = transactions.join(bookings, "transaction_id", "full")
+    found = paired.withColumn("finding", finding).dropna(subset="finding")
     named_parties = written(lines.select(F.col("party").alias("party_key"), F.lit(True).alias("is_named")).distinct())
     marked = lookup(found, broadcast_if_small(named_parties.dropna()), ["party_key"])
     exceptions = marked.where((F.col("finding") != _NOT_BOOKED) | F.col("is_named"))

@@ -53,7 +53,7 @@ class Source:
         """Rows read from CSV, in the types that `stream` expects. An amount finer than a cent fails."""
 
         def in_cents(name: str) -> Column:
-            amount, complaint = F.col(name), f"{self.name}.{name} has amounts finer than a cent, which streams cannot take"
+            amount, complaint = F.col(name), f"{self.name}.{name} is finer than the cents that a stream takes"
             return F.when(amount != amount.cast(_CENTS), F.raise_error(complaint)).otherwise(amount.cast(_CENTS))
 
         return rows.withColumns({name: in_cents(name) for name, kind in rows.dtypes if kind == _TEXT_AMOUNT})

@@ -84,8 +84,11 @@ def test_the_repair_keeps_every_contract(spark, awkward_tables):
 
 
 @pytest.mark.parametrize("customers_per_id", [1.25, 2])
-def test_the_repair_beats_both_trivial_answers_on_ids_damaged_on_purpose(spark, raw_tables, medium_tables, customers_per_id):
-    tables = {name: pq.read_table(f"{medium_tables}/{name}.parquet") for name in ("customer_contracts", "contract_changes")}
+def test_the_repair_beats_both_trivial_answers_on_ids_damaged_on_purpose(
+    spark, raw_tables, medium_tables, customers_per_id
+):
+    names = ("customer_contracts", "contract_changes")
+    tables = {name: pq.read_table(f"{medium_tables}/{name}.parquet") for name in names}
     staged = stated("stg_contracts", medium_tables).to_pylist()
     held = Counter(row["user_id"] for row in staged)
     chosen = Random(3).sample(sorted(user for user in held if held[user] < 10 and len(user) > 6), 600)
@@ -101,7 +104,8 @@ def test_the_repair_beats_both_trivial_answers_on_ids_damaged_on_purpose(spark,
     truth, guessed, merged, repairs = zip(*rows)
 
     def pairwise_f1(guess) -> float:
-        found, true, both = (sum(comb(n, 2) for n in Counter(ids).values()) for ids in (guess, truth, zip(guess, truth)))
+        groupings = map(Counter, (guess, truth, zip(guess, truth)))
+        found, true, both = (sum(comb(size, 2) for size in groups.values()) for groups in groupings)
         return 2 * both / (found + true)
 
     assert pairwise_f1(guessed) > max(pairwise_f1(merged), pairwise_f1(range(len(rows))))

@@ -65,7 +65,7 @@ def test_the_smallest_mixed_sets_equal_a_full_search(spark, raw_tables):
         amounts = dict(zip(ids, rng.sample(range(1, 2000), 9)))
         refunded, failed, at_edge = ids[:3], ids[3:6], ids[6:]
         for kind, status, day in ((refunded, "refunded", 15), (failed, "failed", 15), (at_edge, "processed", 30)):
-            feed += [charge(number, f"2025-06-{day}T12:00", str(amounts[number]), f"p{cell}", status) for number in kind]
+            feed += [charge(n, f"2025-06-{day}T12:00", str(amounts[n]), f"p{cell}", status) for n in kind]
         doubts = [(n, amounts[n]) for n in (*refunded, *at_edge)] + [(n, -amounts[n]) for n in (*refunded, *failed)]
         gap = sum(effect for _, effect in rng.sample(doubts, 2 + cell % 4))
         closing.append((f"p{cell}", "2025-06", str(sum(amounts[number] for number in at_edge) - gap)))
@@ -75,11 +75,12 @@ def test_the_smallest_mixed_sets_equal_a_full_search(spark, raw_tables):
                 break
     sets = suggested_sets(spark, raw_tables(premium_transactions=feed, accounting_closing=closing))
     assert {len(chosen) for chosen in expected} == {2, 3, 4}
-    assert {frozenset((one["transaction_id"], one["effect"]) for one in members) for members in sets.values()} == expected
+    found = {frozenset((one["transaction_id"], one["effect"]) for one in members) for members in sets.values()}
+    assert found == expected
 
 
 def test_three_of_four_refunds_and_equal_amounts(spark, raw_tables):
-    feed = [charge(number, "2025-06-11", amount, "a", "refunded") for number, amount in enumerate(["1", "2", "4", "50"])]
+    feed = [charge(n, "2025-06-11", amount, "a", "refunded") for n, amount in enumerate(["1", "2", "4", "50"])]
     feed += [charge(number, "2025-06-11", "5", "b", "failed") for number in range(10, 17)]
     closing = [("a", "2025-06", "-7"), ("b", "2025-06", "15")]
     sets = suggested_sets(spark, raw_tables(premium_transactions=feed, accounting_closing=closing))

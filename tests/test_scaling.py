@@ -97,8 +97,9 @@ def test_a_range_of_days_reads_only_its_months(spark, raw_tables, store):
 
 def test_the_tasks_of_the_daily_fact_follow_its_days(spark, raw_tables, monkeypatch):
     monkeypatch.setattr("coverbook.plans.customer_fact.DAYS_PER_TASK", 500)
-    raw = raw_tables(customer_contracts=[contract(f"user{number}", "2025-06-01", "2025-06-30") for number in range(200)])
-    assert customer_fact(read_contracts(spark, raw), REPORTING_DAY).select(F.spark_partition_id()).distinct().count() == 12
+    raw = raw_tables(customer_contracts=[contract(f"user{n}", "2025-06-01", "2025-06-30") for n in range(200)])
+    fact = customer_fact(read_contracts(spark, raw), REPORTING_DAY)
+    assert fact.select(F.spark_partition_id()).distinct().count() == 12
 
 
 def test_line_items_never_shuffle_transactions_by_partner(spark, small_tables):

@@ -77,7 +77,8 @@ def test_the_cutoff_scan_matches_only_between_two_charges(spark, raw_tables):
 def test_a_gap_reverses_only_in_the_very_next_month(spark, raw_tables):
     feed = [charge(1, "2025-01-31", "10"), charge(2, "2025-03-31", "7")]
     closing = [("acme", "2025-02", "4"), ("ACME", "2025-02", "6"), ("acme", "2025-05", "7")]
-    gaps = reconciliation.reconciliation_running_gap(spark, raw_tables(premium_transactions=feed, accounting_closing=closing))
+    raw = raw_tables(premium_transactions=feed, accounting_closing=closing)
+    gaps = reconciliation.reconciliation_running_gap(spark, raw)
     assert sorted(rows_of(gaps.select("month", "gap", "running_gap", "reverses_next_month"))) == [
         ("2025-01", 10, 10, True),
         ("2025-02", -10, 0, False),
