@@ -22,9 +22,12 @@ from coverbook.warehouse.nodes import Scope
 from coverbook.warehouse.run import ChecksFailed
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The status is 1 if a strict run met a failed check, and 2 for a request that makes no sense."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run one command. The status is 1 if a strict run met a failed check, and 2 for a request that makes no sense.
+
+    With `jobs`, those are the only commands.
+    """
+    options = vars(_parser(jobs).parse_args(arguments))
     if listing := options.pop("listing", None):
         print("\n".join(listing()))
         return 0
@@ -66,12 +69,14 @@ def _checks() -> list[str]:
     return [f"{check.severity:<7}{check.check_name}" for check in ALL_CHECKS]
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="coverbook", description="Premium, reconciliation and customer analytics.")
+def _parser(jobs: Mapping[str, Job] | None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="coverbook", description="Run one job and show or save its result.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, listing in {"jobs": _jobs, "metrics": _metrics, "checks": _checks}.items():
-        commands.add_parser(name, help=_purpose(listing)).set_defaults(listing=listing)
-    for name, job in {"offenders": offenders, **all_jobs()}.items():
+    if jobs is None:
+        jobs = {"offenders": offenders, **all_jobs()}
+        for name, listing in {"jobs": _jobs, "metrics": _metrics, "checks": _checks}.items():
+            commands.add_parser(name, help=_purpose(listing)).set_defaults(listing=listing)
+    for name, job in jobs.items():
         _add_options(commands.add_parser(name, help=_purpose(job), description=inspect.getdoc(job)), job)
     return parser
 

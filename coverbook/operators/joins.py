@@ -9,7 +9,10 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverbook.sources.workspace import checkpointed
+
 MOST_BROADCAST_BYTES = 128 * 2**20
+HOT_KEYS = 2000
 
 # What a short row takes in a hash table, apart from its text.
 _BYTES_PER_ROW = 64
@@ -30,6 +33,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def lookup_around_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+    """A left `lookup` in a `table` with one row per key, whose `weight` tells how many of `rows` have that key.
+
+    A fixed number of the heaviest keys is broadcast, so their rows are never shuffled. No other key can then hold more
+    than a small share of the shuffle. Both sides are read twice and should be stored.
+    """
+    hot = F.broadcast(checkpointed(table.orderBy(F.desc(weight)).limit(HOT_KEYS)))
+    others = lookup(lookup(rows, hot.select(*keys), keys, "left_anti"), table, keys)
+    return lookup(rows, hot, keys, "inner").unionByName(others).drop(weight)
+
+
 def full_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A full outer join of skewed `rows` with `table`, in which a null key pairs with nothing.
 

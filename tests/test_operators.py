@@ -161,3 +161,11 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, random):
     components = connected_components(frame(spark, "one int, other int", edges))
     assert components.count() == len(expected)
     assert as_dict(components, "node", "component") == expected
+
+
+def test_a_lookup_is_the_same_for_hot_and_other_keys(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEYS", 3)
+    rows = spark.range(300).selectExpr("if(id % 3 = 0, NULL, id % 20) AS key", "id")
+    table = rows.where("key IS DISTINCT FROM 7").groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("last"))
+    expected = bag(joins.lookup(rows, table, ["key"]).drop("n"))
+    assert bag(joins.lookup_around_hot_keys(rows, table, ["key"], "n")) == expected
