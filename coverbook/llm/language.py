@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from coverbook.llm.expressions import constant
 from coverbook.llm.tables import document_key, stored
 from coverbook.llm.text_model import UNDETERMINED, TextModel, language_code
-from coverbook.operators.joins import lookup
+from coverbook.operators.joins import lookup_around_hot_keys
 
 LEAST_CONFIDENCE = 0.8
 
@@ -142,13 +142,15 @@ def _with_priors(rows: DataFrame, count: int, smoothing: float) -> DataFrame:
     vote = F.transform("by_text", lambda share: F.when(F.col("n_trigrams") > 0, share).otherwise(0))
     rows = rows.withColumn("vote", vote.cast("array<decimal(8, 6)>"))
     votes = F.array(*(F.sum(F.col("vote")[number]) for number in range(count)))
-    hosts = stored(rows.groupBy(*_LEVELS).agg(votes.alias("vote")))
+    hosts = stored(rows.groupBy(*_LEVELS).agg(votes.alias("vote"), F.count("*").alias("records")))
     (everywhere,) = hosts.agg(votes).first()
 
-    table = hosts.select("host", "domain", "suffix", F.col("vote").alias("host_votes"))
+    table = hosts.withColumnRenamed("vote", "host_votes")
     for level in ("domain", "suffix"):
-        table = lookup(table, hosts.groupBy(level).agg(votes.alias(f"{level}_votes")), [level]).drop(level)
-    rows = lookup(rows, table, ["host"]).withColumn("prior", F.array_repeat(F.lit(1 / count), count))
+        wider = hosts.groupBy(level).agg(votes.alias(f"{level}_votes"), F.count("*").alias("hosts"))
+        table = stored(lookup_around_hot_keys(table, wider, [level], "hosts").drop(level))
+    rows = lookup_around_hot_keys(rows, table, ["host"], "records")
+    rows = rows.withColumn("prior", F.array_repeat(F.lit(1 / count), count))
     levels = (F.when(F.col(level).isNotNull(), F.col(f"{level}_votes")) for level in _LEVELS)
     for level_votes in (F.lit([float(total or 0) for total in everywhere]), *levels):
         others = F.zip_with(level_votes, "vote", lambda total, own: total.cast("double") - own.cast("double"))
