@@ -122,20 +122,26 @@ def format_turns(turns: DataFrame, visitor: PartVisitor = PartVisitor()) -> Data
 
 
 def format_conversations(
-    turns: DataFrame, visitor: PartVisitor = PartVisitor(), learnt_roles: Sequence[str] = ("assistant",)
+    turns: DataFrame,
+    visitor: PartVisitor = PartVisitor(),
+    learnt_roles: Sequence[str] = ("assistant",),
+    turns_per_example: int | None = None,
 ) -> DataFrame:
     """One training example per `conv_id`, from rows of `conv_id`, `turn`, `role` and `parts`.
 
     It has the `formatted` text, the `loss_spans` of the texts of `learnt_roles`, the `attachments` in the order of
-    their placeholders, and the sums `text_tokens` (an estimate) and `attachment_tokens`. An example is a single value,
-    so it must fit the memory of a task; see `format_turns` for logs that do not.
+    their placeholders, and the sums `text_tokens` (an estimate) and `attachment_tokens`.
+
+    An example is a single value, so it must fit the memory of a task. With `turns_per_example`, each such span of turn
+    numbers is a `segment` with its own example, and a conversation of any length spreads over the cluster.
     """
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "formatted", "pieces")
+    segment = F.floor(F.col("turn") / turns_per_example) if turns_per_example else F.lit(0).cast("bigint")
+    order = Window.partitionBy("conv_id", "segment").orderBy(F.asc_nulls_last("turn"), "role", "formatted", "pieces")
     start = F.coalesce(F.sum(F.octet_length("formatted")).over(before_row(order)), F.lit(0))
-    placed = format_turns(turns, visitor).withColumn("start", start)
+    placed = format_turns(turns, visitor).withColumn("segment", segment).withColumn("start", start)
     pieces = F.transform("pieces", lambda piece: piece.withField("start", piece["start"] + F.col("start")))
     turn = F.struct("start", "role", "formatted", pieces.alias("pieces"))
-    grouped = placed.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    grouped = placed.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def having(chosen: Column, wanted: Callable[[Column], Column]) -> Column:
         return F.filter(F.flatten(chosen["pieces"]), lambda piece: wanted(piece["type"]))
@@ -147,6 +153,7 @@ def format_conversations(
     attachments = having(F.col("turns"), lambda kind: kind != "text")
     return grouped.select(
         "conv_id",
+        "segment",
         F.array_join("turns.formatted", "").alias("formatted"),
         spans.alias("loss_spans"),
         attachments.alias("attachments"),

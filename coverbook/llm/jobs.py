@@ -1,16 +1,17 @@
-"""Jobs over the corpus tables of an input folder. Each returns one row per document."""
+"""Jobs over the corpus tables of an input folder. Each is also a command of `python -m coverbook.llm`."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverbook.llm import backoff, decontamination, jaccard, language, mixing, quality, sharding
-from coverbook.llm.expressions import listed
+from coverbook.llm import backoff, chat, decontamination, jaccard, language, mixing, quality, sharding
+from coverbook.llm.expressions import listed, or_empty
 from coverbook.llm.license_signatures import BASE_SIGNATURES
 from coverbook.llm.licenses import scan_licenses
 from coverbook.llm.tables import read_table, stored
 from coverbook.llm.text_model import SAMPLE_PER_LANGUAGE, fit_text_model
+from coverbook.llm.token_files import count_tokens
 from coverbook.operators.joins import union_all
 from coverbook.sources.workspace import new_run_folder
 
@@ -26,12 +27,12 @@ def document_shards(
     """Deal the documents into shards of near-equal bytes, keeping equal texts together.
 
     `slot` is a document's position in its shard. The slot map is stored below `output_dir`, and a later run with the
-    same folder edits that map instead of starting afresh.
+    same folder edits that map instead of starting afresh. A null text has no bytes, so its checksum is 0.
     """
     documents = read_table(spark, input_dir, "documents")
     maps = sharding.SlotMapStore(spark, f"{output_dir or new_run_folder(spark)}/slot_maps")
     slot_map = maps.advance(documents, shard_count, key="text")
-    summed = documents.withColumn("text_crc32", F.crc32(F.col("text").cast("binary")))
+    summed = documents.withColumn("text_crc32", F.crc32(or_empty("text").cast("binary")))
     return sharding.assign_shards(summed, slot_map).select(
         "doc_id",
         "size",
@@ -66,6 +67,11 @@ def document_quality(
     )
 
 
+def quality_ablations(spark: SparkSession, ledger_dir: str, policy: int = quality.LATEST_POLICY) -> DataFrame:
+    """From a stored quality ledger, tell for each rule what a policy would keep without it."""
+    return quality.ablations(spark.read.parquet(ledger_dir), quality.POLICIES[policy])
+
+
 def source_mix(
     spark: SparkSession,
     input_dir: str,
@@ -139,3 +145,14 @@ def near_duplicates(
 ) -> DataFrame:
     """Group the documents that are linked, directly or through others, by the Jaccard similarity of their shingles."""
     return jaccard.JaccardJoin(read_table(spark, input_dir, "documents"), threshold, shingle_words).components()
+
+
+def token_file_counts(spark: SparkSession, token_dir: str, separator: int, dtype: str = "<u2") -> DataFrame:
+    """Count the tokens of every document in flat token files, in which `separator` ends a document."""
+    return count_tokens(spark, token_dir, separator, dtype)
+
+
+def formatted_conversations(spark: SparkSession, input_dir: str, turns_per_example: int = 256) -> DataFrame:
+    """Format the conversations as training examples with a loss mask, cutting long ones into several."""
+    turns = chat.with_text_parts(read_table(spark, input_dir, "conversations"))
+    return chat.format_conversations(turns, turns_per_example=turns_per_example)

@@ -13,6 +13,7 @@ DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
+CONVERSATIONS = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 
 # Names that the operators use for results or while they work.
@@ -80,6 +81,7 @@ def write_corpus(folder, documents=(), benchmark=(), pages=()) -> str:
         ("documents", documents, DOCUMENTS),
         ("benchmark", benchmark, BENCHMARK),
         ("pages", pages, PAGES),
+        ("conversations", (), CONVERSATIONS),
     ):
         pq.write_table(table(rows, schema), folder / f"{name}.parquet")
     return str(folder)

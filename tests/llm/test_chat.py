@@ -12,8 +12,9 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 PARTS = f"array<struct<{', '.join(f'{name} {kind}' for name, kind in chat.PART_FIELDS.items())}>>"
 
 
-def formatted(spark, rows):
-    return chat.format_conversations(chat.with_text_parts(with_clashing_columns(spark.createDataFrame(rows, TURNS))))
+def formatted(spark, rows, **options):
+    turns = chat.with_text_parts(with_clashing_columns(spark.createDataFrame(rows, TURNS)))
+    return chat.format_conversations(turns, **options)
 
 
 def test_any_text_makes_a_round_trip_and_cannot_forge_a_marker(spark):
@@ -72,5 +73,16 @@ def test_nulls_ties_repeats_and_a_very_long_text(spark):
     assert found == [(None, 6, digests[0], len(long) + 4, digests[1], len(lines) + 6 * 16)]
 
 
+def test_the_segments_of_a_long_conversation_add_up_to_the_whole(spark):
+    rows = [(1, turn, ["user", "assistant"][turn % 2], f"text {turn}") for turn in range(1000)]
+    unsegmented = formatted(spark, rows)
+    assert plan_of(unsegmented).count("Exchange") == 1
+    (whole,) = chat.read_back(unsegmented).collect()
+    segments = chat.read_back(formatted(spark, rows, turns_per_example=64)).orderBy("segment").collect()
+    assert [len(segment.turns) for segment in segments] == [64] * 15 + [40]
+    assert "".join(segment.formatted for segment in segments) == whole.formatted
+    assert sum((segment.learnt for segment in segments), []) == whole.learnt
+
+
 def test_an_empty_table_stays_empty(spark):
     assert chat.digests(formatted(spark, [])).collect() == []

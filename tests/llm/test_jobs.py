@@ -1,10 +1,12 @@
 """The jobs against their SQL statements, on the sample tables, on odd rows and on empty tables."""
 
 import re
+from inspect import signature
 
 import pytest
 
 from coverbook.catalog import jobs_of
+from coverbook.cli import main
 from tests.compare import assert_same, plan_of, stated
 from tests.llm.corpora import odd_rows, prose, write_corpus
 
@@ -39,6 +41,13 @@ def test_job_matches_its_statement(spark, request, tables, name):
     assert_same(result.select(expected.column_names).toArrow().sort_by(order), expected.sort_by(order))
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if "input_dir" in signature(job).parameters])
 def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
     assert JOBS[name](spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_a_ledger_written_by_one_command_is_read_by_the_next(spark, odd_tables, tmp_path, capsys):
+    ledger = ["--ledger-dir", str(tmp_path / "ledger")]
+    assert main(["document_quality", "--input-dir", odd_tables, *ledger], JOBS) == 0
+    assert main(["quality_ablations", *ledger], JOBS) == 0
+    assert "documents_regained" in capsys.readouterr().out
