@@ -40,6 +40,6 @@ def constant(value: object, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
-def chance(seed: int, key: Column) -> Column:
+def chance(seed: Column | int, key: Column) -> Column:
     """A number spread evenly from 0 to just under 1 that depends only on the seed and the key."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(2**53)

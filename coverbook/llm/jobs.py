@@ -82,9 +82,9 @@ def source_mix(
 ) -> DataFrame:
     """Mix the sources to their target weights, and tell how many words the mix takes from each document."""
     documents = read_table(spark, input_dir, "documents")
-    rates = mixing.source_rates(documents, mixing.cycled_weights(documents, weights), budget, most_repeats)
+    rates = mixing.source_rates(documents, mixing.cycled_weights(documents, weights), budget, most_repeats, seed)
     taken = F.col("size") * F.col("copies")
-    drawn = mixing.draw_copies(documents, rates, seed)
+    drawn = mixing.draw_copies(documents, rates)
     return drawn.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
 
 

@@ -2,7 +2,8 @@
 
 Sizes are counted in words. Each source gets a rate, its target over its size, and each of its documents is emitted
 floor(rate) times, plus once more with the probability of the remaining fraction. The draw is a hash of the document, so
-a rerun or a retried task makes the same choice.
+a rerun or a retried task makes the same choice. Chance can leave a small source, or one with a few huge documents, far
+from its target, so each source takes the one of several seeds that brings it nearest.
 
 Null is a source like any other. A null or empty text has size 0 and is repeated like its neighbours. A source without
 words or without a positive weight has rate 0. Repeated rows count each time and draw alike. An empty table stays empty.
@@ -10,17 +11,18 @@ words or without a positive weight has rate 0. Repeated rows count each time and
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.llm.expressions import chance, word_count
 from coverbook.llm.tables import document_key, set_aside, stored
-from coverbook.operators.joins import broadcast_if_small, lookup
+from coverbook.operators.joins import fits_broadcast, lookup, lookup_around_hot_keys
 from coverbook.operators.running import total_so_far, with_running
 
 WEIGHTS = (5.0, 2.0, 1.0)
 BUDGET = 1.5
 MOST_REPEATS = 2.0
+SEED_TRIALS = 32
 
 
 def cycled_weights(documents: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame:
@@ -33,39 +35,60 @@ def cycled_weights(documents: DataFrame, weights: Sequence[float] = WEIGHTS) ->
 
 
 def source_rates(
-    documents: DataFrame, weights: DataFrame, budget: float = BUDGET, most_repeats: float = MOST_REPEATS
+    documents: DataFrame,
+    weights: DataFrame,
+    budget: float = BUDGET,
+    most_repeats: float = MOST_REPEATS,
+    seed: int = 0,
+    seed_trials: int = SEED_TRIALS,
 ) -> DataFrame:
-    """Each `source` with its `source_size`, its `target` in words and its repetition `rate`.
+    """Each `source` with its `source_size`, its `target` in words, its repetition `rate` and the `seed` of its draws.
 
     The sources share `budget` times the size of the corpus by their `weight`; several weights of one source add up. A
     target stops at `most_repeats` times the source's size, and the excess is shared among the others in the same way.
+    With a single seed trial, a document's draw depends on the rest of the corpus only through the rate.
     """
-    if budget < 0 or most_repeats <= 0:
-        raise ValueError("the budget must not be negative, and the most repeats must be positive")
-    sizes = documents.groupBy("source").agg(F.sum(word_count("text")).alias("source_size"))
+    if budget < 0 or most_repeats <= 0 or seed_trials < 1:
+        raise ValueError("the budget must not be negative, and the most repeats and the seed trials must be positive")
+    sized = stored(documents.select("source", document_key().alias("key"), word_count("text").alias("size")))
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
     sources = stored(lookup(sizes, weights, ["source"]).withColumn("weight", F.greatest("weight", F.lit(0.0))))
     share = F.col("weight") * _words_per_weight(sources, budget, most_repeats)
     target = F.least(share, F.col("source_size") * float(most_repeats))
     rate = F.least(F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0)), F.lit(float(most_repeats)))
-    return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
+    rates = sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
 
+    seeds = F.sequence(F.lit(seed * seed_trials).cast("bigint"), F.lit((seed + 1) * seed_trials - 1))
+    trials = _with_rates(sized, rates).withColumn("seed", F.explode(seeds)).groupBy(*rates.columns, "seed")
+    misses = trials.agg(F.abs(F.sum(F.col("size") * _copies(F.col("key"))) - F.col("target")).alias("miss"))
+    return stored(misses.groupBy(*rates.columns).agg(F.min(F.struct("miss", "seed"))["seed"].alias("seed")))
 
-def draw_copies(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+
+def draw_copies(documents: DataFrame, rates: DataFrame) -> DataFrame:
     """Add `size`, `source_size`, `target` and the number of `copies`, in place of any columns of those names."""
     rows, restore = set_aside(documents, "doc_id", "text", "source")
-    rated = lookup(rows, broadcast_if_small(rates.select("source", "source_size", "target", "rate")), ["source"])
-    rate = F.coalesce("rate", F.lit(0.0))
-    copies = F.floor(rate) + (chance(seed, document_key()) < rate % 1).cast("int")
-    drawn = rated.withColumns({"size": word_count("text"), "copies": copies.cast("int")})
+    drawn = _with_rates(rows, rates).withColumns({"size": word_count("text"), "copies": _copies(document_key())})
     return restore(drawn, "size", "source_size", "target", "copies")
 
 
-def mix(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
-    """The mixed corpus: each document once per drawn copy, with its own columns. No text is shuffled."""
+def mix(documents: DataFrame, rates: DataFrame) -> DataFrame:
+    """The mixed corpus: each document once per drawn copy, with its own columns."""
     rows, restore = set_aside(documents, "doc_id", "text", "source")
     copies = F.explode(F.array_repeat(F.lit(True), F.col("copies")))
-    return restore(draw_copies(rows, rates, seed).withColumn("copy", copies))
+    return restore(draw_copies(rows, rates).withColumn("copy", copies))
+
+
+def _copies(key: Column) -> Column:
+    rate = F.coalesce("rate", F.lit(0.0))
+    return (F.floor(rate) + (chance(F.col("seed"), key) < rate % 1).cast("int")).cast("int")
+
+
+def _with_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    """No rows are shuffled, unless the sources are too many to broadcast; then only those of the small sources are."""
+    if fits_broadcast(rates):
+        return lookup(rows, F.broadcast(rates), ["source"])
+    return lookup_around_hot_keys(rows, rates.withColumn("words", F.col("source_size")), ["source"], "words")
 
 
 def _words_per_weight(sources: DataFrame, budget: float, most_repeats: float) -> float:

@@ -4,6 +4,7 @@ import pytest
 
 from coverbook.llm import mixing
 from coverbook.llm.jobs import source_mix
+from coverbook.operators import joins
 from tests.compare import as_dict, bag
 from tests.llm.corpora import frame, odd_rows, spaced_words, with_clashing_columns, write_corpus
 
@@ -22,6 +23,16 @@ def test_the_excess_is_shared_again_and_each_source_comes_near_its_target(spark,
     assert {(row.source, row.copies) for row in rows} == {("a", 2), ("b", 2), ("c", 1), ("c", 2), (None, 2)}
 
 
+def test_sources_of_fifty_documents_come_near_their_targets_under_any_seed(spark, medium_tables):
+    draws = [source_mix(spark, medium_tables, seed=seed).collect() for seed in (0, 1)]
+    assert sorted(draws[0]) != sorted(draws[1])
+    for rows in draws:
+        shares = Counter()
+        for row in rows:
+            shares[row.source] += row.taken / row.target
+        assert all(0.97 < share < 1.03 for share in shares.values())
+
+
 def test_weights_go_by_code_point_with_null_last(spark):
     weights = as_dict(mixing.cycled_weights(frame(spark, odd_rows())), "source", "weight")
     assert weights == {"": 5, "B": 2, "a": 1, "é": 5, "￿": 2, "😀": 1, None: 5}
@@ -33,13 +44,15 @@ def test_a_source_without_weight_or_words_gets_nothing(spark):
     assert as_dict(mixing.source_rates(documents, weights, budget=0.25), "source", "rate") == {"a": 0.5, "b": 0, "c": 0}
 
 
-def test_the_mix_holds_the_drawn_copies_however_the_rows_are_partitioned(spark):
+def test_the_mix_holds_the_drawn_copies_however_the_rows_are_partitioned_and_joined(spark, monkeypatch):
     documents = with_clashing_columns(frame(spark, odd_rows()))
     rates = mixing.source_rates(documents, mixing.cycled_weights(documents))
     expected = Counter()
     for row in mixing.draw_copies(documents, rates).collect():
         assert row.size == len(spaced_words(row.text))
         expected[row.doc_id, row.text, "mine"] += row.copies
+    monkeypatch.setattr(joins, "MOST_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEYS", 2)
     mixed = mixing.mix(documents.repartition(5), rates)
     assert mixed.columns == documents.columns
     assert bag(mixed.select("doc_id", "text", "copies")) == expected
