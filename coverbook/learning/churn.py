@@ -13,7 +13,7 @@ from coverbook.functions.columns import named, record
 from coverbook.functions.dates import epoch_hour, utc_date
 from coverbook.learning.scores import held_out_errors
 from coverbook.learning.tariffs import Tariffs, verdict
-from coverbook.operators.joins import lookup
+from coverbook.operators.joins import broadcast_if_small, lookup
 from coverbook.sources.workspace import checkpointed
 
 EARLY_CHURN_DAYS = 180
@@ -72,7 +72,8 @@ class ChurnModel:
         """Add `churn_probability`. An unseen product or a missing time counts as average."""
         features = {"product_risk": F.coalesce("product_risk", F.lit(0.0)), **_traits()}
         log_odds = sum((weight * features[name] for name, weight in self.weights.items()), F.lit(self.intercept))
-        described = lookup(self.tariffs.with_expected_premium(contracts), self.product_risks, ["product_group"])
+        risks = broadcast_if_small(self.product_risks)
+        described = lookup(self.tariffs.with_expected_premium(contracts), risks, ["product_group"])
         # Further digits would only show the order in which tasks added their sums.
         return described.select(*contracts.columns, F.round(1 / (1 + F.exp(-log_odds)), 6).alias("churn_probability"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.money import MONEY
-from coverbook.operators.joins import lookup
+from coverbook.operators.joins import broadcast_if_small, lookup
 from coverbook.plans.staging import PROCESSED
 from coverbook.sources.workspace import checkpointed
 
@@ -40,4 +40,5 @@ def _with_real_charges(parties: DataFrame, charges: DataFrame) -> DataFrame:
     """Replace each estimate by the least charge of the partner that rounds to it."""
     amount = F.col("amount")
     found = [F.min(F.when(amount.cast("double") == F.col(name), amount)).alias(name) for name in QUANTILES]
-    return lookup(charges, parties, ["party_key"], "inner").groupBy("party_key", "charges", "max_amount").agg(*found)
+    own = lookup(charges, broadcast_if_small(parties), ["party_key"], "inner")
+    return own.groupBy("party_key", "charges", "max_amount").agg(*found)
