@@ -4,7 +4,7 @@ The corpus is stored once as blocks of encoded words. Each block is exploded int
 shuffled to the buckets of the count table, joined to it there, and whose counts are shuffled back to the block. Since a
 block sends an n-gram once however often it holds it, no n-gram is hot.
 
-A row carries all the n-grams that one block has for one bucket, at about seven bytes each. An n-gram is known by a
+A row carries all the n-grams that one block has for one bucket, at under six bytes each. An n-gram is known by a
 64-bit hash, of which the bucket and the next 48 bits are compared; about one in a hundred million meets another.
 """
 
@@ -33,9 +33,10 @@ from coverbook.llm.tables import WIDE_ROWS, stored
 BLOCK_BYTES = 12 * 2**20
 BUCKET_NGRAMS = 2**21
 
-_KEY_BYTES = 6
+_BUCKETS_PER_TASK = 4
 _BLOCKS = "n_words bigint, doc_ids array<bigint>, lengths binary, vocabulary binary, words binary"
-_PARCELS = "bucket bigint, block bigint, keys binary, counts binary"
+_PARCELS = "bucket int, block bigint, heads binary, tails binary, counts binary"
+_ANSWERS = "bucket int, block bigint, counts binary"
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ class Block:
         return cls(row["doc_ids"][0].values, from_varints(row["lengths"]), vocabulary[from_varints(row["words"])])
 
     def ngrams(self, longest: int) -> Iterator[np.ndarray]:
-        """For n from 1, the key of the n words that end at each word. It has no meaning before a document's nth word."""
+        """For n from 1, the key of the n words that end at each word. It means nothing before a text's nth word."""
         keys = self.hashes
         yield keys
         for _ in range(longest - 1):
@@ -72,6 +73,7 @@ class EncodedCorpus:
     """The stored blocks of a corpus. As a table they stay the same when a lost task is run again."""
 
     blocks: DataFrame
+    n_blocks: int
     n_words: int
 
     def count_table(self, tally: Tally) -> DataFrame:
@@ -121,9 +123,11 @@ class EncodedCorpus:
         parcels = self.blocks.mapInArrow(exploded, _PARCELS)
         if table is not None:
             parcels = parcels.union(table.select("ngram", "count").mapInArrow(packed, _PARCELS))
-        joined = parcels.groupBy("bucket").applyInArrow(_join_bucket, "bucket bigint, block bigint, counts binary")
-        answers = stored(joined, options=WIDE_ROWS)
-        return self.blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finished, schema)
+        # Task counts follow the corpus, so that a task's share is the same at any size.
+        buckets = parcels.repartition(max(2**bits // _BUCKETS_PER_TASK, 1), "bucket").groupBy("bucket")
+        answers = stored(buckets.applyInArrow(_join_bucket, _ANSWERS), options=WIDE_ROWS)
+        blocks, answers = (side.repartition(self.n_blocks or 1, "block") for side in (self.blocks, answers))
+        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finished, schema)
 
 
 def encode(documents: DataFrame) -> EncodedCorpus:
@@ -145,7 +149,7 @@ def encode(documents: DataFrame) -> EncodedCorpus:
 
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(encoded, _BLOCKS)
     blocks = stored(rows.withColumn("block", F.monotonically_increasing_id()), options=WIDE_ROWS)
-    return EncodedCorpus(blocks, blocks.agg(F.sum("n_words")).first()[0] or 0)
+    return EncodedCorpus(blocks, *blocks.agg(F.count("*"), F.coalesce(F.sum("n_words"), F.lit(0))).first())
 
 
 def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,28 +157,35 @@ def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _parcels(block: int | None, keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.RecordBatch:
-    """One row per bucket, in the order of the keys. The first `bits` of a key are its bucket."""
+    """One row per bucket, in the order of the keys.
+
+    The first `bits` of a key are its bucket. Its head, the next 16 bits, rises slowly within a row and is sent as the
+    step from the head before. Its tail is the 32 bits after that.
+    """
     order = np.argsort(keys)
     keys = keys[order]
     buckets, sizes = np.unique(keys >> 1 >> (63 - bits), return_counts=True)
-    rests = (keys << bits).astype(">u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
+    cuts, heads = bounds(sizes), (keys << bits >> 48).astype(np.int64)
+    steps = np.diff(heads, prepend=0)
+    steps[cuts[:-1]] = heads[cuts[:-1]]
     return pa.record_batch(
         {
-            "bucket": buckets.astype(np.int64),
+            "bucket": buckets.astype(np.int32),
             "block": pa.repeat(pa.scalar(block, pa.int64()), len(buckets)),
-            "keys": to_binary(rests, bounds(sizes) * _KEY_BYTES),
-            "counts": to_varints(counts[order], bounds(sizes)),
+            "heads": to_varints(steps, cuts),
+            "tails": to_binary((keys << bits >> 16).astype("<u4"), cuts * 4),
+            "counts": to_varints(counts[order], cuts),
         }
     )
 
 
 def _join_bucket(parcels: pa.Table) -> pa.Table:
     """Sum one partition of the count table, and give every block the counts of the n-grams that it sent."""
-    sizes = np.asarray(pc.binary_length(parcels["keys"])) // _KEY_BYTES
-    keys = np.zeros((sizes.sum(), 8), np.uint8)
-    keys[:, :_KEY_BYTES] = from_binary(parcels["keys"]).reshape(-1, _KEY_BYTES)
-    distinct, numbers = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
+    sizes = np.asarray(pc.binary_length(parcels["tails"])) // 4
+    cuts, climbed = bounds(sizes), bounds(from_varints(parcels["heads"]))
+    heads = climbed[1:] - np.repeat(climbed[cuts[:-1]], sizes)
+    distinct, numbers = np.unique(heads << 32 | from_binary(parcels["tails"]).view("<u4"), return_inverse=True)
     totals = np.zeros(len(distinct), np.int64)
     np.add.at(totals, numbers, from_varints(parcels["counts"]))
-    answers = parcels.select(["bucket", "block"]).append_column("counts", to_varints(totals[numbers], bounds(sizes)))
+    answers = parcels.select(["bucket", "block"]).append_column("counts", to_varints(totals[numbers], cuts))
     return answers.filter(pc.is_valid(answers["block"]))
