@@ -4,12 +4,22 @@ Amounts keep the narrow decimal type of their source while they are shuffled and
 `published`, when a result leaves a job.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(38, 9)
 
+# Spark and Parquet hold a decimal of up to 18 digits in a long, which is much cheaper to write and to read.
+_COMPACT_MONEY = DecimalType(18, MONEY.scale)
+
+
+def money_type(largest: Decimal) -> DecimalType:
+    """The type in which a very large table stores amounts of up to `largest`. The values are the same in either."""
+    return _COMPACT_MONEY if largest < 10 ** (_COMPACT_MONEY.precision - _COMPACT_MONEY.scale) else MONEY
+
 
 def published(rows: DataFrame) -> DataFrame:
     """Give every decimal column the type that stored tables and results use."""

@@ -63,7 +63,7 @@ def fact_customers_daily(
     store = TableStore(spark, output_dir)
     fact = customer_fact(store.replace(tables.EXPORTED_CONTRACTS, read_contracts(spark, input_dir, today)), today)
     stored = store.replace(tables.FACT_CUSTOMERS_DAILY, fact, {"today": today.isoformat()})
-    return stored.drop("year_month", LOAD_TIME)
+    return published(stored.drop("year_month", LOAD_TIME))
 
 
 def mart_monthly_premiums(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coverbook.functions.money import MONEY
 from coverbook.session import UNSORTED_WRITES, configured
 from coverbook.sources.files import Files
 from coverbook.sources.workspace import new_run_folder
@@ -131,8 +132,9 @@ class TableStore:
         with tuned_for_layouts(rows.sparkSession) if table.laid_out else nullcontext():
             rows.write.parquet(f"{self.root}/{folder}", partitionBy=table.partition_by)
         written = [f"{write}/{name}" for name in self._files.names(folder)] if table.partition_by else [write]
-        kept = filterfalse(replaces, previous.get("folders", []))
-        return self._scan(table, self._publish(table, previous, rows.schema, [*kept, *written], notes or {}), written)
+        kept = list(filterfalse(replaces, previous.get("folders", [])))
+        schema = _wide_enough(rows.schema, StructType.fromJson(previous["schema"])) if kept else rows.schema
+        return self._scan(table, self._publish(table, previous, schema, [*kept, *written], notes or {}), written)
 
     def _publish(self, table: Table, previous: dict, schema: StructType, folders: list[str], notes: Notes) -> dict:
         number, counted = previous.get("number", 0) + 1, previous.get("folders_written", {})
@@ -167,6 +169,12 @@ class TableStore:
         return reader.parquet(*(f"{data}/{path}" for path in paths)).select(*schema.names)
 
 
+def _wide_enough(new: StructType, old: StructType) -> StructType:
+    """The new schema with each decimal as wide as in either. Spark widens those of a narrower file as it reads."""
+    wider = {field.name: field for field in old if field.dataType == MONEY}
+    return StructType([wider.get(field.name, field) for field in new])
+
+
 def _manifest_file(table: Table, number: int) -> str:
     return f"{table.name}/_manifests/{number:010d}.json"
 
