@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from coverbook.llm.arrays import bounds, owners, positions, run_totals, scrambled
 from coverbook.llm.ngrams import Block, CountsOf, encode
 from coverbook.llm.tables import WIDE_ROWS, set_aside, stored
+from coverbook.llm.tasks import group_task
 from coverbook.llm.tiles import overlap_counts, spanning_links
 from coverbook.operators.components import connected_components
 from coverbook.operators.joins import broadcast_if_small, lookup
@@ -130,7 +131,7 @@ class JaccardJoin:
         )
         seated = self._matrix.select("row", "doc_id", "size", "columns").join(seats, "row")
         threshold = self._threshold
-        return seated.groupBy("block", "batch").applyInArrow(lambda rows: tile(threshold, rows), schema)
+        return seated.groupBy("block", "batch").applyInArrow(group_task(lambda rows: tile(threshold, rows)), schema)
 
 
 def one_per_component(documents: DataFrame, components: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from coverbook.llm.arrays import (
     to_varints,
 )
 from coverbook.llm.tables import WIDE_ROWS, stored
+from coverbook.llm.tasks import Batches, batch_task, group_task
 
 BLOCK_BYTES = 12 * 2**20
 BUCKET_NGRAMS = 2**21
@@ -79,7 +80,8 @@ class EncodedCorpus:
     def count_table(self, tally: Tally) -> DataFrame:
         """One row of `ngram` and `count` for each distinct n-gram of the corpus."""
 
-        def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @batch_task
+        def exploded(batches: Batches) -> Batches:
             for row in _single_rows(batches):
                 keys, counts = tally(Block.decode(row))
                 yield pa.record_batch({"ngram": keys.view(np.int64), "count": counts})
@@ -103,15 +105,18 @@ class EncodedCorpus:
         bits = (most_ngrams // BUCKET_NGRAMS).bit_length()
         counts_itself = table is None
 
-        def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @batch_task
+        def exploded(batches: Batches) -> Batches:
             for row in _single_rows(batches):
                 keys, counts = tally(Block.decode(row))
                 yield _parcels(row["block"][0].as_py(), keys, counts * counts_itself, bits)
 
-        def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @batch_task
+        def packed(batches: Batches) -> Batches:
             for batch in batches:
                 yield _parcels(None, np.asarray(batch["ngram"]).view(np.uint64), np.asarray(batch["count"]), bits)
 
+        @group_task
         def finished(row: pa.Table, answers: pa.Table) -> pa.Table:
             def counts_of(keys: np.ndarray) -> np.ndarray:
                 counts = np.empty(len(keys), np.int64)
@@ -133,7 +138,8 @@ class EncodedCorpus:
 def encode(documents: DataFrame) -> EncodedCorpus:
     """Store the words of `doc_id` and `text`: the runs between ASCII white space, with A to Z in lower case."""
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @batch_task
+    def encoded(batches: Batches) -> Batches:
         for batch in by_text_bytes(batches, BLOCK_BYTES):
             words = split_words(pc.ascii_lower(batch["text"]))
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, np.asarray(words.distinct.cast(pa.binary()))), "<u8")
@@ -152,7 +158,7 @@ def encode(documents: DataFrame) -> EncodedCorpus:
     return EncodedCorpus(blocks, *blocks.agg(F.count("*"), F.coalesce(F.sum("n_words"), F.lit(0))).first())
 
 
-def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _single_rows(batches: Batches) -> Batches:
     return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 
@@ -179,6 +185,7 @@ def _parcels(block: int | None, keys: np.ndarray, counts: np.ndarray, bits: int)
     )
 
 
+@group_task
 def _join_bucket(parcels: pa.Table) -> pa.Table:
     """Sum one partition of the count table, and give every block the counts of the n-grams that it sent."""
     sizes = np.asarray(pc.binary_length(parcels["tails"])) // 4

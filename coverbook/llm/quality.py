@@ -9,7 +9,6 @@ Other input columns are ignored, and an empty table stays empty.
 """
 
 import operator
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from coverbook.llm.arrays import Pieces, by_text_bytes, owners, pair_numbers, run_totals, split_lines, split_words
 from coverbook.llm.tables import stored
+from coverbook.llm.tasks import Batches, batch_task
 
 MEASUREMENTS = (
     "n_words",
@@ -127,7 +127,8 @@ def ablations(ledger: DataFrame, policy: Policy = POLICIES[LATEST_POLICY]) -> Da
     )
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@batch_task
+def _measure(batches: Batches) -> Batches:
     for batch in by_text_bytes(batches, _BATCH_BYTES):
         figures = _word_figures(split_words(batch["text"])) | _line_figures(split_lines(batch["text"]))
         yield pa.record_batch({"doc_id": batch["doc_id"], **{name: figures[name] for name in MEASUREMENTS}})

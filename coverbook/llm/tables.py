@@ -24,8 +24,12 @@ WIDE_ROWS = {
     "parquet.enable.dictionary": "false",
 }
 
-# Shuffle files otherwise stay on the executors' disks until the session happens to collect its garbage.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    # Shuffle files otherwise stay on the executors' disks until the session happens to collect its garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches for Python lie outside the heap on both sides, and tasks regroup them anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -39,7 +43,7 @@ def stored(rows: DataFrame, folder: str | None = None, options: Mapping[str, str
     """
     spark = rows.sparkSession
     folder = folder or new_run_folder(spark)
-    with configured(spark, _RELEASE_SHUFFLES):
+    with configured(spark, _WHILE_STORING):
         rows.write.options(compression="zstd", **(options or {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

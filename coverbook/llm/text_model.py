@@ -1,6 +1,5 @@
 """A naive Bayes model of languages over the byte trigrams of words."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +11,8 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from coverbook.llm.arrays import bounds, by_text_bytes, from_binary, owners, run_totals, scrambled, split_words
 from coverbook.llm.expressions import chance, constant
-from coverbook.llm.tables import document_key
+from coverbook.llm.tables import document_key, stored
+from coverbook.llm.tasks import Batches, batch_task
 
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 5000
@@ -22,7 +22,7 @@ MOST_LANGUAGES = 500
 _FEATURES = 2**17
 
 _SMOOTHING = 0.01
-_BATCH_BYTES = 8 * 2**20
+_BATCH_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,8 @@ class TextModel:
         """Replace `text` by its `n_trigrams` and its `likelihoods`: one natural logarithm per language."""
         model = records.sparkSession.sparkContext.broadcast(self.log_probabilities)
 
-        def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @batch_task
+        def scored(batches: Batches) -> Batches:
             for batch in by_text_bytes(batches, _BATCH_BYTES):
                 words = split_words(batch["text"])
                 features, counts = _trigrams(words.distinct)
@@ -70,13 +71,14 @@ def fit_text_model(documents: DataFrame, sample_per_language: int = SAMPLE_PER_L
     shares = constant({language: sample_per_language / size for language, size in sizes.items()}, "map<string, double>")
     sample = labelled.where(chance(0, document_key()) < shares[F.col("lang")])
     tallies = sample.mapInArrow(_count_trigrams, "lang string, feature bigint, count bigint")
-    totals = tallies.groupBy("lang", "feature").agg(F.sum("count").alias("count")).toArrow()
+    totals = stored(tallies.groupBy("lang", "feature").agg(F.sum("count").alias("count"))).toArrow()
     counts = np.full((len(languages), _FEATURES), _SMOOTHING, np.float32)
     counts[np.asarray(pc.index_in(totals["lang"], pa.array(languages))), totals["feature"]] += totals["count"]
     return TextModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)))
 
 
-def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@batch_task
+def _count_trigrams(batches: Batches) -> Batches:
     for batch in by_text_bytes(batches, _BATCH_BYTES):
         for language in batch["lang"].unique():
             words = split_words(batch["text"].filter(pc.equal(batch["lang"], language)))

@@ -9,7 +9,6 @@ terminated. Bytes too few for a last token are ignored, and an empty file or fol
 """
 
 import re
-from collections.abc import Iterator
 from urllib.parse import quote
 
 import numpy as np
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverbook.llm.tables import WIDE_ROWS, stored
+from coverbook.llm.tasks import Batches, batch_task
 from coverbook.operators.running import before_row
 
 BLOCK_TOKENS = 2**23
@@ -40,7 +40,8 @@ def count_tokens(
         raise ValueError(f"the separator must fit {dtype}, and a block needs a token")
     width = np.dtype(dtype).itemsize
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @batch_task
+    def scan(batches: Batches) -> Batches:
         for block in (block for batch in batches for block in batch.to_pylist()):
             start, stop = block["start"], min(block["start"] + block_tokens, block["file_tokens"])
             data = _read_range(block["file"], start * width, (stop - start) * width)
