@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -32,6 +34,16 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Make a new folder, give its full path, and delete it at the end of the block."""
+        name = f"scratch-{uuid4().hex}"
+        self.make_folder(name)
+        try:
+            yield f"{self._root}/{name}"
+        finally:
+            self._system.delete(self._path(name), True)
+
     def read_text(self, file: str) -> str:
         stream = self._system.open(self._path(file))
         try:

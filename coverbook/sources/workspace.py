@@ -3,14 +3,20 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverbook.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _FIRST_USE = Lock()
+_SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +38,18 @@ def _own_folder(master: str) -> str:
 
 
 def new_run_folder(spark: SparkSession) -> str:
-    return f"{shared_folder(spark).rstrip('/')}/coverbook-{uuid4().hex}"
+    return f"{_SCRATCH.get() or shared_folder(spark).rstrip('/')}/coverbook-{uuid4().hex}"
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Run folders that are made within the block go into one new folder, which is deleted at its end."""
+    with Files(spark, shared_folder(spark).rstrip("/")).temporary_folder() as folder:
+        outer = _SCRATCH.set(folder)
+        try:
+            yield
+        finally:
+            _SCRATCH.reset(outer)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -77,6 +77,15 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert list(Path(folder).glob("*/rdd-*"))
 
 
+def test_a_scratch_block_deletes_only_what_was_made_inside_it(spark):
+    before = workspace.written(spark.range(1))
+    with workspace.scratch(spark):
+        inside = workspace.written(before)
+    after = workspace.written(before)
+    kept = [Path(rows.inputFiles()[0].removeprefix("file://")).exists() for rows in (before, inside, after)]
+    assert kept == [True, False, True]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
