@@ -10,7 +10,7 @@ from coverbook.functions.dates import local_date, month_label, month_start
 from coverbook.functions.money import published
 from coverbook.functions.text import surrogate_key
 from coverbook.plans.dimensions import date_key
-from coverbook.plans.staging import PROCESSED, REFUNDED, is_sign_error
+from coverbook.plans.staging import PROCESSED, REFUNDED, is_sign_error, with_local_dates
 from coverbook.settings import REPORTING_DAY, UTC
 
 # The stored fact also keeps its month, and what a later version of a transaction has to be compared with.
@@ -71,3 +71,8 @@ def stored_transaction_fact(transactions: DataFrame, today: date, zone: str) ->
     fact = transaction_fact(premium_rules(transactions, zone, ["premium_amount"]), today, _VERSION_COLUMNS)
     dated = fact.withColumn("month_start", month_start("transaction_date"))
     return published(dated.sortWithinPartitions("month_start", "transaction_id"))
+
+
+def staged_part(fact: DataFrame) -> DataFrame:
+    """The staged transactions that a stored fact was made from, all of whose columns it keeps."""
+    return with_local_dates(fact.withColumnsRenamed({"party_key": "charged_party", "status_key": "status"}))

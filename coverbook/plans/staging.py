@@ -56,7 +56,11 @@ def latest_versions(feed: DataFrame, **summaries: Column) -> DataFrame:
 
 def staged_transactions(feed: DataFrame) -> DataFrame:
     """One row per transaction, with its date in UTC and in Berlin."""
-    return latest_versions(feed).select(
+    return with_local_dates(latest_versions(feed).withColumn("status", mapped_status()))
+
+
+def with_local_dates(transactions: DataFrame) -> DataFrame:
+    return transactions.select(
         "transaction_id",
         "created_at",
         utc_date("created_at").alias("created_date_utc"),
@@ -65,7 +69,7 @@ def staged_transactions(feed: DataFrame) -> DataFrame:
         "premium_amount",
         "premium_currency",
         "raw_status",
-        mapped_status().alias("status"),
+        "status",
     )
 
 

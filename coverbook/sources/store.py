@@ -52,6 +52,20 @@ class Table:
     stamped: bool = False
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Written `rows` that no manifest lists yet, with the manifest that they are to follow."""
+
+    table: Table
+    rows: DataFrame
+    folders: list[str]
+    previous: dict
+
+
+def _all(folder: str) -> bool:
+    return True
+
+
 class TableStore:
     """The tables below `root`, or below a new folder in the shared workspace."""
 
@@ -81,7 +95,7 @@ class TableStore:
 
     def replace(self, table: Table, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Make `rows` the whole table. Like every write, this returns the written rows as stored."""
-        return self._write(table, rows, notes, replaces=lambda folder: True)
+        return self._write(table, rows, notes, replaces=_all)
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, partitions: Collection, notes: Notes | None = None
@@ -124,25 +138,33 @@ class TableStore:
         data = f"{table.name}/_data"
         return [f"{self.root}/{data}/{write}" for write in self._files.names(data) if write not in used]
 
-    def _write(self, table: Table, rows: DataFrame, notes: Notes | None, replaces: Callable[[str], bool]) -> DataFrame:
-        previous = self._manifest(table)
-        rows = _as_stored(table, rows)
-        write = f"write={uuid4()}"
-        folder = f"{table.name}/_data/{write}"
+    def draft(self, table: Table, rows: DataFrame) -> Draft:
+        """Write rows that replace the table only once they are `accepted`, so that they can be checked first."""
+        rows, write = _as_stored(table, rows), f"write={uuid4()}"
+        previous, folder = self._manifest(table), f"{table.name}/_data/{write}"
         with tuned_for_layouts(rows.sparkSession) if table.laid_out else nullcontext():
             rows.write.parquet(f"{self.root}/{folder}", partitionBy=table.partition_by)
-        written = [f"{write}/{name}" for name in self._files.names(folder)] if table.partition_by else [write]
-        kept = list(filterfalse(replaces, previous.get("folders", [])))
-        schema = _wide_enough(rows.schema, StructType.fromJson(previous["schema"])) if kept else rows.schema
-        return self._scan(table, self._publish(table, previous, schema, [*kept, *written], notes or {}), written)
+        folders = [f"{write}/{name}" for name in self._files.names(folder)] if table.partition_by else [write]
+        listed = {"schema": rows.schema.jsonValue(), "folders_written": {write: len(folders)}}
+        return Draft(table, self._scan(table, listed, folders), folders, previous)
+
+    def accepted(self, draft: Draft, notes: Notes | None, replaces: Callable[[str], bool] = _all) -> DataFrame:
+        """Let a draft take effect, in place of the folders that it `replaces`: by default all."""
+        previous, schema = draft.previous, draft.rows.schema
+        if kept := list(filterfalse(replaces, previous.get("folders", []))):
+            schema = _wide_enough(schema, StructType.fromJson(previous["schema"]))
+        self._publish(draft.table, previous, schema, [*kept, *draft.folders], notes or {})
+        return draft.rows
+
+    def _write(self, table: Table, rows: DataFrame, notes: Notes | None, replaces: Callable[[str], bool]) -> DataFrame:
+        return self.accepted(self.draft(table, rows), notes, replaces)
 
-    def _publish(self, table: Table, previous: dict, schema: StructType, folders: list[str], notes: Notes) -> dict:
+    def _publish(self, table: Table, previous: dict, schema: StructType, folders: list[str], notes: Notes) -> None:
         number, counted = previous.get("number", 0) + 1, previous.get("folders_written", {})
         earlier, writes = set(map(_write_of, previous.get("folders", []))), Counter(map(_write_of, folders))
         sizes = {write: counted.get(write) if write in earlier else count for write, count in writes.items()}
         manifest = {"number": number, "schema": schema.jsonValue(), "folders": folders, "folders_written": sizes}
         self._files.create_text(_manifest_file(table, number), json.dumps({**manifest, "notes": dict(notes)}))
-        return manifest
 
     def _manifest(self, table: Table) -> dict:
         """The latest manifest. They are numbered without gaps, so bisection finds it without listing them."""

@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 
 from coverbook.plans import tables
+from coverbook.plans.staging import cleaned_feed
 from coverbook.sources.store import LOAD_TIME
 from coverbook.warehouse import jobs
-from coverbook.warehouse.build import CHECK_RESULTS
-from coverbook.warehouse.nodes import NODES, nodes_for
+from coverbook.warehouse.build import CHECK_RESULTS, build_warehouse
+from coverbook.warehouse.nodes import NODES, Scope, nodes_for
 from coverbook.warehouse.run import ChecksFailed
 from tests.compare import as_dict, rows_of
 from tests.tables import charge, contract
@@ -88,3 +89,10 @@ def test_the_finance_build_cuts_months_in_the_reporting_zone(spark, raw_tables):
     raw = raw_tables(premium_transactions=[charge(1, "2025-06-30T22:30")], accounting_closing=[("acme", "2025-07", 10)])
     cells = jobs.finance_reconciliation_build(spark, raw, zone="Europe/Berlin")
     assert rows_of(cells.select("month", "match_status")) == [("2025-07", "Match")]
+
+
+def test_a_strict_build_does_not_publish_a_fact_whose_staging_fails(spark, raw_tables, store, monkeypatch):
+    monkeypatch.setattr("coverbook.plans.staging.latest_versions", cleaned_feed)
+    scope = Scope(spark, raw_tables(premium_transactions=SOUND["premium_transactions"] * 2))
+    assert build_warehouse(scope, store, targets=["fact_transactions"], strict=True).has_errors
+    assert not store.exists(tables.FACT_TRANSACTIONS)
