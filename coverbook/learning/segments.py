@@ -20,8 +20,9 @@ def with_segments(customers: DataFrame, segments: int, seed: int) -> DataFrame:
     features = _standardised(customers)
     distinct = customers.groupBy(*TRAITS).agg(F.count("*").alias("customers"))
     points = checkpointed(distinct.select(array_to_vector(F.array(*features)).alias("features"), "customers"))
-    if points.isEmpty():
-        return customers.withColumn("segment", F.lit(None).cast("bigint"))
+    if points.count() < 2:
+        # All customers are exactly alike, and Spark's k-means cannot start from a single point.
+        return customers.withColumn("segment", F.lit(0).cast("bigint"))
 
     # Spark's own seeding ignores weights and so favours lone outliers; a random start is tried beside it.
     k_means = KMeans(k=segments, weightCol="customers", seed=seed, maxIter=100, tol=0.01)
