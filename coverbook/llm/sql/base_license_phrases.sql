@@ -3,7 +3,8 @@ WITH phrases (words, label) AS (
         (['apache', 'license', 'version', '2'], 'apache-2'),
         (['cc', 'by', 'nc'], 'cc-by-nc')
 ), places AS (
-    SELECT row_id, label, unnest(list_filter(range(len(bare_words)), lambda i: bare_words[i + 1:i + len(words)] = words)) AS start
+    SELECT row_id, label,
+        unnest(list_filter(range(len(bare_words)), lambda i: bare_words[i + 1:i + len(words)] = words)) AS start
     FROM lower_case_documents JOIN phrases ON list_contains(bare_words, words[1])
 )
 SELECT doc_id,

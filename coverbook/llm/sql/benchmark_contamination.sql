@@ -10,7 +10,8 @@ WITH items AS (
 ), words AS (
     SELECT row_id, unnest(bare_words) AS word, generate_subscripts(bare_words, 1) AS start FROM lower_case_documents
 ), ahead AS (
-    SELECT row_id, start, list(word) OVER (PARTITION BY row_id ORDER BY start ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS ten
+    SELECT row_id, start,
+        list(word) OVER (PARTITION BY row_id ORDER BY start ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS ten
     FROM words
 ), phrases AS (
     SELECT row_id, start, width, array_to_string(ten[:width], ' ') AS phrase

@@ -1,7 +1,12 @@
-WITH RECURSIVE shingles AS (
-    SELECT DISTINCT row_id, array_to_string(spaced_words[start:start + 4], ' ') AS shingle
-    FROM lower_case_documents, unnest(generate_series(1, greatest(len(spaced_words) - 4, 1))) AS starts (start)
-    WHERE len(spaced_words) > 0
+WITH RECURSIVE words AS (
+    SELECT row_id, len(spaced_words) AS n_words, unnest(spaced_words) AS word,
+        generate_subscripts(spaced_words, 1) AS place
+    FROM lower_case_documents
+), shingles AS (
+    SELECT DISTINCT row_id,
+        string_agg(word, ' ') OVER (PARTITION BY row_id ORDER BY place ROWS 4 PRECEDING) AS shingle
+    FROM words
+    QUALIFY place >= least(n_words, 5)
 ), sizes AS (
     SELECT row_id, doc_id, count(shingle) AS n_shingles
     FROM lower_case_documents LEFT JOIN shingles USING (row_id)

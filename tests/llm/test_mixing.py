@@ -13,7 +13,7 @@ def test_the_excess_is_shared_again_and_each_source_comes_near_its_target(spark,
     sources = ["a"] * 500 + ["b"] * 2000 + ["c"] * 7000 + [None] * 500
     documents = [(number, "two words", "en", source) for number, source in enumerate(sources)]
     rows = source_mix(spark, write_corpus(tmp_path, documents)).collect()
-    # 30,000 words by 5:2:1:5 overfill "a" and null at once, and "b" in the second round.
+    # 30,000 words by 5:2:1:5 overfill "a" and null at once, and their excess overfills "b".
     targets = {"a": 2000, "b": 8000, "c": 18_000, None: 2000}
     assert {row.source: row.target for row in rows} == pytest.approx(targets)
     taken = Counter()
