@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from coverbook.llm.arrays import bounds, owners, positions, run_totals, scrambled
 from coverbook.llm.ngrams import Block, CountsOf, encode
-from coverbook.llm.tables import WIDE_ROWS, set_aside, stored
+from coverbook.llm.tables import WIDE_ROWS, outcome, set_aside, stored
 from coverbook.llm.tasks import group_task
 from coverbook.llm.tiles import overlap_counts, spanning_links
 from coverbook.operators.components import connected_components
@@ -55,8 +55,12 @@ class JaccardJoin:
             raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
         self._threshold = Fraction(threshold).limit_denominator(10**6)
         describe = partial(_describe_sets, shingle_words, self._threshold)
-        sets = encode(documents).join_counts(partial(_tally, shingle_words), 1, describe, _SETS)
-        self._sets = stored(sets.withColumn("row", F.monotonically_increasing_id()), options=WIDE_ROWS)
+
+        def numbered_sets() -> DataFrame:
+            sets = encode(documents).join_counts(partial(_tally, shingle_words), 1, describe, _SETS)
+            return sets.withColumn("row", F.monotonically_increasing_id())
+
+        self._sets = outcome(documents.sparkSession, numbered_sets, WIDE_ROWS)
         self._classes = stored(_distinct_sets(self._sets))
         contents = self._sets.where(F.col("n_entries") > 0).select("row", "n_probing", "n_indexed", "columns")
         self._matrix = stored(contents.join(_in_blocks(self._classes), "row"), options=WIDE_ROWS)

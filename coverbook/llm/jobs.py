@@ -9,7 +9,7 @@ from coverbook.llm import backoff, chat, decontamination, jaccard, language, mix
 from coverbook.llm.expressions import listed, or_empty
 from coverbook.llm.license_signatures import BASE_SIGNATURES
 from coverbook.llm.licenses import scan_licenses
-from coverbook.llm.tables import read_table, stored
+from coverbook.llm.tables import outcome, read_table, stored
 from coverbook.llm.text_model import SAMPLE_PER_LANGUAGE, fit_text_model
 from coverbook.llm.token_files import count_tokens
 from coverbook.operators.joins import union_all
@@ -18,7 +18,7 @@ from coverbook.sources.workspace import new_run_folder
 
 def language_model_scores(spark: SparkSession, input_dir: str, order: int = backoff.ORDER) -> DataFrame:
     """Score each document by stupid backoff over the n-gram counts of all the other documents."""
-    return backoff.score_against_rest(read_table(spark, input_dir, "documents"), order)
+    return outcome(spark, lambda: backoff.score_against_rest(read_table(spark, input_dir, "documents"), order))
 
 
 def document_shards(
@@ -92,10 +92,14 @@ def benchmark_contamination(
     spark: SparkSession, input_dir: str, window_words: int = decontamination.WINDOW_WORDS
 ) -> DataFrame:
     """Count each document's words that lie in a passage of the benchmark, and identify the items they come from."""
-    documents = read_table(spark, input_dir, "documents")
-    index = decontamination.build_index(documents)
-    matches = stored(decontamination.find_matches(index, read_table(spark, input_dir, "benchmark"), window_words))
-    return decontamination.contamination(documents, index, matches).select(
+    documents, benchmark = (read_table(spark, input_dir, name) for name in ("documents", "benchmark"))
+
+    def search() -> DataFrame:
+        index = decontamination.build_index(documents)
+        matches = stored(decontamination.find_matches(index, benchmark, window_words))
+        return decontamination.contamination(documents, index, matches)
+
+    return outcome(spark, search).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -144,7 +148,8 @@ def near_duplicates(
     shingle_words: int = jaccard.SHINGLE_WORDS,
 ) -> DataFrame:
     """Group the documents that are linked, directly or through others, by the Jaccard similarity of their shingles."""
-    return jaccard.JaccardJoin(read_table(spark, input_dir, "documents"), threshold, shingle_words).components()
+    documents = read_table(spark, input_dir, "documents")
+    return outcome(spark, lambda: jaccard.JaccardJoin(documents, threshold, shingle_words).components())
 
 
 def token_file_counts(spark: SparkSession, token_dir: str, separator: int, dtype: str = "<u2") -> DataFrame:

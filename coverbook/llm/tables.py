@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coverbook.operators.joins import broadcast_if_small, lookup
 from coverbook.session import configured
-from coverbook.sources.workspace import new_run_folder
+from coverbook.sources.workspace import new_run_folder, scratch
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -48,6 +48,15 @@ def stored(rows: DataFrame, folder: str | None = None, options: Mapping[str, str
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def outcome(
+    spark: SparkSession, compute: Callable[[], DataFrame], options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Store the rows that `compute` gives, and delete the intermediate tables that it made on the way to them."""
+    folder = new_run_folder(spark)
+    with scratch(spark):
+        return stored(compute(), folder, options)
+
+
 def document_key() -> Column:
     """A number for a document that also tells apart rows whose `doc_id` is null or repeated with another text."""
     return F.xxhash64(F.col("doc_id").cast("bigint"), F.col("doc_id").isNull(), "text")
