@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.llm import decontamination, jaccard, language, mixing, sharding
-from coverbook.llm.tables import read_table, stored, without
+from coverbook.llm.tables import outcome, read_table, stored, without
 from coverbook.llm.text_model import fit_text_model
 from coverbook.session import build_session
 from coverbook.sources.workspace import new_run_folder
@@ -20,20 +20,21 @@ from coverbook.sources.workspace import new_run_folder
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not confidently in a language of the corpus's labels, such as null and empty ones."""
-    model = fit_text_model(read_table(spark, sf_dir, "documents"))
-    verdicts = language.identify_languages(language.document_evidence(docs), model, ["doc_id", "doc_key"])
-    return without(docs, stored(verdicts).where(~F.col("kept")))
+    model, evidence = fit_text_model(read_table(spark, sf_dir, "documents")), language.document_evidence(docs)
+    verdicts = outcome(spark, lambda: language.identify_languages(evidence, model, ["doc_id", "doc_key"]))
+    return without(docs, verdicts.where(~F.col("kept")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of exact and near copies. Rows without words or without an id are in no group."""
-    return jaccard.one_per_component(docs, jaccard.JaccardJoin(docs).components())
+    return jaccard.one_per_component(docs, outcome(spark, lambda: jaccard.JaccardJoin(docs).components()))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text holds ten consecutive words of a benchmark item, or all of a shorter item."""
-    index = decontamination.build_index(docs)
-    return without(docs, decontamination.find_matches(index, read_table(spark, sf_dir, "benchmark")))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    matches = outcome(spark, lambda: decontamination.find_matches(decontamination.build_index(docs), benchmark))
+    return without(docs, matches)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
