@@ -34,12 +34,15 @@ from coverbook.llm.tasks import group_task
 from coverbook.llm.tiles import overlap_counts, spanning_links
 from coverbook.operators.components import connected_components
 from coverbook.operators.joins import broadcast_if_small, lookup
+from coverbook.session import task_count
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 
-# A row weighs its entries plus a fixed amount, so a block holds about half a million entries or a thousand rows.
+# A row weighs its entries plus a fixed amount, so a block holds up to half a million entries or a thousand rows. Blocks
+# are made lighter, down to a limit, if there would be fewer of them than tasks.
 BLOCK_WEIGHT = 2**19
+_LIGHTEST_BLOCK = 2**16
 _ROW_WEIGHT = 2**9
 
 _FINGERPRINT = ["size", "sum", "scrambled_sum"]
@@ -62,8 +65,11 @@ class JaccardJoin:
 
         self._sets = outcome(documents.sparkSession, numbered_sets, WIDE_ROWS)
         self._classes = stored(_distinct_sets(self._sets))
+        weight = self._classes.agg(F.sum("weight")).first()[0] or 1
+        self._block_weight = min(max(weight // task_count(documents.sparkSession), _LIGHTEST_BLOCK), BLOCK_WEIGHT)
+        blocked = _in_blocks(self._classes, self._block_weight, ceil(weight / self._block_weight))
         contents = self._sets.where(F.col("n_entries") > 0).select("row", "n_probing", "n_indexed", "columns")
-        self._matrix = stored(contents.join(_in_blocks(self._classes), "row"), options=WIDE_ROWS)
+        self._matrix = stored(contents.join(blocked, "row"), options=WIDE_ROWS)
 
     def members(self) -> DataFrame:
         """Per input row: `doc_id`, `n_shingles`, and as `representative` the least id with the same set."""
@@ -122,7 +128,7 @@ class JaccardJoin:
     def _multiply(self, visits: DataFrame, tile: Callable[..., pa.Table], schema: str) -> DataFrame:
         """Multiply each `block` with the rows that visit it. A much visited block is copied to as many tiles."""
         visits = stored(visits.select("row", "weight", "block").distinct())
-        batches = visits.groupBy("block").agg(F.ceil(F.sum("weight") / BLOCK_WEIGHT).alias("batches"))
+        batches = visits.groupBy("block").agg(F.ceil(F.sum("weight") / self._block_weight).alias("batches"))
         visitors = lookup(visits, batches, ["block"]).withColumn("batch", F.pmod(F.xxhash64("row", "block"), "batches"))
         residents = lookup(self._matrix.select("row", "block"), batches, ["block"], "inner")
         residents = residents.withColumn("batch", F.explode(F.sequence(F.lit(0), F.col("batches") - 1)))
@@ -166,10 +172,9 @@ def _distinct_sets(sets: DataFrame) -> DataFrame:
     return eligible.groupBy(*_FINGERPRINT, "family", weight).agg(*least)
 
 
-def _in_blocks(classes: DataFrame) -> DataFrame:
+def _in_blocks(classes: DataFrame, block_weight: int, block_count: int) -> DataFrame:
     """Give each row a `block`. Rows of one family share it, unless they outweigh a block and are salted."""
-    block_count = ceil((classes.agg(F.sum("weight")).first()[0] or 1) / BLOCK_WEIGHT)
-    families = classes.groupBy("family").agg(F.ceil(F.sum("weight") / BLOCK_WEIGHT).alias("salts"))
+    families = classes.groupBy("family").agg(F.ceil(F.sum("weight") / block_weight).alias("salts"))
     block = F.pmod(F.xxhash64("family"), block_count) + F.pmod(F.xxhash64("sum"), "salts")
     salted = lookup(classes, families, ["family"])
     return salted.select("row", "doc_id", "size", "weight", (block % block_count).alias("block"))
