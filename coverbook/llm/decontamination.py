@@ -30,8 +30,9 @@ def build_index(documents: DataFrame, folder: str | None = None) -> DataFrame:
     Each split of the corpus becomes one segment, ordered by term. So nothing is shuffled, and the list of a frequent
     term is spread over all segments.
     """
-    words = documents.select("doc_id", document_key().alias("doc_key"), bare_words("text").alias("words"))
-    placed = words.select(*_DOCUMENT, F.posexplode("words").alias("position", "word"))
+    keyed = documents.select("doc_id", document_key().alias("doc_key"), "text")
+    # If the words were a column, Spark would split each text twice more to filter out those without any.
+    placed = keyed.select(*_DOCUMENT, F.posexplode(bare_words("text")).alias("position", "word"))
     postings = placed.select(_term(F.col("word")).alias("term"), *_DOCUMENT, "position")
     return stored(postings.sortWithinPartitions("term"), folder)
 
