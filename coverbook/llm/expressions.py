@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SPACED_WORD = r"[^\x20\x09-\x0D]+"
-_BARE_WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
+_BARE_CHARACTERS = r"a-zA-Z0-9\x{80}-\x{10FFFF}"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -21,7 +21,12 @@ def word_count(text: Column | str) -> Column:
 
 def bare_words(text: Column | str) -> Column:
     """The runs of ASCII letters, digits and non-ASCII characters: words without their punctuation."""
-    return F.regexp_extract_all(or_empty(text), F.lit(_BARE_WORD), 0)
+    return F.regexp_extract_all(or_empty(text), F.lit(f"[{_BARE_CHARACTERS}]+"), 0)
+
+
+def bare_text(text: Column) -> Column:
+    """The `bare_words` as one string, with a single space before and after each."""
+    return F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), f"[^{_BARE_CHARACTERS}]+", " ")
 
 
 def ascii_lower(word: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions.columns import record
-from coverbook.llm.expressions import ascii_lower, bare_words, constant
+from coverbook.llm.expressions import ascii_lower, bare_text, bare_words, constant
 from coverbook.llm.license_signatures import SIGNATURES, Evidence, Signature
 from coverbook.llm.tables import stored
 from coverbook.operators.costly import computed_once
@@ -62,7 +62,7 @@ def _matched(documents: DataFrame, signatures: Sequence[Signature]) -> DataFrame
     gated = split.select(
         "doc_id", "text", F.size("words").cast("bigint").alias("n_words"), F.array_distinct(opened).alias("opened")
     )
-    spaced = F.concat(F.lit(" "), ascii_lower(F.array_join(bare_words("text"), " ")), F.lit(" "))
+    spaced = bare_text(ascii_lower(F.col("text")))
     normalised = gated.withColumn("spaced", computed_once(F.when(F.size("opened") > 0, spaced)))
 
     def run(number: Column) -> Column:
