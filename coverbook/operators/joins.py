@@ -48,14 +48,18 @@ def full_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
     """A full outer join of skewed `rows` with `table`, in which a null key pairs with nothing.
 
     Spark cannot split a hot key of a full outer join, but it can for the two left joins that make one up. Neither
-    filters `table`, so both read the same shuffle and it is computed once.
+    filters `table`, so both read the same shuffle and it is computed once. The keys have the same types on both sides.
     """
     lacks_key = reduce(operator.or_, (F.col(key).isNull() for key in keys))
-    rows, table = (side.withColumn("_alone", F.when(lacks_key, number)) for number, side in enumerate((rows, table)))
-    on = [*keys, "_alone"]
-    wanted = rows.select(*on).distinct().withColumn("_paired", F.lit(True))
-    unpaired = lookup(table, wanted, on).where(F.col("_paired").isNull())
-    return union_all([lookup(rows, table, on), unpaired]).drop("_alone", "_paired")
+    # One struct as the key lets the distinct keys of `rows` be joined where their shuffle has put them.
+    rows, table = (
+        side.withColumn("_key", F.struct(*keys, F.when(lacks_key, number).alias("_alone")))
+        for number, side in enumerate((rows, table))
+    )
+    table = table.drop(*keys)
+    wanted = rows.select("_key").distinct().withColumn("_paired", F.lit(True))
+    unpaired = table.join(wanted, "_key", "left").where(F.col("_paired").isNull()).select("*", "_key.*")
+    return union_all([rows.join(table, "_key", "left"), unpaired]).drop("_key", "_alone", "_paired")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
