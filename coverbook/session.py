@@ -24,6 +24,14 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage, by default in its longest form.
+    "spark.sql.ui.explainMode": "simple",
+}
+
+# For a local master, whose one JVM this library starts itself. A cluster's JVMs are for its operators to tune.
+ONE_MACHINE = {
+    # Batch jobs need throughput rather than short pauses, and room for the code that they generate.
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 
 # With one open file per task, Spark sorts all rows by partition before it writes them, even if they are in order.
@@ -32,7 +40,8 @@ UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("coverbook").config(map={**DEFAULTS, **(settings or {})})
+    local = ONE_MACHINE if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("coverbook").config(map={**DEFAULTS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -19,11 +19,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
-        # The tables are tiny, so the time goes into fixed costs: memory pages, plan descriptions and checksum files.
+        # The tables are tiny, so the time goes into fixed costs: memory pages and checksum files.
         "spark.buffer.pageSize": "1m",
-        "spark.sql.ui.explainMode": "simple",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
