@@ -25,6 +25,11 @@ from tests.compare import assert_same, plan_of, rows_of, stated
 from tests.tables import contract
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_SKEW = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+}
 
 
 def final_plan_of(result) -> str:
@@ -54,15 +59,18 @@ def test_a_table_with_enough_splits_is_not_spread(spark):
 
 def test_a_hot_key_is_split_even_against_an_aggregate(spark):
     rows = spark.range(0, 30_000, numPartitions=6).selectExpr("if(id % 3 = 0, NULL, id % 500) AS key", "id")
-    small_skew = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    }
-    with configured(spark, NO_AUTOMATIC_BROADCAST | small_skew):
+    with configured(spark, NO_AUTOMATIC_BROADCAST | SMALL_SKEW):
         assert "skew=true" in final_plan_of(joins.lookup(rows, rows.groupBy("key").count(), ["key"]))
 
 
+def test_a_full_lookup_splits_a_hot_key_and_takes_three_shuffles(spark):
+    rows = spark.range(0, 30_000, numPartitions=6).selectExpr("if(id % 3 = 0, 7, id % 500) AS key", "id")
+    table = spark.range(0, 600, numPartitions=2).selectExpr("id AS key", "-id AS value")
+    with configured(spark, NO_AUTOMATIC_BROADCAST | SMALL_SKEW):
+        plan = final_plan_of(joins.full_lookup(rows, table, ["key"]))
+    assert "skew=true" in plan and plan.count("- Exchange") == 3
+
+
 def test_the_audit_sample_is_cut_down_before_its_shuffle(spark, small_tables):
     assert "row_number(), 5, Partial" in plan_of(audit_sample(spark, small_tables))
 
