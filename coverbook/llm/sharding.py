@@ -4,7 +4,7 @@ A record hashes into one of thousands of slots, and a small versioned map gives
 hold about the same bytes. Rebalancing edits the map and moves whole slots; records of other slots stay where they are.
 
 A record's size is the UTF-8 bytes of its `text` plus 1, so a null or empty text has size 1. Null keys are a key like
-any other. Repeated rows all stay, next to each other. An empty table gets a map with equally many slots per shard.
+any other. Repeated rows all stay, far from each other. An empty table gets a map with equally many slots per shard.
 """
 
 import heapq
@@ -12,13 +12,16 @@ import json
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import count
+from math import gcd
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverbook.llm.expressions import constant, or_empty
-from coverbook.llm.tables import document_key, set_aside
-from coverbook.operators.running import total_so_far, with_running
+from coverbook.llm.tables import document_key, set_aside, stored
+from coverbook.operators.joins import broadcast_if_small, lookup
+from coverbook.operators.running import through_row, total_so_far, with_running
 from coverbook.sources.files import Files
 
 SHARD_COUNT = 16
@@ -26,6 +29,9 @@ SLOT_COUNT = 4096
 
 _SLOTS_PER_SHARD = 64
 _UNASSIGNED = -1
+_MOST_REPEATS_TOGETHER = 100
+_STRETCH = ["shard", "_stretch"]
+_GOLDEN_SECTION = (5**0.5 - 1) / 2
 
 
 @dataclass(frozen=True)
@@ -33,7 +39,7 @@ class SlotMap:
     """One version of the map. `shards[slot]` is the shard of a slot, and `key` the column that picks the slot.
 
     Records with equal keys share a shard, unless their slot alone outweighs a fair shard. Such a slot is `scattered`:
-    its records hash on into all slots by id and text.
+    its records hash on into all slots by their `identity`.
     """
 
     version: int
@@ -42,9 +48,9 @@ class SlotMap:
     shards: list[int]
     scattered: list[int]
 
-    def slot(self) -> Column:
+    def slot(self, identity: Column) -> Column:
         home = F.pmod(F.xxhash64(F.col(self.key).cast("string")), len(self.shards))
-        return F.when(home.isin(self.scattered), F.pmod(document_key(), len(self.shards))).otherwise(home).cast("int")
+        return F.when(home.isin(self.scattered), F.pmod(identity, len(self.shards))).otherwise(home).cast("int")
 
 
 class SlotMapStore:
@@ -95,15 +101,23 @@ def assign_shards(records: DataFrame, slot_map: SlotMap) -> DataFrame:
     """Add `size`, `virtual_slot`, `shard` and `position`, in place of any columns of those names.
 
     Positions run from 0 without gaps in each shard, in a repeatable pseudo-random order. A shard is numbered in as many
-    stretches as there are slots, so neither a shard nor a large group of equal keys passes through one task.
+    stretches as there are slots, so neither a shard nor a large group of equal keys passes through one task. Repeats
+    of a row, such as those of a mix, are spread over their shard, so that a trainer does not meet them in turn.
     """
     rows, restore = set_aside(records, "doc_id", "text", slot_map.key.lower())
-    placed = rows.withColumns({"_size": _size(), "_slot": slot_map.slot(), "_order": F.xxhash64(document_key())})
-    placed = placed.withColumn("shard", constant(slot_map.shards, "array<int>")[F.col("_slot")])
-    stretch = F.pmod("_order", len(slot_map.shards))
-    counted = with_running(placed, ["shard"], stretch, ["_order", "doc_id"], _count=total_so_far(F.lit(1)))
-    added = {"size": F.col("_size"), "virtual_slot": F.col("_slot"), "position": (F.col("_count") - 1).cast("bigint")}
-    return restore(counted.withColumns(added), "size", "virtual_slot", "shard", "position")
+    placed = _in_slots(rows, slot_map).withColumns({"_size": _size(), "_order": F.xxhash64("_identity")})
+    shard = constant(slot_map.shards, "array<int>")[F.col("virtual_slot")]
+    placed = placed.withColumns({"shard": shard, "_stretch": F.pmod("_order", len(slot_map.shards))})
+
+    stretches = stored(placed.groupBy(*_STRETCH).count())
+    before = F.sum("count").over(through_row(Window.partitionBy("shard").orderBy("_stretch"))) - F.col("count")
+    offsets = broadcast_if_small(stretches.select(*_STRETCH, before.alias("_before")))
+    within = F.count("*").over(through_row(Window.partitionBy(*_STRETCH).orderBy("_order", "doc_id")))
+    ranked = placed.withColumn("_within", within - 1).join(offsets, _STRETCH, "left")
+
+    lengths = _totals(stretches, "shard", F.col("count"), slot_map.shard_count)
+    added = {"size": F.col("_size"), "position": _spread_out(F.col("_before") + F.col("_within"), lengths)}
+    return restore(ranked.withColumns(added), "size", "virtual_slot", "shard", "position")
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
@@ -116,10 +130,51 @@ def _size() -> Column:
     return F.octet_length(or_empty("text")).cast("bigint") + 1
 
 
+def _in_slots(rows: DataFrame, slot_map: SlotMap) -> DataFrame:
+    """Add each row's `_identity`, which stands for its id and text, and its `virtual_slot`."""
+    rows = rows.withColumn("_identity", document_key())
+    if slot_map.scattered:
+        rows = _with_salted_repeats(rows)
+    return rows.withColumn("virtual_slot", slot_map.slot(F.col("_identity")))
+
+
+def _with_salted_repeats(rows: DataFrame) -> DataFrame:
+    """Give each repeat of a much repeated row its own identity. They are numbered split by split, not in one task."""
+    counts = rows.groupBy("_identity").count()
+    hot = broadcast_if_small(stored(counts.where(F.col("count") > _MOST_REPEATS_TOGETHER).drop("count")))
+    if hot.isEmpty():
+        return rows
+    repeats = stored(lookup(rows, hot, ["_identity"], "left_semi").withColumn("_split", F.spark_partition_id()))
+    numbered = with_running(repeats, ["_identity"], F.col("_split"), ["doc_id"], _repeat=total_so_far(F.lit(1)))
+    salted = numbered.withColumn("_identity", F.xxhash64("_identity", "_repeat")).drop("_split", "_repeat")
+    return lookup(rows, hot, ["_identity"], "left_anti").unionByName(salted)
+
+
 def _slot_sizes(records: DataFrame, slot_map: SlotMap) -> list[int]:
-    """Bytes per slot. At most one row per slot is collected."""
-    sizes = dict(records.groupBy(slot_map.slot()).agg(F.sum(_size())).collect())
-    return [sizes.get(slot, 0) for slot in range(len(slot_map.shards))]
+    rows = _in_slots(records.select(*sorted({"doc_id", "text", slot_map.key.lower()})), slot_map)
+    return _totals(rows, "virtual_slot", _size(), len(slot_map.shards))
+
+
+def _totals(records: DataFrame, number: str, value: Column, length: int) -> list[int]:
+    """The sum of `value` for each `number` of a slot or shard. At most `length` rows are collected."""
+    sums = dict(records.groupBy(number).agg(F.sum(value)).collect())
+    return [sums.get(place, 0) for place in range(length)]
+
+
+def _spread_out(rank: Column, shard_lengths: list[int]) -> Column:
+    """Step round each shard by its golden section, which spaces any run of consecutive ranks about evenly.
+
+    A stride that has no factor in common with the shard's length reaches every position exactly once.
+    """
+
+    def stride_for(length: int) -> int:
+        return next(stride for stride in count(round(length * _GOLDEN_SECTION)) if gcd(stride, length) == 1)
+
+    length, stride = (
+        constant(numbers, "array<decimal(18, 0)>")[F.col("shard")]
+        for numbers in (shard_lengths, list(map(stride_for, shard_lengths)))
+    )
+    return (rank.cast("decimal(18, 0)") * stride % length).cast("bigint")
 
 
 def _balanced(previous: Sequence[int], sizes: Sequence[int], shard_count: int) -> list[int]:

@@ -19,7 +19,7 @@ PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string(
 # Names that the operators use for results or while they work.
 CLASHING = """size shard position virtual_slot _slot _size _order _block _count copies copy rate target source_size row
     doc_key block count is_least component_id term n_words failed kept language host _input_0
-    _lookup_source a.b""".split()
+    _lookup_source _identity _stretch _split _repeat _before _within a.b""".split()
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 

@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -42,6 +43,31 @@ def test_a_text_that_a_third_of_the_rows_share_is_spread(spark, tmp_path):
     assert max(loads(rows).values()) < 1.05 * min(loads(rows).values())
 
 
+@pytest.mark.parametrize(("key", "hot_id"), [("doc_id", None), ("text", 0)])
+def test_one_row_that_is_a_third_of_the_table_is_spread(spark, key, hot_id):
+    documents = [(number, prose(number, 20)) if number % 3 else (hot_id, prose(0, 20)) for number in range(1500)]
+    records = with_clashing_columns(frame(spark, documents))
+    slot_map = first_map(records, 16, key)
+    rows = assign_shards(records, slot_map).collect()
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(documents)
+    assert max(loads(rows).values()) < 1.05 * min(loads(rows).values())
+    assert_gapless(rows, "position")
+    assert bag(assign_shards(records.repartition(5), slot_map)) == Counter(map(tuple, rows))
+
+
+@pytest.mark.parametrize("repeats", [2, 5])
+def test_the_repeats_of_a_row_lie_far_apart_in_their_shard(spark, repeats):
+    records = frame(spark, [(number, prose(number, 3)) for number in range(600)] * repeats)
+    rows = assign_shards(records, first_map(records, 3)).collect()
+    assert_gapless(rows, "position")
+    lengths, places = Counter(row.shard for row in rows), defaultdict(list)
+    for row in rows:
+        places[row.shard, row.doc_id].append(row.position)
+    assert len(places) == 600
+    for (shard, _), taken in places.items():
+        assert min(later - earlier for earlier, later in pairwise(sorted(taken))) > lengths[shard] / (2 * repeats)
+
+
 def test_one_more_shard_takes_its_share_and_nothing_else_moves(spark, tmp_path):
     records = frame(spark, [(number, "x" * (number % 97)) for number in range(4000)])
     maps = SlotMapStore(spark, str(tmp_path / "maps"))
