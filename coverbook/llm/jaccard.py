@@ -46,6 +46,8 @@ _LIGHTEST_BLOCK = 2**16
 _ROW_WEIGHT = 2**9
 
 _FINGERPRINT = ["size", "sum", "scrambled_sum"]
+_LINKS = "doc_id bigint, other_id bigint"
+_SEAT = ("row", "doc_id", "size", "copies")
 _SETS = """doc_id bigint, size bigint, sum bigint, scrambled_sum bigint,
     family bigint, n_entries bigint, n_probing bigint, n_indexed bigint, columns array<bigint>"""
 
@@ -73,21 +75,31 @@ class JaccardJoin:
 
     def members(self) -> DataFrame:
         """Per input row: `doc_id`, `n_shingles`, and as `representative` the least id with the same set."""
-        classes = self._classes.select(*_FINGERPRINT, F.col("doc_id").alias("least"))
-        representative = F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id"))
-        return lookup(self._sets, classes, _FINGERPRINT).select(
-            "doc_id", F.col("size").alias("n_shingles"), representative.alias("representative")
-        )
+        return self._members(self._classes)
 
     def pairs(self) -> DataFrame:
         """Every link between representatives: `doc_id`, the greater `other_id`, their `overlap` and `similarity`.
 
         Near copies give a row for every two of them; `components` does not need these rows.
         """
-        entries = self._entries()
-        holders = entries.where("is_indexed").groupBy("column", "block").agg(*_size_range())
-        visits = lookup(entries.drop("block"), holders, ["column"], "inner").where(self._may_link())
-        return self._multiply(visits, _tile_pairs, "doc_id bigint, other_id bigint, overlap bigint, similarity double")
+        schema = f"{_LINKS}, overlap bigint, similarity double"
+        return self._multiply(self._all_visits(), _tile_pairs, schema)
+
+    def link_counts(self) -> DataFrame:
+        """What `components` gives, and as `n_links` the number of other rows that a row links with, repeats included.
+
+        Tiles count their links instead of putting them out. But no visit can be skipped, so the arithmetic for a group
+        of near copies grows with its square. Exact copies still cost one row.
+        """
+        tiles = stored(self._multiply(self._all_visits(), _tile_counts, f"{_LINKS}, row bigint, partners bigint"))
+        partners = tiles.dropna(subset="row").groupBy("row").agg(F.sum("partners").alias("partners"))
+        links = F.coalesce("partners", F.lit(0)) + F.col("copies") - 1
+        members = self._members(self._classes.join(partners, "row", "left").withColumn("links", links), "links")
+        components = connected_components(tiles.select("doc_id", "other_id").dropna())
+        n_links = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("links")), F.lit(0))
+        return _with_component(members, components, "representative").select(
+            "doc_id", "n_shingles", F.col("component").alias("component_id"), n_links.alias("n_links")
+        )
 
     def components(self) -> DataFrame:
         """Per input row: `doc_id`, `n_shingles`, and as `component_id` the least id that links lead to.
@@ -112,6 +124,18 @@ class JaccardJoin:
             "doc_id", "n_shingles", F.col("component").alias("component_id")
         )
 
+    def _members(self, classes: DataFrame, *carried: str) -> DataFrame:
+        classes = classes.select(*_FINGERPRINT, F.col("doc_id").alias("least"), *carried)
+        representative = F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id"))
+        return lookup(self._sets, classes, _FINGERPRINT).select(
+            "doc_id", F.col("size").alias("n_shingles"), representative.alias("representative"), *carried
+        )
+
+    def _all_visits(self) -> DataFrame:
+        entries = self._entries()
+        holders = entries.where("is_indexed").groupBy("column", "block").agg(*_size_range())
+        return lookup(entries.drop("block"), holders, ["column"], "inner").where(self._may_link())
+
     def _entries(self) -> DataFrame:
         """The rare columns by which a row looks for smaller partners; larger ones find it by those `is_indexed`."""
         rare = F.posexplode(F.slice("columns", 1, F.col("n_probing"))).alias("place", "column")
@@ -123,7 +147,7 @@ class JaccardJoin:
         return (F.col("smallest") <= F.col("size")) & (F.col("largest") * denominator >= F.col("size") * numerator)
 
     def _links(self, visits: DataFrame) -> DataFrame:
-        return self._multiply(visits, _tile_links, "doc_id bigint, other_id bigint")
+        return self._multiply(visits, _tile_links, _LINKS)
 
     def _multiply(self, visits: DataFrame, tile: Callable[..., pa.Table], schema: str) -> DataFrame:
         """Multiply each `block` with the rows that visit it. A much visited block is copied to as many tiles."""
@@ -139,7 +163,7 @@ class JaccardJoin:
         seats = sides.groupBy("row", "block", "batch").agg(
             F.bool_or("visits").alias("is_visitor"), F.bool_or(~F.col("visits")).alias("is_resident")
         )
-        seated = self._matrix.select("row", "doc_id", "size", "columns").join(seats, "row")
+        seated = self._matrix.select(*_SEAT, "columns").join(seats, "row")
         threshold = self._threshold
         return seated.groupBy("block", "batch").applyInArrow(group_task(lambda rows: tile(threshold, rows)), schema)
 
@@ -165,11 +189,11 @@ def _size_range() -> list[Column]:
 
 
 def _distinct_sets(sets: DataFrame) -> DataFrame:
-    """One row for each set that may link, with the least `doc_id` and one `row` that has it."""
+    """One row for each set that may link, with its `copies`, their least `doc_id` and one `row` that has it."""
     eligible = sets.where((F.col("n_entries") > 0) & F.col("doc_id").isNotNull())
     weight = (F.col("n_entries") + _ROW_WEIGHT).alias("weight")
     least = (F.min(name).alias(name) for name in ("doc_id", "row"))
-    return eligible.groupBy(*_FINGERPRINT, "family", weight).agg(*least)
+    return eligible.groupBy(*_FINGERPRINT, "family", weight).agg(*least, F.count("*").alias("copies"))
 
 
 def _in_blocks(classes: DataFrame, block_weight: int, block_count: int) -> DataFrame:
@@ -177,7 +201,7 @@ def _in_blocks(classes: DataFrame, block_weight: int, block_count: int) -> DataF
     families = classes.groupBy("family").agg(F.ceil(F.sum("weight") / block_weight).alias("salts"))
     block = F.pmod(F.xxhash64("family"), block_count) + F.pmod(F.xxhash64("sum"), "salts")
     salted = lookup(classes, families, ["family"])
-    return salted.select("row", "doc_id", "size", "weight", (block % block_count).alias("block"))
+    return salted.select(*_SEAT, "weight", (block % block_count).alias("block"))
 
 
 def _with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
@@ -249,29 +273,45 @@ def _at_least(sizes: np.ndarray, share: Fraction) -> np.ndarray:
 
 
 def _linked(threshold: Fraction, tile: pa.Table) -> tuple[dict, dict, np.ndarray]:
-    """The `row`, `doc_id` and `size` of the visitor and of the resident in every link of a tile, and their overlap."""
+    """The visitor and the resident of every link in a tile, each as named arrays, and their overlap."""
     visitors, residents = tile.filter(tile["is_visitor"]), tile.filter(tile["is_resident"])
     overlaps = overlap_counts(visitors["columns"], residents["columns"])
     sizes = np.add.outer(np.asarray(visitors["size"]), np.asarray(residents["size"]))
     cells = np.nonzero(overlaps >= _at_least(sizes, threshold / (1 + threshold)))
     visitor, resident = (
-        {name: np.asarray(side[name])[numbers] for name in ("row", "doc_id", "size")}
-        for side, numbers in zip((visitors, residents), cells)
+        {name: np.asarray(side[name])[numbers] for name in _SEAT} for side, numbers in zip((visitors, residents), cells)
     )
     return visitor, resident, overlaps[cells]
 
 
+def _is_larger(visitor: dict, resident: dict) -> np.ndarray:
+    """Where the larger set visits the smaller one, which happens exactly once for every link."""
+    ties = visitor["size"] == resident["size"]
+    return np.where(ties, visitor["row"] > resident["row"], visitor["size"] > resident["size"])
+
+
+def _forest(visitor: dict, resident: dict) -> pa.Table:
+    return pa.table(list(spanning_links(visitor["doc_id"], resident["doc_id"])), names=["doc_id", "other_id"])
+
+
 def _tile_links(threshold: Fraction, tile: pa.Table) -> pa.Table:
     visitor, resident, _ = _linked(threshold, tile)
-    return pa.table(list(spanning_links(visitor["doc_id"], resident["doc_id"])), names=["doc_id", "other_id"])
+    return _forest(visitor, resident)
+
+
+def _tile_counts(threshold: Fraction, tile: pa.Table) -> pa.Table:
+    """The rows of `_tile_links`, and below them each linked `row` with its `partners`: the copies of the other ends."""
+    visitor, resident, _ = _linked(threshold, tile)
+    once = _is_larger(visitor, resident)
+    rows, numbers = np.unique(np.concatenate([visitor["row"][once], resident["row"][once]]), return_inverse=True)
+    partners = np.bincount(numbers, np.concatenate([resident["copies"][once], visitor["copies"][once]]))
+    counts = pa.table({"row": rows, "partners": partners.astype(np.int64)})
+    return pa.concat_tables([_forest(visitor, resident), counts], promote_options="default")
 
 
 def _tile_pairs(threshold: Fraction, tile: pa.Table) -> pa.Table:
-    """A pair is reported where the larger set visits the smaller one, which happens exactly once."""
     visitor, resident, overlaps = _linked(threshold, tile)
     ids = np.stack([visitor["doc_id"], resident["doc_id"]])
-    ties = visitor["size"] == resident["size"]
-    is_larger = np.where(ties, visitor["row"] > resident["row"], visitor["size"] > resident["size"])
     similarity = overlaps / (visitor["size"] + resident["size"] - overlaps)
     pairs = {"doc_id": ids.min(axis=0), "other_id": ids.max(axis=0), "overlap": overlaps, "similarity": similarity}
-    return pa.table(pairs).filter(is_larger & (ids[0] != ids[1]))
+    return pa.table(pairs).filter(_is_larger(visitor, resident) & (ids[0] != ids[1]))

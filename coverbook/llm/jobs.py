@@ -146,10 +146,15 @@ def near_duplicates(
     input_dir: str,
     threshold: float = jaccard.THRESHOLD,
     shingle_words: int = jaccard.SHINGLE_WORDS,
+    count_links: bool = False,
 ) -> DataFrame:
-    """Group the documents that are linked, directly or through others, by the Jaccard similarity of their shingles."""
+    """Group the documents that are linked, directly or through others, by the Jaccard similarity of their shingles.
+
+    `count_links` adds each document's number of links, for which all near copies of a group must be compared.
+    """
     documents = read_table(spark, input_dir, "documents")
-    return outcome(spark, lambda: jaccard.JaccardJoin(documents, threshold, shingle_words).components())
+    result = jaccard.JaccardJoin.link_counts if count_links else jaccard.JaccardJoin.components
+    return outcome(spark, lambda: result(jaccard.JaccardJoin(documents, threshold, shingle_words)))
 
 
 def token_file_counts(spark: SparkSession, token_dir: str, separator: int, dtype: str = "<u2") -> DataFrame:

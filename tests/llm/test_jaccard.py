@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -54,6 +55,18 @@ def test_links_and_components_equal_brute_force_across_many_blocks(spark, monkey
     between = [(*pair, overlap) for pair, overlap in links.items() if set(pair) <= set(representatives.values())]
     assert sorted(rows_of(join.pairs().drop("similarity"))) == between
 
+    degrees = Counter(doc_id for pair in links for doc_id in pair)
+    expected = [(key, len(sets[key]), least[key], degrees[key]) for key in sorted(sets)]
+    assert sorted(rows_of(join.link_counts())) == expected
+
+
+def test_repeated_rows_count_as_links_and_rows_without_words_or_id_have_none(spark):
+    counted = JaccardJoin(with_clashing_columns(frame(spark, odd_rows()))).link_counts().collect()
+    assert len(counted) == len(odd_rows())
+    linked = sorted((row.doc_id, row.component_id, row.n_links) for row in counted if row.n_links != 0)
+    assert linked == [(4, 4, 3), (4, 4, 3), (5, 4, 3), (6, 4, 3), (7, 7, 1), (10, 7, 1)]
+    assert JaccardJoin(frame(spark, [])).link_counts().collect() == []
+
 
 def test_a_link_in_a_block_that_was_passed_over_is_found(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK_WEIGHT", 3000)
