@@ -23,6 +23,9 @@ from coverbook.operators.running import before_row
 
 BLOCK_TOKENS = 2**23
 
+# The schemes from which a task can read a byte range: Hadoop's name for each, and Arrow's.
+_RANGE_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs"}
+
 _BLOCKS_PER_TASK = 16
 _SCANNED = "file string, start bigint, file_tokens bigint, n_ends bigint, last_end bigint, ends array<bigint>"
 
@@ -33,8 +36,10 @@ def count_tokens(
     """One row per document of the files at `path`, which may be a folder or a pattern.
 
     A row has the `file`, the document's `ordinal` and `first_token` in it, both from 0, its `n_tokens` without the
-    separator, and whether it `is_terminated`. `dtype` is the NumPy type of a token. Tasks read through Arrow, so the
-    files lie on a mounted disk, HDFS, S3 or Google Cloud Storage.
+    separator, and whether it `is_terminated`. `dtype` is the NumPy type of a token.
+
+    Files on a mounted disk, HDFS, S3 or Google Cloud Storage are read by ranges and can have any size. From any other
+    file system Spark reads each file whole and cuts it into blocks, so it must fit a task and be under 2 GB.
     """
     if not np.iinfo(dtype).min <= separator <= np.iinfo(dtype).max or block_tokens < 1:
         raise ValueError(f"the separator must fit {dtype}, and a block needs a token")
@@ -44,7 +49,7 @@ def count_tokens(
     def scan(batches: Batches) -> Batches:
         for block in (block for batch in batches for block in batch.to_pylist()):
             start, stop = block["start"], min(block["start"] + block_tokens, block["file_tokens"])
-            data = _read_range(block["file"], start * width, (stop - start) * width)
+            data = block.pop("content", None) or _read_range(block["file"], start * width, (stop - start) * width)
             tokens = np.frombuffer(data, dtype, stop - start)
             ends = start + np.flatnonzero(tokens == separator)
             if stop == block["file_tokens"] and tokens[-1] != separator:
@@ -53,11 +58,17 @@ def count_tokens(
             yield pa.record_batch({name: [value] for name, value in summary.items()})
 
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    files = listing.select(F.col("path").alias("file"), F.expr(f"length div {width}").alias("file_tokens"))
+    files = listing.withColumns({"file": F.col("path"), "file_tokens": F.expr(f"length div {width}")})
     starts = F.explode(F.sequence(F.lit(0), F.col("file_tokens") - 1, F.lit(block_tokens)))
-    blocks = files.where(F.col("file_tokens") > 0).select("file", starts.alias("start"), "file_tokens")
-    tasks = max(blocks.count() // _BLOCKS_PER_TASK, spark.sparkContext.defaultParallelism)
-    return _stitched(stored(blocks.repartition(tasks).mapInArrow(scan, _SCANNED), options=WIDE_ROWS))
+    blocks = files.where(F.col("file_tokens") > 0).select("file", starts.alias("start"), "file_tokens", "content")
+    offers_ranges = F.substring_index("file", ":", 1).isin(*_RANGE_SCHEMES)
+    block_count, by_ranges = blocks.agg(F.count("*"), F.every(offers_ranges)).first()
+    if by_ranges:
+        tasks = max(block_count // _BLOCKS_PER_TASK, spark.sparkContext.defaultParallelism)
+        blocks = blocks.drop("content").repartition(tasks)
+    else:
+        blocks = blocks.withColumn("content", F.substring("content", F.col("start") * width + 1, block_tokens * width))
+    return _stitched(stored(blocks.mapInArrow(scan, _SCANNED), options=WIDE_ROWS))
 
 
 def _stitched(scanned: DataFrame) -> DataFrame:
@@ -84,6 +95,6 @@ def _stitched(scanned: DataFrame) -> DataFrame:
 def _read_range(file: str, offset: int, length: int) -> bytes:
     """Read from a path as Hadoop spells it: not escaped, and with its own schemes for S3."""
     scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", file, re.DOTALL).groups("")
-    system, path = FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{authority}{quote(path)}")
+    system, path = FileSystem.from_uri(f"{_RANGE_SCHEMES[scheme]}://{authority}{quote(path)}")
     with system.open_input_file(path) as stream:
         return stream.read_at(length, offset)

@@ -33,6 +33,14 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, dtype, separator,
     assert sorted((file.removeprefix(f"file:{tmp_path}/"), *rest) for file, *rest in counted) == sorted(expected)
 
 
+def test_files_that_only_spark_can_reach_are_cut_into_the_same_blocks(spark, tmp_path):
+    tokens = np.random.default_rng(1).choice([1, 1, 1, 2, 3, 0x0100], 200).tolist() + [1]
+    (tmp_path / "tokens.bin").write_bytes(np.array(tokens, "<u2").tobytes() + b"\x01")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.corpus.link./tokens", tmp_path.as_uri())
+    counted = count_tokens(spark, "viewfs://corpus/tokens", 0x0100, block_tokens=7)
+    assert sorted(rows_of(counted.drop("file"))) == list(documents_in(tokens, 0x0100))
+
+
 def test_an_empty_folder_has_no_documents(spark, tmp_path):
     assert count_tokens(spark, str(tmp_path), 2).collect() == []
 
