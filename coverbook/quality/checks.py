@@ -2,8 +2,8 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
 from typing import ClassVar
 
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.dates import month_start
-from coverbook.functions.money import total
+from coverbook.functions.money import total, total_if
 from coverbook.operators.joins import lookup, union_all
 
 log = logging.getLogger(__name__)
@@ -49,10 +49,6 @@ class Check(ABC):
     def offenders(self, models: Models) -> DataFrame:
         """One row per failure."""
 
-    def failures(self, models: Models) -> DataFrame:
-        """One row with the number of `failures`."""
-        return self.offenders(models).agg(F.count("*").alias("failures"))
-
     def row_fault(self) -> Column | None:
         """For a check that tests each row alone, the condition under which a row fails."""
         return None
@@ -73,6 +69,19 @@ class ColumnCheck(Check):
         return self._present(models).groupBy(self.column).agg(F.count("*").alias("row_count"))
 
 
+@dataclass(frozen=True)
+class ValueCheck(ColumnCheck):
+    """A check that needs only the `row_count` of each value, which may come in several parts."""
+
+    def prepared(self, counts: DataFrame, models: Models) -> DataFrame:
+        """The counts with whatever else `tally` reads."""
+        return counts
+
+    @abstractmethod
+    def tally(self) -> Column:
+        """The number of failures, as an aggregate over the prepared counts."""
+
+
 @dataclass(frozen=True)
 class NotNull(ColumnCheck):
     """Fails once per row without a value. It is the only column check that sees nulls."""
@@ -97,18 +106,24 @@ class Unique(ColumnCheck):
 
 
 @dataclass(frozen=True)
-class AcceptedValues(ColumnCheck):
+class AcceptedValues(ValueCheck):
     """Fails once per distinct value outside `values`."""
 
     values: tuple
     test = "accepted_values"
 
     def offenders(self, models: Models) -> DataFrame:
-        return self._value_counts(models).where(~F.col(self.column).isin(*self.values))
+        return self._value_counts(models).where(self._is_unknown())
+
+    def tally(self) -> Column:
+        return F.count_distinct(F.when(self._is_unknown(), F.col(self.column)))
+
+    def _is_unknown(self) -> Column:
+        return ~F.col(self.column).isin(*self.values)
 
 
 @dataclass(frozen=True)
-class Relationship(ColumnCheck):
+class Relationship(ValueCheck):
     """Fails once per row whose value the `parent` model lacks in `parent_column`, by default the same column."""
 
     parent: str
@@ -120,19 +135,21 @@ class Relationship(ColumnCheck):
         return (self.model, self.parent)
 
     def offenders(self, models: Models) -> DataFrame:
-        return self._without_parent(self._present(models), models)
+        return lookup(self._present(models), self._parent_values(models), [self.column], "left_anti")
+
+    def prepared(self, counts: DataFrame, models: Models) -> DataFrame:
+        known = self._parent_values(models).distinct().withColumn("_has_parent", F.lit(True))
+        return lookup(counts, known, [self.column])
 
-    def failures(self, models: Models) -> DataFrame:
-        # Counting per value first keeps the model's rows out of the join.
-        return self._without_parent(self._value_counts(models), models).agg(total("row_count").alias("failures"))
+    def tally(self) -> Column:
+        return total_if(F.col(self.column).isNotNull() & F.col("_has_parent").isNull(), F.col("row_count"))
 
-    def _without_parent(self, rows: DataFrame, models: Models) -> DataFrame:
-        parents = models[self.parent].select(F.col(self.parent_column or self.column).alias(self.column))
-        return lookup(rows, parents, [self.column], "left_anti")
+    def _parent_values(self, models: Models) -> DataFrame:
+        return models[self.parent].select(F.col(self.parent_column or self.column).alias(self.column))
 
 
 @dataclass(frozen=True)
-class SingleValue(ColumnCheck):
+class SingleValue(ValueCheck):
     """Fails once if the column holds more than one distinct value."""
 
     test = "single_value"
@@ -141,6 +158,9 @@ class SingleValue(ColumnCheck):
         counted = models[self.model].agg(F.count_distinct(self.column).alias("distinct_values"))
         return counted.where(F.col("distinct_values") > 1)
 
+    def tally(self) -> Column:
+        return (F.count_distinct(self.column) > 1).cast("bigint")
+
 
 @dataclass(frozen=True)
 class RowRule(Check):
@@ -193,17 +213,19 @@ class DailyGrain(Grain):
 def run_checks(checks: Iterable[Check], models: Models) -> DataFrame:
     """One row per check with its `failures` and `status`. A failing check never keeps another from running.
 
-    All checks of a model that test single rows share one pass over it.
+    The checks of a model's single rows and of its values share one pass over it. Each relationship after the first
+    takes another, because two foreign keys together can have as many values as the model has rows.
     """
-    faults_by_model = defaultdict(list)
-    counts = []
+    passes, relationships, counts = defaultdict(list), Counter(), []
     for check in checks:
-        fault = check.row_fault()
-        if fault is None:
-            counts.append(check.failures(models).select(F.array(_outcome(check, F.col("failures"))).alias("outcomes")))
+        if isinstance(check, Relationship):
+            passes[check.model, relationships[check.model]].append(check)
+            relationships[check.model] += 1
+        elif isinstance(check, ValueCheck) or check.row_fault() is not None:
+            passes[check.model, 0].append(check)
         else:
-            faults_by_model[check.model].append(_outcome(check, F.count_if(fault)))
-    counts += [models[model].agg(F.array(*outcomes).alias("outcomes")) for model, outcomes in faults_by_model.items()]
+            counts.append(check.offenders(models).agg(F.array(_outcome(check, F.count("*"))).alias("outcomes")))
+    counts += [_in_one_pass(shared, models[model], models) for (model, _), shared in passes.items()]
     results = union_all(counts).select(F.inline("outcomes"))
     return results.withColumn("status", F.when(F.col("failures") == 0, PASS).otherwise(F.upper("severity")))
 
@@ -217,6 +239,20 @@ def report_failures(results: DataFrame) -> bool:
     return any(result.status == ERROR for result in failed)
 
 
+def _in_one_pass(checks: Sequence[Check], rows: DataFrame, models: Models) -> DataFrame:
+    """One row with all `outcomes`. Counting per value first keeps the model's rows out of the join with a parent."""
+    by_value = [check for check in checks if isinstance(check, ValueCheck)]
+    by_row = {f"_faults_{number}": check for number, check in enumerate(checks) if not isinstance(check, ValueCheck)}
+    counts = rows.groupBy(*sorted({check.column for check in by_value})).agg(
+        F.count("*").alias("row_count"), *(F.count_if(check.row_fault()).alias(name) for name, check in by_row.items())
+    )
+    for check in by_value:
+        counts = check.prepared(counts, models)
+    outcomes = [_outcome(check, check.tally()) for check in by_value]
+    outcomes += [_outcome(check, total(name)) for name, check in by_row.items()]
+    return counts.agg(F.array(*outcomes).alias("outcomes"))
+
+
 def _outcome(check: Check, failures: Column) -> Column:
     labels = (check.check_name, check.model, check.column_name, check.test, check.severity)
     return F.struct(*map(F.lit, labels), failures).cast(_OUTCOME)

@@ -20,7 +20,7 @@ from coverbook.quality.checks import (
 )
 from coverbook.quality.suite import ALL_CHECKS, find_check
 from coverbook.warehouse.run import ChecksFailed
-from tests.compare import as_dict, bag, rows_of
+from tests.compare import as_dict, bag, plan_of, rows_of
 from tests.tables import charge, frame
 
 FAILURES = {
@@ -51,6 +51,24 @@ def test_failures_are_counted_and_can_be_fetched(models):
     assert {check: check.offenders(models).count() for check in FAILURES} == FAILURES
 
 
+def test_checks_of_rows_and_values_share_one_pass_and_count_as_they_do_alone(spark):
+    pets = spark.range(600).selectExpr("nullif(id % 7, 0) AS kind", "nullif(id % 5, 0) AS owner", "1 AS unit")
+    models = {"pets": pets, "known": frame(spark, "name bigint", [(1,), (1,), (2,), (None,)])}
+    shared = [
+        NotNull("pets", "kind"),
+        RowRule("pets", lambda: F.col("kind") > F.col("owner")),
+        AcceptedValues("pets", "owner", (1, 2)),
+        SingleValue("pets", "unit"),
+        SingleValue("pets", "kind"),
+        Relationship("pets", "kind", "known", "name"),
+    ]
+    assert plan_of(run_checks(shared, models)).count("Range (0, 600") == 1
+    checks = [*shared, Relationship("pets", "owner", "known", "name")]
+    alone = {check.check_name: check.offenders(models).count() for check in checks}
+    assert as_dict(run_checks(checks, models), "check_name", "failures") == alone
+    assert bag(run_checks(checks, models | {"pets": pets.limit(0)}).select("failures")) == {(0,): len(checks)}
+
+
 def test_the_daily_grain_names_the_doubled_days(models):
     doubled = DailyGrain("pets", ("kind",), "day").offenders(models)
     assert set(rows_of(doubled)) == {("dog", date(2025, 1, 31), 2), (None, None, 2)}
