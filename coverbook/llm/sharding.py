@@ -111,9 +111,10 @@ def assign_shards(records: DataFrame, slot_map: SlotMap) -> DataFrame:
 
     stretches = stored(placed.groupBy(*_STRETCH).count())
     before = F.sum("count").over(through_row(Window.partitionBy("shard").orderBy("_stretch"))) - F.col("count")
-    offsets = broadcast_if_small(stretches.select(*_STRETCH, before.alias("_before")))
+    offsets = stretches.select(*_STRETCH, before.alias("_before"))
     within = F.count("*").over(through_row(Window.partitionBy(*_STRETCH).orderBy("_order", "doc_id")))
-    ranked = placed.withColumn("_within", within - 1).join(offsets, _STRETCH, "left")
+    # The window leaves the rows partitioned and sorted as a merge join needs them.
+    ranked = placed.withColumn("_within", within - 1).join(offsets.hint("merge"), _STRETCH, "left")
 
     lengths = _totals(stretches, "shard", F.col("count"), slot_map.shard_count)
     added = {"size": F.col("_size"), "position": _spread_out(F.col("_before") + F.col("_within"), lengths)}
