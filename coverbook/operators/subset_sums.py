@@ -3,22 +3,29 @@
 Sets grow one member at a time, from the largest value to the smallest. The members still to come are no larger than the
 last, so a partial set is dropped as soon as they cannot make up its remainder, and it meets only the values in the
 bands of magnitude that are still possible. The last member is found by an equality join on the remainder.
+
+Partial sets can outnumber the choices by far, so none is shuffled once it has two members: first members are dealt out
+to tasks together with their group's choices, and each set is finished where it began.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.columns import record
-from coverbook.operators.joins import lookup
+from coverbook.operators.joins import broadcast_if_small, lookup
 from coverbook.session import task_count
+from coverbook.sources.workspace import checkpointed, written
 
 _BANDS_PER_E_FOLD = 4
 
-# A group with n values to try is spread over sqrt(n) / 8 salts, so one with up to 64 is not salted.
+# A group with n first members is spread over sqrt(n) / 8 salts, so one with up to 64 is not salted.
 _SALTS_PER_ROOT = 1 / 8
 
+_CHOICES_PER_TASK = 100_000
+
 _EXACT = "decimal(34,9)"
 
 
@@ -28,32 +35,59 @@ def subsets_with_sum(targets: DataFrame, target: str, choices: DataFrame, group:
     A choice has the `group` columns, a decimal `value` other than 0, a `kind`, and the `member` to report. Choices with
     the same value and kind are numbered from 1 in `copy`; they are interchangeable, so a set takes the first ones.
     """
-    value = F.col("value").cast(_EXACT)
-    place = record(size=-F.abs(value), kind=record(value=value, kind=F.col("kind")), copy=F.col("copy"))
-    choices = choices.select(*group, value, "member", place.alias("place"))
+    choices = choices.select(*group, F.col("value").cast(_EXACT), "kind", "copy", "member")
     extremes = [F.min("value").alias("least"), F.max("value").alias("greatest")]
-    reach = choices.groupBy(*group).agg(*extremes, F.count("*").alias("n"))
-    reach = reach.join(targets.groupBy(*group).count(), list(group))
-    salts = F.ceil(F.sqrt(F.col("n") * F.col("count")) * _SALTS_PER_ROOT).alias("salts")
-    reach = reach.select(*group, "least", "greatest", salts)
-    offered = lookup(choices, reach, group, "inner").select(
-        *choices.columns, _band(F.col("value")).alias("band"), F.explode(F.sequence(F.lit(1), "salts")).alias("salt")
-    )
+    reach = choices.groupBy(*group).agg(*extremes, F.count("*").alias("n")).dropna(subset=list(group))
 
     no_members = F.array().cast(f"array<{choices.schema['member'].dataType.simpleString()}>")
-    partial = lookup(targets.select(*group, target), reach, group, "inner").withColumns(
+    empty = lookup(targets.select(*group, target), reach, group, "inner").withColumns(
         {
             "rest": F.col(target).cast(_EXACT),
             "members": no_members,
-            "last": F.lit(None).cast(choices.schema["place"].dataType),
+            "last": F.lit(None).cast(choices.select(_place()).schema[0].dataType),
         }
     )
-    for missing in range(size, 1, -1):
-        partial = _grown(_within_reach(partial, missing), offered, group, missing)
-    closed = lookup(_within_reach(partial, 1), choices.withColumnRenamed("value", "rest"), [*group, "rest"], "inner")
+    partial = _within_reach(empty, size)
+    if size > 1:
+        partial = _grown(lookup(choices, partial, group, "inner"), size).select(*empty.columns)
+    if size > 2:
+        partial, offered = _dealt(written(partial), choices, group)
+        for missing in range(size - 1, 1, -1):
+            partial = _grown(_met(partial, offered, ["task", *group], missing), missing).select(*partial.columns)
+        closed = partial.join(offered.withColumn("rest", F.col("value")), ["task", *group, "rest"])
+    else:
+        closed = lookup(partial, choices.withColumn("rest", F.col("value")), [*group, "rest"], "inner")
     return closed.where(_follows()).select(*group, target, F.array_append("members", F.col("member")).alias("members"))
 
 
+def _dealt(begun: DataFrame, choices: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Send each set to a `task`, and its group's choices with it. No choice is copied more often than there are cores.
+
+    The tasks are fixed in number, as they work on more than they read. The choices are hashed, so no set is sorted.
+    """
+    spark = begun.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    salts = F.least(F.ceil(F.sqrt(F.count("*")) * _SALTS_PER_ROOT), F.lit(cores))
+    groups = checkpointed(begun.groupBy(*group, "n").agg(salts.alias("salts")))
+    (copies,) = groups.agg(F.sum(F.col("n") * F.col("salts"))).first()
+    tasks = max(ceil((copies or 0) / _CHOICES_PER_TASK), task_count(spark), cores)
+    groups = broadcast_if_small(groups.drop("n"))
+
+    def placed(rows: DataFrame, salt: Column) -> DataFrame:
+        salted = lookup(rows, groups, group, "inner").withColumn("salt", salt)
+        task = F.pmod(F.hash(*group) + F.col("salt"), F.lit(tasks)).cast("int")
+        return salted.select(*rows.columns, task.alias("task")).repartitionById(tasks, "task")
+
+    one_salt, every_salt = F.pmod(F.xxhash64("rest", "last"), "salts") + 1, F.explode(F.sequence(F.lit(1), "salts"))
+    return placed(begun, one_salt), placed(choices, every_salt).hint("shuffle_hash")
+
+
+def _place() -> Column:
+    """Where a choice stands in the order in which sets are built."""
+    value = F.col("value")
+    return record(size=-F.abs(value), kind=record(value=value, kind=F.col("kind")), copy=F.col("copy"))
+
+
 def _band(value: Column) -> Column:
     return F.floor(F.log(F.abs(value)) * _BANDS_PER_E_FOLD)
 
@@ -66,25 +100,26 @@ def _within_reach(partial: DataFrame, missing: int) -> DataFrame:
 
 def _follows() -> Column:
     """Whether a choice may be a set's next member, so that each set is built in one order only."""
-    place, last = F.col("place"), F.col("last")
+    place, last = _place(), F.col("last")
     is_next_copy = (place["kind"] == last["kind"]) & (place["copy"] == last["copy"] + 1)
     return ((place["copy"] == 1) & (last.isNull() | (place > last))) | is_next_copy
 
 
-def _grown(partial: DataFrame, offered: DataFrame, group: Sequence[str], missing: int) -> DataFrame:
-    """Add the largest of the `missing` members. The tasks are fixed in number, as they put out more than they read."""
-    keys, size = [*group, "band", "salt"], F.abs("value")
+def _met(partial: DataFrame, offered: DataFrame, keys: Sequence[str], missing: int) -> DataFrame:
+    """Each set beside the choices that are of a size to be the largest of its `missing` members."""
     smallest, largest = F.col("rest").cast("double") / missing, F.greatest(-F.col("least"), "greatest")
-    bands = F.sequence(_band(smallest) - 1, _band(largest))
-    salt = F.pmod(F.xxhash64("rest", "last"), "salts") + 1
-    asking = partial.withColumn("salt", salt).withColumn("band", F.explode(bands))
-    tasks = task_count(partial.sparkSession)
-    met = asking.repartition(tasks, *keys).join(offered.repartition(tasks, *keys), keys).where(_follows())
+    asking = partial.withColumn("band", F.explode(F.sequence(_band(smallest) - 1, _band(largest))))
+    return asking.join(offered.withColumn("band", _band(F.col("value"))), [*keys, "band"])
+
+
+def _grown(met: DataFrame, missing: int) -> DataFrame:
+    """Add the choice beside each set as the largest of its `missing` members, if the others can make up the rest."""
+    size = F.abs("value")
     grown = {
         "rest": (F.col("rest") - F.col("value")).cast(_EXACT),
         "members": F.array_append("members", F.col("member")),
-        "last": F.col("place"),
+        "last": _place(),
         "least": F.greatest("least", -size),
         "greatest": F.least("greatest", size),
     }
-    return met.withColumns(grown).select(*partial.columns)
+    return _within_reach(met.where(_follows()).withColumns(grown), missing - 1)

@@ -42,18 +42,21 @@ def gap_combinations(transactions: DataFrame, gaps: DataFrame, edge_hours: int,
         raise ValueError("a set has at least two members")
     explained = single_candidates(transactions, gaps).withColumn("month_start", F.col("month").cast("date"))
     unexplained = written(_without(gaps, explained))
-    cells = broadcast_if_small(unexplained.select(*DATED_CELL).distinct())
-    doubts = written(lookup(_doubts(transactions, edge_hours), cells, DATED_CELL, "left_semi"))
+    doubts = written(_in_cells_of(unexplained, _doubts(transactions, edge_hours)))
     choices = written(_choices(doubts, most_members))
     found = [written(_habits(doubts, unexplained).unionByName(_mixed_sets(choices, unexplained, 2)))]
     unexplained = _without(unexplained, choices.withColumn(GAP, F.col("value")))
     for size in range(3, most_members + 1):
         unexplained = written(_without(unexplained, found[-1]))
-        found.append(written(_mixed_sets(choices, unexplained, size)))
+        found.append(written(_mixed_sets(written(_in_cells_of(unexplained, choices)), unexplained, size)))
     month = month_label("month_start").alias("month")
     return union_all(found).select("party_name", month, GAP, "suggestion", "set_size", *_MEMBER, "alternatives")
 
 
+def _in_cells_of(gaps: DataFrame, rows: DataFrame) -> DataFrame:
+    return lookup(rows, broadcast_if_small(gaps.select(*DATED_CELL).distinct()), DATED_CELL, "left_semi")
+
+
 def _without(gaps: DataFrame, explained: DataFrame) -> DataFrame:
     gap_key = [*DATED_CELL, GAP]
     return gaps.join(explained.select(*gap_key).distinct(), gap_key, "left_anti")

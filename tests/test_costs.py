@@ -1,11 +1,15 @@
 """What jobs write, shuffle and hold in one task."""
 
+from itertools import accumulate, combinations
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 
+from coverbook.operators.subset_sums import subsets_with_sum
 from coverbook.session import configured
 from coverbook.sources.store import Table
+from tests.compare import plan_of, rows_of
+from tests.tables import frame
 
 
 def footers(rows) -> list[pq.FileMetaData]:
@@ -19,3 +23,17 @@ def test_stored_rows_can_be_split_and_have_plain_timestamps_in_any_session(spark
         assert spark.conf.get(setting) == "INT96"
     assert footer.num_rows == 1_200_000 and footer.num_row_groups == 3
     assert footer.schema.column(1).physical_type == "INT64"
+
+
+def test_sets_of_two_or_more_members_are_neither_shuffled_nor_sorted(spark):
+    values = [value for value in range(-40, 61) if value]
+    choices = frame(spark, "value int", [(value,) for value in values])
+    choices = choices.selectExpr("0 AS cell", "value", "0 AS kind", "1 AS copy", "value AS member")
+    sets = subsets_with_sum(spark.range(1).selectExpr("0 AS cell", "70 AS gap"), "gap", choices, ["cell"], 4)
+    plan = plan_of(sets)
+    assert "Join" in plan and "Sort" not in plan
+    assert plan.partition("Exchange")[0].count("Join") == 3
+    expected = [members for members in combinations(values, 4) if sum(members) == 70]
+    in_order = [sorted(members, key=lambda value: (-abs(value), value)) for members in expected]
+    needing_all = [members for members in in_order if 70 not in accumulate(members[:-1])]
+    assert sorted(members for _, _, members in rows_of(sets)) == sorted(needing_all)
