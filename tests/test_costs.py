@@ -5,10 +5,12 @@ from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 
+from coverbook.functions.money import published
 from coverbook.operators.subset_sums import subsets_with_sum
 from coverbook.session import configured
 from coverbook.sources.store import Table
-from tests.compare import plan_of, rows_of
+from coverbook.warehouse.publish import Publication
+from tests.compare import assert_same, plan_of, rows_of
 from tests.tables import frame
 
 
@@ -37,3 +39,13 @@ def test_sets_of_two_or_more_members_are_neither_shuffled_nor_sorted(spark):
     in_order = [sorted(members, key=lambda value: (-abs(value), value)) for members in expected]
     needing_all = [members for members in in_order if 70 not in accumulate(members[:-1])]
     assert sorted(members for _, _, members in rows_of(sets)) == sorted(needing_all)
+
+
+def test_a_publication_is_sorted_in_tasks_that_follow_its_rows(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("coverbook.warehouse.publish.SORTED_ROWS_PER_TASK", 100)
+    days = spark.range(0, 4000, numPartitions=40).selectExpr("'all' AS month", "-id AS user", "1.5 AS premium")
+    table = Publication("days", store.replace(Table("days"), days), "month", "user", "premium", ("user",))
+    table.write(str(tmp_path / "copy"))
+    users = [pq.read_table(file)["user"].to_pylist() for file in (tmp_path / "copy").glob("*.parquet")]
+    assert all(len(part) <= 100 and part == sorted(part) for part in users)
+    assert_same(pq.read_table(tmp_path / "copy"), published(days))
