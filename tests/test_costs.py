@@ -4,14 +4,19 @@ from itertools import accumulate, combinations
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from coverbook.functions.money import published
+from coverbook.incremental.jobs import fact_transactions_upsert
+from coverbook.incremental.transactions import CURRENT_TRANSACTIONS
+from coverbook.operators import joins
 from coverbook.operators.subset_sums import subsets_with_sum
 from coverbook.session import configured
-from coverbook.sources.store import Table
+from coverbook.sources.store import Table, TableStore
 from coverbook.warehouse.publish import Publication
-from tests.compare import assert_same, plan_of, rows_of
-from tests.tables import frame
+from tests.compare import assert_same, plan_of, rows_of, stated
+from tests.tables import charge, frame
 
 
 def footers(rows) -> list[pq.FileMetaData]:
@@ -49,3 +54,31 @@ def test_a_publication_is_sorted_in_tasks_that_follow_its_rows(spark, store, tmp
     users = [pq.read_table(file)["user"].to_pylist() for file in (tmp_path / "copy").glob("*.parquet")]
     assert all(len(part) <= 100 and part == sorted(part) for part in users)
     assert_same(pq.read_table(tmp_path / "copy"), published(days))
+
+
+def test_a_large_batch_with_few_known_ids_does_not_shuffle_the_stored_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MOST_BROADCAST_BYTES", 1000)
+    stored = spark.range(0, 1000, 2).selectExpr("id", "-id AS value")
+    known = joins.recall(stored, spark.range(1, 1000, 2).union(spark.range(4, 7)), F.col("id"))
+    assert "- Exchange" not in plan_of(known)
+    assert sorted(rows_of(known)) == [(4, -4), (6, -6)]
+
+
+@pytest.fixture
+def write_plans(monkeypatch):
+    """The plan of the last write to each table."""
+    plans, draft = {}, TableStore.draft
+
+    def recording(store, table, rows):
+        with configured(rows.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            plans[table.name] = plan_of(rows)
+        return draft(store, table, rows)
+
+    monkeypatch.setattr(TableStore, "draft", recording)
+    return plans
+
+
+def test_merged_transactions_are_stored_without_a_second_shuffle(spark, raw_tables, write_plans):
+    raw = raw_tables(premium_transactions=[charge(1, "2025-05-05"), charge(2, "2025-05-06"), charge(1, "2025-07-01")])
+    assert_same(fact_transactions_upsert(spark, raw, deliveries=2), stated("fact_transactions_upsert", raw))
+    assert "- Exchange" not in write_plans[CURRENT_TRANSACTIONS.name]
