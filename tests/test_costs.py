@@ -14,6 +14,7 @@ from coverbook.operators import joins
 from coverbook.operators.subset_sums import subsets_with_sum
 from coverbook.session import configured
 from coverbook.sources.store import Table, TableStore
+from coverbook.sources.workspace import written
 from coverbook.warehouse.publish import Publication
 from tests.compare import assert_same, plan_of, rows_of, stated
 from tests.tables import charge, frame
@@ -82,3 +83,9 @@ def test_merged_transactions_are_stored_without_a_second_shuffle(spark, raw_tabl
     raw = raw_tables(premium_transactions=[charge(1, "2025-05-05"), charge(2, "2025-05-06"), charge(1, "2025-07-01")])
     assert_same(fact_transactions_upsert(spark, raw, deliveries=2), stated("fact_transactions_upsert", raw))
     assert "- Exchange" not in write_plans[CURRENT_TRANSACTIONS.name]
+
+
+def test_stored_and_intermediate_tables_are_compressed_tightly(spark, store):
+    rows = spark.range(0, 10, numPartitions=1)
+    for stored in (store.replace(Table("ids"), rows), written(rows)):
+        assert [footer.row_group(0).column(0).compression for footer in footers(stored)] == ["ZSTD"]
