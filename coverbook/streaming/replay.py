@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coverbook.session import UNSORTED_WRITES, configured
 from coverbook.sources.files import Files
 from coverbook.sources.raw import Source
+from coverbook.sources.workspace import write_parquet
 from coverbook.streaming.live_table import LiveTable
 
 
@@ -41,7 +42,7 @@ def _cut(source: Source, rows: DataFrame, root: str, batches: int) -> list[str]:
         rows = rows.exceptAll(reader.parquet(f"{root}/{waiting}", f"{root}/{landed}"))
     numbered = rows.withColumn("delivery", _delivery(rows, source.arrival, batches))
     with configured(spark, UNSORTED_WRITES):
-        numbered.write.parquet(f"{root}/{draft}", partitionBy="delivery")
+        write_parquet(numbered, f"{root}/{draft}", "delivery")
     files.rename(draft, f"{waiting}/{len(cuts):08d}")
     return [f"{cut}/{delivery}" for cut in files.names(waiting) for delivery in files.names(f"{waiting}/{cut}")]
 

@@ -15,6 +15,7 @@ from coverbook.operators.subset_sums import subsets_with_sum
 from coverbook.session import configured
 from coverbook.sources.store import Table, TableStore
 from coverbook.sources.workspace import written
+from coverbook.streaming.jobs import stream_reconciliation
 from coverbook.warehouse.publish import Publication
 from tests.compare import assert_same, plan_of, rows_of, stated
 from tests.tables import charge, frame
@@ -89,3 +90,12 @@ def test_stored_and_intermediate_tables_are_compressed_tightly(spark, store):
     rows = spark.range(0, 10, numPartitions=1)
     for stored in (store.replace(Table("ids"), rows), written(rows)):
         assert [footer.row_group(0).column(0).compression for footer in footers(stored)] == ["ZSTD"]
+
+
+def test_replayed_deliveries_are_as_compact_as_stored_tables(spark, raw_tables, tmp_path):
+    raw = raw_tables(premium_transactions=[charge(1, "2025-05-05")], accounting_closing=[("acme", "2025-05", "9")])
+    with configured(spark, {"spark.sql.parquet.outputTimestampType": "INT96"}):
+        assert_same(stream_reconciliation(spark, raw, str(tmp_path), batches=1), stated("stream_reconciliation", raw))
+    (landed,) = tmp_path.glob("_replays/*/landed/**/*.parquet")
+    created_at = pq.read_metadata(landed).row_group(0).column(1)
+    assert (created_at.physical_type, created_at.compression) == ("INT64", "ZSTD")
