@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from coverbook.functions.columns import sums
 from coverbook.functions.dates import plus_hours, utc_date
 from coverbook.functions.money import published, ratio, total_if
-from coverbook.operators.joins import lookup, recall, union_all
+from coverbook.operators.joins import recall, union_all
 from coverbook.plans.staging import PROCESSED, REFUNDED, cleaned_feed
 from coverbook.sources.raw import TRANSACTIONS
 from coverbook.sources.store import Table
@@ -31,7 +31,7 @@ class RefundWindows(LiveTable):
 
     name = "live_refund_windows"
     sources = (TRANSACTIONS,)
-    windows = Table(name, "quarter_start")
+    windows = Table(name, "quarter_start", laid_out=True)
     events = Table("live_refund_windows_events", cluster_by=("transaction_id",))
     late_rows = Table("live_refund_windows_late_rows", cluster_by=("received_at",))
 
@@ -48,7 +48,7 @@ class RefundWindows(LiveTable):
         unseen = events.distinct()
         if self.store.exists(self.events):
             seen = recall(self.store.read(self.events), events, F.col("transaction_id"))
-            unseen = lookup(unseen, seen, _EVENT, "left_anti")
+            unseen = _without(events, seen)
         added = _windows(checkpointed(_weeks(append_once(self.store, self.events, unseen, batch))))
         update_once(self.store, self.windows, added, batch, lambda stored: _summed(union_all([stored, added])))
 
@@ -61,6 +61,12 @@ def _events(feed: DataFrame) -> DataFrame:
     return cleaned_feed(feed.where(F.col("transaction_id").isNotNull() & ~_is_too_late())).select(*_EVENT)
 
 
+def _without(events: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct events that are not among those `seen`. One shuffle finds both the copies and the known ones."""
+    both = events.withColumn("is_seen", F.lit(False)).union(seen.select(*_EVENT, F.lit(True)))
+    return both.groupBy(*_EVENT).agg(F.max("is_seen").alias("is_seen")).where(~F.col("is_seen")).drop("is_seen")
+
+
 def _weeks(events: DataFrame) -> DataFrame:
     status, amount = F.col("status"), F.col("premium_amount")
     week = F.trunc(utc_date("created_at"), "week")

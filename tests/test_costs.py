@@ -15,7 +15,8 @@ from coverbook.operators.subset_sums import subsets_with_sum
 from coverbook.session import configured
 from coverbook.sources.store import Table, TableStore
 from coverbook.sources.workspace import written
-from coverbook.streaming.jobs import stream_reconciliation
+from coverbook.streaming.jobs import stream_reconciliation, stream_refund_rate_sliding
+from coverbook.streaming.refund_windows import RefundWindows
 from coverbook.warehouse.publish import Publication
 from tests.compare import assert_same, plan_of, rows_of, stated
 from tests.tables import charge, frame
@@ -99,3 +100,11 @@ def test_replayed_deliveries_are_as_compact_as_stored_tables(spark, raw_tables,
     (landed,) = tmp_path.glob("_replays/*/landed/**/*.parquet")
     created_at = pq.read_metadata(landed).row_group(0).column(1)
     assert (created_at.physical_type, created_at.compression) == ("INT64", "ZSTD")
+
+
+def test_refund_events_and_their_windows_are_shuffled_once_per_batch(spark, raw_tables, write_plans):
+    again = [charge(1, "2025-05-05", party=None, received=day) for day in ("2025-05-05", "2025-05-09", "2025-05-09")]
+    raw = raw_tables(premium_transactions=[*again, *[charge(2, "2025-05-09", status="refunded")] * 2])
+    assert_same(stream_refund_rate_sliding(spark, raw, batches=2), stated("stream_refund_rate_sliding", raw))
+    for table in (RefundWindows.events, RefundWindows.windows):
+        assert write_plans[table.name].count("- Exchange") == 1
