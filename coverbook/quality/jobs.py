@@ -21,10 +21,11 @@ from coverbook.plans.staging import staged_closing
 from coverbook.quality import contracts, feed, orphans
 from coverbook.quality.checks import Check
 from coverbook.quality.suite import BUSINESS_RULES, COLUMN_CONSTRAINTS, NO_NEGATIVE_PROCESSED
+from coverbook.session import SMALL_TASKS, configured
 from coverbook.settings import REPORTING_DAY
 from coverbook.sources.raw import CLOSING, LEDGER, TRANSACTIONS
 from coverbook.sources.store import Table, TableStore
-from coverbook.sources.workspace import checkpointed
+from coverbook.sources.workspace import checkpointed, written
 from coverbook.warehouse.build import check_raw_tables
 from coverbook.warehouse.nodes import Scope
 
@@ -106,10 +107,12 @@ def dq_orphan_keys(spark: SparkSession, input_dir: str, today: date = REPORTING_
         "closing_party": orphans.orphan_keys(closing.select("party"), transactions.select("charged_party")),
         "ledger_transaction": orphans.orphan_keys(booked_ids, fed_ids),
     }
-    return union_all(
+    found = union_all(
         keys.select(F.lit(relation).alias("relation"), F.col("key_value").cast("string"), "row_count")
         for relation, keys in relations.items()
     )
+    with configured(spark, SMALL_TASKS):
+        return written(found)
 
 
 def dq_customer_day_grain(spark: SparkSession, input_dir: str, today: date = REPORTING_DAY) -> DataFrame:

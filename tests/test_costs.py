@@ -1,7 +1,9 @@
 """What jobs write, shuffle and hold in one task."""
 
 from itertools import accumulate, combinations
+from pathlib import Path
 from urllib.parse import unquote, urlparse
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +14,7 @@ from coverbook.incremental.jobs import fact_transactions_upsert
 from coverbook.incremental.transactions import CURRENT_TRANSACTIONS
 from coverbook.operators import joins
 from coverbook.operators.subset_sums import subsets_with_sum
+from coverbook.quality.jobs import dq_orphan_keys
 from coverbook.session import configured
 from coverbook.sources.store import Table, TableStore
 from coverbook.sources.workspace import written
@@ -19,7 +22,7 @@ from coverbook.streaming.jobs import stream_reconciliation, stream_refund_rate_s
 from coverbook.streaming.refund_windows import RefundWindows
 from coverbook.warehouse.publish import Publication
 from tests.compare import assert_same, plan_of, rows_of, stated
-from tests.tables import charge, frame
+from tests.tables import charge, frame, write_table, write_tables
 
 
 def footers(rows) -> list[pq.FileMetaData]:
@@ -108,3 +111,35 @@ def test_refund_events_and_their_windows_are_shuffled_once_per_batch(spark, raw_
     assert_same(stream_refund_rate_sliding(spark, raw, batches=2), stated("stream_refund_rate_sliding", raw))
     for table in (RefundWindows.events, RefundWindows.windows):
         assert write_plans[table.name].count("- Exchange") == 1
+
+
+def most_tasks_of(spark, job, raw: str) -> int:
+    """The widest stage of a job, in a session that would read all files of a table in one task."""
+    context, group = spark.sparkContext, uuid4().hex
+    one_split = {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.minPartitionNum": "1"}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with configured(spark, one_split):
+            assert_same(job(spark, raw), stated(job.__name__, str(Path(raw) / "whole")))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [stage for number in status.getJobIdsForGroup(group) for stage in status.getJobInfo(number).stageIds]
+    return max(info.numTasks for info in map(status.getStageInfo, stages) if info)
+
+
+@pytest.fixture
+def feed_of_forty_files(tmp_path):
+    """Spark weighs each file with 4 MB. The folder `whole` has the same tables with the feed in one file."""
+    feed = [charge(number % 30, f"2023-12-{number % 28 + 1:02d}") for number in range(40)]
+    closing = [("acme", "2023-12", "300"), ("zeta", "2023-12", "1")]
+    write_tables(tmp_path / "whole", premium_transactions=feed, accounting_closing=closing)
+    for name, rows in {"accounting_closing": closing, "customer_contracts": [], "ledger_lines": []}.items():
+        write_table(tmp_path / f"{name}.parquet", name, rows)
+    for number, row in enumerate(feed):
+        write_table(tmp_path / "premium_transactions.parquet" / f"{number}.parquet", "premium_transactions", [row])
+    return str(tmp_path)
+
+
+def test_orphans_are_sought_in_small_splits_in_any_session(spark, feed_of_forty_files):
+    assert most_tasks_of(spark, dq_orphan_keys, feed_of_forty_files) >= 10
