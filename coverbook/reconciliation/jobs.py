@@ -10,9 +10,10 @@ from coverbook.reconciliation.bridge import gap_bridge
 from coverbook.reconciliation.combinations import gap_combinations
 from coverbook.reconciliation.evidence import draw_sample, open_gaps, single_candidates
 from coverbook.reconciliation.line_items import line_item_exceptions
+from coverbook.session import SMALL_TASKS, configured
 from coverbook.sources.raw import CLOSING, LEDGER, TRANSACTIONS
 from coverbook.sources.store import Table, TableStore
-from coverbook.sources.workspace import written
+from coverbook.sources.workspace import checkpointed, written
 
 ALERTS = Table("reconciliation_alerts")
 
@@ -35,7 +36,9 @@ def reconciliation_running_gap(spark: SparkSession, input_dir: str) -> DataFrame
 
 def reconciliation_basis_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
     """How well each of six definitions of the finance figure matches the close."""
-    return published(compare_bases(TRANSACTIONS.read(spark, input_dir), CLOSING.read(spark, input_dir)))
+    scores = compare_bases(TRANSACTIONS.read(spark, input_dir), CLOSING.read(spark, input_dir))
+    with configured(spark, SMALL_TASKS):
+        return checkpointed(published(scores))
 
 
 def reconciliation_cutoff_scan(spark: SparkSession, input_dir: str, max_shift_hours: int = 24) -> DataFrame:

@@ -15,6 +15,7 @@ from coverbook.incremental.transactions import CURRENT_TRANSACTIONS
 from coverbook.operators import joins
 from coverbook.operators.subset_sums import subsets_with_sum
 from coverbook.quality.jobs import dq_orphan_keys
+from coverbook.reconciliation.jobs import reconciliation_basis_comparison
 from coverbook.session import configured
 from coverbook.sources.store import Table, TableStore
 from coverbook.sources.workspace import written
@@ -143,3 +144,7 @@ def feed_of_forty_files(tmp_path):
 
 def test_orphans_are_sought_in_small_splits_in_any_session(spark, feed_of_forty_files):
     assert most_tasks_of(spark, dq_orphan_keys, feed_of_forty_files) >= 10
+
+
+def test_bases_are_compared_in_small_splits_in_any_session(spark, feed_of_forty_files):
+    assert most_tasks_of(spark, reconciliation_basis_comparison, feed_of_forty_files) >= 10
