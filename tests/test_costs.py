@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from coverbook.functions.money import published
 from coverbook.incremental.jobs import fact_transactions_upsert
 from coverbook.incremental.transactions import CURRENT_TRANSACTIONS
+from coverbook.metrics.jobs import metric_customer_time_grains
 from coverbook.operators import joins
 from coverbook.operators.subset_sums import subsets_with_sum
 from coverbook.quality.jobs import dq_orphan_keys
@@ -23,7 +24,7 @@ from coverbook.streaming.jobs import stream_reconciliation, stream_refund_rate_s
 from coverbook.streaming.refund_windows import RefundWindows
 from coverbook.warehouse.publish import Publication
 from tests.compare import assert_same, plan_of, rows_of, stated
-from tests.tables import charge, frame, write_table, write_tables
+from tests.tables import charge, contract, frame, write_table, write_tables
 
 
 def footers(rows) -> list[pq.FileMetaData]:
@@ -148,3 +149,12 @@ def test_orphans_are_sought_in_small_splits_in_any_session(spark, feed_of_forty_
 
 def test_bases_are_compared_in_small_splits_in_any_session(spark, feed_of_forty_files):
     assert most_tasks_of(spark, reconciliation_basis_comparison, feed_of_forty_files) >= 10
+
+
+def test_customers_are_counted_at_every_grain_without_a_row_per_customer_and_week(spark, raw_tables):
+    spans = [("2024-11-05", "2024-12-30"), ("2025-01-02", "2025-01-26"), ("2025-02-01", "2025-02-01")]
+    returning = [contract("ann", *span) for span in [*spans, ("2025-03-31", "2025-04-01"), ("2025-06-30", None)]]
+    raw = raw_tables(customer_contracts=[*returning, *[contract("bo", "2023-12-30", "2025-01-01")] * 2])
+    grains = metric_customer_time_grains(spark, raw)
+    assert "count(distinct" not in plan_of(grains)
+    assert_same(grains, stated("metric_customer_time_grains", raw))
