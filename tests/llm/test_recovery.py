@@ -11,13 +11,13 @@ from tests.compare import assert_same
 def despite_losses(spark, compute):
     """Run `compute` while the scheduler keeps forgetting all shuffle output, as it does for a lost executor.
 
-    No Spark job is hit twice, so none uses up its attempts.
+    No Spark job is hit twice, so none uses up its attempts. Until the first hit it looks often, as jobs can be short.
     """
     outputs, status = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker(), spark.sparkContext.statusTracker()
     hit = set()
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(compute)
-        while wait([running], timeout=0.3).not_done:
+        while wait([running], timeout=0.3 if hit else 0.005).not_done:
             if (active := status.getActiveJobsIds()) and hit.isdisjoint(active):
                 outputs.removeOutputsOnExecutor("driver")
                 hit.update(active)
