@@ -1,7 +1,9 @@
 """The executive reports, from the stored tables of a built warehouse and so in its time zone."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from coverbook.plans.marts import DIFFERENCE, MATCH
 from coverbook.plans.staging import REFUNDED
 from coverbook.reconciliation import overview
 from coverbook.reports import partners
-from coverbook.sources.store import Table, TableStore
+from coverbook.sources.store import Table, TableStore, tuned_for_layouts
 
 MONTHLY_SUMMARY = Table("business_insights")
 
@@ -26,14 +28,20 @@ def write_reports(warehouse: TableStore, output: TableStore) -> DataFrame:
     notes, today = {name: built[name] for name in ("today", "zone")}, date.fromisoformat(built["today"])
     fact, reconciliation = warehouse.read(tables.FACT_TRANSACTIONS), warehouse.read(tables.MART_FINANCE_VS_ACCOUNTING)
     reports = {
+        MONTHLY_SUMMARY.name: monthly_summary(warehouse),
         "reconciliation_summary": overview.summary(reconciliation),
         "reconciliation_alerts": overview.alerts(reconciliation),
         "premium_by_party": partners.premium_by_party(fact, today.replace(month=1, day=1), today),
         "refund_rate_by_party": partners.refund_rates(fact),
     }
-    for name, rows in reports.items():
-        output.replace(Table(name), published(rows), notes)
-    return output.replace(MONTHLY_SUMMARY, published(monthly_summary(warehouse)), notes)
+    # Each report ends in steps of a single task, during which the others keep the cores busy.
+    with tuned_for_layouts(warehouse.spark), ThreadPoolExecutor(len(reports)) as pool:
+        writes = [
+            pool.submit(inheritable_thread_target(warehouse.spark)(output.replace), Table(name), published(rows), notes)
+            for name, rows in reports.items()
+        ]
+    summary, *_ = [write.result() for write in writes]
+    return summary
 
 
 def monthly_summary(warehouse: TableStore) -> DataFrame:
