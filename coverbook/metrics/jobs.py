@@ -12,7 +12,8 @@ from coverbook.metrics.export import CUSTOMER_METRICS, EXPORTED_METRICS, FINANCE
 from coverbook.metrics.layer import MetricLayer, StoredMetrics, metrics_of
 from coverbook.metrics.request import BREAKDOWN, Request
 from coverbook.settings import REPORTING_DAY
-from coverbook.sources.store import Table, TableStore
+from coverbook.sources.store import Table, TableStore, tuned_for_layouts
+from coverbook.sources.workspace import checkpointed
 from coverbook.warehouse.build import built_warehouse
 from coverbook.warehouse.nodes import Scope
 
@@ -38,7 +39,8 @@ def metric_query_adhoc(
     request = Request.of(metrics, [group_by], where, start, end)
     facts = [metric.fact.name for metric in request.metrics]
     store = built_warehouse(Scope(spark, input_dir, today), output_dir, facts)
-    return StoredMetrics(store).query(metrics, group_by, where, start, end)
+    with tuned_for_layouts(spark):
+        return checkpointed(StoredMetrics(store).query(metrics, group_by, where, start, end))
 
 
 def metric_layer_export(
