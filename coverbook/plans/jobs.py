@@ -62,8 +62,8 @@ def fact_customers_daily(
     """One row per contract and covered day, stored by month and clustered by product and customer."""
     store = TableStore(spark, output_dir)
     fact = customer_fact(store.replace(tables.EXPORTED_CONTRACTS, read_contracts(spark, input_dir, today)), today)
-    stored = store.replace(tables.FACT_CUSTOMERS_DAILY, fact, {"today": today.isoformat()})
-    return published(stored.drop("year_month", LOAD_TIME))
+    store.replace(tables.FACT_CUSTOMERS_DAILY, fact, {"today": today.isoformat()})
+    return published(store.read_in_small_splits(tables.FACT_CUSTOMERS_DAILY).drop("year_month", LOAD_TIME))
 
 
 def mart_monthly_premiums(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
